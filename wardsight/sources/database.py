@@ -6,7 +6,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardsight.sources.schemas import conform
+from wardsight.sources.schemas import check_columns, conform
 
 # The whole-number column by which each table is divided among the connections.
 SPLIT_COLUMNS = {
@@ -33,25 +33,27 @@ class Database:
         """Every row of a table exactly once, with times as the database shows them."""
         name = f"{self.schema}.{table}" if self.schema else table
         properties = {**_READ_OPTIONS, **self.properties}
-        column = SPLIT_COLUMNS.get(table)
-        cuts = self._even_cuts(spark, name, column, properties) if column and self.connections > 1 else []
-        rows = spark.read.jdbc(self.url, name, predicates=range_predicates(column, cuts), properties=properties)
+        rows = spark.read.jdbc(self.url, name, properties=properties)
+        check_columns(rows, table)
+        column = next(written for written in rows.columns if written.lower() == SPLIT_COLUMNS[table])
+        if self.connections > 1 and (predicates := self._even_ranges(spark, name, column, properties)):
+            rows = spark.read.jdbc(self.url, name, predicates=predicates, properties=properties)
         return conform(rows, table)
 
-    def _even_cuts(self, spark: SparkSession, name: str, column: str, properties: dict[str, str]) -> list[int]:
-        """Quantiles of the column. Equal strides would leave most rows to one connection if ids cluster."""
-        ends = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {name}) id_range"
+    def _even_ranges(self, spark: SparkSession, name: str, column: str, properties: dict[str, str]) -> list[str]:
+        """Cut at the column's quantiles. Equal strides would leave most rows to one connection if ids cluster."""
+        quoted = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
+        ends = f"(SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {name}) id_range"
         lowest, highest = spark.read.jdbc(self.url, ends, properties=properties).first()
         if lowest == highest:
             return []
         ids = spark.read.jdbc(self.url, name, column, lowest, highest, self.connections, properties=properties)
         shares = [part / self.connections for part in range(1, self.connections)]
-        return sorted({int(cut) for cut in ids.approxQuantile(column, shares, 0.1 / self.connections)})
+        cuts = ids.approxQuantile(column, shares, 0.1 / self.connections)
+        return range_predicates(quoted, sorted(set(map(int, cuts))))
 
 
-def range_predicates(column: str | None, cuts: list[int]) -> list[str]:
+def range_predicates(column: str, cuts: list[int]) -> list[str]:
     """Conditions that divide a table at the ascending cuts. Each row meets one, even with a null id."""
-    if not cuts:
-        return ["1 = 1"]
     between = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
     return [f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}"]

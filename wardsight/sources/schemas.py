@@ -60,20 +60,21 @@ def schema_of(table: str) -> str:
     return ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[table].items())
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
-    """Select the table's expected columns under lower-case names, or say all that is wrong with them."""
-    found = {column.lower(): (column, kind) for column, kind in rows.dtypes}
-    columns, faults = [], []
+def check_columns(rows: DataFrame, table: str) -> None:
+    """Raise a ``SchemaError`` that lists every missing or wrongly typed column. Case doesn't matter."""
+    found, faults = {column.lower(): kind for column, kind in rows.dtypes}, []
     for column, expected in SCHEMAS[table].items():
-        if column in found:
-            written, kind = found[column]
-            columns.append(f"CAST(`{written}` AS {expected}) AS {column}")
-            if kind not in _ACCEPTED_TYPES[expected]:
-                faults.append(f"column '{column}' is {kind} but must be {expected}")
-        elif column in OPTIONAL_COLUMNS:
-            columns.append(f"CAST(NULL AS {expected}) AS {column}")
-        else:
+        if column not in found and column not in OPTIONAL_COLUMNS:
             faults.append(f"column '{column}' ({expected}) is missing")
+        elif column in found and found[column] not in _ACCEPTED_TYPES[expected]:
+            faults.append(f"column '{column}' is {found[column]} but must be {expected}")
     if faults:
         raise SchemaError(f"Table '{table}' can't be used: {'; '.join(faults)}.")
-    return rows.selectExpr(*columns)
+
+
+def conform(rows: DataFrame, table: str) -> DataFrame:
+    """Check the columns, and select the expected ones with lower-case names and the expected types."""
+    check_columns(rows, table)
+    written = {column.lower(): f"`{column}`" for column in rows.columns}
+    expected = SCHEMAS[table].items()
+    return rows.selectExpr(*[f"CAST({written.get(column, 'NULL')} AS {kind}) AS {column}" for column, kind in expected])
