@@ -10,11 +10,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def column_sums(expressions: Iterable[str]) -> Column:
+    """Aggregate: the sums of several SQL expressions as one vector. Nulls count as zeros."""
+    sums = (f"coalesce(sum(coalesce({expression}, 0D)), 0D)" for expression in expressions)
+    return F.expr(f"array({', '.join(sums)})")
+
+
 def vector_sum(vector: str, width: int, factor: str | None = None) -> Column:
     """Aggregate: the element-wise sum, each row times an optional factor. Nulls count as zeros."""
     times = f" * `{factor}`" if factor else ""
-    sums = (f"coalesce(sum(`{vector}`[{index}]{times}), 0D)" for index in range(width))
-    return F.expr(f"array({', '.join(sums)})")
+    return column_sums(f"get(`{vector}`, {index}){times}" for index in range(width))
 
 
 def dot(vector: str, weights: Iterable[float], start: int = 0) -> Column:

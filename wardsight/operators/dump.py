@@ -5,13 +5,14 @@ An export has two header lines, then records of eight space-padded fields, then
 blank. The functions here take ``(file_name, line_no, line_text)`` rows in any order.
 """
 
-from collections.abc import Sequence
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardsight.functions.fields import parse_id, parse_text, parse_time
 from wardsight.operators.frames import stack
+from wardsight.operators.skew import input_bytes
 
 HEADER_LINES = 2
 N_FIELDS = 8
@@ -33,8 +34,10 @@ REQUIRED_FIELD = "subject_id"
 NOTE_IDENTITY = ("subject_id", "hadm_id", "chartdate", "charttime", "category")
 EXPORT_ORDER = ("file_name", "line_no")
 
-# Lines are joined within spans of these sizes, and then across the file. Each divides the next.
-SPANS = (2**13, 2**26)
+# Lines are first joined within spans. A span near the square root of the number of lines keeps both
+# the spans and what they leave over small.
+_MIN_SPAN, _MAX_SPAN = 2**12, 2**20
+_STORED_BYTES_PER_LINE = 16
 
 
 def parse_notes(lines: DataFrame) -> DataFrame:
@@ -43,19 +46,16 @@ def parse_notes(lines: DataFrame) -> DataFrame:
     return assemble_records(lines).select(*EXPORT_ORDER, *decoded, "text")
 
 
-def assemble_records(lines: DataFrame, spans: Sequence[int] = SPANS) -> DataFrame:
+def assemble_records(lines: DataFrame, span: int | None = None) -> DataFrame:
     """One row per record: where it starts, the raw ``fields`` of that line and the whole ``text``.
 
-    A file of any size is shared out among tasks. Every span of lines is put together on its own, and
-    only its first and last piece, which may reach into the neighbours, go on to the wider span.
+    A file of any size is shared out among tasks. Every ``span`` of lines is put together on its own,
+    and only its first and last piece, which may reach into the neighbours, are joined across the file.
     """
-    pieces, finished = _data_lines(lines), []
-    for span in spans:
-        pieces = _join_pieces(pieces.withColumn("span", F.expr(f"line_no div {span:d}")), ["file_name", "span"])
-        at_edge = F.col("may_continue") | F.col("is_last")
-        finished.append(pieces.where(~at_edge))
-        pieces = pieces.where(at_edge)
-    records = stack([*finished, _join_pieces(pieces, ["file_name"])])
+    span = span or min(max(math.isqrt(input_bytes(lines) // _STORED_BYTES_PER_LINE), _MIN_SPAN), _MAX_SPAN)
+    pieces = _join_pieces(_data_lines(lines).withColumn("span", F.expr(f"line_no div {span:d}")), ["file_name", "span"])
+    at_edge = F.col("may_continue") | F.col("is_last")
+    records = stack([pieces.where(~at_edge), _join_pieces(pieces.where(at_edge), ["file_name"])])
     return records.select(*EXPORT_ORDER, "fields", F.concat("body", "ending").alias("text"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardsight.functions.draws import poisson_draw
 from wardsight.operators.ranking import running_totals, sorted_ranges
 from wardsight.operators.sampling import SEED, class_count_columns, class_counts
+from wardsight.operators.skew import task_count
 
 BOOTSTRAP_RESAMPLES = 1_000
 
@@ -88,10 +89,8 @@ def bootstrap_auroc(
     In each resample a patient, with all their rows, comes a Poisson number of times. That needs no
     list of patients, so all resamples are counted in one pass. Those with one class are skipped.
     """
-    context = scored.sparkSession.sparkContext
-    n_tasks = max(context.defaultParallelism, int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
     # Patients with equal scores lie together, so their copies are summed before the shuffle.
+    n_tasks = task_count(scored.sparkSession)
     patients = class_counts(scored, "score", "subject_id").repartitionByRange(n_tasks, "score", "subject_id")
     repeated = patients.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(n_resamples))))
     is_original = F.col("resample") == 0

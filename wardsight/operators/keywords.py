@@ -47,9 +47,15 @@ def distinct_terms(notes: DataFrame, stop_words: DataFrame, group: str = "hadm_i
 
 
 def term_frequencies(notes: DataFrame, stop_words: DataFrame, *by: str) -> DataFrame:
-    """Per group and term, the notes that hold it (``df``) and its occurrences (``tf``)."""
-    counts = remove_stop_words(count_words(notes.select(*by, "text"), keyword_terms("text")), stop_words)
-    return counts.groupBy(*by, "term").agg(F.count("*").alias("df"), F.sum("tf").alias("tf"))
+    """Per group and term, the notes that hold it (``df``) and its occurrences (``tf``).
+
+    A note lists its distinct terms and then all its terms, so that one aggregation counts both.
+    """
+    terms = notes.select(*by, keyword_terms("text").alias("terms")).withColumn("once", F.array_distinct("terms"))
+    sized = terms.select(*by, F.size("once").alias("n_distinct"), F.concat("once", "terms").alias("listed"))
+    listed = sized.select(*by, "n_distinct", F.posexplode_outer("listed").alias("position", "term"))
+    groups = remove_stop_words(listed.dropna(subset="term"), stop_words).groupBy(*by, "term")
+    return groups.agg(F.expr("count_if(position < n_distinct) AS df"), F.expr("count_if(position >= n_distinct) AS tf"))
 
 
 def tf_idf() -> Column:

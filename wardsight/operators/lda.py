@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from wardsight.functions.text import counting_tokens
 from wardsight.functions.vectors import element_total
-from wardsight.operators.note_blocks import Block, Corpus, Inbox, Post
+from wardsight.operators.note_blocks import Block, Corpus, Inbox, Post, WordCounts
 from wardsight.operators.sampling import SEED
 from wardsight.operators.token_spreading import Spreader, random_topics
 from wardsight.operators.topic_model import N_TOPICS, TopicModel, note_identity
+from wardsight.operators.vocabulary import with_term_ids
+from wardsight.session import run_together
 from wardsight.sources.scratch import checkpoint, materialise
 
 ITERATIONS = 50
@@ -109,7 +111,9 @@ class _Steps:
         """The block's term counts and note counts after some iterations from the merged counts."""
         spreader = Spreader(block)
         term_counts = np.empty_like(inbox.sums)
-        note_counts = np.zeros((len(block.notes), sum(self.sizes))) if inbox.memo is None else inbox.memo.copy()
+        note_counts = np.zeros((len(block.notes), sum(self.sizes)))
+        if inbox.memo is not None:
+            note_counts[:] = inbox.memo.reshape(note_counts.shape)
         for part, size in self._models():
             merged, totals, by_note = inbox.sums[:, part], inbox.totals[part], note_counts[:, part]
             by_term, by_note = spreader.spread(self._likelihoods(merged, totals), by_note + NOTE_SMOOTHING / size)
@@ -163,11 +167,13 @@ def _note_key(notes: DataFrame) -> Column:
 def _prepare(
     notes: DataFrame, terms: DataFrame, sizes: tuple[int, ...], tokens: Column
 ) -> tuple[DataFrame, Corpus, _Steps]:
-    terms = materialise(terms.withColumn("term_id", F.monotonically_increasing_id()), "terms")
-    n_terms = terms.count()
+    def number_terms() -> tuple[DataFrame, int]:
+        numbered = with_term_ids(terms)
+        return numbered, numbered.count()
+
     keyed = notes.select(_note_key(notes).alias("note"), "text")
-    corpus = Corpus.pack(keyed, tokens, terms.select("term", "term_id"), n_terms, sum(sizes))
-    return terms, corpus, _Steps(sizes, n_terms)
+    (numbered, n_terms), counts = run_together(notes.sparkSession, number_terms, lambda: WordCounts.of(keyed, tokens))
+    return numbered, counts.over(numbered, sum(sizes)), _Steps(sizes, n_terms)
 
 
 def _iterate(corpus: Corpus, em: _Steps, messages: DataFrame, iterations: int, merge_every: int) -> DataFrame:

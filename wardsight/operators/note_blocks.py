@@ -10,20 +10,24 @@ import math
 import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from wardsight.operators.skew import lookup_join, spread
+from wardsight.operators.arrays import lists_from_matrix, matrix_from_lists
+from wardsight.operators.skew import task_count
 from wardsight.sources.scratch import checkpoint
 
 # Text per block: enough for a fair sample of the corpus, little enough for a task's memory.
 MIN_BLOCK_BYTES = 2**20
 MAX_BLOCK_BYTES = 24 * 2**20
-SHARD_BYTES = 32 * 2**20
+_TEXT_BYTES_PER_ENTRY = 12
+
+_BLOCKS = "block int, content binary"
 
 # Every block also posts its column totals under this term id, and so learns those of the corpus.
 _TOTALS = -1
@@ -35,13 +39,18 @@ _MESSAGE_SCHEMA = pa.schema({"shard": pa.int32(), "block": pa.int32(), "terms":
 
 
 class Block(NamedTuple):
-    """A sparse note-by-term matrix. Entry i says that ``notes[rows[i]]`` holds ``terms[columns[i]]``."""
+    """A sparse matrix. Entry i says that ``notes[rows[i]]`` holds ``terms[columns[i]]``, ``counts[i]`` times.
+
+    The entries are ordered by note, and notes with equally many entries lie together. ``term_order``
+    lists the entries in the same way for the terms.
+    """
 
     notes: np.ndarray
     terms: np.ndarray
     rows: np.ndarray
     columns: np.ndarray
     counts: np.ndarray
+    term_order: np.ndarray
 
 
 class Inbox(NamedTuple):
@@ -52,49 +61,67 @@ class Inbox(NamedTuple):
     memo: np.ndarray | None
 
 
-# Values for each of a block's terms, and optionally a memo with the same number of columns.
+# Values for each of a block's terms, and optionally a memo, which comes back as a flat array.
 Post = tuple[np.ndarray, np.ndarray | None]
 
 
+@dataclass(frozen=True)
+class WordCounts:
+    """Blocks of counted notes whose terms are still words. Making them needs no vocabulary."""
+
+    blocks: DataFrame
+    n_blocks: int
+
+    @classmethod
+    def of(cls, notes: DataFrame, tokens: Column) -> "WordCounts":
+        """Deal ``(note, text)`` rows out to blocks by their id, and count their ``tokens``."""
+        n_blocks = _block_count(notes, notes.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+        texts = _by_number(_deal(notes.select("note", "text"), n_blocks), "block", n_blocks)
+        tokenised = texts.sortWithinPartitions("block").select("block", "note", tokens.alias("tokens"))
+        counted = tokenised.groupBy("block").applyInArrow(_count_words, f"{_BLOCKS}, words array<string>")
+        return cls(checkpoint(counted), n_blocks)
+
+    def over(self, term_ids: DataFrame, width: int) -> "Corpus":
+        """Keep the words among the ``(term, term_id)`` rows. A word is looked up once per block, not per use."""
+        words = self.blocks.select("block", F.posexplode("words")).toDF("block", "column", "term")
+        known = words.join(term_ids.select("term", "term_id"), "term").select("block", "column", "term_id")
+        counted = _by_number(self.blocks.drop("words"), "block", self.n_blocks).groupBy("block")
+        both = counted.cogroup(_by_number(known, "block", self.n_blocks).groupBy("block"))
+        return Corpus(checkpoint(both.applyInArrow(_keep_known_words, _BLOCKS)), self.n_blocks, width)
+
+
 @dataclass(frozen=True)
 class Corpus:
-    """The blocks of a corpus, and the exchange of ``width`` values per term between them."""
+    """The blocks of a corpus, and the exchange of ``width`` values per term among as many shards."""
 
     blocks: DataFrame
+    n_blocks: int
     width: int
-    n_shards: int
-    n_tasks: int
 
     @classmethod
-    def pack(cls, notes: DataFrame, tokens: Column, term_ids: DataFrame, n_terms: int, width: int) -> "Corpus":
-        """Count the ``tokens`` of ``(note, text)`` rows that are among the ``(term, term_id)`` rows."""
-        spark = notes.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        size = notes.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-        n_blocks = max(math.ceil(size / MAX_BLOCK_BYTES), min(cores, math.ceil(size / MIN_BLOCK_BYTES)))
-        n_shards = min(n_blocks, max(1, math.ceil(n_blocks * n_terms * width * 8 / SHARD_BYTES)))
-        n_tasks = min(n_blocks, max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-
-        block = F.pmod(F.xxhash64("note"), F.lit(n_blocks)).cast("int")
-        placed = spread(notes.select("note", "text")).withColumn("block", block)
-        words = lookup_join(placed.select("block", "note", F.explode(tokens).alias("term")), term_ids, "term")
-        grouped = words.select("block", "note", "term_id").repartitionById(n_tasks, "block").groupBy("block")
-        blocks = checkpoint(grouped.applyInArrow(_count_tokens, "block int, content binary"))
-        return cls(blocks.repartitionById(n_tasks, "block"), width, n_shards, n_tasks)
+    def of_entries(cls, entries: DataFrame, width: int) -> "Corpus":
+        """Pack ``(note, term_id, count)`` rows, with any numbers as counts."""
+        n_blocks = _block_count(entries, entries.count() * _TEXT_BYTES_PER_ENTRY)
+
+        def pack(rows: pa.Table) -> pa.Table:
+            return _pack(rows["block"], *[rows[name].to_numpy() for name in ("note", "term_id", "count")])
+
+        grouped = _by_number(_deal(entries, n_blocks), "block", n_blocks).groupBy("block")
+        return cls(checkpoint(grouped.applyInArrow(pack, _BLOCKS)), n_blocks, width)
 
     def start(self, compute: Callable[[Block], Post]) -> DataFrame:
         """The first messages, which each block computes from its own content."""
-        n_shards = self.n_shards
+        n_shards = self.n_blocks
 
         def run(stored: pa.Table) -> pa.Table:
             number, block = _open_block(stored)
             return _post(number, block.terms, *compute(block), n_shards)
 
-        return self.blocks.groupBy("block").applyInArrow(run, MESSAGES)
+        return self._each_block.applyInArrow(run, MESSAGES)
 
     def start_from(self, matrix: DataFrame) -> DataFrame:
         """First messages that hand every block its part of given ``(term_id, weights)`` rows."""
-        n_shards, width = self.n_shards, self.width
+        n_shards, width = self.n_blocks, self.width
 
         def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -106,7 +133,7 @@ class Corpus:
 
     def advance(self, messages: DataFrame, compute: Callable[[Block, Inbox], Post]) -> DataFrame:
         """Deliver the sums of the messages, and let each block compute its next ones."""
-        n_shards = self.n_shards
+        n_shards = self.n_blocks
 
         def run(number: int, block: Block, inbox: Inbox) -> pa.Table:
             return _post(number, block.terms, *compute(block, inbox), n_shards)
@@ -132,9 +159,12 @@ class Corpus:
         rows = self._at_shards(messages, run, "term_id bigint, weights array<double>")
         return rows.where(F.col("term_id") != _TOTALS)
 
+    @cached_property
+    def _each_block(self) -> GroupedData:
+        return _by_number(self.blocks, "block", self.n_blocks).groupBy("block")
+
     def _at_shards(self, messages: DataFrame, run: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-        by_shard = messages.repartitionById(min(self.n_shards, self.n_tasks), "shard")
-        return by_shard.groupBy("shard").applyInArrow(run, schema)
+        return _by_number(messages, "shard", self.n_blocks).groupBy("shard").applyInArrow(run, schema)
 
     def _deliver(self, messages: DataFrame, run: Callable[[int, Block, Inbox], pa.Table], schema: str) -> DataFrame:
         width = self.width
@@ -143,27 +173,54 @@ class Corpus:
             return run(*_open_block(stored), _read_inbox(replies, width))
 
         replies = self._at_shards(messages, lambda received: _reply(received, width), MESSAGES)
-        by_block = replies.repartitionById(self.n_tasks, "block").groupBy("block")
-        return self.blocks.groupBy("block").cogroup(by_block).applyInArrow(receive, schema)
+        by_block = _by_number(replies, "block", self.n_blocks).groupBy("block")
+        return self._each_block.cogroup(by_block).applyInArrow(receive, schema)
+
+
+def _block_count(rows: DataFrame, text_bytes: int) -> int:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(1, math.ceil(text_bytes / MAX_BLOCK_BYTES), min(cores, math.ceil(text_bytes / MIN_BLOCK_BYTES)))
+
+
+def _deal(rows: DataFrame, n_blocks: int) -> DataFrame:
+    return rows.withColumn("block", F.expr(f"int(pmod(xxhash64(note), {n_blocks:d}))"))
+
+
+def _by_number(rows: DataFrame, column: str, n_values: int) -> DataFrame:
+    """Give every task equally many numbers. Hashing a few numbers would give some tasks several."""
+    return rows.repartitionById(min(n_values, task_count(rows.sparkSession)), column)
 
 
-def matrix_from_lists(lists: pa.Array, width: int) -> np.ndarray:
-    """An Arrow column of equally long lists as a matrix."""
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), width)
+def _count_words(notes: pa.Table) -> pa.Table:
+    tokens = notes["tokens"].combine_chunks()
+    encoded = tokens.flatten().dictionary_encode()
+    n_words = max(len(encoded.dictionary), 1)
+    cells = tokens.value_parent_indices().to_numpy() * n_words + encoded.indices.to_numpy()
+    cells, counts = np.unique(cells, return_counts=True)
+    entries = [part.astype(np.int32) for part in (*np.divmod(cells, n_words), counts)]
+    content = pickle.dumps((notes["note"].to_numpy(), *entries))
+    words = pa.ListArray.from_arrays([0, len(encoded.dictionary)], encoded.dictionary)
+    return pa.table({"block": notes["block"][:1], "content": [content], "words": words})
 
 
-def lists_from_matrix(matrix: np.ndarray) -> pa.Array:
-    """A matrix as an Arrow column with one list per row."""
-    n_rows, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
+def _keep_known_words(counted: pa.Table, known: pa.Table) -> pa.Table:
+    if not len(known):
+        return counted.slice(0, 0)
+    notes, rows, columns, counts = pickle.loads(counted["content"][0].as_buffer())
+    term_ids = np.full(columns.max() + 1, -1, dtype=np.int64)
+    term_ids[known["column"].to_numpy()] = known["term_id"].to_numpy()
+    kept = term_ids[columns] >= 0
+    return _pack(counted["block"], notes[rows[kept]], term_ids[columns[kept]], counts[kept])
 
 
-def _count_tokens(tokens: pa.Table) -> pa.Table:
-    notes, rows = np.unique(tokens["note"].to_numpy(), return_inverse=True)
-    terms, columns = np.unique(tokens["term_id"].to_numpy(), return_inverse=True)
-    cells, counts = np.unique(rows * len(terms) + columns, return_counts=True)
-    entries = [part.astype(np.int32) for part in (*np.divmod(cells, len(terms)), counts)]
-    return pa.table({"block": tokens["block"][:1], "content": [pickle.dumps((notes, terms, *entries))]})
+def _pack(number: pa.ChunkedArray, notes: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> pa.Table:
+    notes, rows, note_lengths = np.unique(notes, return_inverse=True, return_counts=True)
+    terms, columns, term_lengths = np.unique(terms, return_inverse=True, return_counts=True)
+    order = np.argsort(note_lengths[rows] * len(notes) + rows, kind="stable")
+    rows, columns = rows[order].astype(np.int32), columns[order].astype(np.int32)
+    term_order = np.argsort(term_lengths[columns] * len(terms) + columns, kind="stable").astype(np.int32)
+    content = pickle.dumps((notes, terms, rows, columns, counts[order], term_order))
+    return pa.table({"block": number[:1], "content": [content]})
 
 
 def _open_block(stored: pa.Table) -> tuple[int, Block]:
@@ -204,7 +261,7 @@ def _read_inbox(replies: pa.Table, width: int) -> Inbox:
     answers, memos = replies.filter(replies["terms"].is_valid()), replies.filter(replies["terms"].is_null())
     by_term = np.argsort(_joined(answers["terms"], np.int64))
     values = _joined(answers["values"], np.float64).reshape(-1, width)[by_term]
-    memo = _joined(memos["values"], np.float64).reshape(-1, width) if len(memos) else None
+    memo = _joined(memos["values"], np.float64) if len(memos) else None
     return Inbox(sums=values[1:], totals=values[0], memo=memo)
 
 

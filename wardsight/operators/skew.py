@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardsight.sources.scratch import checkpoint
@@ -53,13 +53,16 @@ def per_group(rows: DataFrame, key: str, size: str, work: Callable[[DataFrame],
     Hot groups stay spread over the cluster and are combined by partial aggregation.
     """
     rows = rows.where(F.col(key).isNotNull())
-    group_size = F.expr(f"count(*) OVER (PARTITION BY `{key}`)")
+
+    def on_ordinary(groups: DataFrame) -> DataFrame:
+        together = spread(groups.repartition(key), key)
+        return work(together.withColumn(size, F.expr(f"count(*) OVER (PARTITION BY `{key}`)")))
+
     hot = hot_keys(rows, [key])
     if hot is None:
-        return work(rows.withColumn(size, group_size))
+        return on_ordinary(rows)
     hot = F.broadcast(hot.withColumnRenamed("count", size))
-    ordinary = rows.join(hot, key, "left_anti").withColumn(size, group_size)
-    return work(ordinary).unionByName(work(spread(rows.join(hot, key))))
+    return on_ordinary(rows.join(hot, key, "left_anti")).unionByName(work(spread(rows.join(hot, key))))
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -72,14 +75,23 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Divide a small input among the cores before costly work. A large one already is, and stays put."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = max(int(leaves.apply(index).computeStats().sizeInBytes()) for index in range(leaves.size()))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     if not _TEXT_TASK_BYTES < size < cores * _SCAN_TASK_BYTES:
         return rows
     return rows.repartition(min(cores, math.ceil(size / _TEXT_TASK_BYTES)), *keys)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of the largest table that the rows come from. Nothing is read to find it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(leaves.apply(index).computeStats().sizeInBytes()) for index in range(leaves.size()))
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a stage should have if it isn't sized by its data."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are small enough to broadcast, by Spark's own rule or else by measuring them."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

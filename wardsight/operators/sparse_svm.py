@@ -1,83 +1,99 @@
-"""A linear support vector machine with one weight per vocabulary term."""
+"""A linear support vector machine with one weight per vocabulary term.
 
-import math
+Neither the examples nor the weights are gathered. Blocks of examples each fit weights for their own
+terms and are drawn towards a consensus (Boyd et al., "Distributed Optimization and Statistical
+Learning via the Alternating Direction Method of Multipliers", 2011, sections 7.2 and 8.2).
+"""
 
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
+from dataclasses import dataclass
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from wardsight.operators.frames import stack
-from wardsight.operators.sampling import is_training_row
+from wardsight.operators.note_blocks import Block, Corpus, Inbox, Post
 from wardsight.operators.skew import lookup_join
-from wardsight.operators.subgradient import CONVERGENCE
 from wardsight.operators.svm import PENALTY
-from wardsight.operators.vocabulary import number_terms
-from wardsight.sources.scratch import materialise
 
-# MLlib keeps some twenty copies of the weights on one machine and broadcasts one in every pass.
-MAX_LOCAL_WEIGHTS = 2_000_000
+# The iterations are divided evenly among this many agreements on a consensus.
+MERGES = 10
+
+# How hard the blocks are drawn to the consensus, relative to the penalty, and how far they overshoot.
+_PULL = 6.0
+_RELAXATION = 1.6
 
 
-def term_margins(examples: DataFrame, values: DataFrame, max_iterations: int, penalty: float = PENALTY) -> DataFrame:
-    """Fit the 'train' rows of ``(hadm_id, label, split)`` examples, and add every example's ``score``.
+def fit_term_weights(training: DataFrame, values: DataFrame, iterations: int, penalty: float = PENALTY) -> DataFrame:
+    """``(term_id, weight)`` rows that minimise the mean hinge loss plus ``penalty / 2 * |w|^2``.
 
-    The features are ``(hadm_id, term, value)`` rows, unscaled, and there is no intercept. Up to
-    ``MAX_LOCAL_WEIGHTS`` training terms MLlib fits the weights. Beyond that they stay a table.
+    ``training`` has ``(hadm_id, label)`` rows and ``values`` their nonzero features as
+    ``(hadm_id, term_id, value)`` rows. Nothing is scaled and there is no intercept.
     """
-    training = examples.where(is_training_row()).select("hadm_id", "label")
-    terms = materialise(number_terms(lookup_join(values, training, "hadm_id").select("term").distinct()), "terms")
-    n_terms = terms.count()
-    if n_terms == 0:
-        return examples.withColumn("score", F.lit(0.0))
-    if n_terms <= MAX_LOCAL_WEIGHTS:
-        return _margins_by_mllib(examples, lookup_join(values, terms, "term"), n_terms, max_iterations, penalty)
-    margins = _margins(values, _weights_by_joins(training, values, max_iterations, penalty))
+    labelled = lookup_join(values, training.select("hadm_id", "label"), "hadm_id")
+    signed = labelled.selectExpr("hadm_id AS note", "term_id", "value * (2 * label - 1) AS count")
+    corpus, merges = Corpus.of_entries(signed, width=2), min(MERGES, iterations)
+    steps = _ConsensusSteps(training.count(), penalty, iterations // merges)
+    messages = corpus.start(steps.start)
+    for _ in range(merges):
+        messages = corpus.advance(messages, steps.improve)
+    proposals, n_blocks = F.col("weights")[0], F.col("weights")[1]
+    return corpus.term_results(messages).select("term_id", _consensus(proposals, n_blocks).alias("weight"))
+
+
+def term_margins(examples: DataFrame, values: DataFrame, weights: DataFrame) -> DataFrame:
+    """Add each example's ``score``. Terms without a weight add nothing."""
+    products = lookup_join(values, weights, "term_id")
+    margins = products.groupBy("hadm_id").agg(F.sum(F.col("value") * F.col("weight")).alias("score"))
     return examples.join(margins, "hadm_id", "left").fillna({"score": 0.0})
 
 
-def _margins_by_mllib(
-    examples: DataFrame, values: DataFrame, n_terms: int, max_iterations: int, penalty: float
-) -> DataFrame:
-    entries = values.groupBy("hadm_id").agg(F.sort_array(F.collect_list(F.struct("term_idx", "value"))).alias("entries"))
-
-    # Spark has no function that builds a sparse vector, but it reads one from its JSON form.
-    parts = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(n_terms).alias("size"),
-        F.coalesce("entries.term_idx", F.array()).alias("indices"),
-        F.coalesce("entries.value", F.array()).alias("values"),
-    )
-    vector = F.from_json(F.to_json(F.struct(parts.alias("vector"))), StructType([StructField("vector", VectorUDT())]))
-    joined = examples.join(entries, "hadm_id", "left").select(*examples.columns, vector["vector"].alias("features"))
-    vectors = materialise(joined.hint("rebalance"), "term-vectors")
-    svm = LinearSVC(maxIter=max_iterations, regParam=penalty, fitIntercept=False, standardization=False)
-    scored = svm.fit(vectors.where(is_training_row())).transform(vectors)
-    return scored.select(*examples.columns, vector_to_array(F.col("rawPrediction"))[1].alias("score"))
-
-
-def _margins(values: DataFrame, weights: DataFrame) -> DataFrame:
-    products = lookup_join(values, weights.select("term", "weight"), "term")
-    return products.groupBy("hadm_id").agg(F.sum(F.col("value") * F.col("weight")).alias("score"))
-
-
-def _weights_by_joins(training: DataFrame, values: DataFrame, max_steps: int, penalty: float) -> DataFrame:
-    """Subgradient steps of size 1 / sqrt(step) in which the weights are ``(term, weight)`` rows."""
-    n_examples = training.count()
-    labelled = lookup_join(values, training, "hadm_id")
-    signed = materialise(labelled.selectExpr("hadm_id", "term", "value * (2 * label - 1) AS value"), "signed-values")
-    weights = signed.select("term", F.lit(0.0).alias("weight")).where(F.lit(False))
-    for step in range(1, max_steps + 1):
-        rate = 1 / math.sqrt(step)
-        satisfied = _margins(signed, weights).where(F.col("score") >= 1).select("hadm_id")
-        pulling = signed.join(satisfied, "hadm_id", "left_anti").select("term", "value")
-        sums = stack([weights.select("term", "weight"), pulling]).fillna(0.0).groupBy("term").sum("weight", "value")
-        change = rate * (F.col("sum(value)") / n_examples - penalty * F.col("sum(weight)"))
-        moved = sums.select("term", change.alias("change"), (F.col("sum(weight)") + change).alias("weight"))
-        weights = materialise(moved, "term-weights")
-        distance, length = weights.selectExpr("sqrt(sum(change * change))", "sqrt(sum(weight * weight))").first()
-        if step > 1 and distance < CONVERGENCE * max(length, 1):
-            break
-    return weights
+@dataclass(frozen=True)
+class _ConsensusSteps:
+    """What one block computes. For each term it posts its proposed weight, and a 1 to be counted by."""
+
+    n_examples: int
+    penalty: float
+    iterations: int
+
+    def start(self, block: Block) -> Post:
+        """Propose weights of 0."""
+        return _proposal(np.zeros(len(block.terms)), np.zeros(len(block.notes)))
+
+    def improve(self, block: Block, inbox: Inbox) -> Post:
+        """Fit the block's examples near the consensus, correcting for how far it has strayed so far."""
+        proposals, n_blocks = inbox.sums.T
+        proposed, duals = np.split(inbox.memo, [len(block.terms)])
+        consensus = _consensus(proposals, n_blocks)
+        strayed = proposed - consensus
+        freedom = n_blocks / (_PULL * self.penalty * self.n_examples)
+        weights, duals = self._fit_near(block, consensus - strayed, freedom, duals)
+        return _proposal(strayed + _RELAXATION * weights + (1 - _RELAXATION) * consensus, duals)
+
+    def _fit_near(
+        self, block: Block, centre: np.ndarray, freedom: np.ndarray, duals: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Minimise the summed hinge loss plus ``(w - centre)^2 / (2 * freedom)`` by accelerated dual ascent."""
+        rows, columns = block.rows.astype(np.intp), block.columns.astype(np.intp)
+
+        def shift(amounts: np.ndarray, values: np.ndarray = block.counts) -> np.ndarray:
+            return freedom * np.bincount(columns, values * amounts[rows])
+
+        def margins(weights: np.ndarray, values: np.ndarray = block.counts) -> np.ndarray:
+            return np.bincount(rows, values * weights[columns])
+
+        # Weighted row sums of the kernel bound its curvature, which gives every example a safe step.
+        sizes, scale = np.abs(block.counts), margins(freedom, block.counts**2) ** -0.5
+        step, ahead = scale / margins(shift(scale, sizes), sizes), duals
+        for iteration in range(self.iterations):
+            previous, duals = duals, np.clip(ahead + step * (1 - margins(centre + shift(ahead))), 0, 1)
+            ahead = duals + iteration / (iteration + 3) * (duals - previous)
+        return centre + shift(duals), duals
+
+
+def _proposal(weights: np.ndarray, duals: np.ndarray) -> Post:
+    return np.column_stack([weights, np.ones(len(weights))]), np.concatenate([weights, duals])
+
+
+def _consensus[Values](proposals: Values, n_blocks: Values) -> Values:
+    """The mean of the proposals, shrunk by the penalty."""
+    return proposals / n_blocks * (_PULL / (_PULL + 1))

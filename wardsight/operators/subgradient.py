@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wardsight.operators.note_blocks import matrix_from_lists
+from wardsight.operators.arrays import matrix_from_lists
 from wardsight.operators.partial_sums import sum_over_batches
 from wardsight.operators.svm import MAX_ITERATIONS, PENALTY, LinearModel
 from wardsight.sources.scratch import checkpoint

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.functions.vectors import dot, section
-from wardsight.operators.note_blocks import matrix_from_lists
+from wardsight.operators.arrays import matrix_from_lists
 from wardsight.operators.partial_sums import sum_over_batches
 from wardsight.sources.scratch import checkpoint
 

@@ -28,10 +28,11 @@ class Spreader:
         term_sums, note_sums = np.empty_like(by_term), np.empty_like(by_note)
         for notes, entries, terms, counts in self._note_tiles:
             vectors = by_term.take(terms, axis=0)
-            ratios[entries] = ratio = counts / _dots(vectors, by_note[notes])
-            note_sums[notes] = _weighted_sums(ratio, vectors)
+            ratio = counts / _dots(vectors, by_note.take(notes, axis=0))
+            ratios[entries], note_sums[notes] = ratio.ravel(), _weighted_sums(ratio, vectors)
+        ratios = ratios.take(self.block.term_order)
         for terms, entries, notes in self._term_tiles:
-            term_sums[terms] = _weighted_sums(ratios[entries], by_note.take(notes, axis=0))
+            term_sums[terms] = _weighted_sums(ratios[entries].reshape(notes.shape), by_note.take(notes, axis=0))
         return term_sums * by_term, note_sums * by_note
 
     def settle(self, by_term: np.ndarray, smoothing: float, iterations: int) -> np.ndarray:
@@ -48,14 +49,20 @@ class Spreader:
         return settled
 
     @cached_property
-    def _note_tiles(self) -> list[tuple[np.ndarray, ...]]:
+    def _note_tiles(self) -> list[tuple[np.ndarray, slice, np.ndarray, np.ndarray]]:
         columns, counts = self.block.columns.astype(np.intp), self.block.counts.astype(np.float64)
-        return [(notes, entries, columns[entries], counts[entries]) for notes, entries in _tiles(self.block.rows)]
+        return [
+            (notes, entries, columns[entries].reshape(len(notes), -1), counts[entries].reshape(len(notes), -1))
+            for notes, entries in _tiles(self.block.rows)
+        ]
 
     @cached_property
-    def _term_tiles(self) -> list[tuple[np.ndarray, ...]]:
-        rows = self.block.rows.astype(np.intp)
-        return [(terms, entries, rows[entries]) for terms, entries in _tiles(self.block.columns)]
+    def _term_tiles(self) -> list[tuple[np.ndarray, slice, np.ndarray]]:
+        rows, columns = self.block.rows[self.block.term_order].astype(np.intp), self.block.columns
+        return [
+            (terms, entries, rows[entries].reshape(len(terms), -1))
+            for terms, entries in _tiles(columns[self.block.term_order])
+        ]
 
 
 def random_topics(notes: np.ndarray, n_topics: int, seed: Sequence[int]) -> np.ndarray:
@@ -65,16 +72,15 @@ def random_topics(notes: np.ndarray, n_topics: int, seed: Sequence[int]) -> np.n
     return (((mixed ^ (mixed >> 29)) * second >> 32) % n_topics).astype(np.intp)
 
 
-def _tiles(owners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Groups of owners with equally many entries, each with a matrix of those entries' positions."""
-    lengths = np.bincount(owners)
-    order, start = np.argsort(lengths[owners] * len(lengths) + owners, kind="stable"), 0
-    for length, n_owners in zip(*np.unique(lengths, return_counts=True), strict=True):
-        entries = order[start : start + length * n_owners].reshape(n_owners, length)
-        start, step = start + entries.size, max(1, _TILE_ENTRIES // length)
-        for row in range(0, n_owners, step):
-            tile = entries[row : row + step]
-            yield owners[tile[:, 0]].astype(np.intp), tile
+def _tiles(owners: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
+    """Cut ordered entries into runs whose owners have equally many; yield the owners and the run."""
+    start = 0
+    for length, n_owners in zip(*np.unique(np.bincount(owners), return_counts=True), strict=True):
+        end, step = start + length * n_owners, length * max(1, _TILE_ENTRIES // length)
+        for first in range(start, end, step):
+            entries = slice(first, min(first + step, end))
+            yield owners[entries][::length].astype(np.intp), entries
+        start = end
 
 
 def _dots(vectors: np.ndarray, own: np.ndarray) -> np.ndarray:

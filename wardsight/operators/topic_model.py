@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.functions.text import counting_tokens
-from wardsight.functions.vectors import divided, dot, section, vector_sum
+from wardsight.functions.vectors import column_sums, divided, dot, section, vector_sum
 from wardsight.operators.ranking import top_per_group
 from wardsight.operators.skew import lookup_join, spread
 
@@ -90,9 +90,11 @@ def topic_sums(notes: DataFrame, model: TopicModel, *by: str) -> DataFrame:
     """
     tokens = F.posexplode_outer(counting_tokens("text", model.lowercase)).alias("position", "term")
     exploded = spread(notes.select(*by, "text")).select(*by, tokens)
-    weighted = lookup_join(exploded, model.matrix.select("term", "weights"), "term", "left")
-    n_notes = F.count_if(F.coalesce("position", F.lit(0)) == 0)
-    return weighted.groupBy(*by).agg(n_notes.alias("n_notes"), vector_sum("weights", model.width).alias("sums"))
+    columns = [f"weight_{topic}" for topic in range(model.width)]
+    flat = model.matrix.selectExpr("term", *[f"weights[{topic}] AS {name}" for topic, name in enumerate(columns)])
+    weighted = lookup_join(exploded, flat, "term", "left").withColumn("is_first", F.expr("coalesce(position, 0) = 0"))
+    groups = weighted.where("is_first OR weight_0 IS NOT NULL").groupBy(*by)
+    return groups.agg(F.count_if("is_first").alias("n_notes"), column_sums(columns).alias("sums"))
 
 
 def summed_columns(width: int) -> list[Column]:

@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardsight.functions.text import counting_tokens
+from wardsight.functions.text import counting_tokens, keyword_terms
 from wardsight.operators.frames import stack
-from wardsight.operators.keywords import KEYWORDS_PER_ADMISSION, count_words, top_keywords
+from wardsight.operators.keywords import KEYWORDS_PER_ADMISSION, count_words, remove_stop_words, top_keywords
 from wardsight.operators.ranking import number_rows
-from wardsight.operators.skew import lookup_join, spread
+from wardsight.operators.skew import lookup_join, per_group, spread
+from wardsight.sources.scratch import materialise
+
+# The texts of an admission with at most this many notes are looked at in one piece.
+_FEW_NOTES = 24
 
 
 def build_vocabulary(
@@ -15,9 +19,15 @@ def build_vocabulary(
 ) -> DataFrame:
     """Every term that is a keyword of some admission, with the ``n_admissions`` that chose it.
 
-    With ``max_terms``, only that many of the most chosen terms are kept; ties go alphabetically.
+    An admission with no more than ``n_keywords`` distinct terms chooses them all, so only the others'
+    terms are scored and ranked. With ``max_terms``, only that many of the most chosen terms are kept;
+    ties go alphabetically.
     """
-    terms = top_keywords(notes, stop_words, n_keywords).groupBy("term").agg(F.count("*").alias("n_admissions"))
+    notes = notes.select("hadm_id", "text").dropna(subset="hadm_id")
+    unranked, wordy = _choices_of_brief_admissions(notes, n_keywords)
+    ranked = top_keywords(lookup_join(notes, wordy, "hadm_id", "left_semi"), stop_words, n_keywords)
+    choices = remove_stop_words(unranked, stop_words).unionByName(ranked.select("term", F.lit(1).alias("count")))
+    terms = choices.groupBy("term").agg(F.sum("count").alias("n_admissions"))
     return terms if max_terms is None else terms.orderBy(F.desc("n_admissions"), "term").limit(max_terms)
 
 
@@ -26,6 +36,11 @@ def number_terms(terms: DataFrame, start: int = 0) -> DataFrame:
     return number_rows(terms, "term", "term_idx", start)
 
 
+def with_term_ids(terms: DataFrame) -> DataFrame:
+    """Store the terms with a unique ``term_id``. Unlike ``term_idx`` it has gaps, but it takes no sorting."""
+    return materialise(terms.withColumn("term_id", F.monotonically_increasing_id()), "terms")
+
+
 def additional_terms(numbered: DataFrame, terms: DataFrame) -> DataFrame:
     """The terms that a numbered vocabulary lacks, with the indices that follow its last."""
     return number_terms(terms.select("term").join(numbered, "term", "left_anti"), start=numbered.count())
@@ -42,3 +57,27 @@ def bag_of_words(notes: DataFrame, numbered: DataFrame, lowercase: bool = False)
     entries = stack([known.select(*identity, F.struct("term_idx", "tf").alias("entry")), notes.select(*identity)])
     bags = entries.groupBy(*identity).agg(F.sort_array(F.collect_list("entry")).alias("bag"))
     return bags.select(*identity, F.col("bag.term_idx").alias("term_indices"), F.col("bag.tf").alias("term_counts"))
+
+
+def mean_term_counts(notes: DataFrame, term_ids: DataFrame, lowercase: bool = False) -> DataFrame:
+    """``(hadm_id, term_id, value)``: how often a vocabulary term occurs per note of an admission."""
+
+    def count(sized: DataFrame) -> DataFrame:
+        tokens = sized.select("hadm_id", "n_notes", F.explode(counting_tokens("text", lowercase)).alias("term"))
+        counts = lookup_join(tokens, term_ids, "term").groupBy("hadm_id", "n_notes", "term_id").count()
+        return counts.selectExpr("hadm_id", "term_id", "count / n_notes AS value")
+
+    return per_group(notes.select("hadm_id", "text"), "hadm_id", "n_notes", count)
+
+
+def _choices_of_brief_admissions(notes: DataFrame, n_keywords: int) -> tuple[DataFrame, DataFrame]:
+    """``(term, count)`` over the admissions with few distinct terms, and the ``hadm_id`` of all others."""
+    many_notes = notes.groupBy("hadm_id").count().where(F.col("count") > _FEW_NOTES).select("hadm_id")
+    few_notes = spread(lookup_join(notes, many_notes, "hadm_id", "left_anti").repartition("hadm_id"), "hadm_id")
+    whole_text = F.array_join(F.collect_list("text"), " ")
+    listed = few_notes.groupBy("hadm_id").agg(F.array_distinct(keyword_terms(whole_text)).alias("terms"))
+    is_brief = F.size("terms") <= n_keywords
+    either = listed.select(F.when(~is_brief, F.col("hadm_id")), F.when(is_brief, F.col("terms"))).toDF(*listed.columns)
+    rows = stack([either.select("hadm_id", F.explode_outer("terms").alias("term")), many_notes])
+    counts = materialise(rows.groupBy("hadm_id", "term").count(), "brief-admissions")
+    return counts.select("term", "count").dropna(), counts.select("hadm_id").dropna()

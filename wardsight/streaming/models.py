@@ -41,15 +41,17 @@ def stream_admission_keywords(
     def count_terms(notes: DataFrame) -> DataFrame:
         return keywords.term_frequencies(notes, tables.stop_words, "hadm_id")
 
+    def rank(history: DataFrame) -> DataFrame:
+        totals = history.groupBy("hadm_id", "n_notes", "term").agg(F.sum("df").alias("df"), F.sum("tf").alias("tf"))
+        return keywords.rank_keywords(totals, n_keywords)
+
     def refresh(notes: DataFrame, batch: str) -> None:
         arrived = materialise(notes.groupBy("hadm_id").agg(F.count("*").alias("n_notes")), "touched-admissions")
         note_counts.merge(arrived, batch)
         term_counts.merge(per_group(notes, "hadm_id", "n_notes", count_terms), batch)
         touched = note_counts.read().join(arrived, "hadm_id", "left_semi")
         sizes = touched.groupBy("hadm_id").agg(F.sum("n_notes").alias("n_notes"))
-        history = lookup_join(term_counts.read(), sizes, "hadm_id").groupBy("hadm_id", "n_notes", "term")
-        totals = history.agg(F.sum("df").alias("df"), F.sum("tf").alias("tf"))
-        ranked.merge(keywords.rank_keywords(totals, n_keywords), batch)
+        ranked.merge(per_group(lookup_join(term_counts.read(), sizes, "hadm_id"), "hadm_id", "n_rows", rank), batch)
 
     arriving = table_stream(tables, "noteevents", pace).select("hadm_id", "text").dropna(subset="hadm_id")
     return maintain(ranked, arriving, refresh, pace)
