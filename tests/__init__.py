@@ -1,0 +1,6 @@
+"""Tests of wardsight. ``TEST_DATA_DIR`` names the folder that holds the sample tables."""
+
+import os
+
+# The tests' matrices are tiny; more threads would only spin and take cores from Spark.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")

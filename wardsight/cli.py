@@ -109,7 +109,9 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = subcommands.add_parser(name, parents=[common], help=summary, description=description)
         for parameter in _job_parameters(job):
-            if dataclasses.is_dataclass(parameter.default):
+            if parameter.name == "output":
+                command.add_argument("--output", required=True, help="folder for the tables and reports that it stores")
+            elif dataclasses.is_dataclass(parameter.default):
                 for field in dataclasses.fields(parameter.default):
                     _add_option(command, field.name, field.type, getattr(parameter.default, field.name))
             else:

@@ -3,9 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Keywords are chosen among terms; topic models count tokens.
-TERM_PATTERN = "[a-zA-Z]{2,}"
-TOKEN_PATTERN = "[a-zA-Z]+"
+# Keywords are chosen among terms; topic models count tokens. In Java, \p{Alpha} is [a-zA-Z].
+TERM_PATTERN = r"\p{Alpha}{2,}"
+TOKEN_PATTERN = r"\p{Alpha}+"
+
+# The only other characters whose lower case holds an ASCII letter.
+_DOTTED_CAPITAL_I, _KELVIN_SIGN = "\u0130", "\u212a"
 
 
 def keyword_terms(text: Column | str) -> Column:
@@ -24,5 +27,6 @@ def is_wordless(text: Column | str) -> Column:
 
 
 def _ascii_lower(text: Column | str) -> Column:
-    # Other characters are blanked first: a few, such as the Kelvin sign, lower-case to ASCII.
-    return F.lower(F.regexp_replace(text, r"[^\x00-\x7f]", " "))
+    for character in (_DOTTED_CAPITAL_I, _KELVIN_SIGN):
+        text = F.replace(text, F.lit(character), F.lit(" "))
+    return F.lower(text)

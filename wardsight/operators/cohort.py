@@ -94,7 +94,7 @@ def notes_during_stays(notes: DataFrame, stays: DataFrame) -> DataFrame:
 def first_scored_stays(patients: DataFrame, severity: DataFrame) -> DataFrame:
     """Each patient's scored stays at their lowest age. Stays that begin on the same day all stay."""
     youngest = earliest_rows(severity, "subject_id", F.to_date("intime"))
-    known = youngest.join(patients.where(F.col("dob").isNotNull()), "subject_id")
+    known = lookup_join(youngest, patients.where(F.col("dob").isNotNull()), "subject_id")
     return known.select("subject_id", "gender", age_at("intime", "dob").alias("age"), "sapsii", "dod", "outtime")
 
 

@@ -159,6 +159,8 @@ def approx_vocabulary_size(spark: SparkSession, source: SourceLike) -> DataFrame
         F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("n_notes"),
         F.hll_sketch_agg(F.when(~F.col("is_stop_word"), F.col("term").cast("binary")), _SKETCH_BITS).alias("sketch"),
     )
+
+    # This window has one row per calendar year.
     so_far = F.hll_union_agg("sketch").over(Window.orderBy("chart_year"))
     return years.select(
         "chart_year",

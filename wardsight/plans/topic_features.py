@@ -67,9 +67,11 @@ def topic_trajectories(spark: SparkSession, source: SourceLike) -> DataFrame:
     tables = Tables(spark, source)
     notes = cohort.notes_during_stays(tables.notes, tables.stays)
     dated = notes.withColumn("stay_day", whole_days_between("intime", "charttime"))
-    days = mean_per_topic(topic_sums(dated, stored_topics(tables), "stay_id", "stay_day"))
-    previous = F.lag("feature").over(Window.partitionBy("stay_id", "topic").orderBy("stay_day"))
-    return days.select("stay_id", "stay_day", "topic", "n_notes", "feature", previous.alias("previous_feature"))
+    sums = topic_sums(dated, stored_topics(tables), "stay_id", "stay_day")
+    days = sums.withColumn("features", divided("sums", "n_notes"))
+    paired = days.withColumn("previous", F.lag("features").over(Window.partitionBy("stay_id").orderBy("stay_day")))
+    rows = paired.select("*", F.posexplode("features").alias("topic", "feature"))
+    return rows.selectExpr("stay_id", "stay_day", "topic", "n_notes", "feature", "previous[topic] AS previous_feature")
 
 
 def topic_death_rates(spark: SparkSession, source: SourceLike) -> DataFrame:

@@ -77,7 +77,10 @@ def notes_auroc_by_horizon(
     tables = Tables(spark, source)
     sums = sums_by_horizon(tables, stored_risk_model(tables, coefficients), horizons)
     labelled = sums.join(cohort.labelled_admissions(tables.admissions), "hadm_id")
-    areas = evaluation.auroc(labelled.withColumn("score", F.col("sums")[0] / F.col("n_notes")), ["horizon_hours"])
+
+    # Scores become shuffle keys next, so a retried task must not sum them again in another order.
+    scored = checkpoint(labelled.selectExpr("horizon_hours", "label", "sums[0] / n_notes AS score"))
+    areas = evaluation.auroc(scored, ["horizon_hours"])
     return _for_each(small_table(spark, zip(sorted(set(horizons))), "horizon_hours int"), areas)
 
 

@@ -75,6 +75,9 @@ def check_columns(rows: DataFrame, table: str) -> None:
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Check the columns, and select the expected ones with lower-case names and the expected types."""
     check_columns(rows, table)
-    written = {column.lower(): f"`{column}`" for column in rows.columns}
-    expected = SCHEMAS[table].items()
-    return rows.selectExpr(*[f"CAST({written.get(column, 'NULL')} AS {kind}) AS {column}" for column, kind in expected])
+    written, as_expected = {column.lower(): f"`{column}`" for column in rows.columns}, set(rows.dtypes)
+    columns = [
+        column if (column, kind) in as_expected else f"CAST({written.get(column, 'NULL')} AS {kind}) AS {column}"
+        for column, kind in SCHEMAS[table].items()
+    ]
+    return rows.selectExpr(*columns)

@@ -4,12 +4,16 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardsight.sources.files import join_path, locate
 
 _choosing_folder = threading.Lock()
+_made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,14 +33,30 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder that lasts as long as the application."""
+    """Make a new, empty folder that lasts as long as the application or the enclosing scratch scope."""
     folder = join_path(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
     system, handle = locate(spark, folder)
     system.mkdirs(handle)
     system.deleteOnExit(handle)
+    if (made := _made_in_scope.get()) is not None:
+        made.append((system, handle))
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, so that endless jobs don't pile them up."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for system, handle in made:
+            system.delete(handle, True)
+            system.cancelDeleteOnExit(handle)
+
+
 def output_folder(spark: SparkSession, output: str | None, *names: str) -> str:
     """A path below the caller's output folder, or below a scratch folder if none is given."""
     return join_path(output or scratch_folder(spark, "output"), *names)

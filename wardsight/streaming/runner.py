@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from wardsight.sources.files import is_file, join_path
 from wardsight.sources.schemas import schema_of
+from wardsight.sources.scratch import scratch_scope
 from wardsight.sources.store import StoredTable
 from wardsight.sources.tables import Tables
 
@@ -53,9 +54,14 @@ def maintain(
     After a stop, Spark hands over the last batch again under the same name, and ``update`` must then
     leave the table as it is. The stream's progress lies in the table's folder, so they stay together.
     """
+
+    def handle(rows: DataFrame, number: int) -> None:
+        with scratch_scope():
+            update(rows, f"batch-{number}")
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(lambda rows, number: update(rows, f"batch-{number}"))
-    query = writer.option("checkpointLocation", join_path(table.folder, "_progress")).trigger(**trigger).start()
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
+    query = writer.option("checkpointLocation", join_path(table.folder, "_progress")).start()
     try:
         query.awaitTermination()
     finally:
