@@ -74,3 +74,8 @@ def svm_minimum(
         weights = np.linalg.lstsq(system, np.append(roots * (1 + distance), 0 * penalties), rcond=None)[0]
         distance = np.maximum(np.abs(1 - signed @ weights), 1e-8)
     return float(shares @ np.maximum(0, 1 - signed @ weights) + penalties @ weights**2 / 2)
+
+
+def excess_objective(features: np.ndarray, labels: np.ndarray, weights: Iterable[float], penalty: float) -> float:
+    """How far the weights' objective lies above the minimum."""
+    return svm_objective(features, labels, np.array(weights), penalty) - svm_minimum(features, labels, penalty)

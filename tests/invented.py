@@ -102,8 +102,8 @@ def awkward_exports() -> dict[str, list[str]]:
             more_line("and its end"),
             record_line(2, "ends in a plus +", charttime=""),
             record_line("1O4", "", charttime="2203-02-30 10:00:00", hadm="9" * 19),
-            record_line("٣", "\ttabs stay\t", charttime="2204-06-11 24:00:00", hadm="+5"),
-            record_line("007", "year zero", charttime="0000-01-01 00:00:00", hadm="1 "),
+            record_line("\u0663", "\ttabs stay\t", charttime="2204-06-11 24:00:00", hadm="+5"),
+            record_line("007", "year zero", charttime="0000-01-01 00:00:00", hadm="1\u2028"),
             "(3 rows)",
             "(6 rows)",
             "   ",
@@ -119,7 +119,7 @@ def awkward_tables() -> dict[str, list[dict]]:
     """All tables, with ties, nulls, repeats, unknown ids, exact boundaries and one crowded admission."""
     draw = random.Random(3)
     common, rare = words("w", 30), words("r", 700)
-    oddities = ["Fever", "FEVER", "fever", "x-ray", "B12", "café", "Kelvin", "İce", "don't", "a", "the", "😀"]
+    oddities = ["Fever", "FEVER", "fever", "x-ray", "B12", "café", "\u212aelvin", "\u0130ce", "don't", "a", "the", "😀"]
     large = 2**40
 
     patients = [
@@ -198,14 +198,14 @@ def planted_study(n_patients: int = 400) -> dict[str, list[dict]]:
         dies, begins = draw.random() < 0.35, subject * 60
         ids, death = {"subject_id": subject, "hadm_id": 1000 + subject}, at(begins + 200) if dies else None
         times = {"intime": at(begins), "outtime": at(begins + draw.choice([20, 40, 100, 100]))}
-        gender = draw.choice(["M", "F"] * 10 + [None])
-        tables["patients"].append({**ids, "gender": gender, "dob": datetime(draw.randint(2120, 2192), 1, 1), "dod": death})
+        gender, birth = draw.choice(["M", "F"] * 10 + [None]), datetime(draw.randint(2120, 2192), 1, 1)
+        tables["patients"].append({**ids, "gender": gender, "dob": birth, "dod": death})
         tables["admissions"].append({**ids, "admittime": at(begins), "deathtime": death})
         tables["icustays"].append({**ids, "row_id": subject, **times})
         tables["sapsiiicu"].append({**ids, **times, "sapsii": max(0, round(draw.gauss(52 if dies else 28, 12)))})
         for _ in range(draw.randint(2, 4)):
             topic = draw.choices(topics, [6 if dies else 0.3, 1, 1, 1])[0]
             text = " ".join(draw.choices([*topic, "the"], k=draw.randint(40, 80)))
-            number = len(tables["noteevents"])
-            tables["noteevents"].append({**ids, "row_id": number, "charttime": at(begins + draw.uniform(0, 26)), "text": text})
+            number, charted = len(tables["noteevents"]), at(begins + draw.uniform(0, 26))
+            tables["noteevents"].append({**ids, "row_id": number, "charttime": charted, "text": text})
     return {**tables, "stop_words": [{"term": "the"}], "note_dump": export_lines(**awkward_exports())}

@@ -33,8 +33,7 @@ def noisy_problem(n_rows, width, scale):
 def test_newton_reaches_the_minimum_at_any_scale(spark, n_rows, width, scale):
     features, labels = noisy_problem(n_rows, width, scale)
     model = fit_svm(examples_of(spark, features, labels), SvmTask(range(width)))
-    reached = brute_force.svm_objective(features, labels, np.array(model.weights), 0.01)
-    assert reached < brute_force.svm_minimum(features, labels, 0.01) + 1e-3
+    assert brute_force.excess_objective(features, labels, model.weights, 0.01) < 1e-3
     assert model.n_iterations < 25
 
 
@@ -48,7 +47,7 @@ def test_tasks_share_passes_without_affecting_each_other(spark, as_if_large):
     part, balanced, empty = fit_svms(examples_of(spark, features, labels), tasks)
 
     rows = (features[features[:, 0] > 2, 1:3], labels[features[:, 0] > 2])
-    assert brute_force.svm_objective(*rows, np.array(part.weights), 0.1) < brute_force.svm_minimum(*rows, 0.1) + 1e-3
+    assert brute_force.excess_objective(*rows, part.weights, 0.1) < 1e-3
 
     shares, penalties = 0.5 / np.bincount(labels)[labels], 0.01 * features.var(axis=0, ddof=1)
     hinge = np.maximum(0, 1 - (2 * labels - 1) * (features @ balanced.weights + balanced.intercept))
@@ -94,8 +93,7 @@ def test_sparse_weights_agree_across_blocks(spark, monkeypatch):
     values = small_table(spark, entries, "hadm_id bigint, term_id bigint, value double")
     training = small_table(spark, enumerate(labels.tolist()), "hadm_id bigint, label int")
     weights = np.array([weight for _, weight in sorted(fit_term_weights(training, values, 500).collect())])
-    reached = brute_force.svm_objective(features, labels, weights, 0.01)
-    assert reached < brute_force.svm_minimum(features, labels, 0.01) + 0.005
+    assert brute_force.excess_objective(features, labels, weights, 0.01) < 0.005
 
 
 def test_the_baseline_model(spark, medium_tables, tmp_path):
@@ -104,7 +102,7 @@ def test_the_baseline_model(spark, medium_tables, tmp_path):
     train, test, weights = rows[rows.split == "train"], rows[rows.split == "test"], np.array(metrics["weights"])
     training = train[FEATURES].to_numpy(float), train.label.to_numpy()
     np.testing.assert_allclose(rows.score, rows[FEATURES] @ weights, atol=1e-12)
-    assert brute_force.svm_objective(*training, weights, 0.01) < brute_force.svm_minimum(*training, 0.01) + 1e-3
+    assert brute_force.excess_objective(*training, weights, 0.01) < 1e-3
     assert set(train.subject_id).isdisjoint(test.subject_id)
     assert set(rows.auroc) == {metrics["auroc"]}
     assert metrics["auroc"] == pytest.approx(brute_force.pairwise_auroc(test.score, test.label))
@@ -140,7 +138,7 @@ def test_cross_validation_scores_each_fold_by_the_others(spark, medium_tables, t
         others = rows[(rows.penalty == penalty) & (rows.fold != fold)]
         training = others[FEATURES].to_numpy(float), others.label.to_numpy()
         weights = np.linalg.lstsq(held_out[FEATURES], held_out.score, rcond=None)[0]
-        assert brute_force.svm_objective(*training, weights, penalty) < brute_force.svm_minimum(*training, penalty) + 1e-3
+        assert brute_force.excess_objective(*training, weights, penalty) < 1e-3
         np.testing.assert_allclose(held_out.auroc, brute_force.pairwise_auroc(held_out.score, held_out.label))
     means = rows.groupby(["penalty", "fold"]).auroc.first().groupby("penalty").mean()
     assert read_record(spark, tmp_path / "baseline_model" / "cross_validation")["best_penalty"] == means.idxmax()

@@ -16,8 +16,8 @@ def test_both_ends_of_the_observation_window_are_strict(spark):
     second = 1 / 3600
     cases = [(-5, 48), (24 - second, 24 + second), (24, 48), (1, 24), (None, 48), (1, None)]
     rows = [
-        {"row_id": case, "subject_id": case, "hadm_id": case, "intime": at(0), "outtime": at(left), "charttime": at(noted)}
-        for case, (noted, left) in enumerate(cases)
+        {"row_id": key, "subject_id": key, "hadm_id": key, "intime": at(0), "outtime": at(left), "charttime": at(noted)}
+        for key, (noted, left) in enumerate(cases)
     ]
     source = frames(spark, noteevents=rows, icustays=rows)
     assert sorted(row.note_id for row in cohorts.early_notes(spark, source).collect()) == [0, 1]
@@ -60,7 +60,8 @@ def test_rebalancing_keeps_every_death_and_a_fraction_of_survivors(spark, admiss
 
 def test_a_split_is_by_patient_and_depends_only_on_the_seed(spark, admissions):
     def sides(rows, seed=11):
-        return {(row.subject_id, row.split) for row in cohorts.train_test_split(spark, {"admissions": rows}, seed=seed).collect()}
+        assigned = cohorts.train_test_split(spark, {"admissions": rows}, seed=seed)
+        return {(row.subject_id, row.split) for row in assigned.collect()}
 
     split = sides(admissions)
     assert len(split) == 2000

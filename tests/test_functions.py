@@ -19,7 +19,7 @@ def test_terms_are_lower_cased_runs_of_ascii_letters(spark):
     cases = {
         "Fever, B12 x-ray": ["fever", "ray"],
         "café don't snake_case": ["caf", "don", "snake", "case"],
-        "Kelvin İce": ["elvin", "ce"],
+        "\u212aelvin \u0130ce": ["elvin", "ce"],
         "": [],
         None: None,
     }
@@ -27,8 +27,8 @@ def test_terms_are_lower_cased_runs_of_ascii_letters(spark):
 
 
 def test_tokens_keep_case_and_single_letters_unless_told_otherwise(spark):
-    assert evaluate(spark, text.counting_tokens("value"), ["Fever xK"]) == [["Fever", "x"]]
-    assert evaluate(spark, text.counting_tokens("value", lowercase=True), ["Fever xK"]) == [["fever", "x"]]
+    assert evaluate(spark, text.counting_tokens("value"), ["Fever x\u212a"]) == [["Fever", "x"]]
+    assert evaluate(spark, text.counting_tokens("value", lowercase=True), ["Fever x\u212a"]) == [["fever", "x"]]
 
 
 def test_wordless_text(spark):
@@ -40,7 +40,7 @@ def test_only_an_exact_m_has_gender_code_zero(spark):
 
 
 def test_ids_are_up_to_eighteen_ascii_digits(spark):
-    unreadable = ["9" * 19, "+5", "-1", "7.5", "1 2", "٣", "1 ", "", None]
+    unreadable = ["9" * 19, "+5", "-1", "7.5", "1 2", "\u0663", "1\u2028", "", None]
     parsed = evaluate(spark, fields.parse_id(F.col("value")), ["007", "9" * 18, *unreadable])
     assert parsed == [7, 10**18 - 1, *[None] * len(unreadable)]
 

@@ -34,11 +34,13 @@ def test_keywords_are_weighed_against_the_admissions_own_notes(spark, source):
 
 
 def test_a_cap_keeps_the_most_chosen_terms(spark, source):
-    assert sorted(keywords.capped_vocabulary(spark, source, max_terms=2).collect()) == [("cough", 0, 2), ("fever", 1, 1)]
+    capped = keywords.capped_vocabulary(spark, source, max_terms=2)
+    assert sorted(capped.collect()) == [("cough", 0, 2), ("fever", 1, 1)]
 
 
 @pytest.mark.parametrize(
-    ("lowercase", "first_note", "third_note"), [(False, ([0, 1], [1, 1]), ([], [])), (True, ([0, 1], [1, 2]), ([3], [1]))]
+    ("lowercase", "first_note", "third_note"),
+    [(False, ([0, 1], [1, 1]), ([], [])), (True, ([0, 1], [1, 2]), ([3], [1]))],
 )
 def test_capitalised_words_are_counted_only_on_request(spark, source, lowercase, first_note, third_note):
     bags = {row.note_id: row[2:] for row in keywords.note_bag_of_words(spark, source, lowercase=lowercase).collect()}

@@ -80,7 +80,7 @@ def assert_fitted(rows):
     weights = np.linalg.lstsq(features, rows.score, rcond=None)[0]
     np.testing.assert_allclose(features @ weights, rows.score, atol=1e-7)
     training = features[is_training], rows.label.to_numpy()[is_training]
-    assert brute_force.svm_objective(*training, weights, 0.01) < brute_force.svm_minimum(*training, 0.01) + 1e-3
+    assert brute_force.excess_objective(*training, weights, 0.01) < 1e-3
     assert_evaluated(rows)
 
 

@@ -13,8 +13,10 @@ from tests.comparing import assert_matches_sql
 from tests.invented import frames
 from wardsight.operators.frames import small_table
 from wardsight.plans import data_quality, ingestion, ingestion_sql
+from wardsight.session import run_together
 from wardsight.sources import scratch, store
 from wardsight.sources.database import Database
+from wardsight.sources.files import exists
 from wardsight.sources.reports import read_record, write_record
 from wardsight.sources.schemas import CLINICAL_TABLES, SchemaError, conform
 from wardsight.sources.store import StoredTable
@@ -72,6 +74,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in path for path in scratch.materialise(spark.range(3), "numbers").inputFiles())
 
 
+def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
+    outside = scratch.scratch_folder(spark, "outside")
+    with scratch.scratch_scope():
+        (inside,) = run_together(spark, lambda: scratch.scratch_folder(spark, "inside"))
+        assert exists(spark, inside)
+    assert exists(spark, outside)
+    assert not exists(spark, inside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
@@ -79,8 +90,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_narrower_types_and_capital_names_are_accepted(spark):
-    stays = spark.sql("SELECT 1 AS ROW_ID, 2S AS subject_id, 3 AS hadm_id, DATE'2201-01-01' AS intime, now() AS outtime")
-    assert [kind for _, kind in conform(stays, "icustays").dtypes] == [*["bigint"] * 3, "string", *["timestamp_ntz"] * 2]
+    stays = spark.sql("SELECT 1 ROW_ID, 2S subject_id, 3 hadm_id, DATE'2201-01-01' intime, now() outtime")
+    kinds = [kind for _, kind in conform(stays, "icustays").dtypes]
+    assert kinds == ["bigint", "bigint", "bigint", "string", "timestamp_ntz", "timestamp_ntz"]
 
 
 def test_unusable_columns_are_all_named(spark):
@@ -122,7 +134,8 @@ def test_a_snapshot_holds_every_row_once_however_often_it_runs(spark, awkward, d
 
 
 def test_connections_share_a_table_evenly_despite_an_outlying_id(spark, database):
-    sizes = [row["count"] for row in database.read(spark, "admissions").groupBy(F.spark_partition_id()).count().collect()]
+    per_connection = database.read(spark, "admissions").groupBy(F.spark_partition_id()).count()
+    sizes = [row["count"] for row in per_connection.collect()]
     assert len(sizes) == 3
     assert max(sizes) < 2 * min(sizes)
 

@@ -65,11 +65,11 @@ def test_exports_are_picked_up_as_they_arrive(spark, awkward, tmp_path):
 
 
 def test_a_keyword_that_fell_out_returns_with_its_full_counts(spark, tmp_path):
-    first, second = notes_of((1, "fever fever fever cough cough"), (1, "cough cough cough"))
+    first, second = notes_of((1, "fever fever fever cough cough"), (1, "cough cough cough cough"))
     folder = write_tables(tmp_path / "in", noteevents=[first])
     run = partial(models.stream_admission_keywords, spark, folder, str(tmp_path / "out"), n_keywords=1)
     assert [row.term for row in run().collect()] == ["fever"]
-    add_file(folder, "noteevents", [{**second, "text": second["text"] + " cough"}])
+    add_file(folder, "noteevents", [second])
     assert run().collect() == [(1, "cough", pytest.approx(6 * (1 + np.log(2 / 3))), 1)]
 
 
@@ -85,6 +85,7 @@ def test_the_topic_model_fades_and_learns_once_per_batch(spark, tmp_path):
     weights = np.array(weights)
     for batch in batches:
         counts = brute_force.count_matrix([note["text"] for note in batch], terms)
-        seen = brute_force.spread_tokens(counts, brute_force.likelihoods(weights), brute_force.mixtures(counts, weights))
+        shares = brute_force.mixtures(counts, weights)
+        seen = brute_force.spread_tokens(counts, brute_force.likelihoods(weights), shares)
         weights = weights * 0.5 ** (len(batch) / 200) + seen.sum(axis=0)
     np.testing.assert_allclose([row.weight for row in sorted(run().collect())], weights.ravel(), rtol=1e-9)

@@ -41,7 +41,8 @@ def test_a_refit_on_many_blocks_equals_dense_iterations(spark, awkward, stored,
 
 def test_a_fit_finds_planted_topics_and_can_be_applied_again(spark, study_tables, several_blocks, tmp_path):
     fitted = sorted(topic_models.topic_model_fit(spark, study_tables, str(tmp_path), Recipe(n_topics=8)).collect())
-    counts = brute_force.count_matrix([note["text"] for note in planted_study()["noteevents"]], [row.term for row in fitted])
+    texts = [note["text"] for note in planted_study()["noteevents"]]
+    counts = brute_force.count_matrix(texts, [row.term for row in fitted])
     weights, totals = np.array([row.weights for row in fitted]), counts.sum(axis=0)
     assert len(fitted) == 60
     assert weights.min() >= 0
@@ -71,13 +72,15 @@ def test_a_fit_does_not_depend_on_how_the_notes_are_ordered_or_divided(spark, st
 
 def test_a_term_that_is_only_written_in_capitals_gets_zero_weights(spark):
     source = frames(spark, noteevents=notes_of((1, "SEPSIS fever"), (2, None), (None, "unlinked")), stop_words=[])
-    fitted = sorted(topic_models.topic_model_fit(spark, source, recipe=Recipe(n_topics=2, topic_iterations=3)).collect())
+    recipe = Recipe(n_topics=2, topic_iterations=3)
+    fitted = sorted(topic_models.topic_model_fit(spark, source, recipe=recipe).collect())
     assert [(row.term, row.corpus_count) for row in fitted] == [("fever", 1), ("sepsis", 0)]
     assert fitted[1].weights == [0, 0]
 
 
 def test_held_out_perplexity_prefers_enough_topics(spark, study_tables):
-    rows = {row.n_topics: row for row in topic_models.topic_heldout_perplexity(spark, study_tables, topic_counts=[2, 8]).collect()}
+    results = topic_models.topic_heldout_perplexity(spark, study_tables, topic_counts=[2, 8])
+    rows = {row.n_topics: row for row in results.collect()}
     assert rows[8].perplexity < rows[2].perplexity <= rows[1].perplexity < 60
     assert [size for size, row in rows.items() if row.is_best] == [8]
     assert len({row.n_tokens for row in rows.values()}) == 1
@@ -85,5 +88,6 @@ def test_held_out_perplexity_prefers_enough_topics(spark, study_tables):
 
 def test_planted_topics_are_stable(spark, study_tables):
     rows = topic_models.topic_stability(spark, study_tables, Recipe(n_topics=4)).collect()
-    assert sorted({word[:4] for word in row.leading_terms.split()}.pop() for row in rows) == ["calm", "grav", "hear", "lung"]
+    themes = [sorted({word[:-3] for word in row.leading_terms.split()}) for row in rows]
+    assert sorted(themes) == [["calm"], ["grave"], ["heart"], ["lung"]]
     assert all(row.is_stable and 0.8 <= row.min_similarity <= row.mean_similarity <= 1 for row in rows)

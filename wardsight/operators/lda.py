@@ -30,8 +30,8 @@ ITERATIONS = 50
 TERM_SMOOTHING = 0.1
 NOTE_SMOOTHING = 50.0
 
-# How many iterations a block runs by itself before the blocks' counts are merged.
-MERGE_EVERY = 10
+# How often the blocks' counts are merged during a fit. In between, each block iterates by itself.
+MERGES = 7
 
 # A block that has seen a term this often trusts its own view of it as much as the merged one.
 _EQUAL_TRUST_COUNT = 5.0
@@ -45,18 +45,19 @@ def fit_topics(
     iterations: int = ITERATIONS,
     seed: int = SEED,
     lowercase: bool = False,
-    merge_every: int = MERGE_EVERY,
+    merges: int = MERGES,
 ) -> TopicModel:
     """Fit one model for each of ``sizes`` in the same passes, each from a random start of its own.
 
     Every vocabulary term gets a row with its ``corpus_count``, which each model's weights sum to.
-    Blocks are random samples of the notes, so they can iterate on their own between merges and reach
-    the likelihood of lockstep iterations with far fewer shuffles. ``merge_every=1`` is lockstep.
+    Blocks are random samples of the notes, so they can iterate on their own between merges and come
+    close to the likelihood of lockstep iterations with far fewer shuffles. With as many ``merges`` as
+    ``iterations``, they run in lockstep.
     """
     if iterations < 1 or min(sizes, default=0) < 1:
         raise ValueError("A topic model needs at least one topic and one iteration.")
     terms, corpus, em = _prepare(notes, vocabulary.select("term"), tuple(sizes), counting_tokens("text", lowercase))
-    messages = _iterate(corpus, em, corpus.start(partial(em.random_start, seed=seed)), iterations, merge_every)
+    messages = _iterate(corpus, em, corpus.start(partial(em.random_start, seed=seed)), iterations, merges)
     matrix = _with_counts(terms, corpus, messages, "weights")
     corpus_count = F.round(element_total("weights") / len(sizes)).cast("bigint").alias("corpus_count")
     return TopicModel(materialise(matrix.select("term", corpus_count, "weights"), "topics"), tuple(sizes), lowercase)
@@ -65,7 +66,7 @@ def fit_topics(
 def refit_topics(notes: DataFrame, model: TopicModel, iterations: int = ITERATIONS) -> TopicModel:
     """Run lockstep iterations on the notes, starting from a model and keeping its terms and topics."""
     terms, corpus, em = _prepare(notes, model.matrix, model.sizes, counting_tokens("text", model.lowercase))
-    messages = _iterate(corpus, em, corpus.start_from(terms), iterations, merge_every=1)
+    messages = _iterate(corpus, em, corpus.start_from(terms), iterations, merges=iterations)
     return replace(model, matrix=_with_counts(terms.select("term", "term_id"), corpus, messages, "weights"))
 
 
@@ -137,7 +138,8 @@ class _Steps:
         """The block's term counts once its notes' shares have settled under fixed topics."""
         spreader, likelihoods = Spreader(block), self._likelihoods(inbox.sums, inbox.totals)
         shares = self.shares(block, inbox, iterations)
-        return np.hstack([spreader.spread(likelihoods[:, part], shares[:, part])[0] for part, _ in self._models()]), None
+        counts = [spreader.spread(likelihoods[:, part], shares[:, part])[0] for part, _ in self._models()]
+        return np.hstack(counts), None
 
     def _models(self) -> list[tuple[slice, int]]:
         ends = itertools.pairwise(itertools.accumulate(self.sizes, initial=0))
@@ -176,11 +178,11 @@ def _prepare(
     return numbered, counts.over(numbered, sum(sizes)), _Steps(sizes, n_terms)
 
 
-def _iterate(corpus: Corpus, em: _Steps, messages: DataFrame, iterations: int, merge_every: int) -> DataFrame:
-    for merges, done in enumerate(range(0, iterations, merge_every)):
-        if merges and merges % _MERGES_PER_CHECKPOINT == 0:
+def _iterate(corpus: Corpus, em: _Steps, messages: DataFrame, iterations: int, merges: int) -> DataFrame:
+    for merge in range(min(merges, iterations)):
+        if merge and merge % _MERGES_PER_CHECKPOINT == 0:
             messages = checkpoint(messages)
-        messages = corpus.advance(messages, partial(em.iterate, iterations=min(merge_every, iterations - done)))
+        messages = corpus.advance(messages, partial(em.iterate, iterations=len(range(merge, iterations, merges))))
     return messages
 
 

@@ -84,7 +84,9 @@ GROUP BY topic
 
 COMBINED_EXAMPLES = f"""
 WITH {NOTE_VALUES}, {early_pairs(24)}, {LABELLED}, {ADULTS},
-means AS (SELECT hadm_id, topic, avg(feature) AS mean FROM early JOIN note_values USING (note_id, hadm_id) GROUP BY ALL),
+means AS (
+    SELECT hadm_id, topic, avg(feature) AS mean FROM early JOIN note_values USING (note_id, hadm_id) GROUP BY ALL
+),
 pooled AS (SELECT hadm_id, list(mean ORDER BY topic) AS topic_features FROM means GROUP BY hadm_id),
 assembled AS (
     SELECT hadm_id, labelled.label, topic_features || [gender_code::DOUBLE, age, sapsii::DOUBLE] AS features
