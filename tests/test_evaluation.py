@@ -5,6 +5,7 @@ import pytest
 
 from tests.brute_force import pairwise_auroc
 from tests.comparing import run_sql
+from tests.invented import frames, planted_study
 from wardsight.operators import evaluation
 from wardsight.operators.calibration import calibrate
 from wardsight.operators.frames import small_table
@@ -45,6 +46,25 @@ def test_the_interval_agrees_with_resampling_patients(spark, small_tables):
     assert bounds == pytest.approx([lower, upper], abs=0.1 * (upper - lower))
 
 
+@pytest.mark.parametrize("coefficient", [1.0, -1.0])
+def test_two_models_are_compared_on_the_same_resamples(spark, coefficient):
+    tables = planted_study(120)
+
+    # Each note repeats one word as often as its patient's severity, so the models agree or are opposed.
+    notes = [
+        {**stay, "row_id": stay["hadm_id"], "charttime": stay["intime"], "text": "ill " * stay["sapsii"]}
+        for stay in tables["sapsiiicu"]
+    ]
+    source = frames(spark, **{**tables, "noteevents": notes}, topic_weights=[{"term": "ill", "weights": [1.0]}])
+    row = validation.model_auroc_difference(spark, source, {"sapsii": 1}, [coefficient], n_resamples=200).first()
+    assert row.baseline_auroc > 0.8
+    if coefficient > 0:
+        assert row[1:] == (row.baseline_auroc, 0, 0, 0)
+    else:
+        assert row.notes_auroc == pytest.approx(1 - row.baseline_auroc)
+        assert row.lower_bound < row.difference < row.upper_bound < 0
+
+
 def test_calibration_is_at_the_peak_of_the_likelihood(spark, medium_tables):
     rows = validation.risk_calibration(spark, medium_tables).toPandas()
     surprises, log_odds = rows.n_dead - rows.n_examples * rows.probability, -np.log(1 / rows.probability - 1)

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.comparing import assert_matches_sql
-from tests.invented import frames, notes_of
+from tests.invented import at, awkward_tables, frames, notes_of
 from tests.settings import physical_plan
 from wardsight.plans import keywords, keywords_sql, topic_features, topic_features_sql
 from wardsight.sources.store import StoredTable
@@ -63,6 +63,13 @@ def test_projection_multiplies_counts_by_the_raw_matrix(spark, source):
     assert [row.feature for row in rows] == [2.5, 2.5, 1.5, 1.5, 0, 0, 4, 2, 0, 0]
 
 
+def test_a_model_may_have_very_many_topics(spark):
+    weights = [{"term": "a", "weights": [float(topic) for topic in range(131)]}]
+    source = frames(spark, noteevents=notes_of((1, "a b a"), (1, None), (2, "b")), topic_weights=weights)
+    rows = sorted(topic_features.admission_topic_mean(spark, source).collect())
+    assert rows == [(1, topic, 2, topic) for topic in range(131)] + [(2, topic, 1, 0) for topic in range(131)]
+
+
 def test_the_running_formula_for_few_and_for_very_many_notes(spark):
     values = {1: [9], 2: [9, 0], 3: [9, 0, 3], 4: [5] + [0] * 80, 5: [5] + [0] * 400, 6: list(range(7)) * 60}
     notes = notes_of(*[(hadm_id, "a " * value) for hadm_id in values for value in values[hadm_id]])
@@ -101,6 +108,15 @@ def test_a_refresh_writes_only_touched_admissions_and_only_once(spark, awkward,
     assert {row.status for row in spark.read.parquet(str(change)).collect()} == {"inserted", "updated"}
 
 
+def test_a_later_refresh_takes_the_notes_saved_since(spark, awkward, tmp_path):
+    tables = awkward_tables()
+    saved_so_far = [note for note in tables["noteevents"] if (note["storetime"] or at(0)) <= at(90)]
+    earlier = frames(spark, **{**tables, "noteevents": saved_so_far})
+    topic_features.late_note_feature_refresh(spark, earlier, str(tmp_path))
+    refreshed = topic_features.late_note_feature_refresh(spark, awkward, str(tmp_path))
+    assert_matches_sql(refreshed, awkward, topic_features_sql.REFRESHED_FEATURES)
+
+
 def test_extending_a_vocabulary_again_changes_no_index(spark, awkward, tmp_path):
     keywords.vocabulary_extension(spark, awkward, str(tmp_path))
     again = keywords.vocabulary_extension(spark, awkward, str(tmp_path))

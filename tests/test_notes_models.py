@@ -10,14 +10,12 @@ import pandas as pd
 import pytest
 
 from tests import brute_force
-from tests.invented import frames, planted_study
-from wardsight.operators.notes_model import NotesModel
+from tests.invented import frames, planted_study, words
 from wardsight.plans import baseline, experiments, notes_models, study, topic_models, validation
 from wardsight.plans.shared import Recipe
 from wardsight.session import run_together
 from wardsight.sources.reports import read_record
 from wardsight.sources.store import StoredTable
-from wardsight.sources.tables import Tables
 from wardsight.streaming import models
 
 RECIPE = Recipe(n_topics=6, topic_iterations=20)
@@ -130,14 +128,14 @@ def test_text_outside_the_training_set_never_affects_the_leak_free_model(spark,
     np.testing.assert_allclose(changed.set_index("hadm_id").score[training.index], training.score, atol=1e-5)
 
 
-def test_a_loaded_model_scores_from_notes_and_stays_alone(spark, study_tables, results, output):
-    rows, tables = results["saved"], Tables(spark, study_tables)
+def test_a_saved_model_gives_the_same_scores_in_a_later_run(spark, study_tables, results, output):
+    rows = results["saved"]
     earlier = {row["hadm_id"] for row in planted_study()["admissions"] if row["admittime"] < datetime(2207, 1, 1)}
     assert list(rows.split) == ["train" if hadm_id in earlier else "test" for hadm_id in rows.index]
     assert_fitted(rows)
     assert_feature_sums(rows, earlier.intersection(rows.index))
-    loaded = NotesModel.load(spark, str(output / "deployed_model/hours=24/topics=6/model"))
-    rescored = sorted(loaded.score(tables.notes, tables.stays).collect())
+    model = str(output / "deployed_model/hours=24/topics=6/model")
+    rescored = sorted(notes_models.saved_model_scoring(spark, study_tables, model=model).collect())
     np.testing.assert_allclose([row.score for row in rescored], rows.score, atol=1e-9)
 
 
@@ -166,6 +164,16 @@ def test_keyword_counts_carry_the_signal_too(results):
     assert_evaluated(results["keywords"])
 
 
+def test_retraining_needs_no_tables_once_the_features_are_stored(spark, tmp_path):
+    weights = [{"term": term, "weights": [1.0, 0.0]} for term in words("grave", 15)]
+    weights += [{"term": term, "weights": [0.0, 1.0]} for term in words("calm", 15)]
+    retrain = partial(experiments.feature_store_retraining, spark, output=str(tmp_path), horizons=[12, 24])
+    first = retrain(frames(spark, **planted_study(), topic_weights=weights)).collect()
+    assert [row.horizon_hours for row in first] == [12, 24]
+    assert all(row.auroc > 0.75 and row.weights[0] > 0 > row.weights[1] for row in first)
+    assert retrain({}).collect() == first
+
+
 def test_a_sweep_redoes_only_unfinished_horizons(spark, study_tables, results, output):
     finished = sorted(output.glob("notes_model/hours=24/**/*"))
     swept = experiments.notes_model_horizon_sweep(spark, study_tables, str(output), RECIPE, [12, 24]).toPandas()
@@ -190,6 +198,7 @@ def test_modelling_jobs_finish_on_empty_tables(spark, empty_tables):
         baseline.svm_standardised_weights: 4,
         baseline.baseline_cross_validation: 0,
         validation.auroc_bootstrap_interval: 1,
+        validation.model_auroc_difference: 1,
         validation.risk_calibration: 0,
     }
     counts = run_together(spark, *[lambda job=job: len(job(spark, empty_tables).collect()) for job in n_rows])

@@ -58,5 +58,5 @@ def test_a_missing_table_ends_the_run_with_a_message(spark, tmp_path, capsys):
 
 def test_a_senseless_option_is_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit, match="2"):
-        cli.main(["notes_death_model", "--source", "anywhere", "--pooling", "max"])
+        cli.main(["notes_death_model", "--source", "anywhere", "--output", "elsewhere", "--pooling", "max"])
     assert "pooling must be one of mean, fold" in capsys.readouterr().err

@@ -78,6 +78,13 @@ def test_a_term_that_is_only_written_in_capitals_gets_zero_weights(spark):
     assert fitted[1].weights == [0, 0]
 
 
+def test_a_saved_model_remembers_that_it_counts_capitals(spark, tmp_path):
+    source = frames(spark, noteevents=notes_of((1, "SEPSIS Sepsis")), stop_words=[])
+    topic_models.topic_model_fit(spark, source, str(tmp_path), Recipe(n_topics=1, topic_iterations=1, lowercase=True))
+    saved = Source(source, topic_model=str(tmp_path / "topic_model/topics=1/matrix"))
+    assert topic_features.note_topic_projection(spark, saved).collect() == [(1, 0, pytest.approx(4))]
+
+
 def test_held_out_perplexity_prefers_enough_topics(spark, study_tables):
     results = topic_models.topic_heldout_perplexity(spark, study_tables, topic_counts=[2, 8])
     rows = {row.n_topics: row for row in results.collect()}

@@ -1,5 +1,7 @@
 """Ages, codes, labels and time arithmetic on clinical columns."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +29,16 @@ def hours_after(moment: str, hours: int) -> Column:
     return F.expr(f"`{moment}` + INTERVAL '{hours:d}' HOUR")
 
 
+def local_time(moment: datetime) -> Column:
+    """A fixed time without zone, as the clinical tables hold them."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
+def at_or_after(column: str, moment: datetime) -> Column:
+    """True where a time is set and not before the moment, else false."""
+    return F.col(column).isNotNull() & (F.col(column) >= local_time(moment))
+
+
 def microseconds_between(start: str, end: str) -> Column:
     """The exact time from start to end, whatever the session's time zone."""
     return F.expr(f"CAST(CAST(`{end}` - `{start}` AS DECIMAL(20, 6)) * 1000000 AS BIGINT)")

@@ -10,16 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def column_sums(expressions: Iterable[str]) -> Column:
-    """Aggregate: the sums of several SQL expressions as one vector. Nulls count as zeros."""
-    sums = (f"coalesce(sum(coalesce({expression}, 0D)), 0D)" for expression in expressions)
-    return F.expr(f"array({', '.join(sums)})")
-
-
 def vector_sum(vector: str, width: int, factor: str | None = None) -> Column:
     """Aggregate: the element-wise sum, each row times an optional factor. Nulls count as zeros."""
     times = f" * `{factor}`" if factor else ""
-    return column_sums(f"get(`{vector}`, {index}){times}" for index in range(width))
+    sums = (f"coalesce(sum(coalesce(get(`{vector}`, {index}){times}, 0D)), 0D)" for index in range(width))
+    return F.expr(f"array({', '.join(sums)})")
 
 
 def dot(vector: str, weights: Iterable[float], start: int = 0) -> Column:
@@ -30,7 +25,7 @@ def dot(vector: str, weights: Iterable[float], start: int = 0) -> Column:
 
 def inner_product(left: str, right: str, positions: range) -> Column:
     """The dot product of two vector columns over the given positions."""
-    return F.expr(" + ".join(f"`{left}`[{index}] * `{right}`[{index}]" for index in positions))
+    return F.expr(" + ".join(f"get(`{left}`, {index}) * get(`{right}`, {index})" for index in positions))
 
 
 def element_total(vector: Column | str) -> Column:

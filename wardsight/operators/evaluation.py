@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardsight.functions.draws import poisson_draw
+from wardsight.functions.vectors import element_total
 from wardsight.operators.ranking import running_totals, sorted_ranges
 from wardsight.operators.sampling import SEED, class_count_columns, class_counts
 from wardsight.operators.skew import task_count
@@ -52,12 +53,15 @@ def approximate_auroc(scored: DataFrame, by: Sequence[str], n_quantiles: int = 5
     def quantiles(label: int) -> Column:
         return F.percentile_approx(F.when(F.col("label") == label, F.col("score")), shares, 2 * n_quantiles)
 
-    def wins(score: Column) -> Column:
-        return F.aggregate("alive", F.lit(0.0), lambda total, other: total + (F.signum(score - other) + 1) / 2)
+    def wins(tie_break: int) -> Column:
+        """The pairs that deaths win, from their ranks among all quantiles. They win ties if told 1, not if -1."""
+        dead = F.transform("dead", lambda score: F.array(score, F.lit(tie_break)))
+        ordered = F.sort_array(F.concat(dead, F.transform("alive", lambda score: F.array(score, F.lit(0)))))
+        ranks = F.transform(ordered, lambda point, rank: F.abs(point[1]) * rank)
+        return element_total(ranks) - n_quantiles * (n_quantiles - 1) / 2
 
     sketches = scored.groupBy(*by).agg(*class_count_columns(), quantiles(1).alias("dead"), quantiles(0).alias("alive"))
-    area = F.aggregate("dead", F.lit(0.0), lambda total, score: total + wins(score)) / n_quantiles**2
-    return sketches.select(*by, "n_dead", "n_alive", area.alias("auroc"))
+    return sketches.select(*by, "n_dead", "n_alive", ((wins(1) + wins(-1)) / (2 * n_quantiles**2)).alias("auroc"))
 
 
 def roc_points(scored: DataFrame) -> DataFrame:
@@ -81,26 +85,32 @@ def rank_by_risk(scored: DataFrame) -> DataFrame:
     return scored.join(ranks, "score").select(*scored.columns, "risk_rank")
 
 
-def bootstrap_auroc(
-    scored: DataFrame, n_resamples: int = BOOTSTRAP_RESAMPLES, confidence: float = 0.95, seed: int = SEED
+def resampled_aurocs(
+    scored: DataFrame, by: Sequence[str] = (), n_resamples: int = BOOTSTRAP_RESAMPLES, seed: int = SEED
 ) -> DataFrame:
-    """The exact ``auroc`` with a percentile interval from resampling patients.
+    """The ``auroc`` per group in each ``resample`` of the patients. Resample 0 is the rows as they are.
 
     In each resample a patient, with all their rows, comes a Poisson number of times. That needs no
-    list of patients, so all resamples are counted in one pass. Those with one class are skipped.
+    list of patients, so all resamples are counted in one pass and are the same for every group.
     """
     # Patients with equal scores lie together, so their copies are summed before the shuffle.
-    n_tasks = task_count(scored.sparkSession)
-    patients = class_counts(scored, "score", "subject_id").repartitionByRange(n_tasks, "score", "subject_id")
-    repeated = patients.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(n_resamples))))
-    is_original = F.col("resample") == 0
-    copies = F.when(is_original, 1).otherwise(poisson_draw("subject_id", "resample", seed=seed))
+    order = [*by, "score", "subject_id"]
+    patients = class_counts(scored, *order).repartitionByRange(task_count(scored.sparkSession), *order)
+    numbers = F.explode(F.sequence(F.lit(0), F.lit(n_resamples)))
+    repeated = patients.sortWithinPartitions(*order).withColumn("resample", numbers)
+    copies = F.when(F.col("resample") == 0, 1).otherwise(poisson_draw("subject_id", "resample", seed=seed))
     sums = [F.sum(F.col(name) * F.col("copies")).alias(name) for name in ("n_dead", "n_alive")]
-    counts = repeated.withColumn("copies", copies).groupBy("resample", "score").agg(*sums)
+    counts = repeated.withColumn("copies", copies).groupBy("resample", *by, "score").agg(*sums)
+    return auroc_of_counts(counts, ["resample", *by])
 
-    resampled, tail = F.when(~is_original, F.col("auroc")), (1 - confidence) / 2
-    return auroc_of_counts(counts, ["resample"]).agg(
-        F.max(F.when(is_original, F.col("auroc"))).alias("auroc"),
-        F.percentile(resampled, tail).alias("lower_bound"),
-        F.percentile(resampled, 1 - tail).alias("upper_bound"),
-    )
+
+def in_original(value: Column | str) -> Column:
+    """Aggregate over resamples: the value for the rows as they are."""
+    return F.min_by(value, "resample")
+
+
+def percentile_interval(value: Column | str, confidence: float = 0.95) -> list[Column]:
+    """Aggregates over resamples: ``lower_bound`` and ``upper_bound``. Resamples without a value are skipped."""
+    weight, tail = (F.col("resample") > 0).cast("int"), (1 - confidence) / 2
+    shares = {"lower_bound": tail, "upper_bound": 1 - tail}
+    return [F.percentile(value, share, weight).alias(name) for name, share in shares.items()]

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from wardsight.functions.text import counting_tokens
 from wardsight.functions.vectors import element_total
-from wardsight.operators.note_blocks import Block, Corpus, Inbox, Post, WordCounts
+from wardsight.operators.block_sums import BlockSums, Merged, Partial
+from wardsight.operators.note_blocks import Block, count_words_in_blocks, keep_terms
 from wardsight.operators.sampling import SEED
 from wardsight.operators.token_spreading import Spreader, random_topics
 from wardsight.operators.topic_model import N_TOPICS, TopicModel, note_identity
@@ -54,28 +55,28 @@ def fit_topics(
     close to the likelihood of lockstep iterations with far fewer shuffles. With as many ``merges`` as
     ``iterations``, they run in lockstep.
     """
-    if iterations < 1 or min(sizes, default=0) < 1:
-        raise ValueError("A topic model needs at least one topic and one iteration.")
-    terms, corpus, em = _prepare(notes, vocabulary.select("term"), tuple(sizes), counting_tokens("text", lowercase))
-    messages = _iterate(corpus, em, corpus.start(partial(em.random_start, seed=seed)), iterations, merges)
-    matrix = _with_counts(terms, corpus, messages, "weights")
+    if min(iterations, merges, min(sizes, default=0)) < 1:
+        raise ValueError("A topic model needs at least one topic, one iteration and one merge.")
+    terms, sums, em = _prepare(notes, vocabulary.select("term"), tuple(sizes), counting_tokens("text", lowercase))
+    partials = _iterate(sums, em, sums.start(partial(em.random_start, seed=seed)), iterations, merges)
+    matrix = _with_counts(terms, sums, partials, "weights")
     corpus_count = F.round(element_total("weights") / len(sizes)).cast("bigint").alias("corpus_count")
     return TopicModel(materialise(matrix.select("term", corpus_count, "weights"), "topics"), tuple(sizes), lowercase)
 
 
 def refit_topics(notes: DataFrame, model: TopicModel, iterations: int = ITERATIONS) -> TopicModel:
     """Run lockstep iterations on the notes, starting from a model and keeping its terms and topics."""
-    terms, corpus, em = _prepare(notes, model.matrix, model.sizes, counting_tokens("text", model.lowercase))
-    messages = _iterate(corpus, em, corpus.start_from(terms), iterations, merges=iterations)
-    return replace(model, matrix=_with_counts(terms.select("term", "term_id"), corpus, messages, "weights"))
+    terms, sums, em = _prepare(notes, model.matrix, model.sizes, counting_tokens("text", model.lowercase))
+    partials = _iterate(sums, em, sums.start_from(terms), iterations, merges=iterations)
+    return replace(model, matrix=_with_counts(terms.select("term", "term_id"), sums, partials, "weights"))
 
 
 def update_topics(notes: DataFrame, model: TopicModel, retention: float, iterations: int = ITERATIONS) -> TopicModel:
     """One step of online learning: ``retention`` times the weights, plus these notes' expected counts."""
-    terms, corpus, em = _prepare(notes, model.matrix, model.sizes, counting_tokens("text", model.lowercase))
-    messages = corpus.advance(corpus.start_from(terms), partial(em.expected_counts, iterations=iterations))
+    terms, sums, em = _prepare(notes, model.matrix, model.sizes, counting_tokens("text", model.lowercase))
+    partials = sums.step(sums.start_from(terms), partial(em.expected_counts, iterations=iterations))
     weights = F.zip_with("weights", "seen", lambda old, seen: old * retention + seen).alias("weights")
-    return replace(model, matrix=_with_counts(terms, corpus, messages, "seen").select("term", weights))
+    return replace(model, matrix=_with_counts(terms, sums, partials, "seen").select("term", weights))
 
 
 def infer_mixtures(
@@ -86,8 +87,8 @@ def infer_mixtures(
     ``tokens`` can name the tokens to go by, instead of all those of the text.
     """
     tokens = counting_tokens("text", model.lowercase) if tokens is None else tokens
-    terms, corpus, em = _prepare(notes, model.matrix, model.sizes, tokens)
-    fitted = corpus.note_results(corpus.start_from(terms), partial(em.shares, iterations=iterations))
+    terms, sums, em = _prepare(notes, model.matrix, model.sizes, tokens)
+    fitted = sums.per_note(sums.start_from(terms), partial(em.shares, iterations=iterations))
     even = F.concat(*[F.array_repeat(F.lit(1 / size), size) for size in model.sizes])
     joined = notes.withColumn("note", _note_key(notes)).join(fitted, "note", "left")
     return joined.select(*notes.columns, F.coalesce("values", even).alias("shares"))
@@ -100,46 +101,46 @@ class _Steps:
     sizes: tuple[int, ...]
     n_terms: int
 
-    def random_start(self, block: Block, seed: int) -> Post:
+    def random_start(self, block: Block, seed: int) -> Partial:
         """Term counts as if each note were wholly about one topic, drawn from its id."""
         counts = np.zeros((len(block.terms), sum(self.sizes)))
         for number, (part, size) in enumerate(self._models()):
             topics = random_topics(block.notes, size, (seed, number))
             np.add.at(counts[:, part], (block.columns, topics[block.rows]), block.counts)
-        return counts, None
+        return Partial(counts)
 
-    def iterate(self, block: Block, inbox: Inbox, iterations: int) -> Post:
+    def iterate(self, block: Block, merged: Merged, iterations: int) -> Partial:
         """The block's term counts and note counts after some iterations from the merged counts."""
         spreader = Spreader(block)
-        term_counts = np.empty_like(inbox.sums)
+        term_counts = np.empty_like(merged.sums)
         note_counts = np.zeros((len(block.notes), sum(self.sizes)))
-        if inbox.memo is not None:
-            note_counts[:] = inbox.memo.reshape(note_counts.shape)
+        if merged.state is not None:
+            note_counts[:] = merged.state.reshape(note_counts.shape)
         for part, size in self._models():
-            merged, totals, by_note = inbox.sums[:, part], inbox.totals[part], note_counts[:, part]
-            by_term, by_note = spreader.spread(self._likelihoods(merged, totals), by_note + NOTE_SMOOTHING / size)
+            sums, totals, by_note = merged.sums[:, part], merged.totals[part], note_counts[:, part]
+            by_term, by_note = spreader.spread(self._likelihoods(sums, totals), by_note + NOTE_SMOOTHING / size)
             if iterations > 1:
-                from_merged, scale = _extrapolation(block, merged)
-                totals_elsewhere = totals - merged.sum(axis=0)
+                from_merged, scale = _extrapolation(block, sums)
+                totals_elsewhere = totals - sums.sum(axis=0)
                 for _ in range(iterations - 1):
                     guess = from_merged + scale * by_term
                     likelihoods = self._likelihoods(guess, totals_elsewhere + guess.sum(axis=0))
                     by_term, by_note = spreader.spread(likelihoods, by_note + NOTE_SMOOTHING / size)
             term_counts[:, part], note_counts[:, part] = by_term, by_note
-        return term_counts, note_counts
+        return Partial(term_counts, note_counts)
 
-    def shares(self, block: Block, inbox: Inbox, iterations: int) -> np.ndarray:
+    def shares(self, block: Block, merged: Merged, iterations: int) -> np.ndarray:
         """Each note's topic shares with the topics held fixed."""
-        spreader, likelihoods = Spreader(block), self._likelihoods(inbox.sums, inbox.totals)
+        spreader, likelihoods = Spreader(block), self._likelihoods(merged.sums, merged.totals)
         models = self._models()
         return np.hstack([spreader.settle(likelihoods[:, part], NOTE_SMOOTHING, iterations) for part, _ in models])
 
-    def expected_counts(self, block: Block, inbox: Inbox, iterations: int) -> Post:
+    def expected_counts(self, block: Block, merged: Merged, iterations: int) -> Partial:
         """The block's term counts once its notes' shares have settled under fixed topics."""
-        spreader, likelihoods = Spreader(block), self._likelihoods(inbox.sums, inbox.totals)
-        shares = self.shares(block, inbox, iterations)
+        spreader, likelihoods = Spreader(block), self._likelihoods(merged.sums, merged.totals)
+        shares = self.shares(block, merged, iterations)
         counts = [spreader.spread(likelihoods[:, part], shares[:, part])[0] for part, _ in self._models()]
-        return np.hstack(counts), None
+        return Partial(np.hstack(counts))
 
     def _models(self) -> list[tuple[slice, int]]:
         ends = itertools.pairwise(itertools.accumulate(self.sizes, initial=0))
@@ -168,26 +169,26 @@ def _note_key(notes: DataFrame) -> Column:
 
 def _prepare(
     notes: DataFrame, terms: DataFrame, sizes: tuple[int, ...], tokens: Column
-) -> tuple[DataFrame, Corpus, _Steps]:
+) -> tuple[DataFrame, BlockSums, _Steps]:
     def number_terms() -> tuple[DataFrame, int]:
         numbered = with_term_ids(terms)
         return numbered, numbered.count()
 
-    keyed = notes.select(_note_key(notes).alias("note"), "text")
-    (numbered, n_terms), counts = run_together(notes.sparkSession, number_terms, lambda: WordCounts.of(keyed, tokens))
-    return numbered, counts.over(numbered, sum(sizes)), _Steps(sizes, n_terms)
+    count_words = partial(count_words_in_blocks, notes.withColumn("note", _note_key(notes)), tokens)
+    (numbered, n_terms), counted = run_together(notes.sparkSession, number_terms, count_words)
+    return numbered, BlockSums(keep_terms(counted, numbered), sum(sizes)), _Steps(sizes, n_terms)
 
 
-def _iterate(corpus: Corpus, em: _Steps, messages: DataFrame, iterations: int, merges: int) -> DataFrame:
+def _iterate(sums: BlockSums, em: _Steps, partials: DataFrame, iterations: int, merges: int) -> DataFrame:
     for merge in range(min(merges, iterations)):
         if merge and merge % _MERGES_PER_CHECKPOINT == 0:
-            messages = checkpoint(messages)
-        messages = corpus.advance(messages, partial(em.iterate, iterations=len(range(merge, iterations, merges))))
-    return messages
+            partials = checkpoint(partials)
+        partials = sums.step(partials, partial(em.iterate, iterations=len(range(merge, iterations, merges))))
+    return partials
 
 
-def _with_counts(terms: DataFrame, corpus: Corpus, messages: DataFrame, name: str) -> DataFrame:
-    """Give every term the sums of the messages under ``name``; zeros if no note uses it."""
-    counts = corpus.term_results(messages).withColumnRenamed("weights", name)
-    zeros = F.array_repeat(F.lit(0.0), corpus.width)
+def _with_counts(terms: DataFrame, sums: BlockSums, partials: DataFrame, name: str) -> DataFrame:
+    """Give every term the sums of the partials under ``name``; zeros if no note uses it."""
+    counts = sums.per_term(partials).withColumnRenamed("sums", name)
+    zeros = F.array_repeat(F.lit(0.0), sums.width)
     return terms.join(counts, "term_id", "left").withColumn(name, F.coalesce(name, zeros)).drop("term_id")

@@ -1,16 +1,11 @@
 """Notes packed into blocks of word counts, for jobs that pass over a corpus many times.
 
-A block holds some thousands of notes and only the terms they use. Blocks talk to each other through
-messages: each posts values for its own terms, the shards that own those terms add them up, and every
-block gets back the sums of just the terms it posted. Both steps are shuffles, so neither the corpus
-nor the vocabulary has to fit on any one machine, and nothing is broadcast or collected.
+A block is a sparse matrix of some thousands of randomly chosen notes and only the terms they use, so
+its size depends neither on the corpus nor on the vocabulary.
 """
 
 import math
-import pickle
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from wardsight.operators.arrays import lists_from_matrix, matrix_from_lists
-from wardsight.operators.skew import task_count
+from wardsight.operators.arrays import arrays_from_bytes, bytes_from_arrays
+from wardsight.operators.skew import deal_out
 from wardsight.sources.scratch import checkpoint
 
 # Text per block: enough for a fair sample of the corpus, little enough for a task's memory.
@@ -29,22 +24,15 @@ _TEXT_BYTES_PER_ENTRY = 12
 
 _BLOCKS = "block int, content binary"
 
-# Every block also posts its column totals under this term id, and so learns those of the corpus.
-_TOTALS = -1
-_NO_BLOCK = -1
-
-# A message without terms is a block's memo to itself: it passes through a shard untouched.
-MESSAGES = "shard int, block int, terms binary, values binary"
-_MESSAGE_SCHEMA = pa.schema({"shard": pa.int32(), "block": pa.int32(), "terms": pa.binary(), "values": pa.binary()})
-
 
 class Block(NamedTuple):
-    """A sparse matrix. Entry i says that ``notes[rows[i]]`` holds ``terms[columns[i]]``, ``counts[i]`` times.
+    """Entry i says that note ``notes[rows[i]]`` holds term ``terms[columns[i]]``, ``counts[i]`` times.
 
     The entries are ordered by note, and notes with equally many entries lie together. ``term_order``
     lists the entries in the same way for the terms.
     """
 
+    number: int
     notes: np.ndarray
     terms: np.ndarray
     rows: np.ndarray
@@ -52,129 +40,51 @@ class Block(NamedTuple):
     counts: np.ndarray
     term_order: np.ndarray
 
-
-class Inbox(NamedTuple):
-    """What a block gets back: the sums for its terms, the column totals over all terms, and its memo."""
-
-    sums: np.ndarray
-    totals: np.ndarray
-    memo: np.ndarray | None
-
-
-# Values for each of a block's terms, and optionally a memo, which comes back as a flat array.
-Post = tuple[np.ndarray, np.ndarray | None]
-
-
-@dataclass(frozen=True)
-class WordCounts:
-    """Blocks of counted notes whose terms are still words. Making them needs no vocabulary."""
-
-    blocks: DataFrame
-    n_blocks: int
-
     @classmethod
-    def of(cls, notes: DataFrame, tokens: Column) -> "WordCounts":
-        """Deal ``(note, text)`` rows out to blocks by their id, and count their ``tokens``."""
-        n_blocks = _block_count(notes, notes.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
-        texts = _by_number(_deal(notes.select("note", "text"), n_blocks), "block", n_blocks)
-        tokenised = texts.sortWithinPartitions("block").select("block", "note", tokens.alias("tokens"))
-        counted = tokenised.groupBy("block").applyInArrow(_count_words, f"{_BLOCKS}, words array<string>")
-        return cls(checkpoint(counted), n_blocks)
-
-    def over(self, term_ids: DataFrame, width: int) -> "Corpus":
-        """Keep the words among the ``(term, term_id)`` rows. A word is looked up once per block, not per use."""
-        words = self.blocks.select("block", F.posexplode("words")).toDF("block", "column", "term")
-        known = words.join(term_ids.select("term", "term_id"), "term").select("block", "column", "term_id")
-        counted = _by_number(self.blocks.drop("words"), "block", self.n_blocks).groupBy("block")
-        both = counted.cogroup(_by_number(known, "block", self.n_blocks).groupBy("block"))
-        return Corpus(checkpoint(both.applyInArrow(_keep_known_words, _BLOCKS)), self.n_blocks, width)
+    def of(cls, row: pa.Table) -> "Block":
+        """Open one row of a :class:`Corpus` inside a task."""
+        return cls(row["block"][0].as_py(), *arrays_from_bytes(row["content"][0]))
 
 
 @dataclass(frozen=True)
 class Corpus:
-    """The blocks of a corpus, and the exchange of ``width`` values per term among as many shards."""
+    """A table with one row for each block that holds anything."""
 
     blocks: DataFrame
     n_blocks: int
-    width: int
 
     @classmethod
-    def of_entries(cls, entries: DataFrame, width: int) -> "Corpus":
+    def of_entries(cls, entries: DataFrame) -> "Corpus":
         """Pack ``(note, term_id, count)`` rows, with any numbers as counts."""
         n_blocks = _block_count(entries, entries.count() * _TEXT_BYTES_PER_ENTRY)
 
         def pack(rows: pa.Table) -> pa.Table:
             return _pack(rows["block"], *[rows[name].to_numpy() for name in ("note", "term_id", "count")])
 
-        grouped = _by_number(_deal(entries, n_blocks), "block", n_blocks).groupBy("block")
-        return cls(checkpoint(grouped.applyInArrow(pack, _BLOCKS)), n_blocks, width)
-
-    def start(self, compute: Callable[[Block], Post]) -> DataFrame:
-        """The first messages, which each block computes from its own content."""
-        n_shards = self.n_blocks
-
-        def run(stored: pa.Table) -> pa.Table:
-            number, block = _open_block(stored)
-            return _post(number, block.terms, *compute(block), n_shards)
-
-        return self._each_block.applyInArrow(run, MESSAGES)
-
-    def start_from(self, matrix: DataFrame) -> DataFrame:
-        """First messages that hand every block its part of given ``(term_id, weights)`` rows."""
-        n_shards, width = self.n_blocks, self.width
-
-        def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                weights = matrix_from_lists(batch["weights"], width)
-                yield from _post(_NO_BLOCK, batch["term_id"].to_numpy(), weights, None, n_shards).to_batches()
-
-        requests = self.start(lambda block: (np.zeros((len(block.terms), width)), None))
-        return requests.unionByName(matrix.select("term_id", "weights").mapInArrow(offer, MESSAGES))
-
-    def advance(self, messages: DataFrame, compute: Callable[[Block, Inbox], Post]) -> DataFrame:
-        """Deliver the sums of the messages, and let each block compute its next ones."""
-        n_shards = self.n_blocks
-
-        def run(number: int, block: Block, inbox: Inbox) -> pa.Table:
-            return _post(number, block.terms, *compute(block, inbox), n_shards)
-
-        return self._deliver(messages, run, MESSAGES)
-
-    def note_results(self, messages: DataFrame, compute: Callable[[Block, Inbox], np.ndarray]) -> DataFrame:
-        """Deliver the sums of the messages, and return the ``(note, values)`` that each block computes."""
+        return cls(checkpoint(_in_blocks(entries, n_blocks).groupBy("block").applyInArrow(pack, _BLOCKS)), n_blocks)
 
-        def run(_: int, block: Block, inbox: Inbox) -> pa.Table:
-            return pa.table({"note": block.notes, "values": lists_from_matrix(compute(block, inbox))})
+    def by_block(self, rows: DataFrame) -> GroupedData:
+        """Rows with a ``block`` column, grouped and partitioned like the blocks."""
+        return deal_out(rows, "block", self.n_blocks).groupBy("block")
 
-        return self._deliver(messages, run, "note bigint, values array<double>")
 
-    def term_results(self, messages: DataFrame) -> DataFrame:
-        """The sums of the messages as ``(term_id, weights)`` rows."""
-        width = self.width
+def count_words_in_blocks(notes: DataFrame, tokens: Column) -> Corpus:
+    """Count the ``tokens`` of ``(note, text)`` rows. This needs no vocabulary yet; see :func:`keep_terms`."""
+    n_blocks = _block_count(notes, notes.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    texts = _in_blocks(notes.select("note", "text"), n_blocks).sortWithinPartitions("block")
+    tokenised = texts.select("block", "note", tokens.alias("tokens")).groupBy("block")
+    return Corpus(checkpoint(tokenised.applyInArrow(_count_words, f"{_BLOCKS}, words array<string>")), n_blocks)
 
-        def run(received: pa.Table) -> pa.Table:
-            terms, sums, _ = _add_up(received.filter(received["terms"].is_valid()), width)
-            return pa.table({"term_id": terms, "weights": lists_from_matrix(sums)})
 
-        rows = self._at_shards(messages, run, "term_id bigint, weights array<double>")
-        return rows.where(F.col("term_id") != _TOTALS)
+def keep_terms(counted: Corpus, term_ids: DataFrame) -> Corpus:
+    """Finish counted blocks, keeping the words among the ``(term, term_id)`` rows.
 
-    @cached_property
-    def _each_block(self) -> GroupedData:
-        return _by_number(self.blocks, "block", self.n_blocks).groupBy("block")
-
-    def _at_shards(self, messages: DataFrame, run: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-        return _by_number(messages, "shard", self.n_blocks).groupBy("shard").applyInArrow(run, schema)
-
-    def _deliver(self, messages: DataFrame, run: Callable[[int, Block, Inbox], pa.Table], schema: str) -> DataFrame:
-        width = self.width
-
-        def receive(stored: pa.Table, replies: pa.Table) -> pa.Table:
-            return run(*_open_block(stored), _read_inbox(replies, width))
-
-        replies = self._at_shards(messages, lambda received: _reply(received, width), MESSAGES)
-        by_block = _by_number(replies, "block", self.n_blocks).groupBy("block")
-        return self._each_block.cogroup(by_block).applyInArrow(receive, schema)
+    A word is looked up once per block rather than once per use, so no word is a hot key.
+    """
+    words = counted.blocks.select("block", F.posexplode("words")).toDF("block", "column", "term")
+    known = words.join(term_ids.select("term", "term_id"), "term").select("block", "column", "term_id")
+    both = counted.by_block(counted.blocks.drop("words")).cogroup(counted.by_block(known))
+    return Corpus(checkpoint(both.applyInArrow(_keep_known_words, _BLOCKS)), counted.n_blocks)
 
 
 def _block_count(rows: DataFrame, text_bytes: int) -> int:
@@ -182,13 +92,8 @@ def _block_count(rows: DataFrame, text_bytes: int) -> int:
     return max(1, math.ceil(text_bytes / MAX_BLOCK_BYTES), min(cores, math.ceil(text_bytes / MIN_BLOCK_BYTES)))
 
 
-def _deal(rows: DataFrame, n_blocks: int) -> DataFrame:
-    return rows.withColumn("block", F.expr(f"int(pmod(xxhash64(note), {n_blocks:d}))"))
-
-
-def _by_number(rows: DataFrame, column: str, n_values: int) -> DataFrame:
-    """Give every task equally many numbers. Hashing a few numbers would give some tasks several."""
-    return rows.repartitionById(min(n_values, task_count(rows.sparkSession)), column)
+def _in_blocks(rows: DataFrame, n_blocks: int) -> DataFrame:
+    return deal_out(rows.withColumn("block", F.expr(f"int(pmod(xxhash64(note), {n_blocks:d}))")), "block", n_blocks)
 
 
 def _count_words(notes: pa.Table) -> pa.Table:
@@ -198,7 +103,7 @@ def _count_words(notes: pa.Table) -> pa.Table:
     cells = tokens.value_parent_indices().to_numpy() * n_words + encoded.indices.to_numpy()
     cells, counts = np.unique(cells, return_counts=True)
     entries = [part.astype(np.int32) for part in (*np.divmod(cells, n_words), counts)]
-    content = pickle.dumps((notes["note"].to_numpy(), *entries))
+    content = bytes_from_arrays(notes["note"].to_numpy(), *entries)
     words = pa.ListArray.from_arrays([0, len(encoded.dictionary)], encoded.dictionary)
     return pa.table({"block": notes["block"][:1], "content": [content], "words": words})
 
@@ -206,7 +111,7 @@ def _count_words(notes: pa.Table) -> pa.Table:
 def _keep_known_words(counted: pa.Table, known: pa.Table) -> pa.Table:
     if not len(known):
         return counted.slice(0, 0)
-    notes, rows, columns, counts = pickle.loads(counted["content"][0].as_buffer())
+    notes, rows, columns, counts = arrays_from_bytes(counted["content"][0])
     term_ids = np.full(columns.max() + 1, -1, dtype=np.int64)
     term_ids[known["column"].to_numpy()] = known["term_id"].to_numpy()
     kept = term_ids[columns] >= 0
@@ -219,59 +124,5 @@ def _pack(number: pa.ChunkedArray, notes: np.ndarray, terms: np.ndarray, counts:
     order = np.argsort(note_lengths[rows] * len(notes) + rows, kind="stable")
     rows, columns = rows[order].astype(np.int32), columns[order].astype(np.int32)
     term_order = np.argsort(term_lengths[columns] * len(terms) + columns, kind="stable").astype(np.int32)
-    content = pickle.dumps((notes, terms, rows, columns, counts[order], term_order))
+    content = bytes_from_arrays(notes, terms, rows, columns, counts[order], term_order)
     return pa.table({"block": number[:1], "content": [content]})
-
-
-def _open_block(stored: pa.Table) -> tuple[int, Block]:
-    return stored["block"][0].as_py(), Block(*pickle.loads(stored["content"][0].as_buffer()))
-
-
-def _post(sender: int, terms: np.ndarray, values: np.ndarray, memo: np.ndarray | None, n_shards: int) -> pa.Table:
-    terms, values = np.append(terms, _TOTALS), np.vstack([values, values.sum(axis=0)])
-
-    # Fibonacci hashing spreads ids evenly, whatever gaps their numbering has.
-    shards = (terms.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(n_shards)
-    order = np.argsort(shards, kind="stable")
-    addressed, lengths = np.unique(shards, return_counts=True)
-    columns = [addressed, [sender] * len(lengths), _cut(terms[order], lengths), _cut(values[order], lengths)]
-    messages = [pa.table(columns, schema=_MESSAGE_SCHEMA)]
-    if memo is not None:
-        messages.append(pa.table([[sender % n_shards], [sender], [None], [memo.tobytes()]], schema=_MESSAGE_SCHEMA))
-    return pa.concat_tables(messages)
-
-
-def _add_up(posts: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct posted terms, their sums, and where each posted term is among them."""
-    terms, places = np.unique(_joined(posts["terms"], np.int64), return_inverse=True)
-    cells = (places[:, None] * width + np.arange(width)).ravel()
-    sums = np.bincount(cells, _joined(posts["values"], np.float64)).astype(np.float64, copy=False)
-    return terms, sums.reshape(len(terms), width), places
-
-
-def _reply(received: pa.Table, width: int) -> pa.Table:
-    posts, memos = received.filter(received["terms"].is_valid()), received.filter(received["terms"].is_null())
-    _, sums, places = _add_up(posts, width)
-    lengths = np.array([len(terms) // 8 for terms in posts["terms"].to_pylist()], dtype=np.int64)
-    replies = pa.table([*posts.columns[:-1], _cut(sums[places], lengths)], schema=received.schema)
-    return pa.concat_tables([replies.filter(pa.array(posts["block"].to_numpy() != _NO_BLOCK)), memos])
-
-
-def _read_inbox(replies: pa.Table, width: int) -> Inbox:
-    answers, memos = replies.filter(replies["terms"].is_valid()), replies.filter(replies["terms"].is_null())
-    by_term = np.argsort(_joined(answers["terms"], np.int64))
-    values = _joined(answers["values"], np.float64).reshape(-1, width)[by_term]
-    memo = _joined(memos["values"], np.float64) if len(memos) else None
-    return Inbox(sums=values[1:], totals=values[0], memo=memo)
-
-
-def _cut(rows: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """Consecutive runs of rows as a binary column, which the JVM passes on without decoding it."""
-    row_bytes = rows.itemsize * math.prod(rows.shape[1:])
-    offsets = pa.array(np.append(0, np.cumsum(lengths)) * row_bytes, pa.int32())
-    buffers = [None, offsets.buffers()[1], pa.py_buffer(np.ascontiguousarray(rows).ravel())]
-    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
-
-
-def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(value.as_buffer() for value in column), dtype=kind)

@@ -30,11 +30,10 @@ class NotesModel:
     def save(self, folder: str) -> None:
         """Store the model. Its record comes last and names its matrix, so parts of two saves never mix."""
         spark, matrix_name = self.topics.matrix.sparkSession, f"matrix-{uuid.uuid4().hex}"
-        StoredTable(spark, join_path(folder, matrix_name)).replace(self.topics.matrix)
+        self.topics.save(StoredTable(spark, join_path(folder, matrix_name)))
         record = {
             "hours": self.hours,
             "matrix": matrix_name,
-            "lowercase": self.topics.lowercase,
             "pooling": self.pooling,
             "weights": self.classifier.weights,
             "intercept": self.classifier.intercept,
@@ -47,7 +46,6 @@ class NotesModel:
         record = read_record(spark, join_path(folder, "classifier"))
         if record is None:
             raise FileNotFoundError(f"No saved model in {folder}")
-        matrix = StoredTable(spark, join_path(folder, record["matrix"])).read()
+        topics = TopicModel.from_table(StoredTable(spark, join_path(folder, record["matrix"])).read())
         classifier = LinearModel(tuple(record["weights"]), record["intercept"])
-        topics = TopicModel(matrix, (len(classifier.weights),), record["lowercase"])
         return cls(record["hours"], topics, record["pooling"], classifier)

@@ -81,6 +81,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(min(cores, math.ceil(size / _TEXT_TASK_BYTES)), *keys)
 
 
+def deal_out(rows: DataFrame, column: str, n_values: int) -> DataFrame:
+    """Partition by a number below ``n_values``, equally many to each task. Hashing a few would be uneven."""
+    return rows.repartitionById(min(n_values, task_count(rows.sparkSession)), column)
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of the largest table that the rows come from. Nothing is read to find it."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -11,7 +11,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardsight.operators.note_blocks import Block, Corpus, Inbox, Post
+from wardsight.operators.block_sums import BlockSums, Merged, Partial
+from wardsight.operators.note_blocks import Block, Corpus
 from wardsight.operators.skew import lookup_join
 from wardsight.operators.svm import PENALTY
 
@@ -31,13 +32,13 @@ def fit_term_weights(training: DataFrame, values: DataFrame, iterations: int, pe
     """
     labelled = lookup_join(values, training.select("hadm_id", "label"), "hadm_id")
     signed = labelled.selectExpr("hadm_id AS note", "term_id", "value * (2 * label - 1) AS count")
-    corpus, merges = Corpus.of_entries(signed, width=2), min(MERGES, iterations)
+    sums, merges = BlockSums(Corpus.of_entries(signed), width=2), min(MERGES, iterations)
     steps = _ConsensusSteps(training.count(), penalty, iterations // merges)
-    messages = corpus.start(steps.start)
+    partials = sums.start(steps.start)
     for _ in range(merges):
-        messages = corpus.advance(messages, steps.improve)
-    proposals, n_blocks = F.col("weights")[0], F.col("weights")[1]
-    return corpus.term_results(messages).select("term_id", _consensus(proposals, n_blocks).alias("weight"))
+        partials = sums.step(partials, steps.improve)
+    proposals, n_blocks = F.col("sums")[0], F.col("sums")[1]
+    return sums.per_term(partials).select("term_id", _consensus(proposals, n_blocks).alias("weight"))
 
 
 def term_margins(examples: DataFrame, values: DataFrame, weights: DataFrame) -> DataFrame:
@@ -49,20 +50,20 @@ def term_margins(examples: DataFrame, values: DataFrame, weights: DataFrame) ->
 
 @dataclass(frozen=True)
 class _ConsensusSteps:
-    """What one block computes. For each term it posts its proposed weight, and a 1 to be counted by."""
+    """What one block computes. For each term it gives its proposed weight, and a 1 to be counted by."""
 
     n_examples: int
     penalty: float
     iterations: int
 
-    def start(self, block: Block) -> Post:
+    def start(self, block: Block) -> Partial:
         """Propose weights of 0."""
         return _proposal(np.zeros(len(block.terms)), np.zeros(len(block.notes)))
 
-    def improve(self, block: Block, inbox: Inbox) -> Post:
+    def improve(self, block: Block, merged: Merged) -> Partial:
         """Fit the block's examples near the consensus, correcting for how far it has strayed so far."""
-        proposals, n_blocks = inbox.sums.T
-        proposed, duals = np.split(inbox.memo, [len(block.terms)])
+        proposals, n_blocks = merged.sums.T
+        proposed, duals = np.split(merged.state, [len(block.terms)])
         consensus = _consensus(proposals, n_blocks)
         strayed = proposed - consensus
         freedom = n_blocks / (_PULL * self.penalty * self.n_examples)
@@ -90,8 +91,8 @@ class _ConsensusSteps:
         return centre + shift(duals), duals
 
 
-def _proposal(weights: np.ndarray, duals: np.ndarray) -> Post:
-    return np.column_stack([weights, np.ones(len(weights))]), np.concatenate([weights, duals])
+def _proposal(weights: np.ndarray, duals: np.ndarray) -> Partial:
+    return Partial(np.column_stack([weights, np.ones(len(weights))]), np.concatenate([weights, duals]))
 
 
 def _consensus[Values](proposals: Values, n_blocks: Values) -> Values:

@@ -8,13 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.functions.text import counting_tokens
-from wardsight.functions.vectors import column_sums, divided, dot, section, vector_sum
+from wardsight.functions.vectors import divided, dot, section, vector_sum
 from wardsight.operators.ranking import top_per_group
 from wardsight.operators.skew import lookup_join, spread
+from wardsight.sources.store import StoredTable
 
 N_TOPICS = 35
 REPORTED_TERMS = 25
 
+# With more sums than this, an aggregate's generated code grows too large for the JVM to compile.
+_MAX_SUMS = 64
+
 # In the running formula, a note this far from the end has a weight that is exactly 0 as a double.
 _FOLD_DEPTH = 160
 FOLD_FLOOR = 1e-200
@@ -33,10 +37,16 @@ class TopicModel:
     lowercase: bool = False
 
     @classmethod
-    def from_table(cls, matrix: DataFrame, lowercase: bool = False) -> "TopicModel":
-        """A stored model. Its number of topics is read from the table."""
-        row = matrix.select(F.size("weights")).first()
-        return cls(matrix.select("term", "weights"), (row[0] if row else N_TOPICS,), lowercase)
+    def from_table(cls, table: DataFrame) -> "TopicModel":
+        """A stored model. Its number of topics, and its optional ``lowercase`` column, are read from one row."""
+        lowercase = "lowercase" if "lowercase" in table.columns else F.lit(False)
+        size, is_lowercase = table.select(F.size("weights"), lowercase).first() or (N_TOPICS, False)
+        return cls(table.select("term", "weights"), (size,), bool(is_lowercase))
+
+    def save(self, table: StoredTable, batch: str | None = None) -> "TopicModel":
+        """Make this model the table's content, and return it as read back."""
+        stored = table.replace(self.matrix.withColumn("lowercase", F.lit(self.lowercase)), batch)
+        return replace(self, matrix=stored.drop("lowercase"))
 
     @property
     def width(self) -> int:
@@ -88,13 +98,21 @@ def topic_sums(notes: DataFrame, model: TopicModel, *by: str) -> DataFrame:
 
     Tokens are looked up and added where their note lies; only each task's sums are shuffled.
     """
+    if model.width > _MAX_SUMS:
+        return _topic_sums_in_halves(notes, model, by)
     tokens = F.posexplode_outer(counting_tokens("text", model.lowercase)).alias("position", "term")
     exploded = spread(notes.select(*by, "text")).select(*by, tokens)
-    columns = [f"weight_{topic}" for topic in range(model.width)]
-    flat = model.matrix.selectExpr("term", *[f"weights[{topic}] AS {name}" for topic, name in enumerate(columns)])
-    weighted = lookup_join(exploded, flat, "term", "left").withColumn("is_first", F.expr("coalesce(position, 0) = 0"))
-    groups = weighted.where("is_first OR weight_0 IS NOT NULL").groupBy(*by)
-    return groups.agg(F.count_if("is_first").alias("n_notes"), column_sums(columns).alias("sums"))
+    weighted = lookup_join(exploded, model.matrix.select("term", "weights"), "term", "left")
+    is_first = F.expr("coalesce(position, 0) = 0")
+    groups = weighted.where(is_first | F.col("weights").isNotNull()).groupBy(*by)
+    return groups.agg(F.count_if(is_first).alias("n_notes"), vector_sum("weights", model.width).alias("sums"))
+
+
+def _topic_sums_in_halves(notes: DataFrame, model: TopicModel, by: Sequence[str]) -> DataFrame:
+    first, second = replace(model, sizes=(model.width // 2, model.width - model.width // 2)).separate()
+    rest = topic_sums(notes, second, *by).select(F.struct(*by).alias("group"), F.col("sums").alias("rest"))
+    both = topic_sums(notes, first, *by).join(rest, F.struct(*by) == F.col("group"))
+    return both.select(*by, "n_notes", F.concat("sums", "rest").alias("sums"))
 
 
 def summed_columns(width: int) -> list[Column]:

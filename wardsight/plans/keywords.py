@@ -5,11 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardsight.functions.clinical import at_or_after
 from wardsight.functions.text import counting_tokens, keyword_terms
 from wardsight.operators import cohort, keywords, sampling, vocabulary
 from wardsight.operators.keywords import KEYWORDS_PER_ADMISSION
 from wardsight.operators.skew import lookup_join, spread
-from wardsight.plans.shared import NEW_NOTES_FROM, at_or_after, linked_notes
+from wardsight.plans.shared import NEW_NOTES_FROM, linked_notes
 from wardsight.session import run_together
 from wardsight.sources.scratch import materialise, output_folder
 from wardsight.sources.store import StoredTable

@@ -66,10 +66,13 @@ class Recipe:
         """The subfolder of this run, so that runs for other hours or topic counts don't replace it."""
         return join_path(folder, f"hours={self.hours}", f"topics={self.n_topics}")
 
+    def split(self) -> Column:
+        """'dropped', 'train' or 'test' for a labelled admission."""
+        return sampling.rebalanced_split(self.survivor_fraction, self.train_fraction, self.seed)
+
     def admissions(self, tables: Tables) -> DataFrame:
-        """All admissions with their ``label`` and their ``split``: 'dropped', 'train' or 'test'."""
-        split = sampling.rebalanced_split(self.survivor_fraction, self.train_fraction, self.seed)
-        return cohort.labelled_admissions(tables.admissions).withColumn("split", split)
+        """All admissions with their ``label`` and their ``split``."""
+        return cohort.labelled_admissions(tables.admissions).withColumn("split", self.split())
 
     def observed_notes(self, tables: Tables) -> DataFrame:
         """The early notes, stored once because fitting and applying topics read them several times."""
@@ -142,11 +145,6 @@ def with_demographics(examples: DataFrame, adults: DataFrame) -> DataFrame:
     return examples.join(demographics, "subject_id").withColumn("features", features)
 
 
-def at_or_after(column: str, moment: datetime) -> Column:
-    """True where a time is set and not before the moment."""
-    return F.coalesce(F.col(column) >= F.lit(moment.isoformat()).cast("timestamp_ntz"), F.lit(False))
-
-
 def publish_topics(topics: TopicModel, folder: str) -> None:
     """Write the topic report of a run below its folder."""
     write_topic_report(describe_topics(topics), topics.width, join_path(folder, "topic_report"))

@@ -1,19 +1,19 @@
 """Apply a stored topic model to notes, admissions and stays."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardsight.functions.clinical import whole_days_between
+from wardsight.functions.clinical import at_or_after, local_time, whole_days_between
 from wardsight.functions.vectors import divided, element_total, vector_sum
 from wardsight.operators import cohort, topic_model
 from wardsight.operators.frames import stack
 from wardsight.operators.topic_model import TopicModel, mean_per_topic, summed_columns, topic_sums
 from wardsight.operators.topic_quality import coherence
-from wardsight.plans.shared import NEW_NOTES_FROM, at_or_after, linked_notes, stored_topics, with_demographics
+from wardsight.plans.shared import NEW_NOTES_FROM, linked_notes, stored_topics, with_demographics
 from wardsight.session import run_together
 from wardsight.sources.files import join_path
 from wardsight.sources.reports import write_topic_report
@@ -23,6 +23,9 @@ from wardsight.sources.tables import SourceLike, Tables
 
 STORED_HORIZONS = (12, 24, 48)
 
+_BATCH_NAME = "saved-until-%Y%m%dT%H%M%S.%f"
+_TICK = timedelta(microseconds=1)
+
 
 def topic_report(
     spark: SparkSession, source: SourceLike, output: str | None = None, n_terms: int = topic_model.REPORTED_TERMS
@@ -106,44 +109,51 @@ def labelled_feature_store(
     The notes are read once for all horizons. Each horizon has a folder of its own, and folders of
     horizons that aren't named are left as they are. The result is these horizons as read back.
     """
-    tables, folder = Tables(spark, source), output_folder(spark, output, "feature_store")
+    tables, output = Tables(spark, source), output_folder(spark, output)
     sums = sums_by_horizon(tables, stored_topics(tables), horizons)
     labelled = sums.join(cohort.labelled_admissions(tables.admissions), "hadm_id")
     features = divided("sums", "n_notes").alias("features")
     examples = materialise(labelled.select("horizon_hours", "hadm_id", "subject_id", "label", features), "examples")
 
     def store(hours: int) -> DataFrame:
-        table = StoredTable(spark, join_path(folder, f"hours={hours}"))
-        return table.replace(examples.where(F.col("horizon_hours") == hours))
+        return stored_examples(spark, output, hours).replace(examples.where(F.col("horizon_hours") == hours))
 
     stored = stack(run_together(spark, *[partial(store, hours) for hours in sorted(set(horizons))]))
     rows = stored.select("*", F.posexplode("features").alias("topic", "feature"))
     return rows.select("horizon_hours", "hadm_id", "topic", "label", "feature")
 
 
+def stored_examples(spark: SparkSession, output: str, hours: int) -> StoredTable:
+    """One horizon's table in the labelled feature store below an output folder."""
+    return StoredTable(spark, join_path(output, "feature_store", f"hours={hours}"))
+
+
 def late_note_feature_refresh(
     spark: SparkSession, source: SourceLike, output: str | None = None, new_from: datetime = NEW_NOTES_FROM
 ) -> DataFrame:
     """Merge newly saved notes into stored topic features, rewriting only the admissions they touch.
 
-    If there is no store yet, it is built from the notes saved before ``new_from``. The later notes are
-    one batch, which is merged once however often the job is run.
+    If there is no store yet, it is built from the notes saved before ``new_from``. Each write is named
+    after the last moment of saving that it covers, and a run merges just the notes saved since. The
+    ``status`` of an admission is 'unchanged', 'updated' or 'inserted' relative to the first build.
     """
     tables = Tables(spark, source)
-    topics, notes, is_new = stored_topics(tables), linked_notes(tables), at_or_after("storetime", new_from)
+    topics, notes = stored_topics(tables), linked_notes(tables)
     store = StoredTable(spark, output_folder(spark, output, "admission_features"), ["hadm_id"])
     if not store.exists():
-        store.replace(topic_sums(notes.where(~is_new), topics, "hadm_id").withColumn("status", F.lit("unchanged")))
-    merge_new_notes(store, notes.where(is_new), topics, batch=f"saved-from-{new_from:%Y%m%dT%H%M%S}")
+        sums = topic_sums(notes.where(~at_or_after("storetime", new_from)), topics, "hadm_id")
+        store.replace(sums.withColumn("status", F.lit("unchanged")), f"{new_from - _TICK:{_BATCH_NAME}}")
+    unseen = notes.where(at_or_after("storetime", datetime.strptime(store.last_batch(), _BATCH_NAME) + _TICK))
+    if latest := unseen.agg(F.max("storetime")).first()[0]:
+        batch = unseen.where(F.col("storetime") <= local_time(latest))
+        merge_new_notes(store, batch, topics, f"{latest:{_BATCH_NAME}}")
     return mean_per_topic(store.read()).select("hadm_id", "topic", "n_notes", "feature", "status")
 
 
 def merge_new_notes(store: StoredTable, notes: DataFrame, topics: TopicModel, batch: str) -> None:
     """Add a named batch of notes to a feature store, which keeps sums so that means stay exact."""
-    if store.has_batch(batch):
-        return
     added = checkpoint(topic_sums(notes, topics, "hadm_id"))
-    status = F.when(F.count("status") > 0, "updated").otherwise("inserted").alias("status")
+    status = F.when(F.bool_or(F.col("status") != "inserted"), "updated").otherwise("inserted").alias("status")
     touched = stack([store.read_matching(added), added]).groupBy("hadm_id")
     store.merge(touched.agg(*summed_columns(topics.width), status), batch)
 

@@ -9,12 +9,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # The jobs are long chains of plans: keep their generated code, skip recording a call site for every
-# column expression, and let Spark clear checkpoints that are no longer used.
+# column expression, and let Spark clear checkpoints that are no longer used. Only ASCII letters are
+# ever lower-cased for their result, so the slow-loading Unicode case tables aren't needed.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

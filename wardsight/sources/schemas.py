@@ -33,19 +33,20 @@ SCHEMAS = {
     },
     "note_dump": {"file_name": "string", "line_no": "bigint", "line_text": "string"},
     "stop_words": {"term": "string"},
-    "topic_weights": {"term": "string", "weights": "array<double>"},
+    "topic_weights": {"term": "string", "weights": "array<double>", "lowercase": "boolean"},
 }
 
 CLINICAL_TABLES = ("patients", "admissions", "icustays", "sapsiiicu", "noteevents")
 
-# No model depends on these columns. Where a source lacks them, they are null.
-OPTIONAL_COLUMNS = {"dischtime", "admission_type", "first_careunit", "chartdate", "storetime", "category"}
+# A source may lack these columns; they are then null.
+OPTIONAL_COLUMNS = {"dischtime", "admission_type", "first_careunit", "chartdate", "storetime", "category", "lowercase"}
 
 _WHOLE_NUMBERS = {"tinyint", "smallint", "int", "bigint"}
 _ACCEPTED_TYPES = {
     "bigint": _WHOLE_NUMBERS,
     "int": _WHOLE_NUMBERS,
     "string": {"string"},
+    "boolean": {"boolean"},
     "timestamp_ntz": {"timestamp_ntz", "timestamp", "date"},
     "array<double>": {"array<double>", "array<float>"},
 }

@@ -8,7 +8,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from wardsight.sources.files import child_names, exists, join_path
 # After this many upserts, they are folded into a full version so that reads stay cheap.
 COMPACT_AFTER = 16
 
-_VERSION_NAME = re.compile(r"(?P<number>[0-9]{8})-(?P<kind>full|delta)(?:-(?P<batch>.+))?")
+_VERSION_NAME = re.compile(r"([0-9]{8})-(full|delta)(?:-(.+))?")
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -49,8 +49,12 @@ class StoredTable:
 
     def has_batch(self, batch: str) -> bool:
         """Whether a write under this batch name has finished."""
-        name = quote(batch, safe="")
-        return any(version.batch == name and self._is_finished(version) for version in self._versions())
+        return any(version.batch == batch and self._is_finished(version) for version in self._versions())
+
+    def last_batch(self) -> str | None:
+        """The name of the named batch that finished last."""
+        named = (version for version in reversed(self._versions()) if version.batch)
+        return next((version.batch for version in named if self._is_finished(version)), None)
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Make these rows the whole table and return them as stored."""
@@ -93,8 +97,8 @@ class StoredTable:
     def _versions(self) -> list[_Version]:
         matches = filter(None, map(_VERSION_NAME.fullmatch, child_names(self.spark, self.folder)))
         return [
-            _Version(join_path(self.folder, match[0]), int(match["number"]), match["kind"] == "full", match["batch"])
-            for match in matches
+            _Version(join_path(self.folder, name), int(number), kind == "full", batch and unquote(batch))
+            for name, number, kind, batch in (match.group(0, 1, 2, 3) for match in matches)
         ]
 
     def _is_finished(self, version: _Version) -> bool:

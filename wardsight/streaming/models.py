@@ -1,7 +1,6 @@
 """Keep keywords, risk scores and the topic model current as notes arrive."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from wardsight.operators import cohort, keywords, lda
 from wardsight.operators.frames import stack
 from wardsight.operators.skew import lookup_join, per_group
-from wardsight.operators.topic_model import topic_sums
+from wardsight.operators.topic_model import TopicModel, topic_sums
 from wardsight.plans.shared import stored_risk_model, stored_topics
 from wardsight.sources.files import join_path
 from wardsight.sources.scratch import checkpoint, materialise, output_folder
@@ -104,15 +103,13 @@ def stream_topic_model_update(
     added to its weights, which fade with every note. Terms and topic numbers stay as they are, so
     classifiers on the topics remain meaningful. The result is one row per term and topic.
     """
-    tables = Tables(spark, source)
-    supplied = stored_topics(tables)
-    matrix = StoredTable(spark, output_folder(spark, output, "live", "topic_model"))
+    tables, matrix = Tables(spark, source), StoredTable(spark, output_folder(spark, output, "live", "topic_model"))
 
     def learn(notes: DataFrame, batch: str) -> None:
         if not matrix.has_batch(batch):
-            current = replace(supplied, matrix=matrix.read()) if matrix.exists() else supplied
+            current = TopicModel.from_table(matrix.read()) if matrix.exists() else stored_topics(tables)
             retention = 0.5 ** (notes.count() / half_life_notes)
-            matrix.replace(lda.update_topics(notes, current, retention).matrix, batch)
+            lda.update_topics(notes, current, retention).save(matrix, batch)
 
     arriving = table_stream(tables, "noteevents", pace).select(F.col("row_id").alias("note_id"), "text")
-    return replace(supplied, matrix=maintain(matrix, arriving, learn, pace)).entries()
+    return TopicModel.from_table(maintain(matrix, arriving, learn, pace)).entries()
