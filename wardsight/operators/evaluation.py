@@ -95,7 +95,7 @@ def resampled_aurocs(
     """
     # Patients with equal scores lie together, so their copies are summed before the shuffle.
     order = [*by, "score", "subject_id"]
-    patients = class_counts(scored, *order).repartitionByRange(task_count(scored.sparkSession), *order)
+    patients = class_counts(scored, *order).repartitionByRange(task_count(scored), *order)
     numbers = F.explode(F.sequence(F.lit(0), F.lit(n_resamples)))
     repeated = patients.sortWithinPartitions(*order).withColumn("resample", numbers)
     copies = F.when(F.col("resample") == 0, 1).otherwise(poisson_draw("subject_id", "resample", seed=seed))

@@ -36,7 +36,9 @@ MERGES = 7
 
 # A block that has seen a term this often trusts its own view of it as much as the merged one.
 _EQUAL_TRUST_COUNT = 5.0
-_MERGES_PER_CHECKPOINT = 10
+
+# Longer chains of merges take longer to plan and to recompute after a failure.
+_MERGES_PER_CHECKPOINT = 7
 
 
 def fit_topics(

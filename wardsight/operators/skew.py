@@ -83,7 +83,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 def deal_out(rows: DataFrame, column: str, n_values: int) -> DataFrame:
     """Partition by a number below ``n_values``, equally many to each task. Hashing a few would be uneven."""
-    return rows.repartitionById(min(n_values, task_count(rows.sparkSession)), column)
+    return rows.repartitionById(min(n_values, _most_tasks(rows.sparkSession)), column)
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -92,9 +92,10 @@ def input_bytes(rows: DataFrame) -> int:
     return max(int(leaves.apply(index).computeStats().sizeInBytes()) for index in range(leaves.size()))
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a stage should have if it isn't sized by its data."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def task_count(rows: DataFrame) -> int:
+    """How many tasks to use for work that multiplies the rows, and that Spark would size too small."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(max(cores, input_bytes(rows) // _SCAN_TASK_BYTES), _most_tasks(rows.sparkSession))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -115,3 +116,7 @@ def measured_bytes(rows: DataFrame) -> int:
         elif kind.startswith("array"):
             parts.append(f"8L * greatest(size(`{name}`), 0)")
     return rows.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0)").first()[0]
+
+
+def _most_tasks(spark: SparkSession) -> int:
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

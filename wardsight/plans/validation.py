@@ -15,7 +15,7 @@ from wardsight.operators.skew import lookup_join, per_group
 from wardsight.operators.topic_model import mean_features, topic_sums
 from wardsight.plans.shared import labelled_adults, linked_notes, stored_risk_model
 from wardsight.plans.topic_features import sums_by_horizon
-from wardsight.sources.scratch import checkpoint
+from wardsight.sources.scratch import checkpoint, materialise
 from wardsight.sources.tables import SourceLike, Tables
 
 # The baseline classifier that is assessed unless other weights are given.
@@ -104,7 +104,7 @@ def model_auroc_difference(
     by_notes = mean_features(notes, stored_risk_model(tables, coefficients)).withColumn("notes", F.col("features")[0])
     by_baseline = _scored_adults(spark, source, weights).select("subject_id", F.col("score").alias("baseline"))
     both = by_notes.join(cohort.labelled_admissions(tables.admissions), "hadm_id").join(by_baseline, "subject_id")
-    scored = checkpoint(both.unpivot(["subject_id", "label"], ["baseline", "notes"], "model", "score"))
+    scored = materialise(both.unpivot(["subject_id", "label"], ["baseline", "notes"], "model", "score"), "scores")
     areas = evaluation.resampled_aurocs(scored, ["model"], n_resamples, seed)
     paired, lead = areas.groupBy("resample").pivot("model", ["baseline", "notes"]), F.expr("notes - baseline")
     return paired.max("auroc").agg(
