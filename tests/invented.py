@@ -56,10 +56,11 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 
 def add_file(folder: Path | str, name: str, rows: list[dict]) -> None:
-    """Add one more Parquet file to a table of a source folder."""
+    """Add one more Parquet file to a table of a source folder. A running stream sees it only once it is whole."""
     table_folder = Path(folder, f"{name}.parquet")
     table_folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table_folder / f"part-{len(list(table_folder.iterdir()))}.parquet")
+    pq.write_table(arrow_table(name, rows), table_folder / "_arriving")
+    (table_folder / "_arriving").rename(table_folder / f"part-{len(list(table_folder.iterdir()))}.parquet")
 
 
 def notes_of(*texts_by_admission: tuple[int | None, str | None]) -> list[dict]:

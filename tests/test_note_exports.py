@@ -69,7 +69,9 @@ def test_any_lines_give_the_records_of_reading_in_order(spark, files, span):
 
 
 def test_files_keep_their_line_order_when_split_among_tasks(spark, tmp_path):
-    files = {"long 1+1%.txt": [f"line {number}" for number in range(3000)], "short.txt": ["", "é", ""]}
+    long_file = [f"line {number}" for number in range(3000)]
+    files = {"long 1+1%.txt": long_file, "short.txt": ["", "é", ""], "later/short.txt": ["of the same name"]}
+    (tmp_path / "later").mkdir()
     for name, lines in files.items():
         (tmp_path / name).write_text("\r\n".join(lines) + "\r\n")
     (tmp_path / "file_name=in%3Aparts").mkdir()

@@ -12,7 +12,7 @@ import pytest
 from tests import brute_force
 from tests.invented import frames, planted_study, words
 from wardsight.plans import baseline, experiments, notes_models, study, topic_models, validation
-from wardsight.plans.shared import Recipe
+from wardsight.plans.recipe import Recipe
 from wardsight.session import run_together
 from wardsight.sources.reports import read_record
 from wardsight.sources.store import StoredTable

@@ -1,6 +1,8 @@
 """Streams end with the batch result, whatever the batches and wherever they are stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import numpy as np
@@ -64,6 +66,23 @@ def test_exports_are_picked_up_as_they_arrive(spark, awkward, tmp_path):
     assert_matches_sql(run(), awkward, ingestion_sql.PARSED_NOTES)
 
 
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
+    stays = awkward_tables()["icustays"]
+    folder = write_tables(tmp_path / "in", icustays=stays[1::2])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(feeds.stream_first_stays, spark, folder, str(tmp_path / "out"), Pace(interval="1 second"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(folder, "icustays", stays[0::2])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), folder, cohorts_sql.FIRST_ICU_STAYS)
+
+
 def test_a_keyword_that_fell_out_returns_with_its_full_counts(spark, tmp_path):
     first, second = notes_of((1, "fever fever fever cough cough"), (1, "cough cough cough cough"))
     folder = write_tables(tmp_path / "in", noteevents=[first])

@@ -7,7 +7,7 @@ from tests import brute_force
 from tests.invented import awkward_tables, frames, notes_of, planted_study
 from wardsight.operators import lda, note_blocks
 from wardsight.plans import topic_features, topic_models
-from wardsight.plans.shared import Recipe
+from wardsight.plans.recipe import Recipe
 from wardsight.sources.tables import Source, Tables
 
 

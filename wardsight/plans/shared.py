@@ -1,108 +1,29 @@
-"""The settings of a modelling run, and steps that several jobs have in common."""
+"""Steps that several jobs have in common."""
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardsight.operators import cohort, lda, sampling
+from wardsight.operators import cohort, sampling
 from wardsight.operators.evaluation import auroc
-from wardsight.operators.keywords import KEYWORDS_PER_ADMISSION
-from wardsight.operators.subgradient import fit_by_subgradient
-from wardsight.operators.svm import PENALTY, LinearModel, SvmTask, fit_svm
-from wardsight.operators.topic_model import N_TOPICS, POOLINGS, TopicModel, describe_topics
-from wardsight.operators.vocabulary import build_vocabulary
+from wardsight.operators.topic_model import TopicModel, describe_topics
+from wardsight.plans.recipe import Training
 from wardsight.sources.files import join_path
 from wardsight.sources.reports import read_record, write_topic_report
-from wardsight.sources.scratch import checkpoint, materialise
+from wardsight.sources.scratch import checkpoint
 from wardsight.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
-SOLVERS = ("newton", "subgradient")
-
-# Incremental jobs take notes saved from this moment on as the new batch, unless told otherwise.
+# Incremental jobs take notes saved from this moment on as new, unless told otherwise.
 NEW_NOTES_FROM = datetime(2205, 1, 1)
 
 
-@dataclass(frozen=True)
-class Recipe:
-    """How notes become topic features and those a classifier. The defaults are the study's design.
-
-    hours: how long into the first stay notes are observed.
-    n_keywords, max_terms: the keywords that each admission adds to the vocabulary, and its limit.
-    lowercase: also count tokens that are not written in lower case.
-    pooling: 'mean', or 'fold' for the running formula of earlier studies.
-    solver: 'newton', or 'subgradient' for the fixed steps of earlier studies.
-    """
-
-    hours: int = cohort.OBSERVATION_HOURS
-    n_topics: int = N_TOPICS
-    n_keywords: int = KEYWORDS_PER_ADMISSION
-    max_terms: int | None = None
-    lowercase: bool = False
-    topic_iterations: int = lda.ITERATIONS
-    pooling: str = "mean"
-    survivor_fraction: float = sampling.SURVIVOR_FRACTION
-    train_fraction: float = sampling.TRAIN_FRACTION
-    solver: str = "newton"
-    svm_iterations: int = 500
-    penalty: float = PENALTY
-    seed: int = sampling.SEED
-
-    def __post_init__(self) -> None:
-        for name in ("hours", "n_topics", "n_keywords", "topic_iterations", "svm_iterations", "penalty"):
-            if getattr(self, name) <= 0:
-                raise ValueError(f"{name} must be positive, not {getattr(self, name)}.")
-        for name, choices in (("pooling", POOLINGS), ("solver", SOLVERS)):
-            if getattr(self, name) not in choices:
-                raise ValueError(f"{name} must be one of {', '.join(choices)}, not {getattr(self, name)!r}.")
-
-    def run_folder(self, folder: str) -> str:
-        """The subfolder of this run, so that runs for other hours or topic counts don't replace it."""
-        return join_path(folder, f"hours={self.hours}", f"topics={self.n_topics}")
-
-    def split(self) -> Column:
-        """'dropped', 'train' or 'test' for a labelled admission."""
-        return sampling.rebalanced_split(self.survivor_fraction, self.train_fraction, self.seed)
-
-    def admissions(self, tables: Tables) -> DataFrame:
-        """All admissions with their ``label`` and their ``split``."""
-        return cohort.labelled_admissions(tables.admissions).withColumn("split", self.split())
-
-    def observed_notes(self, tables: Tables) -> DataFrame:
-        """The early notes, stored once because fitting and applying topics read them several times."""
-        pairs = cohort.early_notes(tables.notes, tables.stays, self.hours)
-        return materialise(pairs.select("note_id", "stay_id", "hadm_id", "text"), "early-notes")
-
-    def vocabulary(self, notes: DataFrame, stop_words: DataFrame) -> DataFrame:
-        """The keywords of all admissions of these notes."""
-        return build_vocabulary(notes, stop_words, self.n_keywords, self.max_terms)
-
-    def learn_topics(self, notes: DataFrame, stop_words: DataFrame, sizes: Sequence[int] | None = None) -> TopicModel:
-        """Build the vocabulary of these notes and fit one topic model, or one for each of ``sizes``."""
-        vocabulary, sizes = self.vocabulary(notes, stop_words), sizes or (self.n_topics,)
-        return lda.fit_topics(notes, vocabulary, sizes, self.topic_iterations, self.seed, self.lowercase)
-
-    def features(self, notes: DataFrame, topics: TopicModel) -> DataFrame:
-        """``(hadm_id, n_notes, features)`` for every admission of these notes."""
-        return POOLINGS[self.pooling](notes, topics)
-
-    def train(self, examples: DataFrame, width: int) -> LinearModel:
-        """Fit a linear SVM without intercept to the unscaled features of the 'train' rows."""
-        training = examples.where(sampling.is_training_row())
-        if self.solver == "subgradient":
-            return fit_by_subgradient(training, width, self.svm_iterations, self.penalty)
-        return fit_svm(training, SvmTask(range(width), penalty=self.penalty), self.svm_iterations)
-
-
-STUDY_RECIPE = Recipe()
-
-
 def labelled_adults(tables: Tables) -> DataFrame:
     """The baseline model's examples."""
     return cohort.baseline_examples(cohort.adult_cohort(tables.patients, tables.severity))
@@ -164,7 +85,7 @@ def evaluate_split(scored: DataFrame) -> dict[str, Any]:
     }
 
 
-def finished_run(spark: SparkSession, folder: str, recipe: Recipe | None = None) -> dict[str, Any] | None:
+def finished_run(spark: SparkSession, folder: str, recipe: Training | None = None) -> dict[str, Any] | None:
     """The metrics of the run in a folder, if it finished and followed this recipe."""
     metrics = read_record(spark, join_path(folder, "metrics"))
     return metrics if metrics and metrics.get("recipe") == (recipe and asdict(recipe)) else None

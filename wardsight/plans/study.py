@@ -1,22 +1,22 @@
 """The whole study as one job that can be stopped and started again."""
 
-from dataclasses import replace
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardsight.operators.frames import small_table
-from wardsight.plans.baseline import BASELINE_FOLDER, BASELINE_RECIPE, baseline_death_model
+from wardsight.plans.baseline import BASELINE_FOLDER, baseline_death_model
 from wardsight.plans.ingestion import INGESTION_FOLDER, note_dump_ingest
 from wardsight.plans.notes_models import NOTES_FOLDER, notes_death_model
-from wardsight.plans.shared import STUDY_RECIPE, Recipe, finished_run
+from wardsight.plans.recipe import STUDY_RECIPE, Recipe, Training
+from wardsight.plans.shared import finished_run
 from wardsight.session import run_together
 from wardsight.sources.files import join_path
 from wardsight.sources.scratch import output_folder
 from wardsight.sources.tables import SourceLike
 
 _SUMMARY = "stage string, n_rows bigint, n_dead bigint, n_train bigint, n_test bigint, auroc double"
-_SHARED_WITH_BASELINE = ("train_fraction", "solver", "penalty", "seed")
 
 
 def study_run(
@@ -28,9 +28,8 @@ def study_run(
     kept; any other is run from its start. The summary is read from the stored metrics either way.
     """
     output = output_folder(spark, output)
-    baseline = replace(BASELINE_RECIPE, **{name: getattr(recipe, name) for name in _SHARED_WITH_BASELINE})
 
-    def stage(job, subfolder: str, *settings: Recipe) -> tuple:
+    def stage(job: Callable[..., DataFrame], subfolder: str, *settings: Training) -> tuple:
         stored_metrics = partial(finished_run, spark, join_path(output, subfolder), *settings)
         if (metrics := stored_metrics()) is None:
             job(spark, source, output, *settings)
@@ -40,6 +39,6 @@ def study_run(
     stages = [
         partial(stage, note_dump_ingest, INGESTION_FOLDER),
         partial(stage, notes_death_model, recipe.run_folder(NOTES_FOLDER), recipe),
-        partial(stage, baseline_death_model, BASELINE_FOLDER, baseline),
+        partial(stage, baseline_death_model, BASELINE_FOLDER, recipe.baseline()),
     ]
     return small_table(spark, run_together(spark, *stages), _SUMMARY)

@@ -1,19 +1,20 @@
 """Read a folder of text exports as numbered lines.
 
-An export is a file, known by its name. One that is too large to be written as a single file may be
-a subfolder ``file_name=<name>`` instead, whose files are its parts in the order of their paths.
+An export is a file, known by its path below the folder. One that is too large to be written as a single
+file may be a subfolder ``file_name=<name>`` instead, whose files are its parts in the order of their paths.
 """
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from wardsight.sources.files import depth
 from wardsight.sources.scratch import materialise
 
 
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_name, line_no, line_text)`` for every line of every export in the folder."""
-    return number_lines(scan_exports(spark.read, folder))
+    return number_lines(scan_exports(spark.read, folder), folder)
 
 
 def scan_exports(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -26,7 +27,7 @@ def scan_exports(reader: DataFrameReader | DataStreamReader, folder: str) -> Dat
     )
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
+def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
     """Number scanned lines from 1 within their export, without bringing an export into one task.
 
     A task reads a piece of a file in order, so only the number of lines in earlier pieces is
@@ -36,16 +37,18 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     pieces = lines.groupBy("path", "offset").agg(F.min("position").alias("first"), F.count("*").alias("size"))
     in_export = Window.partitionBy("file_name").orderBy("path", "offset")
     lines_before = F.sum("size").over(in_export) - F.col("size")
-    pieces = pieces.withColumn("file_name", _export_name()).withColumn("shift", lines_before + 1 - F.col("first"))
+    named = pieces.withColumn("file_name", _export_name(depth(scanned.sparkSession, folder)))
+    shifts = named.withColumn("shift", lines_before + 1 - F.col("first"))
     line_no = F.col("position") + F.col("shift")
-    return lines.join(pieces, ["path", "offset"]).select("file_name", line_no.alias("line_no"), "line_text")
+    return lines.join(shifts, ["path", "offset"]).select("file_name", line_no.alias("line_no"), "line_text")
 
 
-def _export_name() -> Column:
+def _export_name(folder_depth: int) -> Column:
+    below_folder = F.regexp_replace("path", f"^[^:]+:(//[^/]*)?(/[^/]+){{0,{folder_depth}}}/", "")
+
     # Paths are percent-encoded, and so is the name within a partition folder.
-    folder_name = F.regexp_extract("path", ".*/file_name=([^/]+)/", 1)
-    own_name = F.substring_index("path", "/", -1)
-    return F.when(folder_name != "", _unescape(_unescape(folder_name))).otherwise(_unescape(own_name))
+    in_parts = F.regexp_extract(_unescape(below_folder), "^file_name=([^/]+)/", 1)
+    return _unescape(F.when(in_parts != "", in_parts).otherwise(below_folder))
 
 
 def _unescape(text: Column) -> Column:

@@ -26,6 +26,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(handle) and system.getFileStatus(handle).isFile()
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the file system's root to the path."""
+    system, handle = locate(spark, path)
+    return system.makeQualified(handle).depth()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist."""
     system, handle = locate(spark, folder)

@@ -1,5 +1,6 @@
 """Find the input tables of a job."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
@@ -14,6 +15,8 @@ from wardsight.sources.files import exists, join_path
 from wardsight.sources.schemas import CLINICAL_TABLES, conform
 from wardsight.sources.store import StoredTable
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Source:
@@ -107,6 +110,7 @@ class Tables:
         try:
             return self.read("stop_words")
         except MissingTableError:
+            logger.warning("The source has no stop words, so Spark's English list is used.")
             english = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
             return self.spark.range(1, numPartitions=1).select(F.explode(english).alias("term"))
 

@@ -30,7 +30,7 @@ def stream_note_dump_ingest(
     notes = StoredTable(spark, output_folder(spark, output, "live", "exported_notes"))
 
     def append(scanned: DataFrame, batch: str) -> None:
-        notes.merge(dump.parse_notes(number_lines(scanned)), batch)
+        notes.merge(dump.parse_notes(number_lines(scanned, folder)), batch)
 
     return maintain(notes, scan_exports(pace.reader(spark), folder), append, pace)
 
