@@ -37,6 +37,12 @@ def test_newton_reaches_the_minimum_at_any_scale(spark, n_rows, width, scale):
     assert model.n_iterations < 25
 
 
+def test_a_third_of_the_examples_may_be_copies_of_one(spark):
+    features, labels = (np.concatenate([part, *[part[:1]] * 100]) for part in noisy_problem(200, 3, 50.0))
+    model = fit_svm(examples_of(spark, features, labels), SvmTask(range(3)))
+    assert brute_force.excess_objective(features, labels, model.weights, 0.01) < 1e-3
+
+
 def test_tasks_share_passes_without_affecting_each_other(spark, as_if_large):
     features, labels = noisy_problem(300, 4, np.array([1, 1, 1e4, 0]))
     tasks = [

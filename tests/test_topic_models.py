@@ -1,13 +1,19 @@
 """Topic models against dense arithmetic, and on notes with planted topics."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
 from tests import brute_force
+from tests.comparing import assert_matches_sql, assert_same_table
 from tests.invented import awkward_tables, frames, notes_of, planted_study
-from wardsight.operators import lda, note_blocks
-from wardsight.plans import topic_features, topic_models
+from wardsight.functions.vectors import element_total
+from wardsight.operators import cohort, keywords, lda, note_blocks, vocabulary
+from wardsight.operators.topic_model import TopicModel, folded_features
+from wardsight.plans import topic_features, topic_models, topic_models_sql
 from wardsight.plans.recipe import Recipe
+from wardsight.session import run_together
 from wardsight.sources.tables import Source, Tables
 
 
@@ -39,6 +45,37 @@ def test_a_refit_on_many_blocks_equals_dense_iterations(spark, awkward, stored,
     np.testing.assert_allclose(weights, brute_force.expectation_maximisation(*stored, 12), rtol=1e-9)
 
 
+def test_expected_counts_add_up_on_awkward_tables(spark, awkward):
+    recipe = Recipe(n_topics=3, topic_iterations=9)
+    matrix = topic_models.topic_model_fit(spark, awkward, recipe=recipe)
+    sums = matrix.select("term", "corpus_count", element_total("weights").alias("weight_sum"))
+    assert_matches_sql(sums, awkward, topic_models_sql.CORPUS_COUNTS)
+    features = topic_models.admission_topic_features(spark, awkward, recipe=recipe)
+    assert_matches_sql(features.drop("features"), awkward, topic_models_sql.FEATURE_SUMS)
+
+
+def test_a_note_with_copies_counts_like_that_many_notes(spark, as_if_large):
+    rows = awkward_tables()
+    rows["icustays"] += [{**rows["icustays"][0], "row_id": 1000 + number} for number in range(5)]
+    tables = Tables(spark, frames(spark, **rows))
+    model = TopicModel.from_table(tables.topic_weights)
+    term_ids = vocabulary.with_term_ids(model.matrix.select("term"))
+    pairs, counted = (select(tables.notes, tables.stays) for select in (cohort.early_notes, cohort.counted_early_notes))
+    steps = [
+        lambda notes: keywords.term_scores(notes, tables.stop_words),
+        lambda notes: vocabulary.build_vocabulary(notes, tables.stop_words, n_keywords=4),
+        lambda notes: vocabulary.mean_term_counts(notes, term_ids),
+        lambda notes: folded_features(notes, model).selectExpr("hadm_id", "n_notes", "posexplode(features)"),
+        lambda notes: lda.refit_topics(notes, model, iterations=2).entries(),
+    ]
+
+    def compare(step):
+        assert_same_table(step(counted).toArrow(), step(pairs).toArrow())
+
+    assert counted.count() < pairs.count() / 2
+    run_together(spark, *[partial(compare, step) for step in steps])
+
+
 def test_a_fit_finds_planted_topics_and_can_be_applied_again(spark, study_tables, several_blocks, tmp_path):
     fitted = sorted(topic_models.topic_model_fit(spark, study_tables, str(tmp_path), Recipe(n_topics=8)).collect())
     texts = [note["text"] for note in planted_study()["noteevents"]]
@@ -62,9 +99,9 @@ def test_a_fit_finds_planted_topics_and_can_be_applied_again(spark, study_tables
 
 def test_a_fit_does_not_depend_on_how_the_notes_are_ordered_or_divided(spark, study_tables, several_blocks):
     tables = Tables(spark, study_tables)
-    vocabulary = Recipe().vocabulary(tables.notes, tables.stop_words)
+    terms = Recipe().vocabulary(tables.notes, tables.stop_words)
     first, second = (
-        as_matrix(lda.fit_topics(notes, vocabulary, [4], iterations=12).entries(), 4)
+        as_matrix(lda.fit_topics(notes, terms, [4], iterations=12).entries(), 4)
         for notes in (tables.notes, tables.notes.repartition(5, "text"))
     )
     np.testing.assert_allclose(first, second, rtol=1e-8)

@@ -11,6 +11,7 @@ from wardsight.operators.skew import lookup_join
 
 OBSERVATION_HOURS = 24
 ADULT_AGE = 18
+STAY_PERIOD = ("hadm_id", "intime", "outtime")
 BASELINE_FEATURES = ("gender_code", "age_years", "sapsii")
 DEMOGRAPHIC_FEATURES = ("gender_code", "age", "sapsii")
 
@@ -36,6 +37,12 @@ def observed_stays(stays: DataFrame, hours: int = OBSERVATION_HOURS) -> DataFram
     return first_stays(stays).where(lasts_beyond(hours))
 
 
+def merge_tied_stays(stays: DataFrame, *alike: str) -> DataFrame:
+    """One row, with its number of ``copies``, for all stays of an admission that begin together."""
+    tied = stays.groupBy("hadm_id", "intime", *alike)
+    return tied.agg(F.min("stay_id").alias("stay_id"), F.count("*").alias("copies"))
+
+
 def notes_before_cutoff(notes: DataFrame, stays: DataFrame, hours: int = OBSERVATION_HOURS) -> DataFrame:
     """Pair notes with each of these stays of their admission whose observation they fall in."""
     timed = notes.drop("subject_id").dropna(subset=["hadm_id", "charttime"])
@@ -50,16 +57,24 @@ def early_notes(notes: DataFrame, stays: DataFrame, hours: int = OBSERVATION_HOU
     return notes_before_cutoff(notes, observed_stays(stays, hours), hours)
 
 
+def counted_early_notes(notes: DataFrame, stays: DataFrame, hours: int = OBSERVATION_HOURS) -> DataFrame:
+    """As :func:`early_notes`, but a note comes once for all tied stays, with their number as ``copies``.
+
+    The keyword and topic operators count such a note that many times while reading it once.
+    """
+    return notes_before_cutoff(notes, merge_tied_stays(observed_stays(stays, hours)), hours)
+
+
 def early_notes_by_horizon(notes: DataFrame, stays: DataFrame, horizons: Sequence[int]) -> DataFrame:
-    """The pairs that are early notes at any of several horizons, each pair once.
+    """The counted early notes of any of several horizons, each once.
 
-    A pair qualifies from ``first_horizon`` to ``last_horizon``. Aggregate by those two columns and
+    A note qualifies from ``first_horizon`` to ``last_horizon``. Aggregate by those two columns and
     then call :func:`expand_horizons`, so that no text is read once per horizon.
     """
     first = F.coalesce(*[F.when(charted_within(hours), hours) for hours in sorted(horizons)])
     observed = observed_stays(stays, min(horizons)).withColumn("last_horizon", last_horizon(horizons))
-    pairs = notes_before_cutoff(notes, observed, max(horizons)).withColumn("first_horizon", first)
-    return pairs.where(F.col("first_horizon") <= F.col("last_horizon"))
+    pairs = notes_before_cutoff(notes, merge_tied_stays(observed, "last_horizon"), max(horizons))
+    return pairs.withColumn("first_horizon", first).where(F.col("first_horizon") <= F.col("last_horizon"))
 
 
 def last_horizon(horizons: Sequence[int]) -> Column:
@@ -75,16 +90,16 @@ def expand_horizons(rows: DataFrame, horizons: Sequence[int]) -> DataFrame:
 
 
 def notes_during_stays(notes: DataFrame, stays: DataFrame) -> DataFrame:
-    """Pair notes with every stay of their admission that was going on when they were charted.
+    """Pair notes with every ``STAY_PERIOD`` of their admission that they were charted in.
 
-    The join is on admission and week, so an admission with many stays and many notes only compares
-    those that lie close in time.
+    Stays registered several times are one period. The join is on admission and week, so an admission
+    with many stays and many notes only compares those that lie close in time.
     """
 
     def week(moment: str) -> Column:
         return F.floor(F.unix_date(F.to_date(moment)) / 7)
 
-    lasting = stays.where(F.col("intime") < F.col("outtime")).select("stay_id", "hadm_id", "intime", "outtime")
+    lasting = stays.where(F.col("intime") < F.col("outtime")).select(*STAY_PERIOD).distinct()
     stay_weeks = lasting.withColumn("week", F.explode(F.sequence(week("intime"), week("outtime"))))
     timed = notes.dropna(subset=["hadm_id", "charttime"]).withColumn("week", week("charttime"))
     during = (F.col("intime") <= F.col("charttime")) & (F.col("charttime") < F.col("outtime"))

@@ -1,4 +1,4 @@
-"""Small helpers for assembling reports."""
+"""Small helpers for shaping tables."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -22,6 +22,11 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
+def select_with_copies(rows: DataFrame, *columns: str) -> DataFrame:
+    """The columns, and ``copies``: how many equal rows each row stands for. That is 1 unless the rows say."""
+    return rows.selectExpr(*columns, "copies" if "copies" in rows.columns else "1L AS copies")
+
+
 def with_blank_rows(rows: DataFrame, column: str, values: Iterable[int]) -> DataFrame:
     """Add an otherwise null row for each value, so that grouping by the column reports them all."""
     blanks = F.expr(f"explode(array({', '.join(f'{value:d}' for value in values)}))").alias(column)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.functions.text import keyword_terms
+from wardsight.operators.frames import select_with_copies
 from wardsight.operators.ranking import top_per_group
 from wardsight.operators.skew import lookup_join, per_group
 
@@ -51,11 +52,15 @@ def term_frequencies(notes: DataFrame, stop_words: DataFrame, *by: str) -> DataF
 
     A note lists its distinct terms and then all its terms, so that one aggregation counts both.
     """
-    terms = notes.select(*by, keyword_terms("text").alias("terms")).withColumn("once", F.array_distinct("terms"))
-    sized = terms.select(*by, F.size("once").alias("n_distinct"), F.concat("once", "terms").alias("listed"))
-    listed = sized.select(*by, "n_distinct", F.posexplode_outer("listed").alias("position", "term"))
+    terms = select_with_copies(notes, *by, "text").withColumn("terms", keyword_terms("text"))
+    twice = terms.withColumn("once", F.array_distinct("terms"))
+    sized = twice.selectExpr(*by, "copies", "size(once) AS n_distinct", "concat(once, terms) AS listed")
+    listed = sized.selectExpr(*by, "copies", "n_distinct", "posexplode_outer(listed) AS (position, term)")
     groups = remove_stop_words(listed.dropna(subset="term"), stop_words).groupBy(*by, "term")
-    return groups.agg(F.expr("count_if(position < n_distinct) AS df"), F.expr("count_if(position >= n_distinct) AS tf"))
+    return groups.agg(
+        F.expr("sum(if(position < n_distinct, copies, 0)) AS df"),
+        F.expr("sum(if(position < n_distinct, 0, copies)) AS tf"),
+    )
 
 
 def tf_idf() -> Column:
@@ -70,7 +75,7 @@ def term_scores(notes: DataFrame, stop_words: DataFrame, group: str = "hadm_id")
         frequencies = term_frequencies(sized, stop_words, group, "n_notes")
         return frequencies.select(group, "term", "n_notes", "df", "tf", tf_idf().alias("score"))
 
-    return per_group(notes.select(group, "text"), group, "n_notes", score)
+    return per_group(select_with_copies(notes, group, "text"), group, "n_notes", score)
 
 
 def rank_keywords(frequencies: DataFrame, n_keywords: int, group: str = "hadm_id") -> DataFrame:
@@ -87,4 +92,4 @@ def top_keywords(
     def rank(sized: DataFrame) -> DataFrame:
         return rank_keywords(term_frequencies(sized, stop_words, group, "n_notes"), n_keywords, group)
 
-    return per_group(notes.select(group, "text"), group, "n_notes", rank)
+    return per_group(select_with_copies(notes, group, "text"), group, "n_notes", rank)

@@ -108,7 +108,7 @@ class _Steps:
         counts = np.zeros((len(block.terms), sum(self.sizes)))
         for number, (part, size) in enumerate(self._models()):
             topics = random_topics(block.notes, size, (seed, number))
-            np.add.at(counts[:, part], (block.columns, topics[block.rows]), block.counts)
+            np.add.at(counts[:, part], (block.columns, topics[block.rows]), block.counts * block.copies[block.rows])
         return Partial(counts)
 
     def iterate(self, block: Block, merged: Merged, iterations: int) -> Partial:
@@ -159,7 +159,7 @@ def _extrapolation(block: Block, merged: np.ndarray) -> tuple[np.ndarray, np.nda
     were merged for terms that it hardly sees. Each term's total is preserved.
     """
     seen = np.bincount(block.columns, block.counts)[:, None]
-    own_share = seen / merged.sum(axis=1, keepdims=True)
+    own_share = (np.bincount(block.columns, block.counts * block.copies[block.rows]) / merged.sum(axis=1))[:, None]
     trust = np.clip(seen / (seen + _EQUAL_TRUST_COUNT), own_share, 1.0)
     return merged * (1 - trust), trust / own_share
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wardsight.operators.arrays import arrays_from_bytes, bytes_from_arrays
+from wardsight.operators.frames import select_with_copies
 from wardsight.operators.skew import deal_out
 from wardsight.sources.scratch import checkpoint
 
@@ -29,11 +30,12 @@ class Block(NamedTuple):
     """Entry i says that note ``notes[rows[i]]`` holds term ``terms[columns[i]]``, ``counts[i]`` times.
 
     The entries are ordered by note, and notes with equally many entries lie together. ``term_order``
-    lists the entries in the same way for the terms.
+    lists the entries in the same way for the terms. A note stands for its number of ``copies``.
     """
 
     number: int
     notes: np.ndarray
+    copies: np.ndarray
     terms: np.ndarray
     rows: np.ndarray
     columns: np.ndarray
@@ -59,7 +61,8 @@ class Corpus:
         n_blocks = _block_count(entries, entries.count() * _TEXT_BYTES_PER_ENTRY)
 
         def pack(rows: pa.Table) -> pa.Table:
-            return _pack(rows["block"], *[rows[name].to_numpy() for name in ("note", "term_id", "count")])
+            notes, terms, counts = (rows[name].to_numpy() for name in ("note", "term_id", "count"))
+            return _pack(rows["block"], notes, np.ones_like(notes), terms, counts)
 
         return cls(checkpoint(_in_blocks(entries, n_blocks).groupBy("block").applyInArrow(pack, _BLOCKS)), n_blocks)
 
@@ -71,8 +74,8 @@ class Corpus:
 def count_words_in_blocks(notes: DataFrame, tokens: Column) -> Corpus:
     """Count the ``tokens`` of ``(note, text)`` rows. This needs no vocabulary yet; see :func:`keep_terms`."""
     n_blocks = _block_count(notes, notes.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
-    texts = _in_blocks(notes.select("note", "text"), n_blocks).sortWithinPartitions("block")
-    tokenised = texts.select("block", "note", tokens.alias("tokens")).groupBy("block")
+    texts = _in_blocks(select_with_copies(notes, "note", "text"), n_blocks).sortWithinPartitions("block")
+    tokenised = texts.select("block", "note", "copies", tokens.alias("tokens")).groupBy("block")
     return Corpus(checkpoint(tokenised.applyInArrow(_count_words, f"{_BLOCKS}, words array<string>")), n_blocks)
 
 
@@ -103,7 +106,7 @@ def _count_words(notes: pa.Table) -> pa.Table:
     cells = tokens.value_parent_indices().to_numpy() * n_words + encoded.indices.to_numpy()
     cells, counts = np.unique(cells, return_counts=True)
     entries = [part.astype(np.int32) for part in (*np.divmod(cells, n_words), counts)]
-    content = bytes_from_arrays(notes["note"].to_numpy(), *entries)
+    content = bytes_from_arrays(notes["note"].to_numpy(), notes["copies"].to_numpy(), *entries)
     words = pa.ListArray.from_arrays([0, len(encoded.dictionary)], encoded.dictionary)
     return pa.table({"block": notes["block"][:1], "content": [content], "words": words})
 
@@ -111,18 +114,21 @@ def _count_words(notes: pa.Table) -> pa.Table:
 def _keep_known_words(counted: pa.Table, known: pa.Table) -> pa.Table:
     if not len(known):
         return counted.slice(0, 0)
-    notes, rows, columns, counts = arrays_from_bytes(counted["content"][0])
+    notes, copies, rows, columns, counts = arrays_from_bytes(counted["content"][0])
     term_ids = np.full(columns.max() + 1, -1, dtype=np.int64)
     term_ids[known["column"].to_numpy()] = known["term_id"].to_numpy()
     kept = term_ids[columns] >= 0
-    return _pack(counted["block"], notes[rows[kept]], term_ids[columns[kept]], counts[kept])
+    return _pack(counted["block"], notes[rows[kept]], copies[rows[kept]], term_ids[columns[kept]], counts[kept])
 
 
-def _pack(number: pa.ChunkedArray, notes: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> pa.Table:
-    notes, rows, note_lengths = np.unique(notes, return_inverse=True, return_counts=True)
+def _pack(
+    number: pa.ChunkedArray, notes: np.ndarray, copies: np.ndarray, terms: np.ndarray, counts: np.ndarray
+) -> pa.Table:
+    """A block's row, from arrays with one value per entry."""
+    notes, firsts, rows, note_lengths = np.unique(notes, return_index=True, return_inverse=True, return_counts=True)
     terms, columns, term_lengths = np.unique(terms, return_inverse=True, return_counts=True)
     order = np.argsort(note_lengths[rows] * len(notes) + rows, kind="stable")
     rows, columns = rows[order].astype(np.int32), columns[order].astype(np.int32)
     term_order = np.argsort(term_lengths[columns] * len(terms) + columns, kind="stable").astype(np.int32)
-    content = bytes_from_arrays(notes, terms, rows, columns, counts[order], term_order)
+    content = bytes_from_arrays(notes, copies[firsts], terms, rows, columns, counts[order], term_order)
     return pa.table({"block": number[:1], "content": [content]})

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardsight.sources.scratch import checkpoint
@@ -48,27 +48,29 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
 def per_group(rows: DataFrame, key: str, size: str, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``work``, which must treat every key on its own, to rows that carry their group's ``size``.
 
+    The size counts a row as its ``copies``, if the rows have that column.
+
     Ordinary groups are brought together first. Whatever ``work`` then explodes, aggregates or ranks
     within a key needs no further shuffle, so texts cross the network instead of their many words.
     Hot groups stay spread over the cluster and are combined by partial aggregation.
     """
-    rows = rows.where(F.col(key).isNotNull())
+    rows, group_size = rows.where(F.col(key).isNotNull()), "sum(copies)" if "copies" in rows.columns else "count(*)"
 
     def on_ordinary(groups: DataFrame) -> DataFrame:
         together = spread(groups.repartition(key), key)
-        return work(together.withColumn(size, F.expr(f"count(*) OVER (PARTITION BY `{key}`)")))
+        return work(together.withColumn(size, F.expr(f"{group_size} OVER (PARTITION BY `{key}`)")))
 
-    hot = hot_keys(rows, [key])
+    hot = hot_keys(rows, [key], F.expr(group_size).alias(size))
     if hot is None:
         return on_ordinary(rows)
-    hot = F.broadcast(hot.withColumnRenamed("count", size))
+    hot = F.broadcast(hot)
     return on_ordinary(rows.join(hot, key, "left_anti")).unionByName(work(spread(rows.join(hot, key))))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """At most ``MAX_HOT_KEYS`` hot keys with their exact ``count``, or None if there are none."""
-    counts = rows.groupBy(*keys).count().where(F.col("count") > HOT_ROWS)
-    largest = counts.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
+def hot_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame | None:
+    """At most ``MAX_HOT_KEYS`` hot keys with any ``aggregates`` of their rows, or None if there are none."""
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *aggregates).where(F.col("_rows") > HOT_ROWS)
+    largest = counts.orderBy(F.desc("_rows"), *keys).limit(MAX_HOT_KEYS).drop("_rows")
     found = largest.toArrow()
     return rows.sparkSession.createDataFrame(found, largest.schema) if found.num_rows else None
 

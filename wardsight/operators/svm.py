@@ -9,6 +9,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -85,12 +86,13 @@ def fit_svm(examples: DataFrame, task: SvmTask, max_iterations: int = MAX_ITERAT
 def fit_svms(examples: DataFrame, tasks: Sequence[SvmTask], max_iterations: int = MAX_ITERATIONS) -> list[LinearModel]:
     """Fit several classifiers to ``(label, features)`` rows in the same passes over them.
 
-    A task without examples gets weights of 0.
+    Equal examples are counted first, so with coded features the passes don't grow with the number of
+    patients. A task without examples gets weights of 0.
     """
     used = examples.select("label", "features", F.array(*[task.uses_row() for task in tasks]).alias("used_by"))
-    training = checkpoint(used.where(F.array_contains("used_by", True)).hint("rebalance"))
+    training = checkpoint(used.where(F.array_contains("used_by", True)).groupBy(*used.columns).count())
     n_partitions = training.rdd.getNumPartitions()
-    searches = [_NewtonSearch(_Loss.of(training, number, task), task.penalty) for number, task in enumerate(tasks)]
+    searches = [_NewtonSearch(_Loss.of(examples, number, task), task.penalty) for number, task in enumerate(tasks)]
     for _ in range(max_iterations):
         if not (running := [search for search in searches if not search.is_done]):
             break
@@ -116,6 +118,14 @@ def feature_statistics(examples: DataFrame, positions: range) -> FeatureStatisti
     return FeatureStatistics(means, deviations, death_rates[0])
 
 
+class _Rows(NamedTuple):
+    """Some distinct examples, and how often each occurs."""
+
+    features: np.ndarray
+    labels: np.ndarray
+    counts: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Loss:
     """One task's smoothed hinge loss, as the executors need to know it."""
@@ -127,10 +137,10 @@ class _Loss:
     class_weights: np.ndarray
 
     @classmethod
-    def of(cls, training: DataFrame, number: int, task: SvmTask) -> "_Loss":
+    def of(cls, examples: DataFrame, number: int, task: SvmTask) -> "_Loss":
         shift, scale, class_weights = None, None, np.ones(2)
         if task.standardise or task.balance_classes:
-            statistics = feature_statistics(training.where(F.col("used_by")[number]), task.positions)
+            statistics = feature_statistics(examples.where(task.uses_row()), task.positions)
             if task.standardise:
                 shift = np.array([mean or 0.0 for mean in statistics.means])
                 scale = np.array([1 / deviation if deviation else 0.0 for deviation in statistics.deviations])
@@ -146,16 +156,16 @@ class _Loss:
     def summary_size(self) -> int:
         return 1 + len(_STEP_SIZES) * len(_SHARPENING) * (2 + self.n_parameters + self.n_parameters**2)
 
-    def evaluate(self, features: np.ndarray, labels: np.ndarray, points: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    def evaluate(self, rows: _Rows, points: np.ndarray, widths: np.ndarray) -> np.ndarray:
         """The rows' total weight, then per point and smoothing width: loss, gap, gradient and Hessian.
 
         The smoothed hinge of a shortfall z is ``(z + sqrt(z^2 + width^2)) / 2``. Its slopes are dual
         variables of the true problem, and ``gap`` is their share of the duality gap.
         """
-        inputs = features[:, self.positions.start : self.positions.stop]
+        inputs = rows.features[:, self.positions.start : self.positions.stop]
         if self.shift is not None:
             inputs = np.column_stack([(inputs - self.shift) * self.scale, np.ones(len(inputs))])
-        signed, weights = inputs * (2.0 * labels - 1)[:, None], self.class_weights[labels]
+        signed, weights = inputs * (2.0 * rows.labels - 1)[:, None], self.class_weights[rows.labels] * rows.counts
         parts = [[weights.sum()]]
         for shortfall in 1 - points @ signed.T:
             for width in widths:
@@ -227,8 +237,8 @@ class _NewtonSearch:
 def _evaluate_all(trials: list[tuple[_Loss, np.ndarray, np.ndarray]], batch: pa.RecordBatch) -> np.ndarray:
     features = matrix_from_lists(batch["features"], len(batch["features"][0]))
     used_by = matrix_from_lists(batch["used_by"], len(batch["used_by"][0]))
-    labels, summaries = batch["label"].to_numpy(), []
+    everything, summaries = _Rows(features, batch["label"].to_numpy(), batch["count"].to_numpy()), []
     for loss, points, widths in trials:
-        rows = used_by[:, loss.number]
-        summaries.append(loss.evaluate(features[rows], labels[rows], points, widths))
+        rows = _Rows(*[column[used_by[:, loss.number]] for column in everything])
+        summaries.append(loss.evaluate(rows, points, widths))
     return np.concatenate(summaries)

@@ -30,9 +30,9 @@ class Spreader:
             vectors = by_term.take(terms, axis=0)
             ratio = counts / _dots(vectors, by_note.take(notes, axis=0))
             ratios[entries], note_sums[notes] = ratio.ravel(), _weighted_sums(ratio, vectors)
-        ratios = ratios.take(self.block.term_order)
+        ratios, by_all_copies = ratios.take(self.block.term_order), by_note * self.block.copies[:, None]
         for terms, entries, notes in self._term_tiles:
-            term_sums[terms] = _weighted_sums(ratios[entries].reshape(notes.shape), by_note.take(notes, axis=0))
+            term_sums[terms] = _weighted_sums(ratios[entries].reshape(notes.shape), by_all_copies.take(notes, axis=0))
         return term_sums * by_term, note_sums * by_note
 
     def settle(self, by_term: np.ndarray, smoothing: float, iterations: int) -> np.ndarray:

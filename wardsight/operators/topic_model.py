@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardsight.functions.text import counting_tokens
 from wardsight.functions.vectors import divided, dot, section, vector_sum
+from wardsight.operators.frames import select_with_copies
 from wardsight.operators.ranking import top_per_group
 from wardsight.operators.skew import lookup_join, spread
 from wardsight.sources.store import StoredTable
@@ -101,11 +102,12 @@ def topic_sums(notes: DataFrame, model: TopicModel, *by: str) -> DataFrame:
     if model.width > _MAX_SUMS:
         return _topic_sums_in_halves(notes, model, by)
     tokens = F.posexplode_outer(counting_tokens("text", model.lowercase)).alias("position", "term")
-    exploded = spread(notes.select(*by, "text")).select(*by, tokens)
+    exploded = spread(select_with_copies(notes, *by, "text")).select(*by, "copies", tokens)
     weighted = lookup_join(exploded, model.matrix.select("term", "weights"), "term", "left")
     is_first = F.expr("coalesce(position, 0) = 0")
     groups = weighted.where(is_first | F.col("weights").isNotNull()).groupBy(*by)
-    return groups.agg(F.count_if(is_first).alias("n_notes"), vector_sum("weights", model.width).alias("sums"))
+    n_notes = F.sum(F.when(is_first, F.col("copies")))
+    return groups.agg(n_notes.alias("n_notes"), vector_sum("weights", model.width, "copies").alias("sums"))
 
 
 def _topic_sums_in_halves(notes: DataFrame, model: TopicModel, by: Sequence[str]) -> DataFrame:
@@ -146,11 +148,14 @@ def folded_features(notes: DataFrame, model: TopicModel) -> DataFrame:
     first note has the weight of the second, so it needs no pass through a group in order.
     """
     linked, identity = notes.where(F.col("hadm_id").isNotNull()), note_identity(notes)
-    values = topic_sums(linked, model, "hadm_id", *identity).drop("n_notes")
+    sums = topic_sums(linked, model, "hadm_id", *identity)
+    each_copy = F.explode(F.array_repeat(divided("sums", "n_notes"), F.expr(f"int(least(n_notes, {_FOLD_DEPTH}))")))
+    values = sums.select("hadm_id", *identity, each_copy.alias("values"))
     weighty = top_per_group(values, "hadm_id", [F.desc(column) for column in identity], _FOLD_DEPTH, "from_end")
-    sized = weighty.join(linked.groupBy("hadm_id").agg(F.count("*").alias("n_notes")), "hadm_id")
+    sizes = select_with_copies(linked, "hadm_id").groupBy("hadm_id").agg(F.sum("copies").alias("n_notes"))
+    sized = weighty.join(sizes, "hadm_id")
     weighted = sized.withColumn("weight", F.pow("n_notes", -F.least("from_end", F.col("n_notes") - 1)))
-    pooled = weighted.groupBy("hadm_id", "n_notes").agg(vector_sum("sums", model.width, "weight").alias("features"))
+    pooled = weighted.groupBy("hadm_id", "n_notes").agg(vector_sum("values", model.width, "weight").alias("features"))
     floored = F.transform("features", lambda value: F.when(F.abs(value) < FOLD_FLOOR, 0.0).otherwise(value))
     return pooled.withColumn("features", floored)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.functions.text import counting_tokens, keyword_terms
-from wardsight.operators.frames import stack
+from wardsight.operators.frames import select_with_copies, stack
 from wardsight.operators.keywords import KEYWORDS_PER_ADMISSION, count_words, remove_stop_words, top_keywords
 from wardsight.operators.ranking import number_rows
 from wardsight.operators.skew import lookup_join, per_group, spread
@@ -23,7 +23,7 @@ def build_vocabulary(
     terms are scored and ranked. With ``max_terms``, only that many of the most chosen terms are kept;
     ties go alphabetically.
     """
-    notes = notes.select("hadm_id", "text").dropna(subset="hadm_id")
+    notes = select_with_copies(notes, "hadm_id", "text").dropna(subset="hadm_id")
     unranked, wordy = _choices_of_brief_admissions(notes, n_keywords)
     ranked = top_keywords(lookup_join(notes, wordy, "hadm_id", "left_semi"), stop_words, n_keywords)
     choices = remove_stop_words(unranked, stop_words).unionByName(ranked.select("term", F.lit(1).alias("count")))
@@ -63,11 +63,11 @@ def mean_term_counts(notes: DataFrame, term_ids: DataFrame, lowercase: bool = Fa
     """``(hadm_id, term_id, value)``: how often a vocabulary term occurs per note of an admission."""
 
     def count(sized: DataFrame) -> DataFrame:
-        tokens = sized.select("hadm_id", "n_notes", F.explode(counting_tokens("text", lowercase)).alias("term"))
-        counts = lookup_join(tokens, term_ids, "term").groupBy("hadm_id", "n_notes", "term_id").count()
-        return counts.selectExpr("hadm_id", "term_id", "count / n_notes AS value")
+        tokens = sized.withColumn("term", F.explode(counting_tokens("text", lowercase))).drop("text")
+        uses = lookup_join(tokens, term_ids, "term").groupBy("hadm_id", "n_notes", "term_id")
+        return uses.agg(F.expr("sum(copies) / n_notes AS value")).drop("n_notes")
 
-    return per_group(notes.select("hadm_id", "text"), "hadm_id", "n_notes", count)
+    return per_group(select_with_copies(notes, "hadm_id", "text"), "hadm_id", "n_notes", count)
 
 
 def _choices_of_brief_admissions(notes: DataFrame, n_keywords: int) -> tuple[DataFrame, DataFrame]:

@@ -97,7 +97,7 @@ def cohort_by_horizon(
     stay_counts = cohort.expand_horizons(stays.groupBy(*span).agg(F.count("*").alias("n_stays")), horizons)
 
     pairs = cohort.early_notes_by_horizon(tables.notes, tables.stays, horizons)
-    note_counts = cohort.expand_horizons(pairs.groupBy("hadm_id", *span).count(), horizons)
+    note_counts = cohort.expand_horizons(pairs.groupBy("hadm_id", *span).agg(F.sum("copies").alias("count")), horizons)
     per_admission = note_counts.groupBy("hadm_id", "horizon_hours").agg(F.sum("count").alias("n_notes"))
     labelled = per_admission.join(cohort.labelled_admissions(tables.admissions), "hadm_id", "left")
 

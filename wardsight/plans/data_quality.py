@@ -82,16 +82,18 @@ def note_timing_profile(spark: SparkSession, source: SourceLike, hours: int = co
     """
     tables = Tables(spark, source)
     notes = tables.notes.select("hadm_id", "category", "charttime", "storetime")
-    pairs = lookup_join(notes, cohort.observed_stays(tables.stays, hours).select("hadm_id", "intime"), "hadm_id")
+    pairs = lookup_join(notes, cohort.merge_tied_stays(cohort.observed_stays(tables.stays, hours)), "hadm_id")
     admitted, before_entry = cohort.charted_within(hours), F.col("charttime") < F.col("intime")
-    return pairs.groupBy("category").agg(
-        F.count("*").alias("n_pairs"),
-        F.count_if(F.col("charttime").isNull()).alias("n_untimed"),
-        F.count_if(before_entry).alias("n_before_entry"),
-        F.count_if(admitted & ~before_entry).alias("n_first_day"),
-        F.count_if(~admitted).alias("n_after"),
-        F.count_if(admitted & (F.col("storetime") >= hours_after("intime", hours))).alias("n_saved_late"),
-    )
+    kinds = {
+        "n_pairs": F.lit(True),
+        "n_untimed": F.col("charttime").isNull(),
+        "n_before_entry": before_entry,
+        "n_first_day": admitted & ~before_entry,
+        "n_after": ~admitted,
+        "n_saved_late": admitted & (F.col("storetime") >= hours_after("intime", hours)),
+    }
+    counts = [F.sum(F.when(applies, F.col("copies")).otherwise(0)).alias(name) for name, applies in kinds.items()]
+    return pairs.groupBy("category").agg(*counts)
 
 
 def approx_stay_quantiles(

@@ -138,7 +138,7 @@ def early_term_death_odds(spark: SparkSession, source: SourceLike, hours: int =
     """
     tables = Tables(spark, source)
     labels = cohort.labelled_admissions(tables.admissions).select("hadm_id", "label")
-    notes = lookup_join(cohort.early_notes(tables.notes, tables.stays, hours), labels, "hadm_id")
+    notes = lookup_join(cohort.counted_early_notes(tables.notes, tables.stays, hours), labels, "hadm_id")
     notes = materialise(notes.select("hadm_id", "label", "text"), "early-notes")
     all_dead, all_alive = sampling.class_counts(notes.select("hadm_id", "label").distinct()).first()
     counts = sampling.class_counts(keywords.distinct_terms(notes, tables.stop_words), "term")

@@ -89,8 +89,8 @@ class Recipe(Training):
 
     def observed_notes(self, tables: Tables) -> DataFrame:
         """The early notes, stored once because fitting and applying topics read them several times."""
-        pairs = cohort.early_notes(tables.notes, tables.stays, self.hours)
-        return materialise(pairs.select("note_id", "stay_id", "hadm_id", "text"), "early-notes")
+        notes = cohort.counted_early_notes(tables.notes, tables.stays, self.hours)
+        return materialise(notes.select("note_id", "stay_id", "copies", "hadm_id", "text"), "early-notes")
 
     def vocabulary(self, notes: DataFrame, stop_words: DataFrame) -> DataFrame:
         """The keywords of all admissions of these notes."""

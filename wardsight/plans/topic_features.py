@@ -70,10 +70,11 @@ def topic_trajectories(spark: SparkSession, source: SourceLike) -> DataFrame:
     tables = Tables(spark, source)
     notes = cohort.notes_during_stays(tables.notes, tables.stays)
     dated = notes.withColumn("stay_day", whole_days_between("intime", "charttime"))
-    sums = topic_sums(dated, stored_topics(tables), "stay_id", "stay_day")
-    days = sums.withColumn("features", divided("sums", "n_notes"))
-    paired = days.withColumn("previous", F.lag("features").over(Window.partitionBy("stay_id").orderBy("stay_day")))
-    rows = paired.select("*", F.posexplode("features").alias("topic", "feature"))
+    sums = topic_sums(dated, stored_topics(tables), *cohort.STAY_PERIOD, "stay_day")
+    previous = F.lag("features").over(Window.partitionBy(*cohort.STAY_PERIOD).orderBy("stay_day"))
+    days = sums.withColumn("features", divided("sums", "n_notes")).withColumn("previous", previous)
+    per_stay = days.join(tables.stays, list(cohort.STAY_PERIOD))
+    rows = per_stay.select("*", F.posexplode("features").alias("topic", "feature"))
     return rows.selectExpr("stay_id", "stay_day", "topic", "n_notes", "feature", "previous[topic] AS previous_feature")
 
 
@@ -95,7 +96,8 @@ def topic_death_rates(spark: SparkSession, source: SourceLike) -> DataFrame:
 def combined_examples(spark: SparkSession, source: SourceLike, hours: int = cohort.OBSERVATION_HOURS) -> DataFrame:
     """Assemble the combined model's features: early-note topics, then gender code, age and severity."""
     tables = Tables(spark, source)
-    features = topic_model.mean_features(cohort.early_notes(tables.notes, tables.stays, hours), stored_topics(tables))
+    notes = cohort.counted_early_notes(tables.notes, tables.stays, hours)
+    features = topic_model.mean_features(notes, stored_topics(tables))
     labelled = features.join(cohort.labelled_admissions(tables.admissions), "hadm_id")
     examples = with_demographics(labelled, cohort.adult_cohort(tables.patients, tables.severity))
     return examples.select("hadm_id", "label", F.posexplode("features").alias("feature_idx", "feature"))

@@ -100,7 +100,7 @@ def model_auroc_difference(
     The one row has each AUROC, the notes model's lead, and a 95% interval on that lead.
     """
     tables = Tables(spark, source)
-    notes = cohort.early_notes(tables.notes, tables.stays, hours)
+    notes = cohort.counted_early_notes(tables.notes, tables.stays, hours)
     by_notes = mean_features(notes, stored_risk_model(tables, coefficients)).withColumn("notes", F.col("features")[0])
     by_baseline = _scored_adults(spark, source, weights).select("subject_id", F.col("score").alias("baseline"))
     both = by_notes.join(cohort.labelled_admissions(tables.admissions), "hadm_id").join(by_baseline, "subject_id")

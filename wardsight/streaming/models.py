@@ -67,7 +67,7 @@ def stream_risk_scores(
     """Update each admission's risk score from a stored notes model as its early notes arrive."""
     tables = Tables(spark, source)
     model = stored_risk_model(tables, coefficients)
-    stays = materialise(cohort.observed_stays(tables.stays, hours), "observed-stays")
+    stays = materialise(cohort.merge_tied_stays(cohort.observed_stays(tables.stays, hours)), "observed-stays")
     scores = StoredTable(spark, output_folder(spark, output, "live", "risk_scores", f"hours={hours}"), ["hadm_id"])
 
     def add_up(parts: DataFrame) -> DataFrame:
