@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_matches_sql
 from tests.invented import frames
 from wardsight.operators.frames import small_table
-from wardsight.plans import data_quality, ingestion, ingestion_sql
+from wardsight.plans import cohorts, cohorts_sql, data_quality, ingestion, ingestion_sql
 from wardsight.session import run_together
 from wardsight.sources import scratch, store
 from wardsight.sources.database import Database
@@ -133,6 +133,10 @@ def test_a_snapshot_holds_every_row_once_however_often_it_runs(spark, awkward, d
         assert Counter(copied) == Counter(original)
 
 
+def test_a_job_can_read_straight_from_the_database(spark, awkward, database):
+    assert_matches_sql(cohorts.early_notes(spark, database), awkward, cohorts_sql.EARLY_NOTES)
+
+
 def test_connections_share_a_table_evenly_despite_an_outlying_id(spark, database):
     per_connection = database.read(spark, "admissions").groupBy(F.spark_partition_id()).count()
     sizes = [row["count"] for row in per_connection.collect()]

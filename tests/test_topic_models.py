@@ -14,6 +14,7 @@ from wardsight.operators.topic_model import TopicModel, folded_features
 from wardsight.plans import topic_features, topic_models, topic_models_sql
 from wardsight.plans.recipe import Recipe
 from wardsight.session import run_together
+from wardsight.sources.scratch import materialise
 from wardsight.sources.tables import Source, Tables
 
 
@@ -60,7 +61,8 @@ def test_a_note_with_copies_counts_like_that_many_notes(spark, as_if_large):
     tables = Tables(spark, frames(spark, **rows))
     model = TopicModel.from_table(tables.topic_weights)
     term_ids = vocabulary.with_term_ids(model.matrix.select("term"))
-    pairs, counted = (select(tables.notes, tables.stays) for select in (cohort.early_notes, cohort.counted_early_notes))
+    pairs = materialise(cohort.early_notes(tables.notes, tables.stays), "pairs")
+    counted = Recipe().observed_notes(tables)
     steps = [
         lambda notes: keywords.term_scores(notes, tables.stop_words),
         lambda notes: vocabulary.build_vocabulary(notes, tables.stop_words, n_keywords=4),

@@ -81,12 +81,12 @@ class BlockSums:
         return self._per_block(partials, run, _PARTIALS)
 
     def per_note(self, partials: DataFrame, compute: Callable[[Block, Merged], np.ndarray]) -> DataFrame:
-        """Merge the partials, and return the ``(note, values)`` rows that each block computes."""
+        """Merge the partials, and return the ``(note_id, values)`` rows that each block computes."""
 
         def run(block: Block, merged: Merged) -> pa.Table:
-            return pa.table({"note": block.notes, "values": lists_from_matrix(compute(block, merged))})
+            return pa.table({"note_id": block.notes, "values": lists_from_matrix(compute(block, merged))})
 
-        return self._per_block(partials, run, "note bigint, values array<double>")
+        return self._per_block(partials, run, "note_id bigint, values array<double>")
 
     def per_term(self, partials: DataFrame) -> DataFrame:
         """The merged partials as ``(term_id, sums)`` rows."""

@@ -20,7 +20,7 @@ from wardsight.operators.block_sums import BlockSums, Merged, Partial
 from wardsight.operators.note_blocks import Block, count_words_in_blocks, keep_terms
 from wardsight.operators.sampling import SEED
 from wardsight.operators.token_spreading import Spreader, random_topics
-from wardsight.operators.topic_model import N_TOPICS, TopicModel, note_identity
+from wardsight.operators.topic_model import N_TOPICS, TopicModel
 from wardsight.operators.vocabulary import with_term_ids
 from wardsight.session import run_together
 from wardsight.sources.scratch import checkpoint, materialise
@@ -92,7 +92,7 @@ def infer_mixtures(
     terms, sums, em = _prepare(notes, model.matrix, model.sizes, tokens)
     fitted = sums.per_note(sums.start_from(terms), partial(em.shares, iterations=iterations))
     even = F.concat(*[F.array_repeat(F.lit(1 / size), size) for size in model.sizes])
-    joined = notes.withColumn("note", _note_key(notes)).join(fitted, "note", "left")
+    joined = notes.join(fitted, "note_id", "left")
     return joined.select(*notes.columns, F.coalesce("values", even).alias("shares"))
 
 
@@ -164,11 +164,6 @@ def _extrapolation(block: Block, merged: np.ndarray) -> tuple[np.ndarray, np.nda
     return merged * (1 - trust), trust / own_share
 
 
-def _note_key(notes: DataFrame) -> Column:
-    identity = note_identity(notes)
-    return F.col(identity[0]) if len(identity) == 1 else F.xxhash64(*identity)
-
-
 def _prepare(
     notes: DataFrame, terms: DataFrame, sizes: tuple[int, ...], tokens: Column
 ) -> tuple[DataFrame, BlockSums, _Steps]:
@@ -176,7 +171,7 @@ def _prepare(
         numbered = with_term_ids(terms)
         return numbered, numbered.count()
 
-    count_words = partial(count_words_in_blocks, notes.withColumn("note", _note_key(notes)), tokens)
+    count_words = partial(count_words_in_blocks, notes, tokens)
     (numbered, n_terms), counted = run_together(notes.sparkSession, number_terms, count_words)
     return numbered, BlockSums(keep_terms(counted, numbered), sum(sizes)), _Steps(sizes, n_terms)
 
@@ -185,7 +180,8 @@ def _iterate(sums: BlockSums, em: _Steps, partials: DataFrame, iterations: int,
     for merge in range(min(merges, iterations)):
         if merge and merge % _MERGES_PER_CHECKPOINT == 0:
             partials = checkpoint(partials)
-        partials = sums.step(partials, partial(em.iterate, iterations=len(range(merge, iterations, merges))))
+        even_share = len(range(merge, iterations, merges))
+        partials = sums.step(partials, partial(em.iterate, iterations=even_share))
     return partials
 
 

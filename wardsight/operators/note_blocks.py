@@ -57,11 +57,11 @@ class Corpus:
 
     @classmethod
     def of_entries(cls, entries: DataFrame) -> "Corpus":
-        """Pack ``(note, term_id, count)`` rows, with any numbers as counts."""
+        """Pack ``(note_id, term_id, count)`` rows, with any numbers as counts."""
         n_blocks = _block_count(entries, entries.count() * _TEXT_BYTES_PER_ENTRY)
 
         def pack(rows: pa.Table) -> pa.Table:
-            notes, terms, counts = (rows[name].to_numpy() for name in ("note", "term_id", "count"))
+            notes, terms, counts = (rows[name].to_numpy() for name in ("note_id", "term_id", "count"))
             return _pack(rows["block"], notes, np.ones_like(notes), terms, counts)
 
         return cls(checkpoint(_in_blocks(entries, n_blocks).groupBy("block").applyInArrow(pack, _BLOCKS)), n_blocks)
@@ -72,10 +72,13 @@ class Corpus:
 
 
 def count_words_in_blocks(notes: DataFrame, tokens: Column) -> Corpus:
-    """Count the ``tokens`` of ``(note, text)`` rows. This needs no vocabulary yet; see :func:`keep_terms`."""
+    """Count the ``tokens`` of ``(note_id, text)`` rows. Rows with the same id are copies of one note.
+
+    This needs no vocabulary yet; :func:`keep_terms` applies one.
+    """
     n_blocks = _block_count(notes, notes.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
-    texts = _in_blocks(select_with_copies(notes, "note", "text"), n_blocks).sortWithinPartitions("block")
-    tokenised = texts.select("block", "note", "copies", tokens.alias("tokens")).groupBy("block")
+    texts = _in_blocks(select_with_copies(notes, "note_id", "text"), n_blocks).sortWithinPartitions("block")
+    tokenised = texts.select("block", "note_id", "copies", tokens.alias("tokens")).groupBy("block")
     return Corpus(checkpoint(tokenised.applyInArrow(_count_words, f"{_BLOCKS}, words array<string>")), n_blocks)
 
 
@@ -96,19 +99,20 @@ def _block_count(rows: DataFrame, text_bytes: int) -> int:
 
 
 def _in_blocks(rows: DataFrame, n_blocks: int) -> DataFrame:
-    return deal_out(rows.withColumn("block", F.expr(f"int(pmod(xxhash64(note), {n_blocks:d}))")), "block", n_blocks)
+    return deal_out(rows.withColumn("block", F.expr(f"int(pmod(xxhash64(note_id), {n_blocks:d}))")), "block", n_blocks)
 
 
-def _count_words(notes: pa.Table) -> pa.Table:
-    tokens = notes["tokens"].combine_chunks()
+def _count_words(rows: pa.Table) -> pa.Table:
+    notes, firsts, places = np.unique(rows["note_id"].to_numpy(), return_index=True, return_inverse=True)
+    copies, tokens = np.bincount(places, rows["copies"].to_numpy()), rows["tokens"].take(firsts).combine_chunks()
     encoded = tokens.flatten().dictionary_encode()
     n_words = max(len(encoded.dictionary), 1)
     cells = tokens.value_parent_indices().to_numpy() * n_words + encoded.indices.to_numpy()
     cells, counts = np.unique(cells, return_counts=True)
     entries = [part.astype(np.int32) for part in (*np.divmod(cells, n_words), counts)]
-    content = bytes_from_arrays(notes["note"].to_numpy(), notes["copies"].to_numpy(), *entries)
+    content = bytes_from_arrays(notes, copies, *entries)
     words = pa.ListArray.from_arrays([0, len(encoded.dictionary)], encoded.dictionary)
-    return pa.table({"block": notes["block"][:1], "content": [content], "words": words})
+    return pa.table({"block": rows["block"][:1], "content": [content], "words": words})
 
 
 def _keep_known_words(counted: pa.Table, known: pa.Table) -> pa.Table:

@@ -30,8 +30,9 @@ def fit_term_weights(training: DataFrame, values: DataFrame, iterations: int, pe
     ``training`` has ``(hadm_id, label)`` rows and ``values`` their nonzero features as
     ``(hadm_id, term_id, value)`` rows. Nothing is scaled and there is no intercept.
     """
+    # Each admission takes the place of one note in the blocks.
     labelled = lookup_join(values, training.select("hadm_id", "label"), "hadm_id")
-    signed = labelled.selectExpr("hadm_id AS note", "term_id", "value * (2 * label - 1) AS count")
+    signed = labelled.selectExpr("hadm_id AS note_id", "term_id", "value * (2 * label - 1) AS count")
     sums, merges = BlockSums(Corpus.of_entries(signed), width=2), min(MERGES, iterations)
     steps = _ConsensusSteps(training.count(), penalty, iterations // merges)
     partials = sums.start(steps.start)

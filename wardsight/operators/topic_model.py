@@ -129,11 +129,6 @@ def mean_per_topic(sums: DataFrame) -> DataFrame:
     return rows.withColumn("feature", F.col("feature") / F.col("n_notes"))
 
 
-def note_identity(notes: DataFrame) -> list[str]:
-    """The columns that tell notes apart: a note paired with two stays counts as two."""
-    return ["note_id", "stay_id"] if "stay_id" in notes.columns else ["note_id"]
-
-
 def mean_features(notes: DataFrame, model: TopicModel) -> DataFrame:
     """``(hadm_id, n_notes, features)``: the mean topic values of each admission's notes."""
     sums = topic_sums(notes.where(F.col("hadm_id").isNotNull()), model, "hadm_id")
@@ -147,11 +142,11 @@ def folded_features(notes: DataFrame, model: TopicModel) -> DataFrame:
     n. Unrolled, that is a weighted sum in which the k-th note from the end has weight 1 / n^k and the
     first note has the weight of the second, so it needs no pass through a group in order.
     """
-    linked, identity = notes.where(F.col("hadm_id").isNotNull()), note_identity(notes)
-    sums = topic_sums(linked, model, "hadm_id", *identity)
+    linked = notes.where(F.col("hadm_id").isNotNull())
+    sums = topic_sums(linked, model, "hadm_id", "note_id")
     each_copy = F.explode(F.array_repeat(divided("sums", "n_notes"), F.expr(f"int(least(n_notes, {_FOLD_DEPTH}))")))
-    values = sums.select("hadm_id", *identity, each_copy.alias("values"))
-    weighty = top_per_group(values, "hadm_id", [F.desc(column) for column in identity], _FOLD_DEPTH, "from_end")
+    values = sums.select("hadm_id", "note_id", each_copy.alias("values"))
+    weighty = top_per_group(values, "hadm_id", [F.desc("note_id")], _FOLD_DEPTH, "from_end")
     sizes = select_with_copies(linked, "hadm_id").groupBy("hadm_id").agg(F.sum("copies").alias("n_notes"))
     sized = weighty.join(sizes, "hadm_id")
     weighted = sized.withColumn("weight", F.pow("n_notes", -F.least("from_end", F.col("n_notes") - 1)))

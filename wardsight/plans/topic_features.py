@@ -38,7 +38,7 @@ def topic_report(
 
 
 def topic_coherence(spark: SparkSession, source: SourceLike, n_terms: int = topic_model.REPORTED_TERMS) -> DataFrame:
-    """Judge how well a stored model suits these notes, by how often its leading terms occur together."""
+    """Assess how well a stored model suits these notes, by how often its leading terms occur together."""
     tables = Tables(spark, source)
     return coherence(tables.notes, stored_topics(tables), n_terms)
 

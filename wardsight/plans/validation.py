@@ -96,7 +96,7 @@ def model_auroc_difference(
 ) -> DataFrame:
     """Test whether a stored notes model ranks deaths in hospital better than a baseline classifier.
 
-    Both score the same adults with early notes, and both are judged on the same resamples of patients.
+    Both score the same adults with early notes, and both are measured on the same resamples of patients.
     The one row has each AUROC, the notes model's lead, and a 95% interval on that lead.
     """
     tables = Tables(spark, source)

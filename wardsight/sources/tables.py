@@ -13,6 +13,7 @@ from wardsight.sources.database import Database
 from wardsight.sources.exports import read_export_lines
 from wardsight.sources.files import exists, join_path
 from wardsight.sources.schemas import CLINICAL_TABLES, conform
+from wardsight.sources.scratch import materialise
 from wardsight.sources.store import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -73,27 +74,27 @@ class Tables:
     @cached_property
     def patients(self) -> DataFrame:
         """One row per patient."""
-        return self.read("patients")
+        return self._for_many_reads("patients")
 
     @cached_property
     def admissions(self) -> DataFrame:
         """One row per hospital admission."""
-        return self.read("admissions")
+        return self._for_many_reads("admissions")
 
     @cached_property
     def stays(self) -> DataFrame:
         """One row per registered intensive-care stay, identified by ``stay_id``."""
-        return self.read("icustays").withColumnRenamed("row_id", "stay_id")
+        return self._for_many_reads("icustays").withColumnRenamed("row_id", "stay_id")
 
     @cached_property
     def severity(self) -> DataFrame:
         """The SAPS II severity scores of stays."""
-        return self.read("sapsiiicu")
+        return self._for_many_reads("sapsiiicu")
 
     @cached_property
     def notes(self) -> DataFrame:
         """One row per saved note, identified by ``note_id``."""
-        return self.read("noteevents").withColumnRenamed("row_id", "note_id")
+        return self._for_many_reads("noteevents").withColumnRenamed("row_id", "note_id")
 
     @cached_property
     def export_lines(self) -> DataFrame:
@@ -120,3 +121,8 @@ class Tables:
         if self.source.topic_model is not None:
             return conform(StoredTable(self.spark, self.source.topic_model).read(), "topic_weights")
         return self.read("topic_weights")
+
+    def _for_many_reads(self, name: str) -> DataFrame:
+        """Jobs scan a table more than once, so a live database is read once into files."""
+        rows = self.read(name)
+        return materialise(rows, name) if isinstance(self.source.tables, Database) else rows
