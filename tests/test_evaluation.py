@@ -47,7 +47,7 @@ def test_the_interval_agrees_with_resampling_patients(spark, small_tables):
 
 
 @pytest.mark.parametrize("coefficient", [1.0, -1.0])
-def test_two_models_are_compared_on_the_same_resamples(spark, coefficient):
+def test_two_models_are_compared_on_the_same_patients(spark, coefficient):
     tables = planted_study(120)
 
     # Each note repeats one word as often as its patient's severity, so the models agree or are opposed.
@@ -56,7 +56,7 @@ def test_two_models_are_compared_on_the_same_resamples(spark, coefficient):
         for stay in tables["sapsiiicu"]
     ]
     source = frames(spark, **{**tables, "noteevents": notes}, topic_weights=[{"term": "ill", "weights": [1.0]}])
-    row = validation.model_auroc_difference(spark, source, {"sapsii": 1}, [coefficient], n_resamples=200).first()
+    row = validation.model_auroc_difference(spark, source, {"sapsii": 1}, [coefficient]).first()
     assert row.baseline_auroc > 0.8
     if coefficient > 0:
         assert row[1:] == (row.baseline_auroc, 0, 0, 0)
@@ -65,6 +65,23 @@ def test_two_models_are_compared_on_the_same_resamples(spark, coefficient):
         assert row.lower_bound < row.difference < row.upper_bound < 0
 
 
+def test_the_interval_on_a_difference_agrees_with_resampling_patients(spark, as_if_large):
+    draw = np.random.default_rng(4)
+    labels, shared = draw.integers(2, size=200), draw.normal(size=200)
+    weak, strong = ((shared + draw.normal(size=200) + gain * labels).round(1) for gain in (0.5, 1.5))
+
+    def lead(rows):
+        return pairwise_auroc(strong[rows], labels[rows]) - pairwise_auroc(weak[rows], labels[rows])
+
+    # Every patient's row comes twice, which must not narrow the interval.
+    patients = list(zip(range(200), labels.tolist(), weak.tolist(), strong.tolist(), strict=True))
+    rows = small_table(spark, patients * 2, "subject_id bigint, label int, weak double, strong double")
+    *_, difference, lower, upper = evaluation.compare_aurocs(rows, "weak", "strong").first()
+    expected = np.percentile([lead(draw.integers(200, size=200)) for _ in range(2000)], [2.5, 97.5])
+    assert difference == pytest.approx(lead(slice(None)))
+    assert [lower, upper] == pytest.approx(expected, abs=0.07 * np.ptp(expected))
+
+
 def test_calibration_is_at_the_peak_of_the_likelihood(spark, medium_tables):
     rows = validation.risk_calibration(spark, medium_tables).toPandas()
     surprises, log_odds = rows.n_dead - rows.n_examples * rows.probability, -np.log(1 / rows.probability - 1)

@@ -1,6 +1,7 @@
 """How well scores rank deaths above survivors: ROC curves and the area under them."""
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,9 +11,13 @@ from wardsight.functions.vectors import element_total
 from wardsight.operators.ranking import running_totals, sorted_ranges
 from wardsight.operators.sampling import SEED, class_count_columns, class_counts
 from wardsight.operators.skew import task_count
+from wardsight.sources.scratch import checkpoint
 
 BOOTSTRAP_RESAMPLES = 1_000
 
+# Intervals have 95% confidence.
+_TAIL = 0.025
+
 
 def auroc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n_dead``, ``n_alive`` and the exact ``auroc`` of ``(score, label)`` rows, overall or per group.
@@ -85,32 +90,56 @@ def rank_by_risk(scored: DataFrame) -> DataFrame:
     return scored.join(ranks, "score").select(*scored.columns, "risk_rank")
 
 
-def resampled_aurocs(
-    scored: DataFrame, by: Sequence[str] = (), n_resamples: int = BOOTSTRAP_RESAMPLES, seed: int = SEED
-) -> DataFrame:
-    """The ``auroc`` per group in each ``resample`` of the patients. Resample 0 is the rows as they are.
+def bootstrap_auroc(scored: DataFrame, n_resamples: int = BOOTSTRAP_RESAMPLES, seed: int = SEED) -> DataFrame:
+    """The exact ``auroc`` with a percentile interval from resampling patients.
 
     In each resample a patient, with all their rows, comes a Poisson number of times. That needs no
-    list of patients, so all resamples are counted in one pass and are the same for every group.
+    list of patients, so all resamples are counted in one pass. Those with one class are skipped.
     """
     # Patients with equal scores lie together, so their copies are summed before the shuffle.
-    order = [*by, "score", "subject_id"]
-    patients = class_counts(scored, *order).repartitionByRange(task_count(scored), *order)
-    numbers = F.explode(F.sequence(F.lit(0), F.lit(n_resamples)))
-    repeated = patients.sortWithinPartitions(*order).withColumn("resample", numbers)
-    copies = F.when(F.col("resample") == 0, 1).otherwise(poisson_draw("subject_id", "resample", seed=seed))
+    order = ["score", "subject_id"]
+    patients = class_counts(scored, *order).repartitionByRange(task_count(scored), *order).sortWithinPartitions(*order)
+    repeated = patients.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(n_resamples))))
+    is_original = F.col("resample") == 0
+    copies = F.when(is_original, 1).otherwise(poisson_draw("subject_id", "resample", seed=seed))
     sums = [F.sum(F.col(name) * F.col("copies")).alias(name) for name in ("n_dead", "n_alive")]
-    counts = repeated.withColumn("copies", copies).groupBy("resample", *by, "score").agg(*sums)
-    return auroc_of_counts(counts, ["resample", *by])
+    counts = repeated.withColumn("copies", copies).groupBy("resample", "score").agg(*sums)
+    resampled = F.when(~is_original, F.col("auroc"))
+    return auroc_of_counts(counts, ["resample"]).agg(
+        F.min_by("auroc", "resample").alias("auroc"),
+        F.percentile(resampled, _TAIL).alias("lower_bound"),
+        F.percentile(resampled, 1 - _TAIL).alias("upper_bound"),
+    )
+
 
+def compare_aurocs(scored: DataFrame, first: str, second: str) -> DataFrame:
+    """The areas of two score columns of the same rows, the second's lead, and an interval on that lead.
 
-def in_original(value: Column | str) -> Column:
-    """Aggregate over resamples: the value for the rows as they are."""
-    return F.min_by(value, "resample")
+    The variance comes from each row's placement among the other class (DeLong et al., 1988), summed
+    per patient because a patient's rows aren't independent (Obuchowski, 1997). Nothing is resampled.
+    """
+    placed = checkpoint(_replace_by_placement(_replace_by_placement(scored, first), second))
+    is_death = F.col("label") == 1
+    means = [F.avg(F.when(is_death, F.col(score))) for score in (first, second)]
+    n_dead, n_alive, *areas = placed.agg(*class_count_columns(), *means).first()
+    first_area, second_area = (F.lit(area).cast("double") for area in areas)
+    lead = second_area - first_area
+    influence = (F.col(second) - F.col(first) - lead) / F.when(is_death, n_dead).otherwise(n_alive)
+    patients = placed.groupBy("subject_id").agg(F.sum(influence).alias("influence"))
+    margin = NormalDist().inv_cdf(1 - _TAIL) * F.sqrt(F.sum(F.col("influence") ** 2))
+    return patients.agg(margin.alias("margin")).select(
+        first_area.alias(f"{first}_auroc"),
+        second_area.alias(f"{second}_auroc"),
+        lead.alias("difference"),
+        (lead - F.col("margin")).alias("lower_bound"),
+        (lead + F.col("margin")).alias("upper_bound"),
+    )
 
 
-def percentile_interval(value: Column | str, confidence: float = 0.95) -> list[Column]:
-    """Aggregates over resamples: ``lower_bound`` and ``upper_bound``. Resamples without a value are skipped."""
-    weight, tail = (F.col("resample") > 0).cast("int"), (1 - confidence) / 2
-    shares = {"lower_bound": tail, "upper_bound": 1 - tail}
-    return [F.percentile(value, share, weight).alias(name) for name, share in shares.items()]
+def _replace_by_placement(scored: DataFrame, score: str) -> DataFrame:
+    """Replace a score by the share of its pairs with the other class in which the death scores higher."""
+    counts, totals = running_totals(class_counts(scored, score), score, {"dead": "n_dead", "alive": "n_alive"})
+    of_death = F.try_divide(F.col("alive") - F.col("n_alive") / 2, F.lit(totals["alive"]))
+    of_survivor = 1 - F.try_divide(F.col("dead") - F.col("n_dead") / 2, F.lit(totals["dead"]))
+    placement = F.when(F.col("label") == 1, of_death).otherwise(of_survivor)
+    return scored.join(counts, score).withColumn(score, placement).select(*scored.columns)

@@ -59,8 +59,7 @@ def auroc_bootstrap_interval(
     seed: int = sampling.SEED,
 ) -> DataFrame:
     """Put a 95% confidence interval on a classifier's area under the ROC curve by resampling patients."""
-    areas = evaluation.resampled_aurocs(_scored_adults(spark, source, weights), n_resamples=n_resamples, seed=seed)
-    return areas.agg(evaluation.in_original("auroc").alias("auroc"), *evaluation.percentile_interval("auroc"))
+    return evaluation.bootstrap_auroc(_scored_adults(spark, source, weights), n_resamples, seed)
 
 
 def risk_calibration(spark: SparkSession, source: SourceLike, weights: Weights = GIVEN_WEIGHTS) -> DataFrame:
@@ -91,28 +90,19 @@ def model_auroc_difference(
     weights: Weights = GIVEN_WEIGHTS,
     coefficients: Sequence[float] | None = None,
     hours: int = cohort.OBSERVATION_HOURS,
-    n_resamples: int = evaluation.BOOTSTRAP_RESAMPLES,
-    seed: int = sampling.SEED,
 ) -> DataFrame:
     """Test whether a stored notes model ranks deaths in hospital better than a baseline classifier.
 
-    Both score the same adults with early notes, and both are measured on the same resamples of patients.
-    The one row has each AUROC, the notes model's lead, and a 95% interval on that lead.
+    Both score the same adults with early notes. The one row has each AUROC, the notes model's lead,
+    and a paired 95% interval on that lead.
     """
     tables = Tables(spark, source)
     notes = cohort.counted_early_notes(tables.notes, tables.stays, hours)
     by_notes = mean_features(notes, stored_risk_model(tables, coefficients)).withColumn("notes", F.col("features")[0])
     by_baseline = _scored_adults(spark, source, weights).select("subject_id", F.col("score").alias("baseline"))
     both = by_notes.join(cohort.labelled_admissions(tables.admissions), "hadm_id").join(by_baseline, "subject_id")
-    scored = materialise(both.unpivot(["subject_id", "label"], ["baseline", "notes"], "model", "score"), "scores")
-    areas = evaluation.resampled_aurocs(scored, ["model"], n_resamples, seed)
-    paired, lead = areas.groupBy("resample").pivot("model", ["baseline", "notes"]), F.expr("notes - baseline")
-    return paired.max("auroc").agg(
-        evaluation.in_original("baseline").alias("baseline_auroc"),
-        evaluation.in_original("notes").alias("notes_auroc"),
-        evaluation.in_original(lead).alias("difference"),
-        *evaluation.percentile_interval(lead),
-    )
+    scored = materialise(both.select("subject_id", "label", "baseline", "notes"), "scores")
+    return evaluation.compare_aurocs(scored, "baseline", "notes")
 
 
 def approx_note_auroc(
