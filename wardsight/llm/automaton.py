@@ -70,8 +70,8 @@ def compile_patterns(patterns: Sequence[str], search_backwards: bool = False) ->
     """An automaton that matches the patterns from a given start.
 
     With ``search_backwards`` it instead reads a text from its end, and accepts wherever a match begins.
-    Patterns may use literals, classes, groups, alternatives, greedy repeats and the flags i and s.
-    Anything else, or a pattern that matches the empty text, raises ValueError.
+    Patterns are ASCII and may use literals, classes, groups, alternatives, greedy repeats and the flags
+    i and s. Anything else, or a pattern that matches the empty text, raises ValueError.
     """
     if not 0 < len(patterns) <= MAX_PATTERNS:
         raise ValueError(f"One automaton takes 1 to {MAX_PATTERNS} patterns.")
@@ -80,7 +80,7 @@ def compile_patterns(patterns: Sequence[str], search_backwards: bool = False) ->
     if search_backwards:
         graph.reads[start].append((frozenset(range(256)), start))
     for pattern in patterns:
-        parsed = syntax.parse(pattern.encode())
+        parsed = syntax.parse(pattern.encode("ascii"))
         if parsed.getwidth()[0] == 0:
             raise ValueError(f"Pattern {pattern!r} matches the empty text.")
         finals.append(graph.add_sequence(parsed, start, parsed.state.flags))

@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def keyed_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
     """The columns of :data:`KEY`, the text, and any more columns."""
-    key = F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key")
+    key = [document_key()[name].alias(name) for name in KEY]
     return docs.select(*key, F.col("text").cast("string").alias("text"), *more)
 
 
@@ -39,11 +40,16 @@ def spare_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def document_key() -> Column:
+    """A document's :data:`KEY` as one value. Inside a struct, a null id equals a null id."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"))
+
+
 def join_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     """Give each document its row of ``findings``, which has at most one per key, as a struct or null."""
-    packed = findings.select(F.struct(*findings.columns).alias(name))
-    same_id = F.col("doc_id").cast("long").eqNullSafe(F.col(name)["doc_id"])
-    return docs.join(packed, same_id & (F.xxhash64("text") == F.col(name)["text_key"]), "left")
+    key = spare_name()
+    packed = findings.select(F.struct(*KEY).alias(key), F.struct(*findings.drop(*KEY).columns).alias(name))
+    return docs.withColumn(key, document_key()).join(packed, key, "left").drop(key)
 
 
 def with_text_results(
@@ -78,6 +84,24 @@ def rows_from_texts(
     return spread(docs).mapInArrow(on_batches, schema)
 
 
+def frequent_values(
+    docs: DataFrame, values_of: Callable[[pa.RecordBatch], np.ndarray], min_count: int, limit: int
+) -> pd.Index:
+    """At most ``limit`` of the commonest fingerprints that ``values_of`` finds, the commonest first.
+
+    Only repeats within a run of documents are counted, so the mass of rare values is never shuffled.
+    The list therefore suits the balancing of work, and no result may depend on it.
+    """
+
+    def repeats(batch: pa.RecordBatch) -> Columns:
+        values, counts = np.unique(values_of(batch), return_counts=True)
+        return {"value": values[counts > 1].view(np.int64), "n": counts[counts > 1]}
+
+    totals = rows_from_texts(docs, repeats, "value long, n long").groupBy("value").agg(F.sum("n").alias("n"))
+    commonest = totals.where(F.col("n") >= min_count).orderBy(F.desc("n"), "value").limit(limit)
+    return pd.Index(commonest.toArrow()["value"].to_numpy().view(np.uint64))
+
+
 def as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     """Named columns in the order and with the types of a schema."""
     return pa.record_batch([pa.array(columns[field.name], field.type) for field in schema], schema=schema)

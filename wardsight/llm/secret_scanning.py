@@ -101,14 +101,8 @@ class _Scanner:
         data[bounds[1:] - 1] = SEPARATOR
         starts, rules, ends = np.array(sorted(self._spans(data)), np.int64).reshape(-1, 3).T
         counts = np.diff(np.searchsorted(starts, bounds))
-        text_starts = np.repeat(bounds[:-1], counts)
-        continuations = np.flatnonzero(W.between(data, b"\x80", b"\xbf"))
-
-        def in_code_points(positions: np.ndarray) -> np.ndarray:
-            skipped = np.searchsorted(continuations, positions) - np.searchsorted(continuations, text_starts)
-            return positions - text_starts - skipped
-
-        fields = pa.array([rule.kind for rule in self.rules]).take(rules), in_code_points(starts), in_code_points(ends)
+        kinds = pa.array([rule.kind for rule in self.rules]).take(rules)
+        fields = kinds, *(W.code_points(data, np.repeat(bounds[:-1], counts), edge) for edge in (starts, ends))
         return {"secrets": W.as_lists(pa.StructArray.from_arrays(fields, ["kind", "start", "end"]), counts)}
 
     def _spans(self, data: np.ndarray) -> Iterator[tuple[int, int, int]]:

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -40,6 +41,13 @@ class Words:
         """A 64-bit fingerprint of each word."""
         return span_hashes(self.data, self.starts, self.ends)
 
+    def distinct(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which of the distinct words each word is, their fingerprints, and a place where each occurs."""
+        kinds, hashes = pd.factorize(self.hashes())
+        examples = np.empty(len(hashes), np.int64)
+        examples[kinds] = np.arange(len(kinds))
+        return kinds, hashes, examples
+
     def window_starts(self, width: int) -> np.ndarray:
         """The words at which ``width`` consecutive words of one text begin."""
         return ranges(self.bounds[:-1], np.maximum(self.counts - width + 1, 0))
@@ -125,15 +133,29 @@ def substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Arr
     return with_gaps.take(np.arange(0, len(with_gaps), 2))
 
 
+def code_points(data: np.ndarray, origins: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """How many characters of UTF-8 lie between each origin and its position."""
+    continuations = np.flatnonzero(between(data, b"\x80", b"\xbf"))
+    return positions - origins - np.searchsorted(continuations, positions) + np.searchsorted(continuations, origins)
+
+
+def changes(*columns: np.ndarray) -> np.ndarray:
+    """Which rows differ from the row before in some column. The first row does."""
+    differs = np.ones(len(columns[0]), bool)
+    differs[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return differs
+
+
+def equal_runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last row of every run of equal rows."""
+    firsts = np.flatnonzero(changes(*columns))
+    return firsts, np.append(firsts, len(columns[0]))[1:] - 1
+
+
 def recurs(values: np.ndarray) -> np.ndarray:
     """Which values occur more than once."""
     ordered = np.sort(values)
-    return is_among(values, ordered[1:][ordered[1:] == ordered[:-1]])
-
-
-def is_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Which values are also in ``others``."""
-    return pc.is_in(pa.array(values), pa.array(others)).to_numpy(zero_copy_only=False)
+    return pc.is_in(pa.array(values), pa.array(ordered[~changes(ordered)])).to_numpy(zero_copy_only=False)
 
 
 def bounds_of(counts: np.ndarray) -> np.ndarray:
