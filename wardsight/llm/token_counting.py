@@ -74,8 +74,9 @@ class PieceCounter(dict):
             self.matcher.add_word(piece, (len(piece), score, 1))
         self.matcher.make_automaton()
 
-        # Unless some piece runs on into the next word, every path has a cut there, and words are independent.
+        # Words are independent, unless a piece or a run of unknown characters can go on into the next one.
         crosses_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in vocabulary.scores)
+        crosses_words |= SPACE_MARK not in self.characters
         self.stretch = re.compile("(?s).+" if crosses_words else f"{SPACE_MARK}+[^{SPACE_MARK}]*|[^{SPACE_MARK}]+")
 
     def count_texts(self, texts: pa.Array) -> Columns:
