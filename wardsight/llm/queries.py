@@ -7,10 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardsight.llm.decontamination import find_contamination
 from wardsight.llm.documents import read_table
+from wardsight.llm.languages import identify_languages, train_tagger
 from wardsight.llm.line_templates import drop_template_lines
 from wardsight.llm.mixing import plan_mixture
+from wardsight.llm.near_duplicates import jaccard_components
+from wardsight.llm.pseudo_likelihood import score_documents, train_model
 from wardsight.llm.quality import assess_quality
+from wardsight.llm.repeated_passages import remove_repeated_passages
 from wardsight.llm.secret_scanning import BASE_RULES, find_secrets
 from wardsight.llm.token_counting import UnigramVocabulary, count_tokens
 
@@ -44,6 +49,21 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's words repeat an earlier window of 20, and a digest of the others."""
+    single_spaced = F.trim(F.regexp_replace("text", r"\s\s+|[\t-\r]", " "))
+    digest = F.sha2(F.coalesce(single_spaced, F.lit("")), 256)
+    cleaned = remove_repeated_passages(_documents(spark, folder), window=20)
+    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document gives away items of the ``benchmark`` table, how many, and the best match's share."""
+    checked = find_contamination(_documents(spark, folder), read_table(spark, folder, "benchmark"))
+    best = F.coalesce(F.array_max("leaks.lcs"), F.lit(0.0))
+    return checked.select("doc_id", "contaminated", F.size("leaks").cast("long").alias("n_items"), best.alias("lcs"))
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the lines whose template recurs across documents."""
     return drop_template_lines(_documents(spark, folder)).select("doc_id", "n_lines", "n_dropped", "text")
@@ -61,6 +81,26 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixture.usage.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's predicted language. A quarter of the documents is held out of the training."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    docs = _documents(spark, folder, "lang").withColumn("held_out", held_out)
+    tagger = train_tagger(docs.where(~held_out))
+    return identify_languages(docs, tagger).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def lm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's pseudo-log-likelihood and perplexity under a masked model of the corpus itself."""
+    docs = _documents(spark, folder)
+    return score_documents(docs, train_model(docs)).drop("text")
+
+
+def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group and number of links, where linked documents share 85% of their 4-word shingles."""
+    linked = jaccard_components(_documents(spark, folder), width=4, percent=85)
+    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def repeating_weights(sources: Sequence[str | None]) -> list[float]:
     """:data:`SOURCE_WEIGHTS` over and over, one for each source."""
     return list(itertools.islice(itertools.cycle(SOURCE_WEIGHTS), len(sources)))
