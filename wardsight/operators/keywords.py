@@ -11,7 +11,7 @@ from wardsight.operators.skew import lookup_join, per_group
 KEYWORDS_PER_ADMISSION = 500
 
 # In a sorted list of words that each end in a space: one word with all its repeats.
-_REPEATED_WORD = r"(\p{Alpha}+ )\1*+"
+_REPEATED_WORD = r"([a-zA-Z]+ )\1*+"
 
 
 def count_words(notes: DataFrame, words: Column) -> DataFrame:
