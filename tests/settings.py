@@ -4,7 +4,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from wardsight.operators import note_blocks, partial_sums, skew
 
@@ -34,6 +34,18 @@ def handled_like_large_tables(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def record_written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """A list that gets the plan of every table written as Parquet from now on."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, path: str) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan that Spark starts from, as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

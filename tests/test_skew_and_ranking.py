@@ -5,9 +5,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.settings import changed_settings, physical_plan
+from tests.settings import changed_settings, physical_plan, record_written_plans
 from wardsight.operators import ranking, skew
 from wardsight.operators.frames import small_table
+from wardsight.plans import topic_features
 
 
 @pytest.fixture
@@ -25,10 +26,29 @@ def lookup(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(skewed, lookup, as_if_large, how):
     joined = skew.lookup_join(skewed, lookup, "key", how)
-    assert "Union" in physical_plan(joined)
+    assert physical_plan(joined).count("RoundRobinPartitioning") == 1
     assert Counter(joined.collect()) == Counter(skewed.join(lookup, "key", how).collect())
 
 
+def test_a_hot_key_is_joined_in_several_tasks(skewed, lookup, as_if_large):
+    placed = skew.lookup_join(skewed.drop("id"), lookup, "key", "left").select("key", F.spark_partition_id())
+    tasks = Counter(key for key, _ in set(placed.collect()))
+    assert tasks[0] > 1 and tasks[None] > 1 and tasks[100] == 1
+
+
+@pytest.mark.parametrize("job", [topic_features.admission_topic_mean, topic_features.combined_examples])
+def test_texts_are_read_once_even_without_broadcasts(spark, awkward, as_if_large, monkeypatch, job):
+    plans, hot_keys = record_written_plans(monkeypatch), skew.hot_keys
+
+    def count_keys(rows, keys, *aggregates):
+        plans.append(physical_plan(rows.select(*keys)))
+        return hot_keys(rows, keys, *aggregates)
+
+    monkeypatch.setattr(skew, "hot_keys", count_keys)
+    final_plan = physical_plan(job(spark, awkward))
+    assert "".join([*plans, final_plan]).count("text:string") == 1
+
+
 def test_a_lookup_is_measured_before_it_is_broadcast(spark, skewed, lookup, monkeypatch):
     with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
         assert "BroadcastHashJoin" in physical_plan(skew.lookup_join(skewed, lookup, "key"))
@@ -63,3 +83,9 @@ def test_running_totals_carry_across_ranges(spark, as_if_large):
     assert "SinglePartition" not in physical_plan(totals)
     assert dict(totals.collect()) == {number: sum(range(number, 500)) for number in range(500)}
     assert grand == {"total": sum(range(500))}
+
+
+def test_running_sums_carry_across_the_spans_of_each_key(spark):
+    rows = spark.range(100).selectExpr("id", "id % 3 AS key", "id AS total")
+    summed = ranking.running_sums(rows, ["key"], "id", F.floor(F.col("id") / 10), ["total"])
+    assert sorted(summed.collect()) == [(n, n % 3, sum(range(n % 3, n + 1, 3))) for n in range(100)]

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardsight.operators.cohort import early_notes
+from wardsight.operators.cohort import counted_early_notes
 from wardsight.operators.svm import LinearModel
 from wardsight.operators.topic_model import POOLINGS, TopicModel
 from wardsight.sources.files import join_path
@@ -24,7 +24,7 @@ class NotesModel:
 
     def score(self, notes: DataFrame, stays: DataFrame) -> DataFrame:
         """``(hadm_id, n_notes, features, score)`` for every admission with early notes."""
-        features = POOLINGS[self.pooling](early_notes(notes, stays, self.hours), self.topics)
+        features = POOLINGS[self.pooling](counted_early_notes(notes, stays, self.hours), self.topics)
         return features.withColumn("score", self.classifier.margin())
 
     def save(self, folder: str) -> None:

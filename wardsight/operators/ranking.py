@@ -65,6 +65,21 @@ def running_totals(
     return ranged.withColumns(columns).drop("_range"), grand_totals
 
 
+def running_sums(rows: DataFrame, keys: Sequence[str], order: str, span: Column, amounts: Sequence[str]) -> DataFrame:
+    """Replace the amounts by their running sums within each key, along an order without ties.
+
+    ``span`` is a coarser form of the order. Spans are summed in parallel, and each starts from the
+    totals of the spans before it, so no task gets more of a key than one span or one row per span.
+    """
+    spanned, in_span = checkpoint(rows.withColumn("_span", span)), [*keys, "_span"]
+    earlier = Window.partitionBy(*keys).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    totals = spanned.groupBy(*in_span).agg(*[F.sum(name).alias(name) for name in amounts])
+    start = F.struct(*[F.sum(name).over(earlier).alias(name) for name in amounts]).alias("_start")
+    so_far = Window.partitionBy(*in_span).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {name: F.coalesce(F.col("_start")[name], F.lit(0)) + F.sum(name).over(so_far) for name in amounts}
+    return spanned.join(totals.select(*in_span, start), in_span).withColumns(sums).select(*rows.columns)
+
+
 def number_rows(rows: DataFrame, order: Column | str, name: str, start: int = 0) -> DataFrame:
     """Number the rows without gaps along an order without ties."""
     counted, _ = running_totals(rows, order, {name: F.lit(1)})

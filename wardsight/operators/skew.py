@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardsight.sources.scratch import checkpoint
+from wardsight.sources.scratch import materialise
 
 # The most that is ever broadcast, measured without compression.
 BROADCAST_BYTES = 128 * 2**20
@@ -21,28 +21,44 @@ _SCAN_TASK_BYTES = 4 * 2**20
 _TEXT_TASK_BYTES = 2**18
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", costly: bool = False
+) -> DataFrame:
     """Join many rows to a smaller table; ``how`` is inner, left, left_semi or left_anti.
 
-    A lookup that passes the size check is broadcast. Of a larger one, only the entries of hot keys
-    are: the rows of those keys stay where they are, and the evenly spread rest is shuffled.
+    A lookup that passes the size check is broadcast. Otherwise the rows' keys are counted, and the rows
+    then pass once through a :func:`salted_join`. Rows that are ``costly`` to make, such as the words of
+    texts, are stored first so that they aren't made a second time for the count.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    hot = hot_keys(rows, keys)
-    if hot is None:
-        return rows.join(lookup, keys, how)
-
-    # Comparing structs makes null a key like any other, so a mass of null keys isn't shuffled either.
-    hot = F.broadcast(hot.select(F.struct(*keys).alias("_hot")))
-    is_hot = F.struct(*keys) == F.col("_hot")
-    hot_entries = checkpoint(lookup.join(hot, is_hot, "left_semi"))
-    if measured_bytes(hot_entries) <= BROADCAST_BYTES:
-        hot_entries = F.broadcast(hot_entries)
-    in_place = rows.join(hot, is_hot, "left_semi").join(hot_entries, keys, how)
-    shuffled = rows.join(hot, is_hot, "left_anti").join(lookup, keys, how)
-    return in_place.unionByName(shuffled)
+    rows = materialise(rows, "to-look-up") if costly else rows
+    hot = hot_keys(rows, keys, F.count("*").alias("n_rows"))
+    return rows.join(lookup, keys, how) if hot is None else salted_join(rows, lookup, keys, hot, how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], counts: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """One shuffle join in which a hot key's rows are dealt over several tasks, each with a copy of its entries.
+
+    ``counts`` has at most one row per key, with its ``n_rows``; it may leave out keys that aren't hot.
+    """
+    hottest = counts.where(F.col("n_rows") > HOT_ROWS).orderBy(F.desc("n_rows"), *keys).limit(MAX_HOT_KEYS)
+    n_salts = F.least(F.ceil(F.col("n_rows") / HOT_ROWS), F.lit(_most_tasks(rows.sparkSession))).cast("int")
+
+    # Comparing structs makes null a key like any other, so a mass of null keys is dealt out too.
+    hot = F.broadcast(hottest.select(F.struct(*keys).alias("_hot"), n_salts.alias("_n_salts")))
+
+    def salted(table: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        marked = table.join(hot, F.struct(*keys) == F.col("_hot"), "left")
+        return marked.withColumn("_salt", salt(F.coalesce("_n_salts", F.lit(1)))).drop("_hot", "_n_salts")
+
+    # A task's number deals out even identical rows, and is the same when the task is run again.
+    dealt = salted(rows, lambda n_salts: F.spark_partition_id() % n_salts)
+    copied = salted(lookup, lambda n_salts: F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def per_group(rows: DataFrame, key: str, size: str, work: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -103,7 +103,7 @@ def topic_sums(notes: DataFrame, model: TopicModel, *by: str) -> DataFrame:
         return _topic_sums_in_halves(notes, model, by)
     tokens = F.posexplode_outer(counting_tokens("text", model.lowercase)).alias("position", "term")
     exploded = spread(select_with_copies(notes, *by, "text")).select(*by, "copies", tokens)
-    weighted = lookup_join(exploded, model.matrix.select("term", "weights"), "term", "left")
+    weighted = lookup_join(exploded, model.matrix.select("term", "weights"), "term", "left", costly=True)
     is_first = F.expr("coalesce(position, 0) = 0")
     groups = weighted.where(is_first | F.col("weights").isNotNull()).groupBy(*by)
     n_notes = F.sum(F.when(is_first, F.col("copies")))

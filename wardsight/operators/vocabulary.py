@@ -53,7 +53,7 @@ def bag_of_words(notes: DataFrame, numbered: DataFrame, lowercase: bool = False)
     """
     identity = [column for column in notes.columns if column != "text"]
     counts = count_words(spread(notes), counting_tokens("text", lowercase))
-    known = lookup_join(counts, numbered.select("term", "term_idx"), "term")
+    known = lookup_join(counts, numbered.select("term", "term_idx"), "term", costly=True)
     entries = stack([known.select(*identity, F.struct("term_idx", "tf").alias("entry")), notes.select(*identity)])
     bags = entries.groupBy(*identity).agg(F.sort_array(F.collect_list("entry")).alias("bag"))
     return bags.select(*identity, F.col("bag.term_idx").alias("term_indices"), F.col("bag.tf").alias("term_counts"))
@@ -64,7 +64,7 @@ def mean_term_counts(notes: DataFrame, term_ids: DataFrame, lowercase: bool = Fa
 
     def count(sized: DataFrame) -> DataFrame:
         tokens = sized.withColumn("term", F.explode(counting_tokens("text", lowercase))).drop("text")
-        uses = lookup_join(tokens, term_ids, "term").groupBy("hadm_id", "n_notes", "term_id")
+        uses = lookup_join(tokens, term_ids, "term", costly=True).groupBy("hadm_id", "n_notes", "term_id")
         return uses.agg(F.expr("sum(copies) / n_notes AS value")).drop("n_notes")
 
     return per_group(select_with_copies(notes, "hadm_id", "text"), "hadm_id", "n_notes", count)

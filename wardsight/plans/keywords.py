@@ -102,7 +102,7 @@ def vocabulary_coverage(spark: SparkSession, source: SourceLike, n_keywords: int
     terms = materialise(vocabulary.build_vocabulary(tables.notes, tables.stop_words, n_keywords), "vocabulary")
     notes = spread(linked_notes(tables).select("note_id", "category", "text"), "note_id")
     tokens = notes.select("note_id", "category", F.explode_outer(counting_tokens("text")).alias("token"))
-    looked_up = lookup_join(tokens.withColumn("term", F.lower("token")), terms, "term", "left")
+    looked_up = lookup_join(tokens.withColumn("term", F.lower("token")), terms, "term", "left", costly=True)
     is_known = F.col("n_admissions").isNotNull()
     per_note = looked_up.groupBy("note_id", "category").agg(
         F.count("token").alias("n_tokens"),
