@@ -104,8 +104,9 @@ def test_a_refresh_writes_only_touched_admissions_and_only_once(spark, awkward,
     topic_features.late_note_feature_refresh(spark, awkward, str(tmp_path))
     refreshed = topic_features.late_note_feature_refresh(spark, awkward, str(tmp_path))
     assert_matches_sql(refreshed, awkward, topic_features_sql.REFRESHED_FEATURES)
-    (change,) = Path(tmp_path, "admission_features").glob("*-delta-*")
-    assert {row.status for row in spark.read.parquet(str(change)).collect()} == {"inserted", "updated"}
+    _, change = sorted(Path(tmp_path, "admission_features").glob("*-delta-*"))
+    touched = refreshed.where("status <> 'unchanged'").select("hadm_id").distinct()
+    assert sorted(spark.read.parquet(str(change)).select("hadm_id").collect()) == sorted(touched.collect())
 
 
 def test_a_later_refresh_takes_the_notes_saved_since(spark, awkward, tmp_path):
@@ -117,6 +118,36 @@ def test_a_later_refresh_takes_the_notes_saved_since(spark, awkward, tmp_path):
     assert_matches_sql(refreshed, awkward, topic_features_sql.REFRESHED_FEATURES)
 
 
+def refresh(spark, folder, *saved_at):
+    """Refresh from notes of one admission with the values 1, 2, 3 and so on, saved at these hours."""
+    notes = notes_of(*[(1, "a " * (number + 1)) for number in range(len(saved_at))])
+    notes = [{**note, "storetime": at(hours)} for note, hours in zip(notes, saved_at, strict=True)]
+    source = frames(spark, noteevents=notes, topic_weights=[{"term": "a", "weights": [1.0]}])
+    return topic_features.late_note_feature_refresh(spark, source, str(folder)).collect()
+
+
+@pytest.mark.parametrize("saved_at", [0, 60, 100, None], ids=["old", "earlier", "equal", "null"])
+def test_a_note_that_turns_up_late_is_merged_whenever_it_was_saved(spark, tmp_path, saved_at):
+    refresh(spark, tmp_path, 0, 100)
+    assert refresh(spark, tmp_path, 0, 100, saved_at) == [(1, 0, 3, 2.0, "updated")]
+
+
+@pytest.mark.parametrize("last_write", ["merged_notes", "admission_features"])
+def test_a_stopped_refresh_neither_loses_nor_doubles_notes(spark, tmp_path, last_write):
+    write = StoredTable._write
+
+    def write_and_stop(table, *arguments):
+        write(table, *arguments)
+        if table.folder.endswith(last_write):
+            raise InterruptedError("stopped by the test")
+
+    refresh(spark, tmp_path, 0, 100)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "_write", write_and_stop)
+        refresh(spark, tmp_path, 0, 100, 60)
+    assert refresh(spark, tmp_path, 0, 100, 60, 100, None) == [(1, 0, 5, 3.0, "updated")]
+
+
 def test_extending_a_vocabulary_again_changes_no_index(spark, awkward, tmp_path):
     keywords.vocabulary_extension(spark, awkward, str(tmp_path))
     again = keywords.vocabulary_extension(spark, awkward, str(tmp_path))

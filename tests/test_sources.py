@@ -53,6 +53,17 @@ def test_a_batch_is_merged_once_even_after_compaction(spark, tmp_path, monkeypat
     assert len(table.superseded_folders()) == 3
 
 
+@pytest.mark.parametrize("key", [[], ["key"]], ids=["appended", "upserted"])
+def test_live_folders_stay_few_over_many_batches(spark, tmp_path, monkeypatch, key):
+    monkeypatch.setattr(store, "COMPACT_AFTER", 2)
+    table, rows = StoredTable(spark, tmp_path, key), [(number % 5, str(number)) for number in range(14)]
+    table.replace(pairs(spark, *rows[:1]))
+    for row in rows[1:]:
+        table.merge(pairs(spark, row), row[1])
+    assert len(list(tmp_path.iterdir())) - len(table.superseded_folders()) == 4
+    assert sorted(table.read().collect()) == sorted(dict(rows).items() if key else rows)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, tmp_path)
     table.merge(pairs(spark, (1, "a")))
@@ -83,6 +94,16 @@ def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
     assert not exists(spark, inside)
 
 
+def test_a_scratch_scope_removes_its_checkpoints(spark):
+    shared = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    outside = scratch.checkpoint(spark.range(3))
+    before = set(shared.iterdir())
+    with scratch.scratch_scope():
+        inside = scratch.checkpoint(outside)
+        assert set(shared.iterdir()) - before and inside.count() == 3
+    assert set(shared.iterdir()) <= before and outside.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):

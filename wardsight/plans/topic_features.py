@@ -1,13 +1,13 @@
 """Apply a stored topic model to notes, admissions and stays."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardsight.functions.clinical import at_or_after, local_time, whole_days_between
+from wardsight.functions.clinical import at_or_after, whole_days_between
 from wardsight.functions.vectors import divided, element_total, vector_sum
 from wardsight.operators import cohort, topic_model
 from wardsight.operators.frames import stack
@@ -23,9 +23,6 @@ from wardsight.sources.tables import SourceLike, Tables
 
 STORED_HORIZONS = (12, 24, 48)
 
-_BATCH_NAME = "saved-until-%Y%m%dT%H%M%S.%f"
-_TICK = timedelta(microseconds=1)
-
 
 def topic_report(
     spark: SparkSession, source: SourceLike, output: str | None = None, n_terms: int = topic_model.REPORTED_TERMS
@@ -135,29 +132,46 @@ def late_note_feature_refresh(
 ) -> DataFrame:
     """Merge newly saved notes into stored topic features, rewriting only the admissions they touch.
 
-    If there is no store yet, it is built from the notes saved before ``new_from``. Each write is named
-    after the last moment of saving that it covers, and a run merges just the notes saved since. The
-    ``status`` of an admission is 'unchanged', 'updated' or 'inserted' relative to the first build.
+    If there is no store yet, it is built from the old notes: those not saved from ``new_from`` on. A run
+    then merges all notes whose ids the store doesn't have, whenever they claim to have been saved. An
+    admission's ``status`` is 'unchanged' with only old notes, 'inserted' with only new ones, else 'updated'.
     """
-    tables = Tables(spark, source)
-    topics, notes = stored_topics(tables), linked_notes(tables)
-    store = StoredTable(spark, output_folder(spark, output, "admission_features"), ["hadm_id"])
-    if not store.exists():
-        sums = topic_sums(notes.where(~at_or_after("storetime", new_from)), topics, "hadm_id")
-        store.replace(sums.withColumn("status", F.lit("unchanged")), f"{new_from - _TICK:{_BATCH_NAME}}")
-    unseen = notes.where(at_or_after("storetime", datetime.strptime(store.last_batch(), _BATCH_NAME) + _TICK))
-    if latest := unseen.agg(F.max("storetime")).first()[0]:
-        batch = unseen.where(F.col("storetime") <= local_time(latest))
-        merge_new_notes(store, batch, topics, f"{latest:{_BATCH_NAME}}")
-    return mean_per_topic(store.read()).select("hadm_id", "topic", "n_notes", "feature", "status")
+    tables, folder = Tables(spark, source), output_folder(spark, output, "admission_features")
+    topics = stored_topics(tables)
+    notes = linked_notes(tables).withColumn("is_new", at_or_after("storetime", new_from))
+    store, ledger = StoredTable(spark, folder, ["hadm_id"]), StoredTable(spark, join_path(folder, "merged_notes"))
+
+    # A batch's note ids are entered in the ledger before its sums are merged. After a stop in between,
+    # the ledger says exactly which notes the store is still owed.
+    def enter(batch: DataFrame, number: int) -> None:
+        ledger.merge(batch.select("note_id", F.lit(number).alias("batch")))
+
+    def settle(number: int) -> None:
+        if not store.has_batch(f"batch-{number}"):
+            entered = notes.join(ledger.read().where(F.col("batch") == number), "note_id", "left_semi")
+            merge_new_notes(store, entered, topics, f"batch-{number}")
+
+    if not ledger.exists():
+        enter(notes.where(~F.col("is_new")), 0)
+    last = ledger.read().agg(F.max("batch")).first()[0] or 0
+    settle(last)
+    unseen = checkpoint(notes.select("note_id").join(ledger.read(), "note_id", "left_anti"))
+    if not unseen.isEmpty():
+        enter(unseen, last + 1)
+        settle(last + 1)
+
+    status = F.expr("CASE n_new WHEN 0 THEN 'unchanged' WHEN n_notes THEN 'inserted' ELSE 'updated' END AS status")
+    return mean_per_topic(store.read()).select("hadm_id", "topic", "n_notes", "feature", status)
 
 
 def merge_new_notes(store: StoredTable, notes: DataFrame, topics: TopicModel, batch: str) -> None:
     """Add a named batch of notes to a feature store, which keeps sums so that means stay exact."""
-    added = checkpoint(topic_sums(notes, topics, "hadm_id"))
-    status = F.when(F.bool_or(F.col("status") != "inserted"), "updated").otherwise("inserted").alias("status")
-    touched = stack([store.read_matching(added), added]).groupBy("hadm_id")
-    store.merge(touched.agg(*summed_columns(topics.width), status), batch)
+    sums = topic_sums(notes, topics, "hadm_id", "is_new")
+    parts = sums.withColumn("n_new", F.expr("IF(is_new, n_notes, 0)")).drop("is_new")
+    if store.exists():
+        added = checkpoint(parts)
+        parts = stack([store.read_matching(added), added])
+    store.merge(parts.groupBy("hadm_id").agg(*summed_columns(topics.width), F.sum("n_new").alias("n_new")), batch)
 
 
 def sums_by_horizon(tables: Tables, topics: TopicModel, horizons: Sequence[int]) -> DataFrame:

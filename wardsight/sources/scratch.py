@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +29,11 @@ def shared_folder(spark: SparkSession) -> str:
             folder = spark.conf.get("spark.checkpoint.dir", None)
             if folder is None and not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="wardsight-"))
+            if folder is None:
+                folder = Path(tempfile.mkdtemp(prefix="wardsight-")).as_uri()
+                system, handle = locate(spark, folder)
+                system.deleteOnExit(handle)
+            context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -38,14 +43,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     system, handle = locate(spark, folder)
     system.mkdirs(handle)
     system.deleteOnExit(handle)
-    if (made := _made_in_scope.get()) is not None:
-        made.append((system, handle))
+    _add_to_scope(system, handle)
     return folder
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends, so that endless jobs don't pile them up."""
+    """Remove the scratch folders and checkpoints made inside the block, so that endless jobs don't pile them up."""
     made = []
     token = _made_in_scope.set(made)
     try:
@@ -65,7 +69,25 @@ def output_folder(spark: SparkSession, output: str | None, *names: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them, partition by partition, without their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    _add_to_scope(*_checkpoint_folder(kept))
+    return kept
+
+
+class CheckpointSeries:
+    """Makes the checkpoints of an iteration, and removes all but the latest ``length`` of them."""
+
+    def __init__(self, length: int):
+        self._length, self._folders = length, []
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        """The next checkpoint."""
+        kept = checkpoint(rows)
+        self._folders.append(_checkpoint_folder(kept))
+        if len(self._folders) > self._length:
+            system, handle = self._folders.pop(0)
+            system.delete(handle, True)
+        return kept
 
 
 def materialise(rows: DataFrame, label: str) -> DataFrame:
@@ -77,3 +99,12 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     path = join_path(scratch_folder(spark, label), "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _checkpoint_folder(kept: DataFrame):
+    return locate(kept.sparkSession, kept._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+
+
+def _add_to_scope(system, handle) -> None:
+    if (made := _made_in_scope.get()) is not None:
+        made.append((system, handle))

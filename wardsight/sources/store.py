@@ -4,6 +4,7 @@ Every write goes to a new numbered subfolder and counts only once Spark has put
 there. Nothing is overwritten or removed, so a reader always sees a complete state.
 """
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,18 +16,21 @@ from pyspark.sql import functions as F
 
 from wardsight.sources.files import child_names, exists, join_path
 
-# After this many upserts, they are folded into a full version so that reads stay cheap.
-COMPACT_AFTER = 16
+# More than this many changes of one tier are folded into one of the next. So a table has few live
+# folders however long it grows, and each row is rewritten only once per tier.
+COMPACT_AFTER = 8
 
-_VERSION_NAME = re.compile(r"([0-9]{8})-(full|delta)(?:-(.+))?")
+_VERSION_NAME = re.compile(r"([0-9]{8})-(?:full|delta([0-9]*))(?:-(.+))?")
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)
 class _Version:
+    """One write. It stands for the versions of lower tiers just before it; a full one has an infinite tier."""
+
     path: str
     number: int
-    is_full: bool
+    tier: float
     batch: str | None
 
 
@@ -51,11 +55,6 @@ class StoredTable:
         """Whether a write under this batch name has finished."""
         return any(version.batch == batch and self._is_finished(version) for version in self._versions())
 
-    def last_batch(self) -> str | None:
-        """The name of the named batch that finished last."""
-        named = (version for version in reversed(self._versions()) if version.batch)
-        return next((version.batch for version in named if self._is_finished(version)), None)
-
     def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Make these rows the whole table and return them as stored."""
         return self._scan([self._write(rows, "full", batch)])
@@ -65,21 +64,18 @@ class StoredTable:
         if batch is not None and self.has_batch(batch):
             return
         self._write(rows, "delta", batch)
-        if self.key and len(self._current()) > COMPACT_AFTER:
-            self.replace(self.read())
+        while True:
+            current = self._current()
+            peers = [version for version in current if version.tier == current[-1].tier]
+            if len(peers) <= COMPACT_AFTER:
+                return
+            self._write(self._overlay(peers), f"delta{current[-1].tier + 1}", batch)
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        paths = [version.path for version in self._current()]
-        if not paths:
+        if not (current := self._current()):
             raise FileNotFoundError(f"No finished table in {self.folder}")
-        if not self.key or len(paths) == 1:
-            return self._scan(paths)
-        layers = [self._scan([path]).withColumn("_layer", F.lit(index)) for index, path in enumerate(paths)]
-        changes = reduce(DataFrame.unionByName, layers[1:])
-        newest = changes.groupBy(self._key_value().alias("_key")).agg(F.max("_layer").alias("_newest"))
-        is_superseded = (self._key_value() == F.col("_key")) & (F.col("_layer") < F.col("_newest"))
-        return layers[0].unionByName(changes).join(newest, is_superseded, "left_anti").drop("_layer")
+        return self._overlay(current)
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``rows``; null matches null."""
@@ -89,7 +85,18 @@ class StoredTable:
     def superseded_folders(self) -> list[str]:
         """Subfolders that no read uses any more. Their data files are left to a retention policy."""
         current = self._current()
-        return [old.path for old in self._versions() if current and old.number < current[0].number]
+        earlier = [version for version in self._versions() if current and version.number < current[-1].number]
+        return [version.path for version in earlier if version not in current]
+
+    def _overlay(self, versions: list[_Version]) -> DataFrame:
+        paths = [version.path for version in versions]
+        if not self.key or len(paths) == 1:
+            return self._scan(paths)
+        layers = [self._scan([path]).withColumn("_layer", F.lit(index)) for index, path in enumerate(paths)]
+        changes = reduce(DataFrame.unionByName, layers[1:])
+        newest = changes.groupBy(self._key_value().alias("_key")).agg(F.max("_layer").alias("_newest"))
+        is_superseded = (self._key_value() == F.col("_key")) & (F.col("_layer") < F.col("_newest"))
+        return layers[0].unionByName(changes).join(newest, is_superseded, "left_anti").drop("_layer")
 
     def _key_value(self) -> Column:
         return F.struct(*self.key)
@@ -97,8 +104,13 @@ class StoredTable:
     def _versions(self) -> list[_Version]:
         matches = filter(None, map(_VERSION_NAME.fullmatch, child_names(self.spark, self.folder)))
         return [
-            _Version(join_path(self.folder, name), int(number), kind == "full", batch and unquote(batch))
-            for name, number, kind, batch in (match.group(0, 1, 2, 3) for match in matches)
+            _Version(
+                path=join_path(self.folder, name),
+                number=int(number),
+                tier=math.inf if tier is None else int(tier or 0),
+                batch=batch and unquote(batch),
+            )
+            for name, number, tier, batch in (match.group(0, 1, 2, 3) for match in matches)
         ]
 
     def _is_finished(self, version: _Version) -> bool:
@@ -106,10 +118,11 @@ class StoredTable:
 
     def _current(self) -> list[_Version]:
         current = []
-        for version in filter(self._is_finished, reversed(self._versions())):
-            current.append(version)
-            if version.is_full:
-                break
+        for version in reversed(self._versions()):
+            if (not current or version.tier >= current[-1].tier) and self._is_finished(version):
+                current.append(version)
+                if version.tier == math.inf:
+                    break
         return current[::-1]
 
     def _write(self, rows: DataFrame, kind: str, batch: str | None) -> str:
