@@ -1,7 +1,9 @@
 """Slow and plain versions of the numerical work, for small inputs."""
 
+import hashlib
 import re
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -15,8 +17,8 @@ def pairwise_auroc(scores: Iterable[float], labels: Iterable[int]) -> float | No
 
 def count_matrix(texts: Sequence[str | None], terms: Sequence[str]) -> np.ndarray:
     """How often each term is a token of each text."""
-    tokens = [re.findall("[a-zA-Z]+", text or "") for text in texts]
-    return np.array([[note.count(term) for term in terms] for note in tokens], dtype=float)
+    tokens = [Counter(re.findall("[a-zA-Z]+", text or "")) for text in texts]
+    return np.array([[note.get(term, 0) for term in terms] for note in tokens], dtype=float)
 
 
 def spread_tokens(counts: np.ndarray, by_term: np.ndarray, by_note: np.ndarray) -> np.ndarray:
@@ -30,14 +32,27 @@ def likelihoods(weights: np.ndarray) -> np.ndarray:
     return (weights + 0.1) / (weights.sum(axis=0) + 0.1 * len(weights))
 
 
-def expectation_maximisation(counts: np.ndarray, weights: np.ndarray, iterations: int) -> np.ndarray:
-    """The term weights after lockstep iterations from the given ones."""
+def random_start(terms: Sequence[str], n_topics: int, seed: int) -> np.ndarray:
+    """The weights that a fit with this seed starts from."""
+    texts = [[f"{seed}:{topic}:{term}" for topic in range(n_topics)] for term in terms]
+    return np.array([[int(hashlib.md5(text.encode()).hexdigest()[:8], 16) for text in row] for row in texts]) / 2**32
+
+
+def iterations_from(counts: np.ndarray, weights: np.ndarray, iterations: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The term weights and the notes' topic shares after each iteration of expectation maximisation."""
     n_topics = weights.shape[1]
-    by_note = np.zeros((len(counts), n_topics))
+    shares = np.full((len(counts), n_topics), 1 / n_topics)
     for _ in range(iterations):
-        amounts = spread_tokens(counts, likelihoods(weights), by_note + 50 / n_topics)
-        weights, by_note = amounts.sum(axis=0), amounts.sum(axis=1)
-    return weights
+        by_term = likelihoods(weights)
+        ratios = counts / (shares @ by_term.T)
+        weights, by_note = by_term * (ratios.T @ shares), shares * (ratios @ by_term)
+        shares = (by_note + 50 / n_topics) / (by_note.sum(axis=1, keepdims=True) + 50)
+        yield weights, shares
+
+
+def expectation_maximisation(counts: np.ndarray, weights: np.ndarray, iterations: int) -> np.ndarray:
+    """The term weights after so many iterations from the given ones."""
+    return list(iterations_from(counts, weights, iterations))[-1][0]
 
 
 def mixtures(counts: np.ndarray, weights: np.ndarray, iterations: int = 50) -> np.ndarray:
@@ -45,7 +60,7 @@ def mixtures(counts: np.ndarray, weights: np.ndarray, iterations: int = 50) -> n
     n_topics = weights.shape[1]
     shares = np.full((len(counts), n_topics), 1 / n_topics)
     for _ in range(iterations):
-        amounts = spread_tokens(counts, likelihoods(weights), shares).sum(axis=1)
+        amounts = shares * (counts / (shares @ likelihoods(weights).T) @ likelihoods(weights))
         shares = (amounts + 50 / n_topics) / (counts.sum(axis=1, keepdims=True) + 50)
     return shares
 

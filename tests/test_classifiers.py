@@ -90,16 +90,27 @@ def test_subgradient_steps_stop_once_they_hardly_move(spark):
     assert (model.weights, model.n_iterations) == ((0,), 2)
 
 
-def test_sparse_weights_agree_across_blocks(spark, monkeypatch):
-    monkeypatch.setattr(note_blocks, "MAX_BLOCK_BYTES", 50_000)
+def sparse_problem(spark):
     draw = np.random.default_rng(1)
     features = draw.poisson(3 / np.arange(1, 81), (1200, 80)) / 2
     labels = (features @ draw.normal(size=80) + draw.normal(size=1200) > 0).astype(int)
     entries = [(int(row), int(column), features[row, column]) for row, column in np.argwhere(features)]
     values = small_table(spark, entries, "hadm_id bigint, term_id bigint, value double")
-    training = small_table(spark, enumerate(labels.tolist()), "hadm_id bigint, label int")
-    weights = np.array([weight for _, weight in sorted(fit_term_weights(training, values, 500).collect())])
-    assert brute_force.excess_objective(features, labels, weights, 0.01) < 0.005
+    return features, labels, small_table(spark, enumerate(labels.tolist()), "hadm_id bigint, label int"), values
+
+
+@pytest.mark.parametrize("n_blocks", [1, 4, 32])
+def test_sparse_weights_reach_the_one_minimum_in_any_number_of_blocks(spark, monkeypatch, caplog, n_blocks):
+    monkeypatch.setattr(note_blocks, "block_count", lambda _: n_blocks)
+    features, labels, *tables = sparse_problem(spark)
+    weights = np.array([weight for _, weight in sorted(fit_term_weights(*tables, 500).collect())])
+    assert brute_force.excess_objective(features, labels, weights, 0.01) < 2e-4
+    assert "converged" not in caplog.text
+
+
+def test_a_sparse_fit_that_is_cut_short_says_so(spark, caplog):
+    fit_term_weights(*sparse_problem(spark)[2:], 3)
+    assert "had not converged after 3 iterations" in caplog.text
 
 
 def test_the_baseline_model(spark, medium_tables, tmp_path):

@@ -161,7 +161,32 @@ def test_feature_sets_are_compared_on_the_combined_cohort(results):
 
 def test_keyword_counts_carry_the_signal_too(results):
     assert results["keywords"].split.equals(results["notes"].split)
-    assert_evaluated(results["keywords"])
+    tokens = early_tokens()
+    terms = sorted({word for notes in tokens.values() for note in notes for word in note})
+    texts = [[" ".join(note) for note in tokens[hadm_id]] for hadm_id in sorted(tokens)]
+    means = [brute_force.count_matrix(notes, terms).mean(axis=0) for notes in texts]
+    assert_fitted(results["keywords"].assign(features=means))
+
+
+def test_every_model_can_be_trained_on_either_outcome(spark, tmp_path):
+    tables = planted_study()
+    for patient, score in zip(tables["patients"], tables["sapsiiicu"], strict=True):
+        if score["sapsii"] > 50 and not patient["dod"]:
+            patient["dod"] = datetime(2230, 1, 1)
+    died = {
+        "dod": {row["subject_id"] for row in tables["patients"] if row["dod"]},
+        "deathtime": {row["subject_id"] for row in tables["admissions"] if row["deathtime"]},
+    }
+    compared = experiments.outcome_label_comparison(spark, frames(spark, **tables), str(tmp_path), RECIPE).toPandas()
+    runs = dict(list(compared.sort_values("subject_id").groupby(["model_name", "outcome"])))
+    assert died["dod"] > died["deathtime"]
+    assert len(runs) == len(list(tmp_path.rglob("metrics"))) == 6
+    for (name, outcome), rows in runs.items():
+        assert list(rows.label) == [subject in died[outcome] for subject in rows.subject_id]
+        assert not rows[rows.split == "dropped"].label.any()
+        np.testing.assert_array_equal(np.stack(rows.features), np.stack(runs[name, "dod"].features))
+        assert_fitted(rows)
+    assert compared[compared.split != "dropped"].groupby("subject_id").split.nunique().max() == 1
 
 
 def test_retraining_needs_no_tables_once_the_features_are_stored(spark, tmp_path):

@@ -1,6 +1,7 @@
 """Topic models against dense arithmetic, and on notes with planted topics."""
 
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -8,10 +9,11 @@ import pytest
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_same_table
 from tests.invented import awkward_tables, frames, notes_of, planted_study
+from tests.settings import changed_settings, physical_plan
 from wardsight.functions.vectors import element_total
-from wardsight.operators import cohort, keywords, lda, note_blocks, vocabulary
+from wardsight.operators import block_sums, cohort, keywords, lda, note_blocks, vocabulary
 from wardsight.operators.topic_model import TopicModel, folded_features
-from wardsight.plans import topic_features, topic_models, topic_models_sql
+from wardsight.plans import notes_models, topic_features, topic_models, topic_models_sql
 from wardsight.plans.recipe import Recipe
 from wardsight.session import run_together
 from wardsight.sources.scratch import materialise
@@ -27,11 +29,6 @@ def stored():
     return brute_force.count_matrix([note["text"] for note in notes], terms), np.array(weights)
 
 
-@pytest.fixture
-def several_blocks(monkeypatch):
-    monkeypatch.setattr(note_blocks, "MAX_BLOCK_BYTES", 150_000)
-
-
 def as_matrix(rows, width=35):
     return np.array([row[-1] for row in sorted(rows.collect())]).reshape(-1, width)
 
@@ -78,7 +75,7 @@ def test_a_note_with_copies_counts_like_that_many_notes(spark, as_if_large):
     run_together(spark, *[partial(compare, step) for step in steps])
 
 
-def test_a_fit_finds_planted_topics_and_can_be_applied_again(spark, study_tables, several_blocks, tmp_path):
+def test_a_fit_finds_planted_topics_and_can_be_applied_again(spark, study_tables, tmp_path):
     fitted = sorted(topic_models.topic_model_fit(spark, study_tables, str(tmp_path), Recipe(n_topics=8)).collect())
     texts = [note["text"] for note in planted_study()["noteevents"]]
     counts = brute_force.count_matrix(texts, [row.term for row in fitted])
@@ -99,14 +96,71 @@ def test_a_fit_finds_planted_topics_and_can_be_applied_again(spark, study_tables
     np.testing.assert_allclose(as_matrix(projected, 8), counts @ weights, rtol=1e-10)
 
 
-def test_a_fit_does_not_depend_on_how_the_notes_are_ordered_or_divided(spark, study_tables, several_blocks):
+@pytest.mark.parametrize(
+    ("n_blocks", "broadcast_threshold", "iterations"), [(1, "10m", 50), (4, "10m", 50), (16, "10m", 8), (16, "-1", 8)]
+)
+def test_a_fit_equals_dense_iterations_however_the_notes_are_divided(
+    spark, study_tables, monkeypatch, n_blocks, broadcast_threshold, iterations
+):
+    monkeypatch.setattr(note_blocks, "block_count", lambda _: n_blocks)
     tables = Tables(spark, study_tables)
-    terms = Recipe().vocabulary(tables.notes, tables.stop_words)
-    first, second = (
-        as_matrix(lda.fit_topics(notes, terms, [4], iterations=12).entries(), 4)
-        for notes in (tables.notes, tables.notes.repartition(5, "text"))
-    )
-    np.testing.assert_allclose(first, second, rtol=1e-8)
+    notes, terms = tables.notes.repartition(n_blocks + 1, "text"), Recipe().vocabulary(tables.notes, tables.stop_words)
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
+        fitted = lda.fit_topics(notes, terms, [4], iterations).model
+    terms, _, weights = zip(*sorted(fitted.matrix.collect()), strict=True)
+    counts = brute_force.count_matrix([note["text"] for note in planted_study()["noteevents"]], terms)
+    expected = brute_force.expectation_maximisation(counts, brute_force.random_start(terms, 4, 11), iterations)
+    np.testing.assert_allclose(weights, expected, rtol=1e-9)
+
+
+def test_an_iteration_combines_sums_before_its_one_shuffle_and_clears_up(spark, awkward, monkeypatch):
+    plans, share = [], block_sums.BlockSums._share
+
+    def record_and_share(exchange, sums):
+        plans.append(physical_plan(sums))
+        return share(exchange, sums)
+
+    monkeypatch.setattr(note_blocks, "block_count", lambda _: 3)
+    monkeypatch.setattr(block_sums.BlockSums, "_share", record_and_share)
+    shared = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(shared.glob("rdd-*"))
+    topic_models.topic_model_refit(spark, awkward, iterations=8)
+    assert len(set(shared.glob("rdd-*")) - before) <= 4
+    _, below_shuffle = plans[-1].split("Exchange hashpartitioning(term_id")
+    assert "partial_sum" in below_shuffle and "Exchange" not in below_shuffle
+
+
+@pytest.mark.parametrize("n_blocks", [1, 3])
+def test_the_reported_convergence_is_that_of_dense_iterations(spark, awkward, monkeypatch, tmp_path, n_blocks):
+    monkeypatch.setattr(note_blocks, "block_count", lambda _: n_blocks)
+    recipe = Recipe(n_topics=5, topic_iterations=7, seed=1)
+    reported = sorted(topic_models.topic_fit_convergence(spark, awkward, str(tmp_path), recipe).collect())
+    saved = Tables(spark, Source({}, topic_model=str(tmp_path / "topic_convergence/topics=5/seed=1/matrix")))
+    terms, final_weights, _ = zip(*sorted(saved.topic_weights.collect()), strict=True)
+
+    texts = [note["text"] for note in awkward_tables()["noteevents"] if note["hadm_id"] is not None]
+    counts, expected = brute_force.count_matrix(texts, terms), []
+    for weights, shares in brute_force.iterations_from(counts, brute_force.random_start(terms, 5, 1), 7):
+        by_term = brute_force.likelihoods(weights)
+        fit = (counts * np.log(shares @ by_term.T)).sum()
+        expected.append((len(expected) + 1, fit, fit + 0.1 * np.log(by_term).sum() + 10 * np.log(shares).sum()))
+    np.testing.assert_allclose(reported, expected, rtol=1e-11)
+    np.testing.assert_allclose(final_weights, weights, rtol=1e-9)
+    assert np.all(np.diff([row.log_posterior for row in reported]) > 0)
+
+
+def test_the_default_recipe_gains_as_much_as_dense_iterations_on_the_sample_notes(spark, small_tables):
+    terms, totals, weights = zip(*sorted(topic_models.topic_model_fit(spark, small_tables).collect()), strict=True)
+    texts = [note.text for note in Tables(spark, small_tables).notes.where("hadm_id IS NOT NULL").collect()]
+    counts = brute_force.count_matrix(texts, terms)
+    dense = brute_force.expectation_maximisation(counts, np.random.default_rng(0).random((len(terms), 35)), 50)
+    candidates = np.array(totals)[:, None], dense, np.array(weights)
+    floor, target, reached = (brute_force.log_likelihood(counts, each) for each in candidates)
+    assert reached - floor > 0.8 * (target - floor) > 0
+
+
+def test_the_default_recipe_ranks_the_sample_deaths_better_than_chance(spark, large_tables):
+    assert notes_models.notes_death_model(spark, large_tables).first().auroc > 0.6
 
 
 def test_a_term_that_is_only_written_in_capitals_gets_zero_weights(spark):

@@ -15,8 +15,12 @@ def uniform_draw(key: str, purpose: str, seed: int) -> Column:
 
     It rests on MD5, so a split made here can be reproduced in any SQL database.
     """
-    digest = F.md5(F.concat(F.lit(f"{purpose}:{seed}:"), F.col(key).cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / float(16**8)
+    return uniform_from_text(F.concat(F.lit(f"{purpose}:{seed}:"), F.col(key).cast("string")))
+
+
+def uniform_from_text(text: Column) -> Column:
+    """A number in [0, 1): the first eight hexadecimal digits of a text's MD5, as a fraction."""
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint") / float(16**8)
 
 
 def poisson_draw(*keys: str, seed: int) -> Column:

@@ -1,8 +1,5 @@
 """Pass vectors between Arrow and numpy inside tasks."""
 
-import io
-import math
-
 import numpy as np
 import pyarrow as pa
 
@@ -16,28 +13,3 @@ def lists_from_matrix(matrix: np.ndarray) -> pa.Array:
     """A matrix as an Arrow column with one list per row."""
     n_rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
-
-
-def bytes_from_arrays(*arrays: np.ndarray) -> bytes:
-    """Several arrays as one binary value, which Spark moves without converting each number."""
-    buffer = io.BytesIO()
-    np.savez(buffer, *arrays)
-    return buffer.getvalue()
-
-
-def arrays_from_bytes(value: pa.BinaryScalar) -> list[np.ndarray]:
-    """The reverse of :func:`bytes_from_arrays`."""
-    return list(np.load(io.BytesIO(value.as_py())).values())
-
-
-def binary_runs(rows: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """Consecutive runs of an array's rows as a binary column, without copying them."""
-    row_bytes = rows.itemsize * math.prod(rows.shape[1:])
-    offsets = pa.array(np.append(0, np.cumsum(lengths)) * row_bytes, pa.int32())
-    buffers = [None, offsets.buffers()[1], pa.py_buffer(np.ascontiguousarray(rows).ravel())]
-    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
-
-
-def joined_runs(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    """All numbers of a column made by :func:`binary_runs`, as a flat array."""
-    return np.frombuffer(b"".join(value.as_buffer() for value in column), dtype=kind)

@@ -1,149 +1,190 @@
 """Sum per-term values over all blocks of a corpus, and give each block the sums of its own terms.
 
-This is the step that iterative fits repeat. The blocks' partial values are grouped by shard of the
-vocabulary and added up, and the sums are grouped by block again. Both are shuffles, so a model may be
-larger than any machine, and nothing is broadcast or collected.
+This is the step that iterative fits repeat. A block emits one ``(term_id, values)`` row for each of its
+terms, and ``groupBy("term_id")`` adds them up, combining within each task before the shuffle. The sums
+return to the blocks by a broadcast if they pass the size check and else by a join, so a model may be
+larger than any machine. The numbers are the same either way, and for any number of blocks.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardsight.operators.arrays import binary_runs, joined_runs, lists_from_matrix, matrix_from_lists
-from wardsight.operators.note_blocks import Block, Corpus
-from wardsight.operators.skew import deal_out
+from wardsight.functions.vectors import vector_sum
+from wardsight.operators.arrays import lists_from_matrix, matrix_from_lists
+from wardsight.operators.frames import stack
+from wardsight.operators.note_blocks import BLOCK_COLUMNS, Block, Corpus
+from wardsight.operators.skew import fits_broadcast
+from wardsight.sources.scratch import CheckpointSeries, checkpoint
 
-# One row holds a block's values for its terms in one shard. A row without terms is the block's own state.
-_PARTIALS = "shard int, block int, terms binary, values binary"
-_ARROW_PARTIALS = pa.schema({"shard": pa.int32(), "block": pa.int32(), "terms": pa.binary(), "values": pa.binary()})
-
-# Every block also has this term, whose values are its column totals, and so learns those of the corpus.
-_ALL_TERMS = -1
-_NO_BLOCK = -1
+# A step gives a row for each term of a block, and the block's own row without a term. That row's values
+# are the block's column totals, so the corpus's totals and figures are the sums of the null term.
+_STEP_COLUMNS = f"{BLOCK_COLUMNS}, state array<double>, figures array<double>, values array<double>, term_id bigint"
+_N_FIGURES = 2
 
 
 class Partial(NamedTuple):
-    """What a block computes: a row of values for each of its terms, and any state for its next step."""
+    """What a block computes: a row of values for each of its terms, any state for its next step, and its
+    share of two figures, such as an objective, that describe the sums that it was given.
+    """
 
     values: np.ndarray
-    state: np.ndarray | None = None
+    state: np.ndarray = np.zeros(0)
+    figures: tuple[float, float] = (0.0, 0.0)
 
 
 class Merged(NamedTuple):
-    """What a block is given: the sums for its terms, the column totals of all terms, and its flattened state."""
+    """What a block is given: the sums for its terms and how many blocks added to each, the column totals
+    of all terms, and its flattened state, which is empty at first.
+    """
 
     sums: np.ndarray
+    n_blocks: np.ndarray
     totals: np.ndarray
-    state: np.ndarray | None
-
+    state: np.ndarray
 
-@dataclass(frozen=True)
-class BlockSums:
-    """Builds the plan of a fit with ``width`` values per term. Its steps take and return tables of partials."""
 
-    corpus: Corpus
-    width: int
+Step = Callable[[Block, Merged], Partial]
 
-    def start(self, compute: Callable[[Block], Partial]) -> DataFrame:
-        """The first partials, which each block computes from its own content."""
-        n_shards = self.corpus.n_blocks
 
-        def run(row: pa.Table) -> pa.Table:
+class BlockSums:
+    """Runs steps over a corpus from ``start``: ``(term_id, sums)`` rows of ``width`` values for all its terms."""
+
+    def __init__(self, corpus: Corpus, start: DataFrame, width: int):
+        self.corpus, self.width, self.is_small = corpus, width, fits_broadcast(start)
+        totals = start.agg(vector_sum("sums", width).alias("sums"))
+        self._start = stack([start, totals]).withColumns({"n_blocks": F.lit(1), "figures": F.lit([0.0] * _N_FIGURES)})
+        self._blocks = corpus.blocks.withColumn("state", F.array().cast("array<double>"))
+        self._aggregates = (
+            vector_sum("values", width).alias("sums"),
+            F.count("*").alias("n_blocks"),
+            vector_sum("figures", _N_FIGURES).alias("figures"),
+        )
+
+    def per_note(self, compute: Callable[[Block, Merged], np.ndarray]) -> DataFrame:
+        """The ``(note_id, values)`` rows that the blocks compute from the start."""
+
+        def run(row: pa.Table, merged: Merged) -> pa.Table:
             block = Block.of(row)
-            return _split_by_shard(block.number, block.terms, compute(block), n_shards)
-
-        return self.corpus.by_block(self.corpus.blocks).applyInArrow(run, _PARTIALS)
-
-    def start_from(self, matrix: DataFrame) -> DataFrame:
-        """First partials whose sums are the given ``(term_id, weights)`` rows."""
-        n_shards, width = self.corpus.n_blocks, self.width
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                given = Partial(matrix_from_lists(batch["weights"], width))
-                yield from _split_by_shard(_NO_BLOCK, batch["term_id"].to_numpy(), given, n_shards).to_batches()
-
-        zeros = self.start(lambda block: Partial(np.zeros((len(block.terms), width))))
-        return zeros.unionByName(matrix.select("term_id", "weights").mapInArrow(run, _PARTIALS))
-
-    def step(self, partials: DataFrame, compute: Callable[[Block, Merged], Partial]) -> DataFrame:
-        """Merge the partials, and let each block compute its next ones."""
-        n_shards = self.corpus.n_blocks
-
-        def run(block: Block, merged: Merged) -> pa.Table:
-            return _split_by_shard(block.number, block.terms, compute(block, merged), n_shards)
-
-        return self._per_block(partials, run, _PARTIALS)
-
-    def per_note(self, partials: DataFrame, compute: Callable[[Block, Merged], np.ndarray]) -> DataFrame:
-        """Merge the partials, and return the ``(note_id, values)`` rows that each block computes."""
-
-        def run(block: Block, merged: Merged) -> pa.Table:
             return pa.table({"note_id": block.notes, "values": lists_from_matrix(compute(block, merged))})
 
-        return self._per_block(partials, run, "note_id bigint, values array<double>")
-
-    def per_term(self, partials: DataFrame) -> DataFrame:
-        """The merged partials as ``(term_id, sums)`` rows."""
-        width = self.width
-
-        def run(rows: pa.Table) -> pa.Table:
-            terms, sums, _ = _add_up(_values_and_states(rows)[0], width)
-            return pa.table({"term_id": terms, "sums": lists_from_matrix(sums)})
-
-        sums = self._per_shard(partials, run, "term_id bigint, sums array<double>")
-        return sums.where(F.col("term_id") != _ALL_TERMS)
-
-    def _per_shard(self, partials: DataFrame, run: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-        return deal_out(partials, "shard", self.corpus.n_blocks).groupBy("shard").applyInArrow(run, schema)
-
-    def _per_block(self, partials: DataFrame, run: Callable[[Block, Merged], pa.Table], schema: str) -> DataFrame:
-        width = self.width
-        summed = self._per_shard(partials, lambda rows: _replace_by_sums(rows, width), _PARTIALS)
-        both = self.corpus.by_block(self.corpus.blocks).cogroup(self.corpus.by_block(summed))
-        return both.applyInArrow(lambda row, sums: run(Block.of(row), _gather(sums, width)), schema)
-
-
-def _split_by_shard(block: int, terms: np.ndarray, partial: Partial, n_shards: int) -> pa.Table:
-    terms, values = np.append(terms, _ALL_TERMS), np.vstack([partial.values, partial.values.sum(axis=0)])
+        return self._apply(self._blocks, self._share(self._start), run, "note_id bigint, values array<double>")
+
+    def per_term(self, step: Step) -> DataFrame:
+        """The ``(term_id, sums, n_blocks)`` rows after one step from the start."""
+        return _of_terms(self._add_up(self._step(self._blocks, self._share(self._start), step)))
+
+    def iterate(
+        self, step: Step, max_steps: int, is_done: Callable[[np.ndarray], bool] = lambda figures: False
+    ) -> tuple[DataFrame, np.ndarray]:
+        """Repeat a step ``max_steps`` times, or until the figures of its sums say that they are good enough.
+
+        Returns the last sums, and a row of figures for the start and for the sums after each step.
+        """
+        if self.corpus.n_blocks == 1:
+            return self._iterate_alone(step, max_steps, is_done)
+        blocks, given, history, keep = self._blocks, self._share(self._start), [], CheckpointSeries(length=2)
+        while True:
+            results = keep(self._step(blocks, given, step))
+            given.release()
+            blocks, summed = results.where(F.col("term_id").isNull()), self._share(self._add_up(results))
+            history.append(summed.figures)
+            if len(history) > max_steps or is_done(summed.figures):
+                summed.release()
+                return _of_terms(given.rows), np.array(history)
+            given = summed
+
+    def _iterate_alone(
+        self, step: Step, max_steps: int, is_done: Callable[[np.ndarray], bool]
+    ) -> tuple[DataFrame, np.ndarray]:
+        """The values of an only block already are the sums, so it takes the same steps without waiting."""
+
+        def run(row: pa.Table, merged: Merged) -> pa.Table:
+            block, history = Block.of(row), []
+            while True:
+                values, state, figures = step(block, merged)
+                history.append(np.array(figures))
+                if len(history) > max_steps or is_done(history[-1]):
+                    return _result_rows(row, Partial(merged.sums, np.array(history)))
+                merged = Merged(values, np.ones(len(values)), values.sum(axis=0), state.ravel())
+
+        results = checkpoint(self._apply(self._blocks, self._share(self._start), run, _STEP_COLUMNS))
+        (history,) = results.select("state").dropna().first() or ([],)
+        return _of_terms(self._add_up(results)), np.reshape(history, (-1, _N_FIGURES))
+
+    def _step(self, blocks: DataFrame, given: "_Shared", step: Step) -> DataFrame:
+        def run(row: pa.Table, merged: Merged) -> pa.Table:
+            return _result_rows(row, step(Block.of(row), merged))
+
+        return self._apply(blocks, given, run, _STEP_COLUMNS)
+
+    def _add_up(self, results: DataFrame) -> DataFrame:
+        return results.groupBy("term_id").agg(*self._aggregates)
+
+    def _share(self, sums: DataFrame) -> "_Shared":
+        fetched = (sums if self.is_small else sums.where(F.col("term_id").isNull())).toArrow()
+        is_term = fetched["term_id"].is_valid()
+        overall = fetched.filter(fetched["term_id"].is_null())
+        totals, figures = _matrix(overall["sums"], self.width).sum(axis=0), _matrix(overall["figures"], _N_FIGURES)
+        context = sums.sparkSession.sparkContext
+        broadcast = context.broadcast(_by_term(fetched.filter(is_term), self.width)) if self.is_small else None
+        return _Shared(sums, totals, figures.sum(axis=0), broadcast)
+
+    def _apply(
+        self, blocks: DataFrame, given: "_Shared", run: Callable[[pa.Table, Merged], pa.Table], schema: str
+    ) -> DataFrame:
+        width, totals, broadcast = self.width, given.totals, given.broadcast
+
+        def with_sums(row: pa.Table, terms: np.ndarray, sums: np.ndarray, n_blocks: np.ndarray) -> pa.Table:
+            own = np.searchsorted(terms, Block.of(row).terms)
+            return run(row, Merged(sums[own], n_blocks[own], totals, row["state"][0].values.to_numpy()))
+
+        def from_broadcast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (pa.table(batch.slice(index, 1)) for batch in batches for index in range(len(batch))):
+                yield from with_sums(row, *broadcast.value).to_batches()
+
+        if broadcast is not None:
+            return blocks.mapInArrow(from_broadcast, schema)
+        wanted = blocks.select("block", F.explode("terms").alias("term_id")).join(_of_terms(given.rows), "term_id")
+        both = self.corpus.by_block(blocks).cogroup(self.corpus.by_block(wanted))
+        return both.applyInArrow(lambda row, joined: with_sums(row, *_by_term(joined, width)), schema)
+
+
+class _Shared(NamedTuple):
+    """Sums on their way to the blocks."""
+
+    rows: DataFrame
+    totals: np.ndarray
+    figures: np.ndarray
+    broadcast: Broadcast | None
 
-    # Multiplying by 2^64 over the golden ratio spreads ids evenly, whatever gaps their numbering has.
-    shards = (terms.astype(np.uint64) * 0x9E3779B97F4A7C15 >> 32) % n_shards
-    order, (used, lengths) = np.argsort(shards, kind="stable"), np.unique(shards, return_counts=True)
-    runs = [binary_runs(column[order], lengths) for column in (terms, values)]
-    rows = [pa.table([used, [block] * len(used), *runs], schema=_ARROW_PARTIALS)]
-    if partial.state is not None:
-        rows.append(pa.table([[block], [block], [None], [partial.state.tobytes()]], schema=_ARROW_PARTIALS))
-    return pa.concat_tables(rows)
+    def release(self) -> None:
+        if self.broadcast is not None:
+            self.broadcast.destroy()
 
 
-def _values_and_states(rows: pa.Table) -> tuple[pa.Table, pa.Table]:
-    return rows.filter(rows["terms"].is_valid()), rows.filter(rows["terms"].is_null())
+def _of_terms(sums: DataFrame) -> DataFrame:
+    return sums.where(F.col("term_id").isNotNull()).select("term_id", "sums", "n_blocks")
 
 
-def _add_up(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct terms, their sums, and where each of the rows' terms is among them."""
-    terms, places = np.unique(joined_runs(rows["terms"], np.int64), return_inverse=True)
-    cells = (places[:, None] * width + np.arange(width)).ravel()
-    sums = np.bincount(cells, joined_runs(rows["values"], np.float64)).astype(np.float64, copy=False)
-    return terms, sums.reshape(len(terms), width), places
+def _by_term(sums: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    terms, order = np.unique(sums["term_id"].to_numpy(), return_index=True)
+    return terms, _matrix(sums["sums"], width)[order], sums["n_blocks"].to_numpy()[order]
 
 
-def _replace_by_sums(shard: pa.Table, width: int) -> pa.Table:
-    rows, states = _values_and_states(shard)
-    _, sums, places = _add_up(rows, width)
-    lengths = np.array([len(terms) // 8 for terms in rows["terms"].to_pylist()], dtype=np.int64)
-    summed = pa.table([*rows.columns[:-1], binary_runs(sums[places], lengths)], schema=shard.schema)
-    return pa.concat_tables([summed.filter(pa.array(rows["block"].to_numpy() != _NO_BLOCK)), states])
+def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
+    return matrix_from_lists(lists.combine_chunks(), width)
 
 
-def _gather(summed: pa.Table, width: int) -> Merged:
-    rows, states = _values_and_states(summed)
-    by_term = np.argsort(joined_runs(rows["terms"], np.int64))
-    sums = joined_runs(rows["values"], np.float64).reshape(-1, width)[by_term]
-    return Merged(sums[1:], totals=sums[0], state=joined_runs(states["values"], np.float64) if len(states) else None)
+def _result_rows(row: pa.Table, partial: Partial) -> pa.Table:
+    own = row.select(["block", *Block._fields])
+    summary = {"state": partial.state, "figures": partial.figures, "values": partial.values.sum(axis=0)}
+    for name, values in summary.items():
+        own = own.append_column(name, lists_from_matrix(np.reshape(values, (1, -1))))
+    terms = pa.table({"values": lists_from_matrix(partial.values), "term_id": Block.of(row).terms})
+    return pa.concat_tables([own, terms], promote_options="default")

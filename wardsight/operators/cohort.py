@@ -139,14 +139,21 @@ def encode_demographics(cohort: DataFrame) -> DataFrame:
     return cohort.where(has_all_features()).withColumns(codes)
 
 
-def baseline_examples(cohort: DataFrame, outcome: str = "dod") -> DataFrame:
-    """Label the complete cohort rows by whether the ``outcome`` column is set."""
-    return encode_demographics(cohort).select("subject_id", *BASELINE_FEATURES, death_label(outcome).alias("label"))
+def baseline_examples(cohort: DataFrame) -> DataFrame:
+    """Label the complete cohort rows by any recorded death."""
+    return encode_demographics(cohort).select("subject_id", *BASELINE_FEATURES, death_label("dod").alias("label"))
 
 
-def labelled_admissions(admissions: DataFrame, *more: Column, outcome: str = "deathtime") -> DataFrame:
-    """``(hadm_id, subject_id, label)`` and any ``more`` columns. The label tells whether ``outcome`` is set."""
-    return admissions.select("hadm_id", "subject_id", death_label(outcome).alias("label"), *more)
+def labelled_admissions(admissions: DataFrame, *more: str) -> DataFrame:
+    """``(hadm_id, subject_id, label)`` and any ``more`` columns. The label tells of death in that admission."""
+    return admissions.select("hadm_id", "subject_id", death_label("deathtime").alias("label"), *more)
+
+
+def relabel_by_patient(examples: DataFrame, records: DataFrame, moment_of_death: str) -> DataFrame:
+    """Make the ``label`` tell whether any of the patient's records has a moment of death."""
+    deaths = records.groupBy("subject_id").agg(F.min(moment_of_death).alias("_death")).dropna()
+    marked = lookup_join(examples, deaths, "subject_id", "left")
+    return marked.withColumn("label", death_label("_death")).select(*examples.columns)
 
 
 def feature_vector(columns: Sequence[str]) -> Column:

@@ -1,25 +1,30 @@
 """Latent Dirichlet allocation by expectation maximisation, on blocks of notes.
 
 An iteration spreads every token over the topics in proportion to how likely its term is in a topic
-and how much of its note that topic holds. The amounts, summed per term and per note, are the next
-iteration's counts (Asuncion et al., "On Smoothing and Inference for Topic Models", 2009).
+and how much of its note that topic holds. The amounts, summed per term over the whole corpus and per
+note, are the next iteration's counts (Asuncion et al., "On Smoothing and Inference for Topic Models",
+2009). A model depends on the notes and the seed, not on blocks, partitions or cores.
 """
 
 import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardsight.functions.draws import uniform_from_text
 from wardsight.functions.text import counting_tokens
 from wardsight.functions.vectors import element_total
 from wardsight.operators.block_sums import BlockSums, Merged, Partial
-from wardsight.operators.note_blocks import Block, count_words_in_blocks, keep_terms
+from wardsight.operators.frames import select_with_copies
+from wardsight.operators.note_blocks import Block, Corpus
 from wardsight.operators.sampling import SEED
-from wardsight.operators.token_spreading import Spreader, random_topics
+from wardsight.operators.skew import spread
+from wardsight.operators.token_spreading import Spreader
 from wardsight.operators.topic_model import N_TOPICS, TopicModel
 from wardsight.operators.vocabulary import with_term_ids
 from wardsight.session import run_together
@@ -31,14 +36,15 @@ ITERATIONS = 50
 TERM_SMOOTHING = 0.1
 NOTE_SMOOTHING = 50.0
 
-# How often the blocks' counts are merged during a fit. In between, each block iterates by itself.
-MERGES = 7
 
-# A block that has seen a term this often trusts its own view of it as much as the merged one.
-_EQUAL_TRUST_COUNT = 5.0
+class TopicFit(NamedTuple):
+    """A fitted model, and after each iteration the notes' log-likelihood and the log-posterior, which adds
+    the priors and never falls. Both are summed over the models that were fitted together.
+    """
 
-# Longer chains of merges take longer to plan and to recompute after a failure.
-_MERGES_PER_CHECKPOINT = 7
+    model: TopicModel
+    log_likelihoods: list[float]
+    log_posteriors: list[float]
 
 
 def fit_topics(
@@ -48,37 +54,46 @@ def fit_topics(
     iterations: int = ITERATIONS,
     seed: int = SEED,
     lowercase: bool = False,
-    merges: int = MERGES,
-) -> TopicModel:
-    """Fit one model for each of ``sizes`` in the same passes, each from a random start of its own.
+) -> TopicFit:
+    """Fit one model for each of ``sizes`` in the same passes, each from a :func:`random_weights` of its own.
 
     Every vocabulary term gets a row with its ``corpus_count``, which each model's weights sum to.
-    Blocks are random samples of the notes, so they can iterate on their own between merges and come
-    close to the likelihood of lockstep iterations with far fewer shuffles. With as many ``merges`` as
-    ``iterations``, they run in lockstep.
+    Without any token to count there are no iterations to report.
     """
-    if min(iterations, merges, min(sizes, default=0)) < 1:
-        raise ValueError("A topic model needs at least one topic, one iteration and one merge.")
-    terms, sums, em = _prepare(notes, vocabulary.select("term"), tuple(sizes), counting_tokens("text", lowercase))
-    partials = _iterate(sums, em, sums.start(partial(em.random_start, seed=seed)), iterations, merges)
-    matrix = _with_counts(terms, sums, partials, "weights")
+    if min(iterations, min(sizes, default=0)) < 1:
+        raise ValueError("A topic model needs at least one topic and one iteration.")
+    start = F.concat(*[random_weights(size, seed + number) for number, size in enumerate(sizes)])
+    terms, sums, em = _prepare(notes, vocabulary.select("term"), sizes, counting_tokens("text", lowercase), start)
+    counts, figures = sums.iterate(em.iterate, iterations)
+    weights = _with_counts(terms, counts, "weights", sums.width)
     corpus_count = F.round(element_total("weights") / len(sizes)).cast("bigint").alias("corpus_count")
-    return TopicModel(materialise(matrix.select("term", corpus_count, "weights"), "topics"), tuple(sizes), lowercase)
+    matrix = materialise(weights.select("term", corpus_count, "weights"), "topics")
+
+    n_notes = select_with_copies(notes).agg(F.sum("copies")).first()[0] or 0
+    log_likelihoods, log_priors = figures[1:].T if figures.any() else np.zeros((2, 0))
+    log_posteriors = log_likelihoods + log_priors - n_notes * NOTE_SMOOTHING * np.log(sizes).sum()
+    return TopicFit(TopicModel(matrix, em.sizes, lowercase), log_likelihoods.tolist(), log_posteriors.tolist())
+
+
+def random_weights(n_topics: int, seed: int) -> Column:
+    """A ``term``'s weights at the start of a fit: for each topic, the draw of the text 'seed:topic:term'."""
+    topics = F.sequence(F.lit(0), F.lit(n_topics - 1))
+    return F.transform(topics, lambda topic: uniform_from_text(F.concat_ws(":", F.lit(seed), topic, "term")))
 
 
 def refit_topics(notes: DataFrame, model: TopicModel, iterations: int = ITERATIONS) -> TopicModel:
-    """Run lockstep iterations on the notes, starting from a model and keeping its terms and topics."""
+    """Iterate on the notes, starting from a model and keeping its terms and topics."""
     terms, sums, em = _prepare(notes, model.matrix, model.sizes, counting_tokens("text", model.lowercase))
-    partials = _iterate(sums, em, sums.start_from(terms), iterations, merges=iterations)
-    return replace(model, matrix=_with_counts(terms.select("term", "term_id"), sums, partials, "weights"))
+    counts, _ = sums.iterate(em.iterate, iterations)
+    return replace(model, matrix=_with_counts(terms.select("term", "term_id"), counts, "weights", sums.width))
 
 
 def update_topics(notes: DataFrame, model: TopicModel, retention: float, iterations: int = ITERATIONS) -> TopicModel:
     """One step of online learning: ``retention`` times the weights, plus these notes' expected counts."""
     terms, sums, em = _prepare(notes, model.matrix, model.sizes, counting_tokens("text", model.lowercase))
-    partials = sums.step(sums.start_from(terms), partial(em.expected_counts, iterations=iterations))
+    counts = sums.per_term(partial(em.expected_counts, iterations=iterations))
     weights = F.zip_with("weights", "seen", lambda old, seen: old * retention + seen).alias("weights")
-    return replace(model, matrix=_with_counts(terms, sums, partials, "seen").select("term", weights))
+    return replace(model, matrix=_with_counts(terms, counts, "seen", sums.width).select("term", weights))
 
 
 def infer_mixtures(
@@ -89,8 +104,8 @@ def infer_mixtures(
     ``tokens`` can name the tokens to go by, instead of all those of the text.
     """
     tokens = counting_tokens("text", model.lowercase) if tokens is None else tokens
-    terms, sums, em = _prepare(notes, model.matrix, model.sizes, tokens)
-    fitted = sums.per_note(sums.start_from(terms), partial(em.shares, iterations=iterations))
+    _, sums, em = _prepare(notes, model.matrix, model.sizes, tokens)
+    fitted = sums.per_note(partial(em.shares, iterations=iterations))
     even = F.concat(*[F.array_repeat(F.lit(1 / size), size) for size in model.sizes])
     joined = notes.join(fitted, "note_id", "left")
     return joined.select(*notes.columns, F.coalesce("values", even).alias("shares"))
@@ -103,43 +118,31 @@ class _Steps:
     sizes: tuple[int, ...]
     n_terms: int
 
-    def random_start(self, block: Block, seed: int) -> Partial:
-        """Term counts as if each note were wholly about one topic, drawn from its id."""
-        counts = np.zeros((len(block.terms), sum(self.sizes)))
-        for number, (part, size) in enumerate(self._models()):
-            topics = random_topics(block.notes, size, (seed, number))
-            np.add.at(counts[:, part], (block.columns, topics[block.rows]), block.counts * block.copies[block.rows])
-        return Partial(counts)
-
-    def iterate(self, block: Block, merged: Merged, iterations: int) -> Partial:
-        """The block's term counts and note counts after some iterations from the merged counts."""
-        spreader = Spreader(block)
-        term_counts = np.empty_like(merged.sums)
-        note_counts = np.zeros((len(block.notes), sum(self.sizes)))
-        if merged.state is not None:
-            note_counts[:] = merged.state.reshape(note_counts.shape)
+    def iterate(self, block: Block, merged: Merged) -> Partial:
+        """The block's next term and note counts, and its part of the present log-likelihood and log-prior.
+
+        A note's prior is taken relative to that of a note without tokens, which no block holds.
+        """
+        spreader, likelihoods = Spreader(block), self._likelihoods(merged)
+        term_counts, note_counts = np.empty_like(merged.sums), np.zeros((len(block.notes), sum(self.sizes)))
+        note_counts.flat[: len(merged.state)] = merged.state
+        log_likelihood, log_prior = 0.0, self._log_prior_of_terms(merged)
         for part, size in self._models():
-            sums, totals, by_note = merged.sums[:, part], merged.totals[part], note_counts[:, part]
-            by_term, by_note = spreader.spread(self._likelihoods(sums, totals), by_note + NOTE_SMOOTHING / size)
-            if iterations > 1:
-                from_merged, scale = _extrapolation(block, sums)
-                totals_elsewhere = totals - sums.sum(axis=0)
-                for _ in range(iterations - 1):
-                    guess = from_merged + scale * by_term
-                    likelihoods = self._likelihoods(guess, totals_elsewhere + guess.sum(axis=0))
-                    by_term, by_note = spreader.spread(likelihoods, by_note + NOTE_SMOOTHING / size)
-            term_counts[:, part], note_counts[:, part] = by_term, by_note
-        return Partial(term_counts, note_counts)
+            shares = note_counts[:, part] + NOTE_SMOOTHING / size
+            shares /= shares.sum(axis=1, keepdims=True)
+            term_counts[:, part], note_counts[:, part], fit = spreader.spread(likelihoods[:, part], shares)
+            log_likelihood += fit
+            log_prior += NOTE_SMOOTHING / size * (block.copies @ np.log(size * shares)).sum()
+        return Partial(term_counts, note_counts, (log_likelihood, log_prior))
 
     def shares(self, block: Block, merged: Merged, iterations: int) -> np.ndarray:
         """Each note's topic shares with the topics held fixed."""
-        spreader, likelihoods = Spreader(block), self._likelihoods(merged.sums, merged.totals)
-        models = self._models()
+        spreader, likelihoods, models = Spreader(block), self._likelihoods(merged), self._models()
         return np.hstack([spreader.settle(likelihoods[:, part], NOTE_SMOOTHING, iterations) for part, _ in models])
 
     def expected_counts(self, block: Block, merged: Merged, iterations: int) -> Partial:
         """The block's term counts once its notes' shares have settled under fixed topics."""
-        spreader, likelihoods = Spreader(block), self._likelihoods(merged.sums, merged.totals)
+        spreader, likelihoods = Spreader(block), self._likelihoods(merged)
         shares = self.shares(block, merged, iterations)
         counts = [spreader.spread(likelihoods[:, part], shares[:, part])[0] for part, _ in self._models()]
         return Partial(np.hstack(counts))
@@ -148,45 +151,33 @@ class _Steps:
         ends = itertools.pairwise(itertools.accumulate(self.sizes, initial=0))
         return [(slice(start, stop), stop - start) for start, stop in ends]
 
-    def _likelihoods(self, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        return (counts + TERM_SMOOTHING) / (totals + TERM_SMOOTHING * self.n_terms)
-
+    def _likelihoods(self, merged: Merged) -> np.ndarray:
+        return (merged.sums + TERM_SMOOTHING) / (merged.totals + TERM_SMOOTHING * self.n_terms)
 
-def _extrapolation(block: Block, merged: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Between merges, the corpus's counts are guessed as ``first + second * the block's own counts``.
-
-    Other blocks are taken to move like this one for terms that it sees often, and to stay as they
-    were merged for terms that it hardly sees. Each term's total is preserved.
-    """
-    seen = np.bincount(block.columns, block.counts)[:, None]
-    own_share = (np.bincount(block.columns, block.counts * block.copies[block.rows]) / merged.sum(axis=1))[:, None]
-    trust = np.clip(seen / (seen + _EQUAL_TRUST_COUNT), own_share, 1.0)
-    return merged * (1 - trust), trust / own_share
+    def _log_prior_of_terms(self, merged: Merged) -> float:
+        """The block's part. A term's part is divided among its blocks, and what the prior would be if no
+        term had a count is divided among the terms by their counts.
+        """
+        without_counts = self.n_terms * np.log(TERM_SMOOTHING / (merged.totals + TERM_SMOOTHING * self.n_terms)).sum()
+        portions = merged.sums.sum(axis=1) / (merged.totals.sum() or 1)
+        per_term = np.log1p(merged.sums / TERM_SMOOTHING).sum(axis=1) + portions * without_counts
+        return TERM_SMOOTHING * (per_term / merged.n_blocks).sum()
 
 
 def _prepare(
-    notes: DataFrame, terms: DataFrame, sizes: tuple[int, ...], tokens: Column
+    notes: DataFrame, terms: DataFrame, sizes: Sequence[int], tokens: Column, start: Column | str = "weights"
 ) -> tuple[DataFrame, BlockSums, _Steps]:
-    def number_terms() -> tuple[DataFrame, int]:
-        numbered = with_term_ids(terms)
-        return numbered, numbered.count()
-
-    count_words = partial(count_words_in_blocks, notes, tokens)
-    (numbered, n_terms), counted = run_together(notes.sparkSession, number_terms, count_words)
-    return numbered, BlockSums(keep_terms(counted, numbered), sum(sizes)), _Steps(sizes, n_terms)
-
-
-def _iterate(sums: BlockSums, em: _Steps, partials: DataFrame, iterations: int, merges: int) -> DataFrame:
-    for merge in range(min(merges, iterations)):
-        if merge and merge % _MERGES_PER_CHECKPOINT == 0:
-            partials = checkpoint(partials)
-        even_share = len(range(merge, iterations, merges))
-        partials = sums.step(partials, partial(em.iterate, iterations=even_share))
-    return partials
-
-
-def _with_counts(terms: DataFrame, sums: BlockSums, partials: DataFrame, name: str) -> DataFrame:
-    """Give every term the sums of the partials under ``name``; zeros if no note uses it."""
-    counts = sums.per_term(partials).withColumnRenamed("sums", name)
-    zeros = F.array_repeat(F.lit(0.0), sums.width)
-    return terms.join(counts, "term_id", "left").withColumn(name, F.coalesce(name, zeros)).drop("term_id")
+    numbered = with_term_ids(terms)
+    corpus, weights, n_terms = run_together(
+        notes.sparkSession,
+        lambda: Corpus.of_notes(notes, tokens, numbered),
+        lambda: checkpoint(spread(numbered).select("term_id", start).toDF("term_id", "sums")),
+        lambda: numbered.count(),
+    )
+    return numbered, BlockSums(corpus, weights, sum(sizes)), _Steps(tuple(sizes), n_terms)
+
+
+def _with_counts(terms: DataFrame, counts: DataFrame, name: str, width: int) -> DataFrame:
+    """Give every term its ``sums`` under ``name``; zeros if no note uses it."""
+    joined = terms.join(counts.select("term_id", "sums"), "term_id", "left")
+    return joined.withColumn(name, F.coalesce("sums", F.array_repeat(F.lit(0.0), width))).drop("term_id", "sums")

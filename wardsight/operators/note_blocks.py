@@ -1,7 +1,7 @@
-"""Notes packed into blocks of word counts, for jobs that pass over a corpus many times.
+"""The term counts of notes, gathered into blocks for jobs that pass over a corpus many times.
 
 A block is a sparse matrix of some thousands of randomly chosen notes and only the terms they use, so
-its size depends neither on the corpus nor on the vocabulary.
+its size depends neither on the corpus nor on the vocabulary. It is one row, with its arrays as columns.
 """
 
 import math
@@ -13,31 +13,36 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from wardsight.operators.arrays import arrays_from_bytes, bytes_from_arrays
+from wardsight.operators.arrays import lists_from_matrix
 from wardsight.operators.frames import select_with_copies
-from wardsight.operators.skew import deal_out
+from wardsight.operators.keywords import count_words
+from wardsight.operators.skew import deal_out, lookup_join, spread
 from wardsight.sources.scratch import checkpoint
 
-# Text per block: enough for a fair sample of the corpus, little enough for a task's memory.
-MIN_BLOCK_BYTES = 2**20
+# Text per block: little enough for a task's memory. A smaller corpus is still cut into a few blocks, if
+# each is worth a task. The number of blocks never depends on the cluster.
 MAX_BLOCK_BYTES = 24 * 2**20
+MIN_BLOCK_BYTES = 2 * 2**20
+_FEW_BLOCKS = 8
 _TEXT_BYTES_PER_ENTRY = 12
 
-_BLOCKS = "block int, content binary"
+BLOCK_COLUMNS = (
+    "block int, notes array<bigint>, copies array<bigint>, terms array<bigint>, "
+    "lengths array<int>, columns array<int>, counts array<double>, term_order array<int>"
+)
 
 
 class Block(NamedTuple):
     """Entry i says that note ``notes[rows[i]]`` holds term ``terms[columns[i]]``, ``counts[i]`` times.
 
-    The entries are ordered by note, and notes with equally many entries lie together. ``term_order``
-    lists the entries in the same way for the terms. A note stands for its number of ``copies``.
+    The entries are ordered by note, and the notes by their numbers of entries, the ``lengths``.
+    ``term_order`` lists the entries in the same way for the terms. A note stands for its ``copies``.
     """
 
-    number: int
     notes: np.ndarray
     copies: np.ndarray
     terms: np.ndarray
-    rows: np.ndarray
+    lengths: np.ndarray
     columns: np.ndarray
     counts: np.ndarray
     term_order: np.ndarray
@@ -45,7 +50,12 @@ class Block(NamedTuple):
     @classmethod
     def of(cls, row: pa.Table) -> "Block":
         """Open one row of a :class:`Corpus` inside a task."""
-        return cls(row["block"][0].as_py(), *arrays_from_bytes(row["content"][0]))
+        return cls(*(row[name][0].values.to_numpy() for name in cls._fields))
+
+    @property
+    def rows(self) -> np.ndarray:
+        """For each entry, the position of its note."""
+        return np.repeat(np.arange(len(self.notes)), self.lengths)
 
 
 @dataclass(frozen=True)
@@ -56,83 +66,50 @@ class Corpus:
     n_blocks: int
 
     @classmethod
-    def of_entries(cls, entries: DataFrame) -> "Corpus":
-        """Pack ``(note_id, term_id, count)`` rows, with any numbers as counts."""
-        n_blocks = _block_count(entries, entries.count() * _TEXT_BYTES_PER_ENTRY)
+    def of_notes(cls, notes: DataFrame, tokens: Column, term_ids: DataFrame) -> "Corpus":
+        """Count the ``tokens`` of ``(note_id, text)`` rows that are among the ``(term, term_id)`` rows.
 
-        def pack(rows: pa.Table) -> pa.Table:
-            notes, terms, counts = (rows[name].to_numpy() for name in ("note_id", "term_id", "count"))
-            return _pack(rows["block"], notes, np.ones_like(notes), terms, counts)
+        Rows with the same id are copies of one note.
+        """
+        text_bytes = notes.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        counts = count_words(spread(select_with_copies(notes, "note_id", "text")), tokens)
+        known = lookup_join(counts, term_ids.select("term", "term_id"), "term", costly=True)
+        return cls._packed(known.selectExpr("note_id", "copies", "term_id", "double(tf) AS count"), text_bytes)
 
-        return cls(checkpoint(_in_blocks(entries, n_blocks).groupBy("block").applyInArrow(pack, _BLOCKS)), n_blocks)
+    @classmethod
+    def of_entries(cls, entries: DataFrame) -> "Corpus":
+        """Gather ``(note_id, term_id, count)`` rows, with any numbers as counts."""
+        text_bytes = entries.count() * _TEXT_BYTES_PER_ENTRY
+        return cls._packed(select_with_copies(entries, "note_id", "term_id", "double(count) AS count"), text_bytes)
 
     def by_block(self, rows: DataFrame) -> GroupedData:
-        """Rows with a ``block`` column, grouped and partitioned like the blocks."""
-        return deal_out(rows, "block", self.n_blocks).groupBy("block")
-
-
-def count_words_in_blocks(notes: DataFrame, tokens: Column) -> Corpus:
-    """Count the ``tokens`` of ``(note_id, text)`` rows. Rows with the same id are copies of one note.
+        """Rows grouped by their ``block``. Naming the columns anew lets Spark cogroup two views of one table."""
+        return deal_out(rows.toDF(*rows.columns), "block", self.n_blocks).groupBy("block")
 
-    This needs no vocabulary yet; :func:`keep_terms` applies one.
-    """
-    n_blocks = _block_count(notes, notes.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
-    texts = _in_blocks(select_with_copies(notes, "note_id", "text"), n_blocks).sortWithinPartitions("block")
-    tokenised = texts.select("block", "note_id", "copies", tokens.alias("tokens")).groupBy("block")
-    return Corpus(checkpoint(tokenised.applyInArrow(_count_words, f"{_BLOCKS}, words array<string>")), n_blocks)
-
-
-def keep_terms(counted: Corpus, term_ids: DataFrame) -> Corpus:
-    """Finish counted blocks, keeping the words among the ``(term, term_id)`` rows.
-
-    A word is looked up once per block rather than once per use, so no word is a hot key.
-    """
-    words = counted.blocks.select("block", F.posexplode("words")).toDF("block", "column", "term")
-    known = words.join(term_ids.select("term", "term_id"), "term").select("block", "column", "term_id")
-    both = counted.by_block(counted.blocks.drop("words")).cogroup(counted.by_block(known))
-    return Corpus(checkpoint(both.applyInArrow(_keep_known_words, _BLOCKS)), counted.n_blocks)
-
-
-def _block_count(rows: DataFrame, text_bytes: int) -> int:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(1, math.ceil(text_bytes / MAX_BLOCK_BYTES), min(cores, math.ceil(text_bytes / MIN_BLOCK_BYTES)))
-
-
-def _in_blocks(rows: DataFrame, n_blocks: int) -> DataFrame:
-    return deal_out(rows.withColumn("block", F.expr(f"int(pmod(xxhash64(note_id), {n_blocks:d}))")), "block", n_blocks)
-
-
-def _count_words(rows: pa.Table) -> pa.Table:
-    notes, firsts, places = np.unique(rows["note_id"].to_numpy(), return_index=True, return_inverse=True)
-    copies, tokens = np.bincount(places, rows["copies"].to_numpy()), rows["tokens"].take(firsts).combine_chunks()
-    encoded = tokens.flatten().dictionary_encode()
-    n_words = max(len(encoded.dictionary), 1)
-    cells = tokens.value_parent_indices().to_numpy() * n_words + encoded.indices.to_numpy()
-    cells, counts = np.unique(cells, return_counts=True)
-    entries = [part.astype(np.int32) for part in (*np.divmod(cells, n_words), counts)]
-    content = bytes_from_arrays(notes, copies, *entries)
-    words = pa.ListArray.from_arrays([0, len(encoded.dictionary)], encoded.dictionary)
-    return pa.table({"block": rows["block"][:1], "content": [content], "words": words})
-
-
-def _keep_known_words(counted: pa.Table, known: pa.Table) -> pa.Table:
-    if not len(known):
-        return counted.slice(0, 0)
-    notes, copies, rows, columns, counts = arrays_from_bytes(counted["content"][0])
-    term_ids = np.full(columns.max() + 1, -1, dtype=np.int64)
-    term_ids[known["column"].to_numpy()] = known["term_id"].to_numpy()
-    kept = term_ids[columns] >= 0
-    return _pack(counted["block"], notes[rows[kept]], copies[rows[kept]], term_ids[columns[kept]], counts[kept])
-
-
-def _pack(
-    number: pa.ChunkedArray, notes: np.ndarray, copies: np.ndarray, terms: np.ndarray, counts: np.ndarray
-) -> pa.Table:
-    """A block's row, from arrays with one value per entry."""
-    notes, firsts, rows, note_lengths = np.unique(notes, return_index=True, return_inverse=True, return_counts=True)
-    terms, columns, term_lengths = np.unique(terms, return_inverse=True, return_counts=True)
-    order = np.argsort(note_lengths[rows] * len(notes) + rows, kind="stable")
-    rows, columns = rows[order].astype(np.int32), columns[order].astype(np.int32)
-    term_order = np.argsort(term_lengths[columns] * len(terms) + columns, kind="stable").astype(np.int32)
-    content = bytes_from_arrays(notes, copies[firsts], terms, rows, columns, counts[order], term_order)
-    return pa.table({"block": number[:1], "content": [content]})
+    @classmethod
+    def _packed(cls, entries: DataFrame, text_bytes: int) -> "Corpus":
+        n_blocks = block_count(text_bytes)
+        placed = entries.withColumn("block", F.expr(f"int(pmod(xxhash64(note_id), {n_blocks:d}))"))
+        blocks = deal_out(placed, "block", n_blocks).groupBy("block").applyInArrow(_lay_out, BLOCK_COLUMNS)
+        return cls(checkpoint(blocks), n_blocks)
+
+
+def block_count(text_bytes: int) -> int:
+    """Into how many blocks so much text is cut."""
+    return max(1, math.ceil(text_bytes / MAX_BLOCK_BYTES), min(_FEW_BLOCKS, text_bytes // MIN_BLOCK_BYTES))
+
+
+def _lay_out(entries: pa.Table) -> pa.Table:
+    """A block's row. A note that came in several rows has each entry that often, and their copies add up."""
+    notes, rows = np.unique(entries["note_id"].to_numpy(), return_inverse=True)
+    terms, columns = np.unique(entries["term_id"].to_numpy(), return_inverse=True)
+    _, distinct, places = np.unique(rows * len(terms) + columns, return_index=True, return_inverse=True)
+    copies, lengths = np.empty(len(notes), np.int64), np.bincount(rows[distinct]).astype(np.int32)
+    copies[rows[distinct]] = np.bincount(places, entries["copies"].to_numpy())
+
+    by_length, order = np.argsort(lengths, kind="stable"), distinct[np.argsort(lengths[rows[distinct]], kind="stable")]
+    columns, counts = columns[order].astype(np.int32), entries["count"].to_numpy()[order]
+    term_order = np.argsort(np.bincount(columns)[columns] * len(terms) + columns, kind="stable").astype(np.int32)
+    block = Block(notes[by_length], copies[by_length], terms, lengths[by_length], columns, counts, term_order)
+    arrays = {name: lists_from_matrix(values[None]) for name, values in block._asdict().items()}
+    return pa.table({"block": entries["block"][:1], **arrays})

@@ -1,10 +1,13 @@
 """A linear support vector machine with one weight per vocabulary term.
 
-Neither the examples nor the weights are gathered. Blocks of examples each fit weights for their own
-terms and are drawn towards a consensus (Boyd et al., "Distributed Optimization and Statistical
-Learning via the Alternating Direction Method of Multipliers", 2011, sections 7.2 and 8.2).
+Blocks of examples each fit weights for their own terms and are drawn towards a consensus (Boyd et al.,
+"Distributed Optimization and Statistical Learning via the Alternating Direction Method of Multipliers",
+2011, sections 7.2 and 8.2). Their dual variables give a lower bound on the one global objective, and the
+fit goes on until the consensus is provably that close to the minimum.
 """
 
+import logging
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,32 +17,35 @@ from pyspark.sql import functions as F
 from wardsight.operators.block_sums import BlockSums, Merged, Partial
 from wardsight.operators.note_blocks import Block, Corpus
 from wardsight.operators.skew import lookup_join
-from wardsight.operators.svm import PENALTY
+from wardsight.operators.svm import PENALTY, TOLERANCE
+from wardsight.sources.scratch import checkpoint
 
-# The iterations are divided evenly among this many agreements on a consensus.
-MERGES = 10
+logger = logging.getLogger(__name__)
 
 # How hard the blocks are drawn to the consensus, relative to the penalty, and how far they overshoot.
+# These and the steps of a block's own fit affect the number of iterations, not the minimum.
 _PULL = 6.0
 _RELAXATION = 1.6
+_OWN_STEPS = 40
 
 
 def fit_term_weights(training: DataFrame, values: DataFrame, iterations: int, penalty: float = PENALTY) -> DataFrame:
     """``(term_id, weight)`` rows that minimise the mean hinge loss plus ``penalty / 2 * |w|^2``.
 
     ``training`` has ``(hadm_id, label)`` rows and ``values`` their nonzero features as
-    ``(hadm_id, term_id, value)`` rows. Nothing is scaled and there is no intercept.
+    ``(hadm_id, term_id, value)`` rows. Nothing is scaled and there is no intercept. If the duality gap
+    isn't below the tolerance within ``iterations``, a warning gives it.
     """
     # Each admission takes the place of one note in the blocks.
     labelled = lookup_join(values, training.select("hadm_id", "label"), "hadm_id")
-    signed = labelled.selectExpr("hadm_id AS note_id", "term_id", "value * (2 * label - 1) AS count")
-    sums, merges = BlockSums(Corpus.of_entries(signed), width=2), min(MERGES, iterations)
-    steps = _ConsensusSteps(training.count(), penalty, iterations // merges)
-    partials = sums.start(steps.start)
-    for _ in range(merges):
-        partials = sums.step(partials, steps.improve)
-    proposals, n_blocks = F.col("sums")[0], F.col("sums")[1]
-    return sums.per_term(partials).select("term_id", _consensus(proposals, n_blocks).alias("weight"))
+    corpus = Corpus.of_entries(labelled.selectExpr("hadm_id AS note_id", "term_id", "value * (2 * label - 1) AS count"))
+    zeros = checkpoint(corpus.blocks.selectExpr("explode(terms) AS term_id", "array(0D, 0D) AS sums").distinct())
+    step = _ConsensusStep(training.count(), penalty)
+    sums, figures = BlockSums(corpus, zeros, width=2).iterate(step.improve, iterations, _has_converged)
+    if len(figures) and not _has_converged(figures[-1]):
+        message = "The keyword classifier had not converged after %d iterations: its objective is %g, the bound %g."
+        logger.warning(message, iterations, *figures[-1])
+    return sums.select("term_id", _consensus(F.col("sums")[0], F.col("n_blocks")).alias("weight"))
 
 
 def term_margins(examples: DataFrame, values: DataFrame, weights: DataFrame) -> DataFrame:
@@ -50,50 +56,56 @@ def term_margins(examples: DataFrame, values: DataFrame, weights: DataFrame) ->
 
 
 @dataclass(frozen=True)
-class _ConsensusSteps:
-    """What one block computes. For each term it gives its proposed weight, and a 1 to be counted by."""
+class _ConsensusStep:
+    """What one block computes. For each term it gives its proposed weight, and its part of the weight
+    that the dual variables stand for. Its figures are its parts of the objective and of the lower bound.
+    """
 
     n_examples: int
     penalty: float
-    iterations: int
-
-    def start(self, block: Block) -> Partial:
-        """Propose weights of 0."""
-        return _proposal(np.zeros(len(block.terms)), np.zeros(len(block.notes)))
 
     def improve(self, block: Block, merged: Merged) -> Partial:
         """Fit the block's examples near the consensus, correcting for how far it has strayed so far."""
-        proposals, n_blocks = merged.sums.T
+        if not len(merged.state):
+            # The first step only finds out how many blocks have each term.
+            return Partial(np.zeros_like(merged.sums), np.zeros(len(block.terms) + len(block.notes)), (math.inf, 0.0))
+        rows, (proposals, dual_weights) = block.rows, merged.sums.T
         proposed, duals = np.split(merged.state, [len(block.terms)])
-        consensus = _consensus(proposals, n_blocks)
-        strayed = proposed - consensus
-        freedom = n_blocks / (_PULL * self.penalty * self.n_examples)
-        weights, duals = self._fit_near(block, consensus - strayed, freedom, duals)
-        return _proposal(strayed + _RELAXATION * weights + (1 - _RELAXATION) * consensus, duals)
-
-    def _fit_near(
-        self, block: Block, centre: np.ndarray, freedom: np.ndarray, duals: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Minimise the summed hinge loss plus ``(w - centre)^2 / (2 * freedom)`` by accelerated dual ascent."""
-        rows, columns = block.rows.astype(np.intp), block.columns.astype(np.intp)
-
-        def shift(amounts: np.ndarray, values: np.ndarray = block.counts) -> np.ndarray:
-            return freedom * np.bincount(columns, values * amounts[rows])
-
-        def margins(weights: np.ndarray, values: np.ndarray = block.counts) -> np.ndarray:
-            return np.bincount(rows, values * weights[columns])
-
-        # Weighted row sums of the kernel bound its curvature, which gives every example a safe step.
-        sizes, scale = np.abs(block.counts), margins(freedom, block.counts**2) ** -0.5
-        step, ahead = scale / margins(shift(scale, sizes), sizes), duals
-        for iteration in range(self.iterations):
-            previous, duals = duals, np.clip(ahead + step * (1 - margins(centre + shift(ahead))), 0, 1)
-            ahead = duals + iteration / (iteration + 3) * (duals - previous)
-        return centre + shift(duals), duals
-
-
-def _proposal(weights: np.ndarray, duals: np.ndarray) -> Partial:
-    return Partial(np.column_stack([weights, np.ones(len(weights))]), np.concatenate([weights, duals]))
+        consensus = _consensus(proposals, merged.n_blocks)
+        losses = np.maximum(1 - np.bincount(rows, block.counts * consensus[block.columns]), 0)
+        objective = losses.sum() / self.n_examples + self.penalty / 2 * (consensus**2 / merged.n_blocks).sum()
+        bound = duals.sum() / self.n_examples - self.penalty / 2 * (dual_weights**2 / merged.n_blocks).sum()
+
+        strayed, scale = proposed - consensus, 1 / (self.penalty * self.n_examples)
+        centre, freedom = consensus - strayed, scale * merged.n_blocks / _PULL
+        duals = _fit_near(block, centre, freedom, duals)
+        support = np.bincount(block.columns, block.counts * duals[rows])
+        proposed = strayed + _RELAXATION * (centre + freedom * support) + (1 - _RELAXATION) * consensus
+        return Partial(np.column_stack([proposed, scale * support]), np.append(proposed, duals), (objective, bound))
+
+
+def _fit_near(block: Block, centre: np.ndarray, freedom: np.ndarray, duals: np.ndarray) -> np.ndarray:
+    """Accelerated dual ascent on the summed hinge loss plus ``(w - centre)^2 / (2 * freedom)``."""
+    columns, firsts = block.columns.astype(np.intp), np.cumsum(block.lengths) - block.lengths
+
+    def shift(amounts: np.ndarray, values: np.ndarray = block.counts) -> np.ndarray:
+        return freedom * np.bincount(columns, values * np.repeat(amounts, block.lengths))
+
+    def margins(weights: np.ndarray, values: np.ndarray = block.counts) -> np.ndarray:
+        return np.add.reduceat(values * weights[columns], firsts)
+
+    # Weighted row sums of the kernel bound its curvature, which gives every example a safe step.
+    sizes, scale = np.abs(block.counts), margins(freedom, block.counts**2) ** -0.5
+    step, ahead = scale / margins(shift(scale, sizes), sizes), duals
+    for number in range(_OWN_STEPS):
+        previous, duals = duals, np.clip(ahead + step * (1 - margins(centre + shift(ahead))), 0, 1)
+        ahead = duals + number / (number + 3) * (duals - previous)
+    return duals
+
+
+def _has_converged(figures: np.ndarray) -> bool:
+    objective, bound = figures
+    return objective - bound < TOLERANCE
 
 
 def _consensus[Values](proposals: Values, n_blocks: Values) -> Values:

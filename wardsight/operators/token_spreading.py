@@ -1,6 +1,6 @@
 """The arithmetic of one topic-model iteration on one block of notes."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -21,19 +21,23 @@ class Spreader:
     def __init__(self, block: Block):
         self.block = block
 
-    def spread(self, by_term: np.ndarray, by_note: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Spread each token in proportion to ``by_term * by_note``; return the sums per term and per note."""
+    def spread(self, by_term: np.ndarray, by_note: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """Spread each token in proportion to ``by_term * by_note``.
+
+        Returns the sums per term and per note, and the sum over all tokens of the logarithm of that product.
+        """
         by_term, by_note = np.ascontiguousarray(by_term), np.ascontiguousarray(by_note)
-        ratios = np.empty(len(self.block.counts))
+        ratios, logarithms = np.empty(len(self.block.counts)), np.empty(len(by_note))
         term_sums, note_sums = np.empty_like(by_term), np.empty_like(by_note)
         for notes, entries, terms, counts in self._note_tiles:
             vectors = by_term.take(terms, axis=0)
-            ratio = counts / _dots(vectors, by_note.take(notes, axis=0))
+            chances = _dots(vectors, by_note.take(notes, axis=0))
+            ratio, logarithms[notes] = counts / chances, np.vecdot(counts, np.log(chances))
             ratios[entries], note_sums[notes] = ratio.ravel(), _weighted_sums(ratio, vectors)
         ratios, by_all_copies = ratios.take(self.block.term_order), by_note * self.block.copies[:, None]
         for terms, entries, notes in self._term_tiles:
             term_sums[terms] = _weighted_sums(ratios[entries].reshape(notes.shape), by_all_copies.take(notes, axis=0))
-        return term_sums * by_term, note_sums * by_note
+        return term_sums * by_term, note_sums * by_note, float(self.block.copies @ logarithms)
 
     def settle(self, by_term: np.ndarray, smoothing: float, iterations: int) -> np.ndarray:
         """Each note's topic shares after iterating from equal shares, with ``by_term`` held fixed."""
@@ -65,13 +69,6 @@ class Spreader:
         ]
 
 
-def random_topics(notes: np.ndarray, n_topics: int, seed: Sequence[int]) -> np.ndarray:
-    """A topic for each note id that depends on nothing but the id and the seed."""
-    first, second = np.random.default_rng(list(seed)).integers(2**63, size=2, dtype=np.uint64) * 2 + 1
-    mixed = notes.astype(np.uint64) * first
-    return (((mixed ^ (mixed >> 29)) * second >> 32) % n_topics).astype(np.intp)
-
-
 def _tiles(owners: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
     """Cut ordered entries into runs whose owners have equally many; yield the owners and the run."""
     start = 0

@@ -14,17 +14,22 @@ from wardsight.sources.files import join_path
 from wardsight.sources.scratch import materialise
 from wardsight.sources.tables import Tables
 
-_CHOICES = {"solver": ("newton", "subgradient"), "pooling": tuple(POOLINGS)}
+OUTCOMES = ("dod", "deathtime")
+
+_CHOICES = {"outcome": OUTCOMES, "solver": ("newton", "subgradient"), "pooling": tuple(POOLINGS)}
 _POSITIVE = {"hours", "n_topics", "n_keywords", "max_terms", "topic_iterations", "svm_iterations", "penalty"}
 
 
 @dataclass(frozen=True, kw_only=True)
 class Training:
-    """How examples are split by patient and a linear SVM is fitted to them.
+    """How examples are labelled and split by patient, and how a linear SVM is fitted to them.
 
+    outcome: 'dod' for any recorded death of the patient, or 'deathtime' for death in hospital: in the
+        example's admission, or in any of the patient's if the example has none.
     solver: 'newton', or 'subgradient' for the fixed steps of earlier studies.
     """
 
+    outcome: str = "dod"
     train_fraction: float = sampling.TRAIN_FRACTION
     solver: str = "newton"
     svm_iterations: int = svm.MAX_ITERATIONS
@@ -38,6 +43,10 @@ class Training:
             if name in _CHOICES and value not in _CHOICES[name]:
                 raise ValueError(f"{name} must be one of {', '.join(_CHOICES[name])}, not {value!r}.")
 
+    def run_folder(self, folder: str) -> str:
+        """The folder of this run. One on another outcome than its model's usual one gets a subfolder."""
+        return folder if self.outcome == type(self).outcome else join_path(folder, f"outcome={self.outcome}")
+
     def split(self) -> Column:
         """'train' or 'test' for a patient's example."""
         return sampling.patient_split(self.train_fraction, self.seed)
@@ -61,6 +70,7 @@ class Recipe(Training):
     survivor_fraction: the share of surviving admissions that rebalancing keeps.
     """
 
+    outcome: str = "deathtime"
     hours: int = cohort.OBSERVATION_HOURS
     n_topics: int = N_TOPICS
     n_keywords: int = KEYWORDS_PER_ADMISSION
@@ -72,20 +82,23 @@ class Recipe(Training):
     svm_iterations: int = 500
 
     def baseline(self) -> Training:
-        """The settings of a baseline model with the same split, solver and penalty."""
+        """The settings of a baseline model with the same split, solver and penalty, and its usual outcome."""
         return Training(train_fraction=self.train_fraction, solver=self.solver, penalty=self.penalty, seed=self.seed)
 
     def run_folder(self, folder: str) -> str:
         """The subfolder of this run, so that runs for other hours or topic counts don't replace it."""
-        return join_path(folder, f"hours={self.hours}", f"topics={self.n_topics}")
+        return join_path(super().run_folder(folder), f"hours={self.hours}", f"topics={self.n_topics}")
 
     def split(self) -> Column:
         """'dropped', 'train' or 'test' for a labelled admission."""
         return sampling.rebalanced_split(self.survivor_fraction, self.train_fraction, self.seed)
 
-    def admissions(self, tables: Tables) -> DataFrame:
-        """All admissions with their ``label`` and their ``split``."""
-        return cohort.labelled_admissions(tables.admissions).withColumn("split", self.split())
+    def admissions(self, tables: Tables, *more: str) -> DataFrame:
+        """All admissions with their ``label``, any ``more`` of their columns, and their ``split``."""
+        labelled = cohort.labelled_admissions(tables.admissions, *more)
+        if self.outcome == "dod":
+            labelled = cohort.relabel_by_patient(labelled, tables.patients, "dod")
+        return labelled.withColumn("split", self.split())
 
     def observed_notes(self, tables: Tables) -> DataFrame:
         """The early notes, stored once because fitting and applying topics read them several times."""
@@ -96,11 +109,15 @@ class Recipe(Training):
         """The keywords of all admissions of these notes."""
         return build_vocabulary(notes, stop_words, self.n_keywords, self.max_terms)
 
-    def learn_topics(self, notes: DataFrame, stop_words: DataFrame, sizes: Sequence[int] | None = None) -> TopicModel:
+    def fit_topics(self, notes: DataFrame, stop_words: DataFrame, sizes: Sequence[int] | None = None) -> lda.TopicFit:
         """Build the vocabulary of these notes and fit one topic model, or one for each of ``sizes``."""
         vocabulary, sizes = self.vocabulary(notes, stop_words), sizes or (self.n_topics,)
         return lda.fit_topics(notes, vocabulary, sizes, self.topic_iterations, self.seed, self.lowercase)
 
+    def learn_topics(self, notes: DataFrame, stop_words: DataFrame, sizes: Sequence[int] | None = None) -> TopicModel:
+        """Just the model of :meth:`fit_topics`."""
+        return self.fit_topics(notes, stop_words, sizes).model
+
     def features(self, notes: DataFrame, topics: TopicModel) -> DataFrame:
         """``(hadm_id, n_notes, features)`` for every admission of these notes."""
         return POOLINGS[self.pooling](notes, topics)

@@ -80,6 +80,7 @@ def evaluate_split(scored: DataFrame) -> dict[str, Any]:
         "auroc": splits[sampling.TEST]["auroc"] if sampling.TEST in splits else None,
         "n_rows": sum(sizes.values()),
         "n_dead_rows": sum(row["n_dead"] for row in splits.values()),
+        "n_alive_rows": sum(row["n_alive"] for row in splits.values()),
         "n_train": sizes.get(sampling.TRAIN, 0),
         "n_test": sizes.get(sampling.TEST, 0),
     }
