@@ -13,6 +13,9 @@ from tests import brute_force
 from tests.comparing import assert_matches_sql
 from tests.invented import add_file, awkward_exports, awkward_tables, notes_of, write_tables
 from wardsight.plans import cohorts_sql, ingestion_sql, keywords_sql
+from wardsight.sources import store
+from wardsight.sources.buckets import BucketedTable
+from wardsight.sources.exports import ExportError
 from wardsight.sources.store import StoredTable
 from wardsight.sources.tables import Source
 from wardsight.streaming import feeds, feeds_sql, models, models_sql
@@ -66,6 +69,19 @@ def test_exports_are_picked_up_as_they_arrive(spark, awkward, tmp_path):
     assert_matches_sql(run(), awkward, ingestion_sql.PARSED_NOTES)
 
 
+def test_an_export_in_parts_is_refused_under_a_limit_on_files(spark, tmp_path, caplog):
+    (tmp_path / "in" / "file_name=a").mkdir(parents=True)
+    (tmp_path / "in" / "_hidden.txt").write_text("")
+    lines = awkward_exports()["a.txt"]
+    for name, part in {"part-1": lines[:4], "part-2": lines[4:]}.items():
+        (tmp_path / "in" / "file_name=a" / name).write_text("\n".join(part) + "\n")
+    run = partial(feeds.stream_note_dump_ingest, spark, Source({}, exports=str(tmp_path / "in")))
+    with pytest.raises(ExportError, match="in parts"):
+        run(str(tmp_path / "out"), Pace(files_per_batch=1))
+    assert run(str(tmp_path / "out")).count() == 6
+    assert "_hidden.txt is not ingested" in caplog.text
+
+
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
     stays = awkward_tables()["icustays"]
     folder = write_tables(tmp_path / "in", icustays=stays[1::2])
@@ -92,6 +108,20 @@ def test_a_keyword_that_fell_out_returns_with_its_full_counts(spark, tmp_path):
     assert run().collect() == [(1, "cough", pytest.approx(6 * (1 + np.log(2 / 3))), 1)]
 
 
+def test_a_batch_of_keywords_reads_only_its_own_buckets_which_stay_compact(spark, tmp_path, monkeypatch):
+    reads, folders = [], BucketedTable.folders
+    monkeypatch.setattr(store, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(BucketedTable, "folders", lambda *arguments: reads.append(folders(*arguments)) or reads[-1])
+    notes = notes_of(*[(1 + number % 2, "fever " + "cough " * number) for number in range(8)])
+    folder = write_tables(tmp_path / "in", noteevents=notes[:1])
+    for note in notes[1:]:
+        add_file(folder, "noteevents", [note])
+    result = models.stream_admission_keywords(spark, folder, str(tmp_path / "out"), Pace(files_per_batch=1))
+    assert_matches_sql(result, folder, keywords_sql.KEYWORDS)
+    buckets = [{path.rpartition("=")[2] for path in paths} for paths in reads]
+    assert max(map(len, reads)) == 2 and max(map(len, buckets)) == 1 and len(set.union(*buckets)) == 2
+
+
 def test_the_topic_model_fades_and_learns_once_per_batch(spark, tmp_path):
     tables = awkward_tables()
     batches, model = [tables["noteevents"][:100], tables["noteevents"][100:]], tables["topic_weights"]

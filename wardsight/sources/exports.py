@@ -2,21 +2,43 @@
 
 An export is a file, known by its path below the folder. One that is too large to be written as a single
 file may be a subfolder ``file_name=<name>`` instead, whose files are its parts in the order of their paths.
+Spark can't read names that begin with ``_`` or ``.``, so those are reported instead of being passed over.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from wardsight.sources.files import depth
+from wardsight.sources.files import depth, matching_paths
 from wardsight.sources.scratch import materialise
 
+# What Spark and Hadoop themselves leave in a folder that they write.
+_BOOKKEEPING = re.compile(r".*/(_SUCCESS|_temporary(/.*)?|_spark_metadata(/.*)?|\.[^/]*\.crc)")
+
+
+class ExportError(ValueError):
+    """A folder's exports can't be read completely."""
+
 
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_name, line_no, line_text)`` for every line of every export in the folder."""
+    if hidden := hidden_exports(spark, folder):
+        raise ExportError(f"Spark skips names that begin with _ or a dot. Rename {len(hidden)}, such as {hidden[0]}.")
     return number_lines(scan_exports(spark.read, folder), folder)
 
 
+def hidden_exports(spark: SparkSession, folder: str) -> list[str]:
+    """The files and subfolders that a scan would skip for their names."""
+    return [path for path in matching_paths(spark, folder, "[_.]*") if not _BOOKKEEPING.fullmatch(path)]
+
+
+def has_exports_in_parts(spark: SparkSession, folder: str) -> bool:
+    """Whether some export of the folder is a subfolder of parts."""
+    return bool(matching_paths(spark, folder, "file_name=*"))
+
+
 def scan_exports(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The lines of a folder as a batch or a stream, each with the piece of file it was read from."""
     lines = reader.option("recursiveFileLookup", "true").text(str(folder))

@@ -1,5 +1,7 @@
 """Look at folders on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -32,9 +34,23 @@ def depth(spark: SparkSession, path: str) -> int:
     return system.makeQualified(handle).depth()
 
 
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths at any depth below a folder whose last name matches a glob pattern, the shallowest first."""
+    found, level = [], re.sub(r"([*?\[\]{}\\])", r"\\\1", str(folder))
+    while len(_glob(spark, join_path(level, "*"))):
+        found += [status.getPath().toString() for status in _glob(spark, join_path(level, pattern))]
+        level = join_path(level, "*")
+    return found
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist."""
     system, handle = locate(spark, folder)
     if not system.exists(handle):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(handle))
+
+
+def _glob(spark: SparkSession, pattern: str):
+    system, handle = locate(spark, pattern)
+    return system.globStatus(handle) or []

@@ -1,17 +1,21 @@
 """Keep the tables of stays and notes current, and watch the note feed."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardsight.functions.clinical import hours_after
 from wardsight.functions.text import is_wordless
 from wardsight.operators import cohort, dump
-from wardsight.sources.exports import number_lines, scan_exports
+from wardsight.sources.exports import ExportError, has_exports_in_parts, hidden_exports, number_lines, scan_exports
 from wardsight.sources.scratch import checkpoint, materialise, output_folder
 from wardsight.sources.store import StoredTable
 from wardsight.sources.tables import MissingTableError, SourceLike, Tables
 from wardsight.streaming.runner import CATCH_UP, Pace, maintain, table_stream
 
+logger = logging.getLogger(__name__)
+
 # A note is late if it is saved more than this many hours after it was charted.
 LATE_HOURS = 24
 
@@ -21,17 +25,28 @@ def stream_note_dump_ingest(
 ) -> DataFrame:
     """Append the notes of export files to a stored table as the files arrive in ``Source.exports``.
 
-    An export must appear in the folder whole, by an atomic move. One that comes in parts needs a pace
-    without a limit on files, so that its parts fall in the same batch.
+    An export must appear in the folder whole, by an atomic move. One that comes in parts is refused under
+    a pace with a limit on files, because its parts could fall in different batches. Names that begin with
+    _ or a dot may be uploads in progress, so the stream only warns of them.
     """
     folder = Tables(spark, source).source.exports
     if folder is None:
         raise MissingTableError("The source names no folder of exports to watch.")
     notes = StoredTable(spark, output_folder(spark, output, "live", "exported_notes"))
+    reported = set()
+
+    def check_folder() -> None:
+        if pace.files_per_batch and has_exports_in_parts(spark, folder):
+            raise ExportError("An export in parts can't be read with a limit on files per batch.")
+        for path in sorted(set(hidden_exports(spark, folder)) - reported):
+            logger.warning("%s is not ingested as long as its name begins with _ or a dot.", path)
+            reported.add(path)
 
     def append(scanned: DataFrame, batch: str) -> None:
+        check_folder()
         notes.merge(dump.parse_notes(number_lines(scanned, folder)), batch)
 
+    check_folder()
     return maintain(notes, scan_exports(pace.reader(spark), folder), append, pace)
 
 

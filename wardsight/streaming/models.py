@@ -10,6 +10,7 @@ from wardsight.operators.frames import stack
 from wardsight.operators.skew import lookup_join, per_group
 from wardsight.operators.topic_model import TopicModel, topic_sums
 from wardsight.plans.shared import stored_risk_model, stored_topics
+from wardsight.sources.buckets import N_BUCKETS, BucketedTable
 from wardsight.sources.files import join_path
 from wardsight.sources.scratch import checkpoint, materialise, output_folder
 from wardsight.sources.store import StoredTable
@@ -19,6 +20,9 @@ from wardsight.streaming.runner import CATCH_UP, Pace, maintain, table_stream
 # What the topic model has learned counts half as much once this many further notes have arrived.
 HALF_LIFE_NOTES = 1_000_000
 
+# In an admission's row without a term, df counts all its notes.
+_TERM_COUNTS = "hadm_id bigint, term string, df bigint, tf bigint"
+
 
 def stream_admission_keywords(
     spark: SparkSession,
@@ -26,31 +30,36 @@ def stream_admission_keywords(
     output: str | None = None,
     pace: Pace = CATCH_UP,
     n_keywords: int = keywords.KEYWORDS_PER_ADMISSION,
+    n_buckets: int = N_BUCKETS,
 ) -> DataFrame:
     """Keep each admission's keywords current as its notes arrive.
 
     The counts of all terms are stored, not just those of the keywords, so a term that has fallen out
-    of the list can return. A batch adds its own counts and ranks only the admissions that it touches.
+    of the list can return. They lie in ``n_buckets`` buckets of admissions. A batch adds its own counts,
+    reads only the buckets that it touches, and ranks only the admissions that it touches.
     """
     tables, folder = Tables(spark, source), output_folder(spark, output, "live", "keywords")
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*counts.drop("df", "tf").columns).agg(F.sum("df").alias("df"), F.sum("tf").alias("tf"))
+
     ranked = StoredTable(spark, folder, ["hadm_id"])
-    term_counts = StoredTable(spark, join_path(folder, "term_counts"))
-    note_counts = StoredTable(spark, join_path(folder, "note_counts"))
+    term_counts = BucketedTable(spark, join_path(folder, "counts"), _TERM_COUNTS, "hadm_id", add_up, n_buckets)
 
     def count_terms(notes: DataFrame) -> DataFrame:
         return keywords.term_frequencies(notes, tables.stop_words, "hadm_id")
 
-    def rank(history: DataFrame) -> DataFrame:
-        totals = history.groupBy("hadm_id", "n_notes", "term").agg(F.sum("df").alias("df"), F.sum("tf").alias("tf"))
-        return keywords.rank_keywords(totals, n_keywords)
+    def rank(counts: DataFrame) -> DataFrame:
+        return keywords.rank_keywords(add_up(counts), n_keywords)
 
     def refresh(notes: DataFrame, batch: str) -> None:
-        arrived = materialise(notes.groupBy("hadm_id").agg(F.count("*").alias("n_notes")), "touched-admissions")
-        note_counts.merge(arrived, batch)
-        term_counts.merge(per_group(notes, "hadm_id", "n_notes", count_terms), batch)
-        touched = note_counts.read().join(arrived, "hadm_id", "left_semi")
-        sizes = touched.groupBy("hadm_id").agg(F.sum("n_notes").alias("n_notes"))
-        ranked.merge(per_group(lookup_join(term_counts.read(), sizes, "hadm_id"), "hadm_id", "n_rows", rank), batch)
+        arrived = materialise(notes.groupBy("hadm_id").agg(F.count("*").alias("df")), "touched-admissions")
+        term_counts.add(stack([per_group(notes, "hadm_id", "n_notes", count_terms), arrived]), batch)
+        nearby = term_counts.read(term_counts.buckets_of(arrived))
+        touched = nearby.where(F.col("term").isNull()).join(arrived, "hadm_id", "left_semi")
+        sizes = materialise(touched.groupBy("hadm_id").agg(F.sum("df").alias("n_notes")), "admission-sizes")
+        history = lookup_join(nearby.where(F.col("term").isNotNull()), sizes, "hadm_id")
+        ranked.merge(per_group(history, "hadm_id", "n_rows", rank), batch)
 
     arriving = table_stream(tables, "noteevents", pace).select("hadm_id", "text").dropna(subset="hadm_id")
     return maintain(ranked, arriving, refresh, pace)
