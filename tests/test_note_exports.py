@@ -12,9 +12,9 @@ from tests.invented import EXPORT_HEADER, awkward_exports, export_lines, frames,
 from tests.settings import changed_settings
 from wardsight.operators import dump
 from wardsight.plans import ingestion, ingestion_sql
-from wardsight.sources.exports import read_export_lines
+from wardsight.sources.exports import ExportError, read_export_lines
 from wardsight.sources.store import StoredTable
-from wardsight.sources.tables import Source
+from wardsight.sources.tables import Source, Tables
 
 
 def lines_of(spark, **files):
@@ -83,6 +83,49 @@ def test_files_keep_their_line_order_when_split_among_tasks(spark, tmp_path):
     assert sorted(read) == sorted(tuple(row.values()) for row in expected)
 
 
+@pytest.mark.parametrize("name", ["_b.txt", "later/.b.txt", "_later/b.txt"])
+def test_an_export_that_spark_would_skip_is_reported(spark, tmp_path, name):
+    for path in (tmp_path / "a.txt", tmp_path / "_SUCCESS", tmp_path / name):
+        path.parent.mkdir(exist_ok=True)
+        path.write_text("\n".join(EXPORT_HEADER))
+    with pytest.raises(ExportError, match=r"Rename 1, such as .*/(_b|\.b|_later)"):
+        ingestion.note_dump_audit(spark, Source({}, exports=str(tmp_path)))
+
+
+def test_exported_notes_are_linked_or_rejected_and_keep_their_ids(spark, tmp_path):
+    records = {
+        "by its admission": ("", 10),
+        "by its stay": (1, ""),
+        "no_stay": (3, ""),
+        "several_admissions": (2, ""),
+        "unknown_admission": (1, 99),
+        "other_patient": (2, 10),
+    }
+    lines = [*EXPORT_HEADER, *[record_line(subject, text, hadm=hadm) for text, (subject, hadm) in records.items()]]
+    entry = datetime(2100, 1, 1, 6)
+    visits = [{"subject_id": hadm_id // 10, "hadm_id": hadm_id, "intime": entry} for hadm_id in (10, 20, 21)]
+    tables = {"admissions": visits, "icustays": visits * 2, "noteevents": [{"row_id": -1, "text": "its own"}]}
+
+    def merge(**exports):
+        source = frames(spark, **tables, note_dump=export_lines(**exports))
+        return {row.text: row[:5] for row in ingestion.note_corpus_merge(spark, source, str(tmp_path)).collect()}
+
+    first = merge(b=lines)
+    assert first == {
+        "its own": (None, -1, -1, None, None),
+        "by its admission": ("b", 3, -2, 1, 10),
+        "by its stay": ("b", 4, -3, 1, 10),
+    }
+    rejected = StoredTable(spark, tmp_path / "merged_notes/quarantine").read().collect()
+    assert len(rejected) == 4 and all(row.reason == row.text for row in rejected)
+
+    earlier, amended = record_line(2, "new", hadm=20), record_line(1, "amended", hadm="")
+    again = merge(a=[*EXPORT_HEADER, earlier], b=lines, c=[*EXPORT_HEADER, amended])
+    row_ids = {text: row[2] for text, row in again.items()}
+    assert row_ids == {"its own": -1, "by its admission": -2, "amended": -3, "new": -4}
+    assert Tables(spark, Source({}, notes=str(tmp_path / "merged_notes/notes"))).notes.count() == 4
+
+
 def test_ingesting_a_folder_twice_leaves_each_record_once(spark, awkward, tmp_path):
     (tmp_path / "in").mkdir()
     for name, lines in awkward_exports().items():

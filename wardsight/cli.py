@@ -30,6 +30,7 @@ from wardsight.plans import (
 )
 from wardsight.session import build_session
 from wardsight.sources.database import Database
+from wardsight.sources.exports import ExportError
 from wardsight.sources.schemas import SchemaError
 from wardsight.sources.store import StoredTable
 from wardsight.sources.tables import MissingTableError, Source
@@ -81,7 +82,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(options.master)
     try:
         result = job(spark, source, **settings)
-    except (MissingTableError, SchemaError) as error:
+    except (ExportError, MissingTableError, SchemaError) as error:
         print(f"{parser.prog}: {error}", file=sys.stderr)
         return 1
     if options.result:
@@ -99,6 +100,7 @@ def build_parser() -> argparse.ArgumentParser:
     common.add_argument("--stop-words", help="text file with one stop word per line")
     common.add_argument("--exports", help="folder of note export files")
     common.add_argument("--topic-model", help="folder of a saved topic matrix")
+    common.add_argument("--notes", help="folder of stored notes to read instead of the noteevents table")
     common.add_argument("--result", help="folder in which to store the returned table; its first rows are shown anyway")
     common.add_argument("--master", help="Spark master, unless it is set for the application already")
 
@@ -154,4 +156,4 @@ def _source(options: argparse.Namespace) -> Source:
     if tables.startswith("jdbc:"):
         properties = json.loads(Path(options.jdbc_properties).read_text()) if options.jdbc_properties else {}
         tables = Database(tables, properties, options.jdbc_schema)
-    return Source(tables, options.stop_words, options.exports, options.topic_model)
+    return Source(tables, options.stop_words, options.exports, options.topic_model, options.notes)

@@ -64,6 +64,21 @@ QUALIFY row_number() OVER (
 ) = 1
 """
 
+MERGED_NOTES = f"""
+WITH entries AS (
+    SELECT subject_id, intime, min(hadm_id) AS entered FROM icustays GROUP BY ALL HAVING count(DISTINCT hadm_id) = 1
+)
+SELECT file_name, line_no AS source_no,
+       (SELECT least(min(row_id), 0) FROM noteevents) - row_number() OVER (ORDER BY file_name, line_no) AS row_id,
+       admissions.subject_id, admissions.hadm_id, chartdate, charttime, category, text
+FROM ({LATEST_NOTES}) AS exported
+LEFT JOIN entries USING (subject_id, intime)
+JOIN admissions ON admissions.hadm_id = coalesce(exported.hadm_id, entered)
+WHERE exported.subject_id IS NULL OR exported.subject_id = admissions.subject_id
+UNION ALL
+SELECT NULL, row_id, row_id, subject_id, hadm_id, chartdate, charttime, category, text FROM noteevents
+"""
+
 EXPORT_AUDIT = f"""
 WITH {_LINES}
 SELECT file_name, count(*) AS n_lines, count(*) FILTER (starts) AS n_records, count(*) FILTER (is_stray) AS n_stray,

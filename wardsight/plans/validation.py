@@ -6,11 +6,12 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardsight.functions.clinical import death_label, hours_between
 from wardsight.functions.text import counting_tokens
 from wardsight.operators import cohort, evaluation, sampling
 from wardsight.operators.calibration import calibrate
 from wardsight.operators.frames import small_table
-from wardsight.operators.ranking import top_per_group
+from wardsight.operators.ranking import running_sums, top_per_group
 from wardsight.operators.skew import lookup_join, per_group
 from wardsight.operators.topic_model import mean_features, topic_sums
 from wardsight.plans.shared import labelled_adults, linked_notes, stored_risk_model
@@ -84,6 +85,42 @@ def notes_auroc_by_horizon(
     return _for_each(small_table(spark, zip(sorted(set(horizons))), "horizon_hours int"), areas)
 
 
+def risk_alarm_backtest(
+    spark: SparkSession, source: SourceLike, coefficients: Sequence[float] | None = None, threshold: float = 0.0
+) -> DataFrame:
+    """Replay a stored notes model over past first stays, to see whom it would have flagged and how early.
+
+    A note becomes known when it is saved, or on entry if that is later, and counts if that is before the
+    stay ends. The risk is the mean score of the notes known so far, and the alarm goes off when it first
+    exceeds the threshold. ``lead_hours`` runs from the alarm to a death in that admission.
+    """
+    tables, period = Tables(spark, source), list(cohort.STAY_PERIOD)
+    lasting = cohort.first_stays(tables.stays).where("intime < outtime")
+    stays = materialise(lookup_join(lasting, tables.admissions.select("hadm_id", "deathtime"), "hadm_id"), "stays")
+    saved = tables.notes.select("hadm_id", "storetime", "text").dropna(subset=["hadm_id", "storetime"])
+    notes = lookup_join(saved, stays.select(*period).distinct(), "hadm_id").where("storetime < outtime")
+    known = notes.withColumn("moment", F.greatest("storetime", "intime"))
+    sums = topic_sums(known, stored_risk_model(tables, coefficients), *period, "moment")
+
+    minute = F.floor(hours_between("intime", "moment") * 60)
+    so_far = running_sums(sums.withColumn("sums", F.col("sums")[0]), period, "moment", minute, ["n_notes", "sums"])
+    risk = F.col("sums") / F.col("n_notes")
+    courses = so_far.groupBy(*period).agg(
+        F.max("n_notes").alias("n_notes"),
+        F.max(risk).alias("peak_risk"),
+        F.min(F.when(risk > threshold, F.col("moment"))).alias("alarm_time"),
+    )
+    return stays.join(courses, period, "left").select(
+        "stay_id",
+        "hadm_id",
+        death_label("deathtime").alias("label"),
+        F.coalesce("n_notes", F.lit(0)).alias("n_notes"),
+        "peak_risk",
+        "alarm_time",
+        hours_between("alarm_time", "deathtime").alias("lead_hours"),
+    )
+
+
 def model_auroc_difference(
     spark: SparkSession,
     source: SourceLike,
@@ -111,10 +148,10 @@ def approx_note_auroc(
     """Estimate, to within 0.01, how well single notes of each kind tell deaths from survivors."""
     tables = Tables(spark, source)
     model = stored_risk_model(tables, coefficients)
-    sums = topic_sums(linked_notes(tables), model, "note_id", "hadm_id", "category")
-    scored = sums.select("hadm_id", "category", F.col("sums")[0].alias("score"))
-    labelled = scored.join(cohort.labelled_admissions(tables.admissions), "hadm_id")
-    return evaluation.approximate_auroc(labelled, ["category"])
+    labels = cohort.labelled_admissions(tables.admissions).select("hadm_id", "label")
+    sums = topic_sums(lookup_join(linked_notes(tables), labels, "hadm_id"), model, "note_id", "label", "category")
+    scored = sums.select("label", "category", F.col("sums")[0].alias("score"))
+    return evaluation.approximate_auroc(scored, ["category"])
 
 
 def risk_term_explanations(
@@ -130,7 +167,7 @@ def risk_term_explanations(
 
     def explain(notes: DataFrame) -> DataFrame:
         tokens = notes.select("hadm_id", "n_notes", F.explode(counting_tokens("text", model.lowercase)).alias("term"))
-        used = lookup_join(tokens, raising, "term").groupBy("hadm_id", "n_notes", "term", "effect")
+        used = lookup_join(tokens, raising, "term", costly=True).groupBy("hadm_id", "n_notes", "term", "effect")
         contribution = F.col("n_occurrences") * F.col("effect") / F.col("n_notes")
         terms = used.agg(F.count("*").alias("n_occurrences")).withColumn("contribution", contribution)
 

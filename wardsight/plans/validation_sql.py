@@ -1,6 +1,6 @@
 """What the jobs that assess given classifiers return, in DuckDB's SQL."""
 
-from wardsight.plans.shared_sql import ADULTS, LABELLED, NOTE_SCORES, area_by_ranks, early_pairs
+from wardsight.plans.shared_sql import ADULTS, FIRST_STAYS, LABELLED, NOTE_SCORES, area_by_ranks, early_pairs
 
 _SCORED = f"""{ADULTS},
 scored AS (
@@ -51,6 +51,23 @@ SELECT horizon_hours, coalesce(n_dead, 0) AS n_dead, coalesce(n_alive, 0) AS n_a
 FROM horizons LEFT JOIN ({area_by_ranks("scored", "horizon_hours")}) USING (horizon_hours)
 """
 
+FIRST_ALARMS = f"""
+WITH {NOTE_SCORES}, {FIRST_STAYS},
+stays AS (
+    SELECT first_stays.*, deathtime FROM first_stays JOIN admissions USING (hadm_id) WHERE intime < outtime
+),
+risks AS (
+    SELECT stay_id, greatest(storetime, intime) AS moment,
+           avg(score) OVER (PARTITION BY stay_id ORDER BY moment) AS risk
+    FROM stays JOIN noteevents USING (hadm_id) JOIN note_scores ON note_id = row_id
+    WHERE storetime < outtime
+)
+SELECT stay_id, hadm_id, (deathtime IS NOT NULL)::INTEGER AS label, count(moment) AS n_notes, max(risk) AS peak_risk,
+       min(moment) FILTER (risk > 0) AS alarm_time, (epoch_us(deathtime) - epoch_us(alarm_time)) / 3.6e9 AS lead_hours
+FROM stays LEFT JOIN risks USING (stay_id)
+GROUP BY stay_id, hadm_id, deathtime
+"""
+
 EXACT_NOTE_AUROC = f"""
 WITH {NOTE_SCORES}, {LABELLED},
 scored AS (

@@ -28,12 +28,14 @@ class Source:
     stop_words: a text file with one stop word per line, instead of the ``stop_words`` table.
     exports: a folder of note export files, instead of the ``note_dump`` table.
     topic_model: the folder of a saved topic model, instead of the ``topic_weights`` table.
+    notes: the folder of a stored table of notes, which batch jobs read instead of ``noteevents``.
     """
 
     tables: str | Database | Mapping[str, DataFrame]
     stop_words: str | None = None
     exports: str | None = None
     topic_model: str | None = None
+    notes: str | None = None
 
 
 SourceLike = Source | str | Database | Mapping[str, DataFrame]
@@ -94,7 +96,11 @@ class Tables:
     @cached_property
     def notes(self) -> DataFrame:
         """One row per saved note, identified by ``note_id``."""
-        return self._for_many_reads("noteevents").withColumnRenamed("row_id", "note_id")
+        if self.source.notes is None:
+            notes = self._for_many_reads("noteevents")
+        else:
+            notes = conform(StoredTable(self.spark, self.source.notes).read(), "noteevents")
+        return notes.withColumnRenamed("row_id", "note_id")
 
     @cached_property
     def export_lines(self) -> DataFrame:
