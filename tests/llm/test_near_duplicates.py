@@ -34,7 +34,8 @@ def plain_links(sets, percent, may_link=lambda one, other: True):
     neighbours, groups = [[] for _ in sets], [{index} for index in range(len(sets))]
     for one, other in itertools.combinations(range(len(sets)), 2):
         overlap = len(sets[one] & sets[other])
-        if overlap and 100 * overlap >= percent * (len(sets[one]) + len(sets[other]) - overlap) and may_link(one, other):
+        union = len(sets[one]) + len(sets[other]) - overlap
+        if overlap and 100 * overlap >= percent * union and may_link(one, other):
             neighbours[one].append(other)
             neighbours[other].append(one)
             if groups[one] is not groups[other]:
@@ -48,7 +49,8 @@ def assert_as_plain(result, documents, width, percent):
     neighbours, groups = plain_links(sets, percent)
     firsts = [min({ids[member] for member in group} - {None}, default=None) for group in groups]
     expected = zip(ids, map(len, sets), firsts, map(len, neighbours), strict=True)
-    assert Counter(map(tuple, result.select("doc_id", "n_shingles", "component_id", "n_links").collect())) == Counter(expected)
+    found = result.select("doc_id", "n_shingles", "component_id", "n_links").collect()
+    assert Counter(map(tuple, found)) == Counter(expected)
 
 
 def families():
@@ -101,9 +103,19 @@ def test_families_and_odd_rows(spark):
 def test_roots_that_are_cut_into_many_blocks(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 8_000)
     monkeypatch.setattr(near_duplicates, "MAX_COMMON", 10)
+    monkeypatch.setattr(near_duplicates, "LARGE_ROOT", 5)
     assert_as_plain(jaccard_components(as_table(spark, families()), width=3, percent=70), families(), 3, 70)
 
 
+def test_a_crowd_of_close_copies_goes_to_tiles_only_to_meet_outsiders(spark, monkeypatch):
+    sent, cut = [], near_duplicates._tiles
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(near_duplicates, "_tiles", lambda seats: sent.append(cut(seats)) or sent[-1])
+    documents = numbered(edited(prose(0, 200), 1 if number > 9 else 4, number) for number in range(600))
+    assert_as_plain(jaccard_components(as_table(spark, documents)), documents, 5, 80)
+    assert sent[0].count() < 2 * len(documents)
+
+
 def test_the_sample_corpus(spark, medium_tables):
     assert_as_plain(queries.jaccard_join(spark, medium_tables), read_rows(medium_tables), 4, 85)
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardsight.llm.documents import settle
+from wardsight.llm.documents import join_back, row_count, settle
+from wardsight.operators.skew import salted_join
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -11,7 +12,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Loops are ignored. In every step each vertex merges into whichever of itself and its neighbours draws
     the lowest lot, so even a long chain is gone after logarithmically many steps. The choice is an
-    aggregate and the renaming a join; no neighbourhood is ever gathered.
+    aggregate and the renaming a salted join; no neighbourhood is ever gathered.
     """
     merges, edges = [], edges.select("a", "b").where("a <> b")
     while not merges or not edges.isEmpty():
@@ -19,13 +20,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
         # At first the lot is the vertex itself, which ends a star around its lowest vertex at once.
         lot = F.xxhash64("option", F.lit(len(merges))) if merges else F.col("option")
-        merges.append(settle(options.groupBy("vertex").agg(F.min_by("option", lot).alias("label")), "merges"))
+        choices = options.groupBy("vertex").agg(F.min_by("option", lot).alias("label"), row_count())
+        merges.append(settle(choices, "merges"))
         for end, other in ("ab", "ba"):
-            edges = edges.join(merges[-1].toDF(end, "label"), end).select(other, F.col("label").alias(end))
+            renamed = merges[-1].withColumnRenamed("vertex", end)
+            edges = salted_join(edges, renamed, [end], renamed).select(other, F.col("label").alias(end))
         edges = settle(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
 
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        followed = earlier.join(labels.toDF("label", "last"), "label", "left")
+    labels = merges.pop().drop("n_rows")
+    for earlier in (merge.drop("n_rows") for merge in reversed(merges)):
+        onward = earlier.groupBy("label").agg(row_count()).join(labels.toDF("label", "last"), "label")
+        followed = join_back(earlier, onward, "label", how="left")
         labels = followed.select("vertex", F.coalesce("last", "label").alias("label"))
     return labels

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardsight.llm.words import RUN_BYTES, short_runs
-from wardsight.operators.skew import spread
+from wardsight.operators import skew
 from wardsight.sources.files import join_path
 from wardsight.sources.scratch import materialise
 
@@ -52,6 +52,19 @@ def join_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     return docs.withColumn(key, document_key()).join(packed, key, "left").drop(key)
 
 
+def row_count() -> Column:
+    """The aggregate ``n_rows``."""
+    return F.count("*").alias("n_rows")
+
+
+def join_back(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join rows to a summary that has one row per key and counts their ``n_rows``. Hot keys are salted."""
+    stored = settle(summary, "summary")
+    if stored.where(F.col("n_rows") > skew.HOT_ROWS).isEmpty():
+        return rows.join(stored.drop("n_rows"), list(keys), how)
+    return skew.salted_join(rows, stored.drop("n_rows"), keys, stored, how)
+
+
 def with_text_results(
     docs: DataFrame, compute: Callable[..., Columns], schema: str, *more: Column, run_bytes: int = RUN_BYTES
 ) -> DataFrame:
@@ -66,7 +79,7 @@ def with_text_results(
     # Spark would otherwise call the function a second time for a filter on its result.
     once = F.arrow_udf(on_batch, struct).asNondeterministic()
     name = spare_name()
-    computed = spread(docs).withColumn(name, once(F.col("text").cast("string"), *more))
+    computed = skew.spread(docs).withColumn(name, once(F.col("text").cast("string"), *more))
     return computed.withColumns({field: F.col(name)[field] for field in struct.names}).drop(name)
 
 
@@ -81,7 +94,7 @@ def rows_from_texts(
             for run in short_runs(batch["text"], run_bytes):
                 yield as_batch(compute(batch[run]), arrow_schema)
 
-    return spread(docs).mapInArrow(on_batches, schema)
+    return skew.spread(docs).mapInArrow(on_batches, schema)
 
 
 def frequent_values(

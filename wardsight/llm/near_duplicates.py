@@ -2,8 +2,9 @@
 
 Spark keeps the top of the forest. Every distinct set has a few key shingles, chosen so that linked sets
 always share one. Sets that share keys gather under a root, whose signature is the union of their keys
-and the range of their sizes, and a join on the keys finds the roots that a set can have links in. Roots
-are cut into blocks of bounded size. Each remaining pair of blocks goes to a task, which builds the lower
+and the range of their sizes, and a join on the keys finds the roots that a set can have links in. The
+close copies under a large root are linked as a whole, by a bound on their overlap. What remains is cut
+into blocks of bounded size, and each pair of blocks that must meet goes to a task, which builds the lower
 levels and traverses them (:mod:`wardsight.llm.signature_trees`).
 
 Shingles and sets are compared by 64-bit fingerprints.
@@ -15,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.llm import words as W
@@ -25,18 +26,24 @@ from wardsight.llm.documents import (
     Columns,
     document_key,
     frequent_values,
+    join_back,
     keyed_texts,
+    row_count,
     settle,
     spare_name,
     with_text_results,
 )
 from wardsight.llm.signature_trees import link_sets
 from wardsight.operators.ranking import top_per_group
+from wardsight.operators.skew import salted_join
 
 # A block holds about this much text. A set counts as at least so long, which bounds their number too.
 BLOCK_BYTES = 2**22
 _LEAST_SET_BYTES = 1_000
 
+# A root with more sets than this is searched for a clique.
+LARGE_ROOT = 64
+
 # Up to so many shingles that are seen this often count as boilerplate, and are used as keys last.
 COMMON = 4
 MAX_COMMON = 500_000
@@ -44,6 +51,8 @@ MAX_COMMON = 500_000
 # A set offers this percentage of its shingles beyond those needed to meet every partner once.
 _SPARE_PERCENT = 5
 
+_EDGES = "a long, b long, n_links long"
+
 
 def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Per row: ``doc_id``, ``text_key``, ``n_shingles``, ``component_id``, ``n_links`` and ``is_first``.
@@ -67,19 +76,16 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     order = F.struct(F.isnull("doc_id").alias("unnamed"), F.struct(*KEY).alias("key"))
     sets = rows.where("size > 0").groupBy("set_id", "size")
     sets = sets.agg(F.count("*").alias("copies"), F.max("n_bytes").alias("n_bytes"), F.min(order).alias("first"))
-    members = settle(_plant(_key_shingles(rows, percent)).join(sets, "set_id"), "members")
-    tiles = _fill_tiles(texts, members, settle(_tiles(members, percent), "tiles"))
-    linked = tiles.groupBy("tile").applyInArrow(lambda tile: shingler.join_tile(tile), "a long, b long, n_links long")
-    linked = settle(linked, "links")
+    members = _with_texts(_plant(_key_shingles(rows, percent)).join(sets, "set_id"), texts)
+    linked = settle(_links(members, shingler), "links")
 
     labelled = sets.join(connected_components(linked).toDF("set_id", "label"), "set_id", "left")
     labelled = labelled.join(linked.groupBy("a").sum("n_links").toDF("set_id", "n_links"), "set_id", "left")
-    labelled = labelled.selectExpr(
-        "set_id", "first", "coalesce(label, set_id) AS label", "coalesce(n_links, 0) + copies - 1 AS n_links"
-    )
-    labelled = settle(labelled, "components")
-    leaders = labelled.groupBy("label").agg(F.min("first").alias("leader"))
-    worded = rows.where("size > 0").join(labelled.join(leaders, "label"), "set_id")
+    label, n_links = F.coalesce("label", "set_id"), F.expr("coalesce(n_links, 0) + copies - 1")
+    labelled = settle(labelled.withColumns({"label": label, "n_links": n_links}).drop("size"), "components")
+    leaders = labelled.groupBy("label").agg(F.min("first").alias("leader"), row_count())
+    led = join_back(labelled, leaders, "label").withColumnRenamed("copies", "n_rows")
+    worded = join_back(rows.where("size > 0"), led.select("set_id", "leader", "n_links", "n_rows"), "set_id")
     wordless = rows.where("size = 0").withColumns({"leader": order, "n_links": F.lit(0).cast("long")})
     return worded.unionByName(wordless, allowMissingColumns=True).select(
         *KEY,
@@ -137,6 +143,11 @@ class _Shingler:
             "offered": W.as_lists(_sorted_runs(places, sizes)[W.ranges(bounds[:-1], n_offered)], n_offered),
         }
 
+    def list_sets(self, texts: pa.Array) -> Columns:
+        """Each text's ``shingles``."""
+        shingles, sizes = self.sets(texts)
+        return {"shingles": W.as_lists(shingles.view(np.int64), sizes)}
+
     def join_tile(self, members: pa.Table) -> pa.Table:
         """For each set ``a`` with links in a pair of blocks: their number, and the lowest set ``b`` they lead to."""
         members = members.sort_by("set_id")
@@ -160,9 +171,9 @@ def _key_shingles(rows: DataFrame, percent: int) -> DataFrame:
     """
     sets = rows.select("set_id", "size", "offered").distinct()
     offers = sets.select("set_id", "size", F.explode("offered").alias("shingle"))
-    shared = offers.groupBy("shingle").count().where("count > 1")
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
-    ranked = offers.join(shared, "shingle").groupBy("set_id", "size").agg(rarest_first.alias("shared"))
+    shared = join_back(offers, _holders(offers).withColumn("n_holders", F.col("n_rows")), "shingle")
+    rarest_first = F.sort_array(F.collect_list(F.struct("n_holders", "shingle")))["shingle"]
+    ranked = shared.groupBy("set_id", "size").agg(rarest_first.alias("shared"))
     n_certain = F.expr(f"({_SPARE_PERCENT} * (({percent:d} * size + 99) DIV 100) + 99) DIV 100").cast("int")
     keys = F.slice("shared", 1, F.greatest(F.size("shared") - n_certain + 1, F.lit(0)))
     return settle(ranked.select("set_id", F.explode(keys).alias("shingle")), "keys")
@@ -170,31 +181,87 @@ def _key_shingles(rows: DataFrame, percent: int) -> DataFrame:
 
 def _plant(keys: DataFrame) -> DataFrame:
     """Each set's ``keys`` that are another's too, and its ``root``: the lowest set that it shares one with."""
-    holders = keys.groupBy("shingle").agg(F.min("set_id").alias("lowest"), F.count("*").alias("n")).where("n > 1")
-    sets = keys.join(holders, "shingle").groupBy("set_id")
+    sets = join_back(keys, _holders(keys, F.min("set_id").alias("lowest")), "shingle").groupBy("set_id")
     return sets.agg(F.min("lowest").alias("root"), F.collect_list("shingle").alias("keys"))
 
 
-def _tiles(members: DataFrame, percent: int) -> DataFrame:
-    """Each set's ``tile``s: the pairs of its block with those of the roots that admit it by key and size."""
-    roots = members.groupBy("root").agg(F.ceil(F.sum("n_bytes") / BLOCK_BYTES).alias("n_blocks"))
-    keys = members.select("set_id", "size", "root", F.explode("keys").alias("shingle"))
-    signatures = keys.groupBy("shingle", F.col("root").alias("host"))
-    signatures = signatures.agg(F.min("size").alias("min_size"), F.max("size").alias("max_size"))
-    sizes_fit = f"100 * size >= {percent:d} * min_size AND 100 * max_size >= {percent:d} * size"
-    visits = keys.join(signatures, "shingle").where(sizes_fit).select("set_id", "root", "host").distinct()
-    pairs = visits.join(roots, "root").join(roots.toDF("host", "n_host_blocks"), "host").selectExpr(
-        "set_id",
-        "xxhash64(root, pmod(set_id, n_blocks)) AS own",
-        "explode(transform(sequence(0L, n_host_blocks - 1), number -> xxhash64(host, number))) AS other",
+def _holders(postings: DataFrame, *aggregates: Column) -> DataFrame:
+    """The shingles that several sets have."""
+    return postings.groupBy("shingle").agg(row_count(), *aggregates).where("n_rows > 1")
+
+
+def _with_texts(sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give each set one of its texts, which takes less room than its shingles."""
+    wanted = settle(sets.withColumn("key", F.col("first.key")).drop("first"), "wanted-sets")
+    found = texts.select(F.struct(*KEY).alias("key"), "text").join(wanted, "key", "left_semi")
+    return settle(settle(found, "wanted-texts").distinct().join(wanted, "key"), "members")
+
+
+def _links(members: DataFrame, shingler: _Shingler) -> DataFrame:
+    """Edges from ``a`` to ``b`` that connect the linked sets, and parts of each ``a``'s ``n_links``."""
+    marked = members.drop("text").join(_cliques(members, shingler), "set_id", "left")
+    root = F.expr("IF(clique IS NULL, root, root - 1)")
+    marked = settle(marked.withColumn("root", root), "rooted-sets")
+    cliques = marked.where("clique IS NOT NULL")
+    totals = cliques.groupBy("clique").agg(F.min("set_id").alias("b"), F.sum("copies").alias("total"), row_count())
+    certain = join_back(cliques, totals, "clique").selectExpr("set_id AS a", "b", "total - copies AS n_links")
+
+    tiles = members.select("set_id", "copies", "text").join(_tiles(_seats(marked, shingler.percent)), "set_id")
+    return tiles.groupBy("tile").applyInArrow(lambda tile: shingler.join_tile(tile), _EDGES).union(certain)
+
+
+def _cliques(members: DataFrame, shingler: _Shingler) -> DataFrame:
+    """The sets of each large root that are certainly all linked with each other, as ``(set_id, clique)``.
+
+    The root's core is what most of its sets have. Two sets share all of it but what either lacks, so
+    any two are linked if each uses up no more than half of what the threshold allows.
+    """
+    roots = members.groupBy("root").agg(row_count(), F.count("*").alias("n_sets")).where(F.col("n_sets") > LARGE_ROOT)
+    crowds = join_back(members.select("set_id", "root", "size", "text"), roots, "root")
+    sets = settle(with_text_results(crowds, shingler.list_sets, "shingles array<long>").drop("text"), "crowds")
+    votes = sets.select("root", "n_sets", F.explode("shingles").alias("shingle"))
+    majority = votes.groupBy(*votes.columns).count().where("2 * count > n_sets")
+    cores = majority.groupBy("root", "n_sets").agg(F.collect_list("shingle")).toDF("root", "n_rows", "core")
+    least_overlap = 2 * F.size(F.array_intersect("shingles", "core")).cast("long") - F.size("core")
+    is_close = 100 * least_overlap >= shingler.percent * (2 * F.col("size") - least_overlap)
+    return join_back(sets, cores, "root").where(is_close).selectExpr("set_id", "root AS clique")
+
+
+def _seats(members: DataFrame, percent: int) -> DataFrame:
+    """The ``meeting``s that each set attends, because some root's signature admits it by key and size.
+
+    A root holds one meeting among its own sets, unless it is a clique, and one of its own sets with the
+    guests from all higher roots, which sit ``on_left``. A large root's number is the least of many, so
+    it is nearly always the host, and its sets aren't sent to every small neighbour.
+    """
+    keys = members.withColumn("shingle", F.explode("keys")).drop("keys")
+    signatures = keys.groupBy("shingle", F.col("root").alias("other"))
+    signatures = settle(signatures.agg(F.min("size").alias("least"), F.max("size").alias("most"), row_count()), "roots")
+    counts = signatures.groupBy("shingle").agg(F.sum("n_rows").alias("n_rows"))
+    admitted = salted_join(keys, signatures, ["shingle"], counts).where(
+        f"100 * size >= {percent:d} * least AND 100 * most >= {percent:d} * size AND (root <> other OR clique IS NULL)"
     )
-    return pairs.selectExpr(
-        "set_id", "array_sort(array(own, other)) AS tile", "IF(own = other, NULL, own < other) AS on_left"
+    seats = admitted.selectExpr(
+        "set_id",
+        "n_bytes",
+        "struct(least(root, other) AS host, root = other AS is_private) AS meeting",
+        "IF(root = other, NULL, root > other) AS on_left",
     )
+    return settle(seats.distinct(), "seats")
+
 
+def _tiles(seats: DataFrame) -> DataFrame:
+    """Cut each side of a meeting into blocks; a ``tile`` is a block of the one side with a block of the other."""
 
-def _fill_tiles(texts: DataFrame, members: DataFrame, tiles: DataFrame) -> DataFrame:
-    """Send one text of each set to its tiles. Texts are smaller than their shingles."""
-    wanted = members.select("first.key", "set_id", "copies")
-    found = texts.select(F.struct(*KEY).alias("key"), "text").join(wanted, "key").drop("key")
-    return found.dropDuplicates(["set_id"]).join(tiles, "set_id")
+    def n_blocks(side: str) -> Column:
+        return F.ceil(F.sum(F.when(F.expr(side), F.col("n_bytes"))) / BLOCK_BYTES)
+
+    sides = n_blocks("on_left IS NOT FALSE").alias("n_left"), n_blocks("on_left IS NOT TRUE").alias("n_right")
+    pairs = join_back(seats, seats.groupBy("meeting").agg(*sides, row_count()).dropna(), "meeting").selectExpr(
+        "*",
+        "pmod(xxhash64(set_id), IF(on_left, n_left, n_right)) AS own",
+        "explode(sequence(0L, IF(on_left, n_right, n_left) - 1)) AS other",
+    )
+    placed = pairs.withColumn("on_left", F.expr("coalesce(on_left, IF(own = other, NULL, own < other))"))
+    blocks = "IF(on_left, array(own, other), array(other, own))"
+    return settle(placed.selectExpr("set_id", "on_left", f"struct(meeting, {blocks} AS blocks) AS tile"), "tiles")
