@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import as_table, numbered, prose, rows_of
+from tests.llm.corpora import BENCHMARK, as_table, numbered, prose, rows_of
 from wardsight.llm.decontamination import find_contamination
 from wardsight.llm.languages import identify_languages, train_tagger
 from wardsight.llm.line_templates import drop_template_lines
@@ -21,7 +21,7 @@ OPERATORS = {
     "quality": assess_quality,
     "secrets": find_secrets,
     "passages": remove_repeated_passages,
-    "leaks": lambda docs: find_contamination(docs, docs.sparkSession.createDataFrame([(1, PASSAGE)], ["item_id", "text"])),
+    "leaks": lambda docs: find_contamination(docs, as_table(docs.sparkSession, [{"text": PASSAGE}], BENCHMARK)),
     "lines": drop_template_lines,
     "tokens": lambda docs: count_tokens(docs, UnigramVocabulary({"ka": -1.0})),
     "mix": lambda docs: mixed_texts(docs, plan_mixture(docs, {"web": 1})),

@@ -42,7 +42,8 @@ def test_the_heaviest_subsequence_is_that_of_all_subsequences(item, text):
 def test_the_randomised_svd_equals_a_dense_one(spark):
     chance = random.Random(0)
     terms = [f"t{number}" for number in range(60)]
-    texts = [" ".join(chance.choices(terms[number % 4 * 8 :][:8], k=20) + chance.choices(terms, k=2)) for number in range(90)]
+    themes = [terms[number % 4 * 8 :][:8] for number in range(90)]
+    texts = [" ".join(chance.choices(theme, k=20) + chance.choices(terms, k=2)) for theme in themes]
     vocabulary = pd.Index(W.plain_words(pa.array(terms)).hashes())
     corpus, items = as_table(spark, numbered(texts[:60])), as_table(spark, numbered(texts[60:]))
     space = latent_space.fit_space(corpus, items, vocabulary, rank=4, fit_passages=1000, seed=0)
@@ -85,7 +86,8 @@ def test_quotes_and_paraphrases_leak_but_shared_words_do_not(spark):
 
 def test_a_space_of_low_rank_recalls_what_checking_every_pair_finds(spark):
     items = [prose(("item", number), 15 + number % 40) for number in range(150)]
-    texts = [embedded(edited(item, number % 4 * len(item.split()) // 12, 0), number) for number, item in enumerate(items)]
+    reworded = [edited(item, number % 4 * len(item.split()) // 12, 0) for number, item in enumerate(items)]
+    texts = [embedded(passage, number) for number, passage in enumerate(reworded)]
     docs, benchmark = as_table(spark, numbered(texts[::2])), benchmark_of(spark, items)
     searched, exhaustive = (
         set(find_contamination(docs, benchmark, search).selectExpr("doc_id", "explode(leaks.item_id)").collect())
@@ -97,8 +99,8 @@ def test_a_space_of_low_rank_recalls_what_checking_every_pair_finds(spark):
 
 def test_odd_rows_and_a_benchmark_in_several_blocks(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 400)
-    items = [(1, prose("shared", 30)), (2, prose("long", 180_000)[-200:]), (None, prose(1015, 20)), (4, None), (5, "?!")]
-    benchmark = spark.createDataFrame(items * 2, "item_id long, text string")
+    items = [(1, prose("shared", 30)), (2, prose("long", 180_000)[-200:]), (None, prose(1015, 20))]
+    benchmark = spark.createDataFrame(items * 2 + [(4, None), (5, "?!")], "item_id long, text string")
     rows = rows_of(find_contamination(as_table(spark, odd_documents()), benchmark))
     assert len(rows) == len(odd_documents())
     leaks = Counter((row["doc_id"], leak["item_id"]) for row in rows for leak in row["leaks"])

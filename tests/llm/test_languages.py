@@ -23,8 +23,7 @@ from wardsight.llm.languages import identify_languages, train_tagger
 
 
 def labelled():
-    languages = itertools.cycle(SYLLABLES)
-    return [document(number, prose(number, 80, lang), lang) for number, lang in zip(range(120), languages, strict=False)]
+    return [document(number, prose(number, 80, lang), lang) for number, lang in enumerate([*SYLLABLES] * 40)]
 
 
 @pytest.fixture(scope="module")

@@ -5,8 +5,8 @@ import re
 from collections import Counter, defaultdict
 
 from tests.llm.corpora import as_table, by_id, document, numbered, odd_documents, prose, read_rows, rows_of, words_of
-from tests.settings import physical_plan
-from wardsight.llm import line_templates, queries
+from tests.settings import physical_plan, record_written_plans
+from wardsight.llm import queries
 from wardsight.llm.line_templates import TemplateTree, drop_template_lines
 
 NAMES = "ada bob cyd dee eli fay gus hal".split()
@@ -17,6 +17,10 @@ def masked(line):
     return tuple(tokens if any(not re.search("[0-9@]|://", word) for word in words_of(line)) else words_of(line))
 
 
+def fields_of(tokens, depth):
+    return [(position, token) for position, token in enumerate(tokens) if position >= depth and token != "<*>"]
+
+
 def plain_cleaning(texts, tree):
     """Each text without its recurring lines."""
     leaves, recurring = defaultdict(set), set()
@@ -24,12 +28,13 @@ def plain_cleaning(texts, tree):
         for tokens in filter(None, map(masked, text.split("\n"))):
             leaves[len(tokens), tokens[: tree.depth]].add((text, tokens))
     for lines in leaves.values():
-        fields = {tokens: [field for field in enumerate(tokens) if field[0] >= tree.depth and field[1] != "<*>"] for _, tokens in lines}
+        fields = {tokens: fields_of(tokens, tree.depth) for _, tokens in lines}
         votes = Counter(field for _, tokens in lines for field in fields[tokens])
+        needed = max(tree.min_documents, tree.support * len(lines))
         templates = defaultdict(set)
         for text, tokens in lines:
             templates[tokens].add((text, tokens))
-            fixed = [field for field in fields[tokens] if votes[field] >= max(tree.min_documents, tree.support * len(lines))]
+            fixed = [field for field in fields[tokens] if votes[field] >= needed]
             if len(fixed) >= max(tree.min_constants, tree.similarity * len(fields[tokens])):
                 templates[frozenset(fixed)].add((text, tokens))
         for users in templates.values():
@@ -79,8 +84,7 @@ def test_crowded_leaves_and_odd_rows(spark, as_if_large):
 
 
 def test_the_sample_corpus_is_cleaned_without_python_in_tasks(spark, medium_tables, monkeypatch):
-    plans, settle = [], line_templates.settle
-    monkeypatch.setattr(line_templates, "settle", lambda rows, name: plans.append(physical_plan(rows)) or settle(rows, name))
+    plans = record_written_plans(monkeypatch)
     result = queries.line_dedup(spark, medium_tables)
     assert_as_plain(result, read_rows(medium_tables))
     assert not re.search("Python|Pandas|Arrow|RDD", "".join([*plans, physical_plan(result)]))

@@ -80,7 +80,8 @@ def test_secrets_equal_one_search_per_rule(spark):
     chance = random.Random(0)
     parts = [*EXAMPLES.values(), "token", "SECRET", "ſecret", "toKen", "=", ": ", "'", " ", "é😀", "AKIA", "abcdef01"]
     texts = ["".join(chance.choices(parts, k=chance.randint(1, 12))) for _ in range(1500)]
-    texts += ["token=secret: swallowed-by-a-short-match", "01234567", "89abcdef", "0" * 5000, "token" + " " * 900 + "=x" * 9]
+    texts += ["token=secret: swallowed-by-a-short-match", "01234567", "89abcdef"]
+    texts += ["0" * 5000, "token" + " " * 900 + "=x" * 9]
     documents = numbered(texts, 2000) + odd_documents()
     rows = rows_of(find_secrets(as_table(spark, documents)))
     assert len(rows) == len(documents)

@@ -13,8 +13,9 @@ from tests.llm.corpora import as_table, by_id, numbered, odd_documents, read_row
 from wardsight.llm import queries, token_counting
 from wardsight.llm.token_counting import PieceCounter, UnigramVocabulary, count_tokens
 
-# Few different whole scores make ties common.
-SCORES = st.dictionaries(st.text("abé▁", min_size=1, max_size=4), st.integers(-4, -1).map(float), min_size=1, max_size=14)
+# Few different pieces and whole scores make ties common.
+PIECES = st.text("abé▁", min_size=1, max_size=4)
+SCORES = st.dictionaries(PIECES, st.integers(-4, -1).map(float), min_size=1, max_size=14)
 TEXTS = st.text("abé▁😀", min_size=1, max_size=25)
 
 
