@@ -20,8 +20,13 @@ TEXTS = st.text("abé▁😀", min_size=1, max_size=25)
 
 
 @pytest.fixture(scope="module")
-def vocabulary():
-    return UnigramVocabulary.from_sentencepiece(Path(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
+def model_file():
+    return Path(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)
+
+
+@pytest.fixture(scope="module")
+def vocabulary(model_file):
+    return UnigramVocabulary.from_sentencepiece(model_file)
 
 
 def library_model(scores, byte_fallback):
@@ -29,6 +34,22 @@ def library_model(scores, byte_fallback):
     return Unigram([*reserved, *scores.items()], unk_id=0, byte_fallback=byte_fallback)
 
 
+def sentencepiece_model(scores, like=None):
+    """A unigram model with these scores, and otherwise with the settings of a model file or the plainest."""
+    model = pytest.importorskip("sentencepiece.sentencepiece_model_pb2").ModelProto()
+    if like:
+        model.ParseFromString(like.read_bytes())
+    else:
+        model.normalizer_spec.add_dummy_prefix = model.normalizer_spec.remove_extra_whitespaces = False
+        model.pieces.add(piece="<unk>", type="UNKNOWN")
+        for piece in scores:
+            model.pieces.add(piece=piece)
+    model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
+    for entry in model.pieces:
+        entry.score = scores.get(entry.piece, 0)
+    return SentencePieceProcessor(model_proto=model.SerializeToString())
+
+
 def test_a_tie_goes_to_the_longer_last_piece_even_if_it_takes_more_pieces():
     scores = {"a": -1.0, "b": -1.0, "cd": -2.0, "abc": -3.0, "d": -1.0, "c": -9.0}
     assert PieceCounter(UnigramVocabulary(scores)).count("abcd") == len(["a", "b", "cd"])
@@ -45,13 +66,7 @@ def test_counts_equal_those_of_the_tokenizers_library(scores, text, byte_fallbac
 @given(SCORES, TEXTS)
 @settings(deadline=None, max_examples=300)
 def test_counts_equal_those_of_sentencepiece(scores, text):
-    model = pytest.importorskip("sentencepiece.sentencepiece_model_pb2").ModelProto()
-    model.normalizer_spec.add_dummy_prefix = model.normalizer_spec.remove_extra_whitespaces = False
-    model.pieces.add(piece="<unk>", type="UNKNOWN")
-    for piece, score in scores.items():
-        model.pieces.add(piece=piece, score=score)
-    tokenizer = SentencePieceProcessor(model_proto=model.SerializeToString())
-    assert PieceCounter(UnigramVocabulary(scores)).count(text) == len(tokenizer.encode(text))
+    assert PieceCounter(UnigramVocabulary(scores)).count(text) == len(sentencepiece_model(scores).encode(text))
 
 
 def test_the_memory_of_words_stays_bounded(monkeypatch):
@@ -70,7 +85,10 @@ def test_odd_rows_with_a_public_vocabulary(spark, vocabulary):
         assert row["n_tokens"] == (len(model.tokenize("▁" + row["text"].replace(" ", "▁"))) if row["text"] else 0)
 
 
-def test_the_sample_corpus(spark, small_tables, vocabulary):
-    model, rows = library_model(vocabulary.scores, byte_fallback=True), by_id(queries.token_counts(spark, small_tables))
+def test_the_sample_corpus_against_both_libraries(spark, small_tables, model_file, vocabulary):
+    one = library_model(vocabulary.scores, byte_fallback=True)
+    other = sentencepiece_model(vocabulary.scores, model_file)
+    rows = by_id(queries.token_counts(spark, small_tables))
     for row in read_rows(small_tables):
-        assert rows[row["doc_id"]]["n_tokens"] == len(model.tokenize(vocabulary.normalise(row["text"])))
+        n_tokens, text = rows[row["doc_id"]]["n_tokens"], row["text"]
+        assert n_tokens == len(one.tokenize(vocabulary.normalise(text))) == len(other.encode(text))

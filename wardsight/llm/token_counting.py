@@ -6,7 +6,7 @@ just two numbers to each position: the best score, and how many pieces the best
 
 import math
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import ahocorasick
@@ -40,17 +40,28 @@ class UnigramVocabulary:
     def from_sentencepiece(cls, model_file: str) -> "UnigramVocabulary":
         """The pieces, scores and normaliser of a model file on the submitting machine.
 
-        A model that was trained for byte-pair merging is read as a unigram vocabulary too. Counts are
-        then those of its best-scoring pieces, which needn't be the ones that merging arrives at.
+        A model that was trained for byte-pair merging has whole-numbered ranks instead of log-probabilities,
+        so its pieces get :func:`zipf_scores`. Its own merging may arrive at other pieces than these do.
         """
         model = SentencePieceProcessor(model_file=str(model_file))
         ids = range(model.get_piece_size())
         reserved = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
         ordinary = [piece for piece in ids if not any(is_kind(piece) for is_kind in reserved)]
         scores = {model.id_to_piece(piece): model.get_score(piece) for piece in ordinary}
+        if all(score.is_integer() for score in scores.values()):
+            scores = zipf_scores(list(scores))
         return cls(scores, lambda text: model.normalize(text), any(map(model.is_byte, ids)))
 
 
+def zipf_scores(pieces: Sequence[str]) -> dict[str, float]:
+    """Log-probabilities by Zipf's law for pieces in order of frequency.
+
+    They are multiples of 1/16, which add up without rounding, so all tokenizers see the same ties.
+    """
+    total = sum(1 / rank for rank in range(1, len(pieces) + 1))
+    return {piece: -round(16 * math.log(rank * total)) / 16 for rank, piece in enumerate(pieces, start=1)}
+
+
 def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     """Add ``n_tokens``: the pieces in the best-scoring segmentation of the whole text, without end marks.
 
