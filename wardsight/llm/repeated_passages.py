@@ -8,6 +8,7 @@ shuffled about three times instead of once for every window that covers it.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,7 @@ from wardsight.llm.documents import (
     spare_name,
     with_text_results,
 )
+from wardsight.operators.frames import stack
 
 # A minimiser that turns up in so many different surroundings is crowded. The windows of the most
 # crowded ones are dealt out one by one, by their own fingerprints.
@@ -39,12 +41,13 @@ _SPANS = "doc_id long, text_key long, start int, end int"
 _PACKING_DICTIONARY_BYTES = 2**15
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 20, minimiser: int = 4) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 20, minimiser: int = 4, n_passes: int = 2) -> DataFrame:
     """Take out of ``text`` every word in a window whose words also start earlier in the corpus.
 
     Earlier means in a document with a smaller id, or further up in the same one; all windows are judged
     on the input. A word goes together with the white space after it. The result adds ``n_words``,
-    ``n_removed`` and the ``removed`` ranges of words. ``minimiser`` only affects the speed.
+    ``n_removed`` and the ``removed`` ranges of words. ``minimiser`` only affects the speed. The buckets
+    are worked off in ``n_passes``, which divides the disk that their shuffle takes.
 
     A null text stays null, and a text shorter than a window is left alone. Null ids come last, texts
     that share an id are ordered by their fingerprints, and wholly repeated rows are one document.
@@ -52,8 +55,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, minimiser: int =
     texts = keyed_texts(docs)
     windows = _Windows(window, min(minimiser, window), pd.Index([], np.uint64), _packing_dictionary(texts))
     windows = replace(windows, crowded=frequent_values(texts, windows.buckets, CROWDED, MAX_CROWDED))
-    records = rows_from_texts(texts, windows.pack, f"{_SPANS}, bucket long, packed binary")
-    spans = records.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(windows.count, _SPANS)
+
+    def repeated_spans(number: int) -> DataFrame:
+        pack = partial(windows.pack, number, n_passes)
+        records = rows_from_texts(texts, pack, f"{_SPANS}, bucket long, packed binary").repartition("bucket")
+        return settle(records.sortWithinPartitions("bucket").mapInArrow(windows.count, _SPANS), "spans")
+
+    spans = stack(map(repeated_spans, range(n_passes)))
     repeats = spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     found = spare_name()
@@ -95,16 +103,16 @@ class _Windows:
         _, windows, buckets = self._deal(docs)
         return buckets[windows.runs(windows.first, buckets)[0]]
 
-    def pack(self, docs: pa.RecordBatch) -> Columns:
-        """The super-k-mers of some documents. Repeats among these documents travel as bare spans."""
+    def pack(self, number: int, n_passes: int, docs: pa.RecordBatch) -> Columns:
+        """One pass's super-k-mers. Repeats among these very documents travel in the first, as bare spans."""
         words, windows, buckets = self._deal(docs)
-        firsts, lasts = windows.runs(windows.first, buckets)
+        firsts, lasts = windows.runs(windows.first & (buckets % n_passes == number), buckets)
         compress = zstandard.ZstdCompressor(1, self._dictionary(), write_dict_id=False).compress
         begins, ends = words.starts[windows.starts[firsts]], words.ends[windows.starts[lasts] + self.width - 1]
         content = words.data.tobytes()
         packed = [compress(content[begin:end]) for begin, end in zip(begins.tolist(), ends.tolist(), strict=True)]
 
-        known_firsts, known_lasts = windows.runs(windows.later)
+        known_firsts, known_lasts = windows.runs(windows.later & (number == 0))
         spans = self._spans(docs, windows, np.append(firsts, known_firsts), np.append(lasts, known_lasts))
         known = spans[len(firsts) :]
         anywhere = known["doc_id"].fill_null(0).to_numpy() ^ known["text_key"].to_numpy()
