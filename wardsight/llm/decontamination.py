@@ -146,15 +146,18 @@ class _Index:
         end = min(first + PASSAGE_WORDS + _CONTEXT_WORDS, self.bounds[item + 1])
         near = text[max(place - (first - start) - PASSAGE_WORDS, 0) : place + 2 * PASSAGE_WORDS + end - first]
         matches, weights = self.hashes[start:end, None] == near, self.weights[start:end]
-        longest_run = _longest_common_run(matches)
-        is_quoted = longest_run >= min(rules.min_run, len(weights))
-        most = weights[matches.any(axis=1)].sum() / weights.sum()
-        if not is_quoted and (len(weights) < rules.min_run or most < min(rules.min_lcs, rules.min_lcs_with_answer)):
+
+        # Most candidates fail on which words are there at all, whatever their order.
+        present, needed_run = matches.any(axis=1), min(rules.min_run, len(weights))
+        may_be_quoted = b"\x01" * needed_run in present.tobytes()
+        if not may_be_quoted and weights.dot(present) < min(rules.min_lcs, rules.min_lcs_with_answer) * weights.sum():
             return None
 
         lcs, answer = round(heaviest_common_subsequence(matches, weights) / weights.sum(), 6), self.answers[item]
         answer_found = bool(W.window_hashes(answer, len(answer))[0] in W.window_hashes(near, len(answer)))
-        is_leak = is_quoted or lcs >= rules.min_lcs or (answer_found and lcs >= rules.min_lcs_with_answer)
+        is_retold = lcs >= rules.min_lcs or (answer_found and lcs >= rules.min_lcs_with_answer)
+        longest_run = _longest_common_run(matches)
+        is_leak = longest_run >= needed_run or (is_retold and len(weights) >= rules.min_run)
         return (lcs, longest_run, answer_found) if is_leak else None
 
 
