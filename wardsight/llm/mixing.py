@@ -65,7 +65,7 @@ def plan_mixture(
     spark = docs.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long")
     texts = spread(keyed_texts(docs, F.col("source").cast("string").alias("source")))
-    sized = settle(texts.withColumn("size", size).drop("text"), "sizes")
+    sized = settle(texts.withColumns({"size": size, "arrival": F.monotonically_increasing_id()}).drop("text"), "sizes")
     names, sizes = _source_sizes(sized)
     listed = weights(names) if callable(weights) else [weights.get(name, 0.0) for name in names]
     targets = capped_shares(share * sizes.sum(), np.array(listed, float), max_epochs * sizes)
@@ -78,7 +78,9 @@ def plan_mixture(
     quotas = _shard_quotas(spark, targets, capacities, n_blocks, shard_blocks).join(sources, "source_no")
 
     offered = _cut_into_blocks(_lay_out(sized, sources, seed), block_words)
-    marked = offered.join(_draw_blocks(quotas), ["source_no", "block"], "left")
+
+    # The draws come from a short range of shards, so Spark would take them for small and broadcast them.
+    marked = offered.join(_draw_blocks(quotas).hint("merge"), ["source_no", "block"], "left")
     is_drawn = F.col("shard").isNotNull()
     taken = F.sum(F.when(is_drawn, F.col("n_words")).otherwise(0)).alias("taken")
     usage = marked.groupBy("row_no", "doc_id", "source", "size", "source_size", "target").agg(taken)
@@ -199,10 +201,13 @@ def _draw_blocks(quotas: DataFrame) -> DataFrame:
 
 
 def _lay_out(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
-    """Give each row a ``row_no``, and the ``position`` of its first word in its source's seeded order."""
+    """Give each row a ``row_no``, and the ``position`` of its first word in its source's seeded order.
+
+    The order of arrival only separates identical rows, so that any number of them can be shared out.
+    """
     numbers = sources.select("source_no", F.col("source").alias("name"))
-    numbered = sized.join(numbers, F.col("source").eqNullSafe(F.col("name"))).select("source_no", *KEY, "size")
-    order = F.struct("source_no", F.xxhash64(F.lit(seed), *KEY), *KEY)
+    numbered = sized.join(numbers, F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
+    order = F.struct("source_no", F.xxhash64(F.lit(seed), *KEY), *KEY, "arrival")
     summed, _ = running_totals(numbered, order, {"end": "size", "row_no": F.lit(1)})
     return summed.join(sources, "source_no").withColumn("position", F.expr("`end` - size - source_start"))
 
