@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardsight.llm.documents import KEY, join_findings, keyed_texts, settle, spare_name
+from wardsight.llm.documents import KEY, join_back, join_findings, keyed_texts, row_count, settle, spare_name
 from wardsight.operators.skew import spread
 
 WILDCARD = "<*>"
@@ -67,9 +67,9 @@ def _recurring_lines(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> D
     as_they_are = lines.select(*KEY, "line_no", "leaf", F.col("shape").alias("template"))
     uses = as_they_are.unionByName(settle(_generalise(lines, tree), "generalised-lines"))
     templates = uses.groupBy("leaf", "template").agg(
-        F.count_distinct("text_key").alias("n_texts"), F.min("doc_id").alias("first_id")
+        F.count_distinct("text_key").alias("n_texts"), F.min("doc_id").alias("first_id"), row_count()
     )
-    recurring = uses.join(templates.where(F.col("n_texts") >= tree.min_documents), ["leaf", "template"])
+    recurring = join_back(uses, templates.where(F.col("n_texts") >= tree.min_documents), "leaf", "template")
     return recurring.where("doc_id IS NULL OR doc_id > first_id") if keep_first else recurring
 
 
@@ -93,10 +93,13 @@ def _parse(docs: DataFrame, depth: int) -> DataFrame:
 
 def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The lines that are mostly constant in their leaf. Their ``template`` stands for the constant tokens."""
-    leaves = lines.select("leaf", "shape", "text_key").distinct().groupBy("leaf")
-    leaves = leaves.agg(F.count("*").alias("n_voters"), (F.min("shape") != F.max("shape")).alias("varied"))
-    busy = leaves.where(F.col("varied") & (F.col("n_voters") >= tree.min_documents)).drop("varied")
-    members = settle(lines.join(busy, "leaf"), "busy-leaves")
+    leaves = lines.groupBy("leaf").agg(
+        F.count_distinct("shape", "text_key").alias("n_voters"),
+        (F.min("shape") != F.max("shape")).alias("varied"),
+        row_count(),
+    )
+    busy = leaves.where(F.col("varied") & (F.col("n_voters") >= tree.min_documents))
+    members = settle(join_back(lines, busy.withColumn("n_members", F.col("n_rows")), "leaf"), "busy-leaves")
 
     # A field is a token in its position. Those on the path and the wildcards say nothing about likeness.
     placed = F.transform(
@@ -104,14 +107,14 @@ def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
         lambda token, position: F.when((position >= tree.depth) & (token != WILDCARD), F.xxhash64(position, token)),
     )
     fields = F.array_compact(placed)
-    voters = members.select("leaf", "n_voters", "text_key", "masked").distinct()
-    votes = voters.select("leaf", "n_voters", F.explode(fields).alias("field"))
+    voters = members.select("leaf", "n_voters", "n_members", "text_key", "masked").distinct()
+    votes = voters.select("leaf", "n_voters", "n_members", F.explode(fields).alias("field"))
     needed = F.greatest(F.lit(tree.min_documents), tree.support * F.col("n_voters"))
     winners = votes.groupBy(*votes.columns).count().where(F.col("count") >= needed)
 
     # A position has at most 1 / support winners, so a leaf's list is bounded by the length of its lines.
-    constants = winners.groupBy("leaf").agg(F.collect_list("field").alias("constants"))
-    matched = members.join(constants, "leaf").withColumn("fields", fields)
+    constants = winners.groupBy("leaf", "n_members").agg(F.collect_list("field")).toDF("leaf", "n_rows", "constants")
+    matched = join_back(members, constants, "leaf").withColumn("fields", fields)
     matched = matched.withColumn("fixed", F.array_intersect("fields", "constants"))
     alike = F.size("fixed") >= F.greatest(F.lit(tree.min_constants), tree.similarity * F.size("fields"))
     template = F.explode(F.when(alike, F.array(F.xxhash64("fixed"))))
