@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from wardsight.llm.words import RUN_BYTES, short_runs
 from wardsight.operators import skew
 from wardsight.sources.files import join_path
-from wardsight.sources.scratch import materialise
+from wardsight.sources.scratch import scratch_folder, scratch_scope
 
 # A document is known by its id and a fingerprint of its text, so null and reused ids mix nothing up.
 KEY = ("doc_id", "text_key")
@@ -122,10 +122,17 @@ def as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 def settle(rows: DataFrame, label: str) -> DataFrame:
     """Write the rows to the shared folder, and free the disk that their shuffles took right away."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        return materialise(rows, label)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+    return settle_result(rows.sparkSession, lambda: rows, label)
+
+
+def settle_result(spark: SparkSession, work: Callable[[], DataFrame], label: str) -> DataFrame:
+    """:func:`settle` the result of some work, and remove the tables that the work stored along the way."""
+    path, before = join_path(scratch_folder(spark, label), "rows"), spark.conf.get(_SHUFFLE_CLEANUP)
+    with scratch_scope():
+        rows = work()
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            rows.write.parquet(path)
+        finally:
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -11,7 +11,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardsight.llm.documents import KEY, join_back, join_findings, keyed_texts, row_count, settle, spare_name
+from wardsight.llm.documents import (
+    KEY,
+    join_back,
+    join_findings,
+    keyed_texts,
+    row_count,
+    settle,
+    settle_result,
+    spare_name,
+)
 from wardsight.operators.skew import spread
 
 WILDCARD = "<*>"
@@ -48,8 +57,8 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), ke
     smallest id that has it; a null id is never that.
     """
     found, lines = spare_name(), spare_name()
-    dropped = _recurring_lines(docs, tree, keep_first).groupBy(*KEY).agg(F.collect_set("line_no").alias("numbers"))
-    joined = join_findings(docs, settle(dropped, "dropped-lines"), found).withColumn(lines, F.split("text", "\n"))
+    dropped = settle_result(docs.sparkSession, lambda: _recurring_lines(docs, tree, keep_first), "dropped-lines")
+    joined = join_findings(docs, dropped, found).withColumn(lines, F.split("text", "\n"))
     numbers, n_lines = F.col(found)["numbers"], F.array_size(lines)
     remaining = F.array_except(F.sequence(F.lit(0), n_lines - 1), numbers)
     rebuilt = F.array_join(F.transform(remaining, lambda number: F.col(lines)[number]), "\n")
@@ -62,7 +71,7 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), ke
 
 
 def _recurring_lines(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
-    """The lines to drop. A line follows the template of its own shape, and maybe a more general one."""
+    """Each document's line ``numbers`` to drop. A line follows its own shape, and maybe a more general template."""
     lines = settle(_parse(docs, tree.depth), "lines")
     as_they_are = lines.select(*KEY, "line_no", "leaf", F.col("shape").alias("template"))
     uses = as_they_are.unionByName(settle(_generalise(lines, tree), "generalised-lines"))
@@ -70,7 +79,9 @@ def _recurring_lines(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> D
         F.count_distinct("text_key").alias("n_texts"), F.min("doc_id").alias("first_id"), row_count()
     )
     recurring = join_back(uses, templates.where(F.col("n_texts") >= tree.min_documents), "leaf", "template")
-    return recurring.where("doc_id IS NULL OR doc_id > first_id") if keep_first else recurring
+    if keep_first:
+        recurring = recurring.where("doc_id IS NULL OR doc_id > first_id")
+    return recurring.groupBy(*KEY).agg(F.collect_set("line_no").alias("numbers"))
 
 
 def _parse(docs: DataFrame, depth: int) -> DataFrame:

@@ -30,6 +30,7 @@ from wardsight.llm.documents import (
     keyed_texts,
     row_count,
     settle,
+    settle_result,
     spare_name,
     with_text_results,
 )
@@ -67,33 +68,8 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     """
     if not _SPARE_PERCENT <= percent <= 100:
         raise ValueError(f"The similarity must be between {_SPARE_PERCENT} and 100 percent.")
-    texts = keyed_texts(docs)
     shingler = _Shingler(width, percent, pd.Index([], np.uint64))
-    common = frequent_values(texts.select("text"), lambda run: shingler.sets(run["text"])[0], COMMON, MAX_COMMON)
-    schema = "set_id long, size long, n_bytes long, offered array<long>"
-    rows = settle(with_text_results(texts, replace(shingler, common=common).describe, schema).drop("text"), "sets")
-
-    order = F.struct(F.isnull("doc_id").alias("unnamed"), F.struct(*KEY).alias("key"))
-    sets = rows.where("size > 0").groupBy("set_id", "size")
-    sets = sets.agg(F.count("*").alias("copies"), F.max("n_bytes").alias("n_bytes"), F.min(order).alias("first"))
-    members = _with_texts(_plant(_key_shingles(rows, percent)).join(sets, "set_id"), texts)
-    linked = settle(_links(members, shingler), "links")
-
-    labelled = sets.join(connected_components(linked).toDF("set_id", "label"), "set_id", "left")
-    labelled = labelled.join(linked.groupBy("a").sum("n_links").toDF("set_id", "n_links"), "set_id", "left")
-    label, n_links = F.coalesce("label", "set_id"), F.expr("coalesce(n_links, 0) + copies - 1")
-    labelled = settle(labelled.withColumns({"label": label, "n_links": n_links}).drop("size"), "components")
-    leaders = labelled.groupBy("label").agg(F.min("first").alias("leader"), row_count())
-    led = join_back(labelled, leaders, "label").withColumnRenamed("copies", "n_rows")
-    worded = join_back(rows.where("size > 0"), led.select("set_id", "leader", "n_links", "n_rows"), "set_id")
-    wordless = rows.where("size = 0").withColumns({"leader": order, "n_links": F.lit(0).cast("long")})
-    return worded.unionByName(wordless, allowMissingColumns=True).select(
-        *KEY,
-        F.col("size").alias("n_shingles"),
-        F.col("leader.key.doc_id").alias("component_id"),
-        "n_links",
-        (order == F.col("leader")).alias("is_first"),
-    )
+    return settle_result(docs.sparkSession, lambda: _join(keyed_texts(docs), shingler), "near-duplicates")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -163,6 +139,35 @@ def _sorted_runs(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return values
 
 
+def _join(texts: DataFrame, shingler: _Shingler) -> DataFrame:
+    spark = texts.sparkSession
+    common = frequent_values(texts.select("text"), lambda run: shingler.sets(run["text"])[0], COMMON, MAX_COMMON)
+    schema = "set_id long, size long, n_bytes long, offered array<long>"
+    rows = settle(with_text_results(texts, replace(shingler, common=common).describe, schema).drop("text"), "sets")
+    rows = rows.withColumn("place", F.struct(F.isnull("doc_id").alias("unnamed"), F.struct(*KEY).alias("key")))
+
+    sets = rows.where("size > 0").groupBy("set_id", "size")
+    sets = sets.agg(F.count("*").alias("copies"), F.max("n_bytes").alias("n_bytes"), F.min("place").alias("first"))
+    planted = settle_result(spark, lambda: _plant(_key_shingles(rows, shingler.percent), sets), "planted-sets")
+    linked = settle_result(spark, lambda: _links(_with_texts(planted, texts), shingler), "links")
+
+    worded = join_back(rows.where("size > 0"), _leaders(sets, linked), "set_id")
+    wordless = rows.where("size = 0").withColumns({"leader": F.col("place"), "n_links": F.lit(0).cast("long")})
+    return worded.unionByName(wordless).selectExpr(
+        *KEY, "size AS n_shingles", "leader.key.doc_id AS component_id", "n_links", "place = leader AS is_first"
+    )
+
+
+def _leaders(sets: DataFrame, linked: DataFrame) -> DataFrame:
+    """For each set: the first document of its component, the links of each of its rows, and their number."""
+    labelled = sets.join(connected_components(linked).toDF("set_id", "label"), "set_id", "left")
+    labelled = labelled.join(linked.groupBy("a").sum("n_links").toDF("set_id", "n_links"), "set_id", "left")
+    label, n_links = F.coalesce("label", "set_id"), F.expr("coalesce(n_links, 0) + copies - 1")
+    labelled = settle(labelled.withColumns({"label": label, "n_links": n_links}), "components")
+    leaders = labelled.groupBy("label").agg(F.min("first").alias("leader"), row_count())
+    return join_back(labelled, leaders, "label").selectExpr("set_id", "leader", "n_links", "copies AS n_rows")
+
+
 def _key_shingles(rows: DataFrame, percent: int) -> DataFrame:
     """The keys of each set that may have a link.
 
@@ -179,10 +184,11 @@ def _key_shingles(rows: DataFrame, percent: int) -> DataFrame:
     return settle(ranked.select("set_id", F.explode(keys).alias("shingle")), "keys")
 
 
-def _plant(keys: DataFrame) -> DataFrame:
-    """Each set's ``keys`` that are another's too, and its ``root``: the lowest set that it shares one with."""
-    sets = join_back(keys, _holders(keys, F.min("set_id").alias("lowest")), "shingle").groupBy("set_id")
-    return sets.agg(F.min("lowest").alias("root"), F.collect_list("shingle").alias("keys"))
+def _plant(keys: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets with ``keys`` that are another's too. A set's ``root`` is the lowest that it shares one with."""
+    shared = join_back(keys, _holders(keys, F.min("set_id").alias("lowest")), "shingle").groupBy("set_id")
+    rooted = shared.agg(F.min("lowest").alias("root"), F.collect_list("shingle").alias("keys"))
+    return rooted.join(sets, "set_id").withColumn("key", F.col("first.key")).drop("first")
 
 
 def _holders(postings: DataFrame, *aggregates: Column) -> DataFrame:
@@ -192,9 +198,8 @@ def _holders(postings: DataFrame, *aggregates: Column) -> DataFrame:
 
 def _with_texts(sets: DataFrame, texts: DataFrame) -> DataFrame:
     """Give each set one of its texts, which takes less room than its shingles."""
-    wanted = settle(sets.withColumn("key", F.col("first.key")).drop("first"), "wanted-sets")
-    found = texts.select(F.struct(*KEY).alias("key"), "text").join(wanted, "key", "left_semi")
-    return settle(settle(found, "wanted-texts").distinct().join(wanted, "key"), "members")
+    found = texts.select(F.struct(*KEY).alias("key"), "text").join(sets, "key", "left_semi")
+    return settle(settle(found, "wanted-texts").distinct().join(sets, "key"), "members")
 
 
 def _links(members: DataFrame, shingler: _Shingler) -> DataFrame:
