@@ -4,6 +4,9 @@ import re
 
 from pyspark.sql import SparkSession
 
+# Asking the JVM for the whole name at once is much quicker than walking down its packages.
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 def join_path(folder: str, *names: str) -> str:
     """A path below a folder, which may be a URI."""
@@ -12,7 +15,7 @@ def join_path(folder: str, *names: str) -> str:
 
 def locate(spark: SparkSession, path: str):
     """Hadoop's handles for a path: its file system and the path itself."""
-    handle = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    handle = getattr(spark._jvm, _PATH_CLASS)(str(path))
     return handle.getFileSystem(spark._jsc.hadoopConfiguration()), handle
 
 
