@@ -3,7 +3,8 @@
 Each source's documents are laid end to end in a seeded order, once per epoch, and cut into blocks. The
 mix's blocks go to the sources by the Sainte-Laguë method. That method never takes a seat back when more
 are given out, so every shard's quotas are the difference of two apportionments: each shard, and each
-run of leading shards, is balanced too. Only then are the blocks themselves drawn.
+run of leading shards, is balanced too. Only then are the blocks themselves drawn. A source that is used
+up may end in part of a block; those ends make up one more shard, so even the smallest source gets its due.
 """
 
 import math
@@ -27,6 +28,8 @@ MAX_SOURCES = 100_000
 # A small mix gets shorter blocks, so that it has this many and rounding to whole blocks matters little.
 MIN_BLOCKS = 50_000
 
+_QUOTAS = "shard long, source_no int, earlier long, quota long"
+
 Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence[float]]
 
 
@@ -74,10 +77,15 @@ def plan_mixture(
     capacities = np.where(targets > 0, max_epochs * sizes // block_words, 0)
     n_blocks = min(round(targets.sum() / block_words), int(capacities.sum()))
     totals = sainte_lague(targets, capacities, n_blocks)
-    sources = F.broadcast(_source_table(spark, names, sizes, targets, totals, block_words, seed))
-    quotas = _shard_quotas(spark, targets, capacities, n_blocks, shard_blocks).join(sources, "source_no")
+    is_used_up = (targets == max_epochs * sizes) & (totals == capacities)
+    n_taken = np.where(is_used_up, max_epochs * sizes, totals * block_words)
+    sources = F.broadcast(_source_table(spark, names, sizes, targets, n_taken, block_words, seed))
+    last_shard = -(-n_blocks // shard_blocks)
+    ends = [(last_shard, number, totals[number], 1) for number in np.flatnonzero(n_taken % block_words)]
+    quotas = _shard_quotas(spark, targets, capacities, n_blocks, shard_blocks).union(small_table(spark, ends, _QUOTAS))
+    quotas = quotas.join(sources, "source_no")
 
-    offered = _cut_into_blocks(_lay_out(sized, sources, seed), block_words)
+    offered = _cut_into_blocks(_lay_out(sized, sources, seed), block_words, max_epochs)
 
     # The draws come from a short range of shards, so Spark would take them for small and broadcast them.
     marked = offered.join(_draw_blocks(quotas).hint("merge"), ["source_no", "block"], "left")
@@ -153,14 +161,14 @@ def _source_table(
     names: list[str | None],
     sizes: np.ndarray,
     targets: np.ndarray,
-    totals: np.ndarray,
+    n_taken: np.ndarray,
     block_words: int,
     seed: int,
 ) -> DataFrame:
     """Per source: whole epochs give ``n_certain`` blocks, and the rest is drawn from the next ``n_pool``."""
     rows, start = [], 0
-    for number, (name, size, total) in enumerate(zip(names, sizes.tolist(), totals.tolist(), strict=True)):
-        whole_epochs = total * block_words // max(size, 1)
+    for number, (name, size, taken) in enumerate(zip(names, sizes.tolist(), n_taken.tolist(), strict=True)):
+        whole_epochs = taken // max(size, 1)
         n_certain = -(-whole_epochs * size // block_words)
         n_pool = max((whole_epochs + 1) * size // block_words - n_certain, 1)
         chance = random.Random(f"{seed}:{name}")
@@ -190,7 +198,7 @@ def _shard_quotas(
             yield pa.record_batch(columns, ["shard", "source_no", "earlier", "quota"])
 
     shards = spark.range(-(-n_blocks // shard_blocks))
-    return shards.mapInArrow(apportion, "shard long, source_no int, earlier long, quota long")
+    return shards.mapInArrow(apportion, _QUOTAS)
 
 
 def _draw_blocks(quotas: DataFrame) -> DataFrame:
@@ -212,9 +220,9 @@ def _lay_out(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     return summed.join(sources, "source_no").withColumn("position", F.expr("`end` - size - source_start"))
 
 
-def _cut_into_blocks(laid_out: DataFrame, block_words: int) -> DataFrame:
+def _cut_into_blocks(laid_out: DataFrame, block_words: int, max_epochs: int) -> DataFrame:
     """A row's piece of every block that it lies in. A row without words gets a block that is never drawn."""
-    uses = laid_out.withColumn("epoch", F.expr("explode(sequence(0, whole_epochs))"))
+    uses = laid_out.withColumn("epoch", F.expr(f"explode(sequence(0, least(whole_epochs, {max_epochs - 1:d})))"))
     uses = uses.withColumn("start", F.expr("position + epoch * source_size"))
     spanned = f"sequence(start DIV {block_words}, (start + size - 1) DIV {block_words})"
     pieces = uses.withColumn("block", F.expr(f"explode(IF(size = 0, array(-row_no), {spanned}))"))
