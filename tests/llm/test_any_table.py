@@ -1,4 +1,4 @@
-"""What all operators promise about empty tables and about columns that they don't use."""
+"""What all operators promise about empty tables, broken text and columns that they don't use."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,10 +44,14 @@ def test_an_empty_table_gives_an_empty_result(spark, name):
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_extra_columns_change_nothing_and_pass_through(spark, name):
+def test_extra_columns_and_broken_bytes_do_no_harm(spark, name):
     docs = as_table(spark, numbered([f"{PASSAGE}\n{prose(seed % 6, 25)}" for seed in range(8)]))
+
+    # The texts are corrupted on purpose: each ends in the first byte of a longer character.
+    docs = docs.withColumn("text", F.concat("text", F.lit(b"\xe2").cast("string")))
     extra = {column: F.lit("mine") for column in CLASHING} | {"odd.name": F.create_map(F.lit(1), F.lit(2))}
-    plain, cluttered = (OPERATORS[name](table).toArrow() for table in (docs, docs.withColumns(extra)))
+    results = (OPERATORS[name](table) for table in (docs, docs.withColumns(extra)))
+    plain, cluttered = (result.withColumn("text", F.make_valid_utf8("text")).toArrow() for result in results)
     assert sorted(map(str, cluttered.select(plain.column_names).to_pylist())) == sorted(map(str, plain.to_pylist()))
     passed = set() if name == "mix" else {column for column in extra if column.lower() not in plain.column_names}
     assert sorted(cluttered.column_names) == sorted([*plain.column_names, *passed])

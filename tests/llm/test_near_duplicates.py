@@ -108,12 +108,18 @@ def test_roots_that_are_cut_into_many_blocks(spark, as_if_large, monkeypatch):
 
 
 def test_a_crowd_of_close_copies_goes_to_tiles_only_to_meet_outsiders(spark, monkeypatch):
-    sent, cut = [], near_duplicates._tiles
+    n_sent, cut = [], near_duplicates._tiles
+
+    def cut_and_count(seats):
+        tiles = cut(seats)
+        n_sent.append(tiles.count())
+        return tiles
+
     monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 20_000)
-    monkeypatch.setattr(near_duplicates, "_tiles", lambda seats: sent.append(cut(seats)) or sent[-1])
+    monkeypatch.setattr(near_duplicates, "_tiles", cut_and_count)
     documents = numbered(edited(prose(0, 200), 1 if number > 9 else 4, number) for number in range(600))
     assert_as_plain(jaccard_components(as_table(spark, documents)), documents, 5, 80)
-    assert sent[0].count() < 2 * len(documents)
+    assert n_sent[0] < 2 * len(documents)
 
 
 def test_the_sample_corpus(spark, medium_tables):

@@ -2,6 +2,7 @@
 
 Every operator takes a table of documents with ``doc_id`` and ``text``; some also read ``lang`` or
 ``source``. Unless its docstring says otherwise, a word is a run of characters other than ASCII white
-space, a null text has no words, an empty table gives an empty result, and other columns pass through,
-except that a result column replaces an input column of the same name.
+space, a null text has no words, bytes that aren't UTF-8 read as replacement characters, an empty table
+gives an empty result, and other columns pass through, except that a result column replaces an input
+column of the same name.
 """

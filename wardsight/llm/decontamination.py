@@ -6,6 +6,7 @@ cosine in a latent semantic space. The few close pairs are then checked on the w
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -30,8 +31,7 @@ _CONTEXT_WORDS = 2 * PASSAGE_WORDS
 _CLOSING_WORDS = 4
 
 _COSINES_AT_ONCE = 2**20
-_LEAK = "item_id long, cosine double, lcs double, longest_run long, answer_found boolean"
-_HITS = f"doc_id long, text_key long, {_LEAK}"
+_HITS = "doc_id long, text_key long, item_id long, cosine double, lcs double, longest_run long, answer_found boolean"
 
 
 @dataclass(frozen=True)
@@ -89,6 +89,14 @@ def _blocks(benchmark: DataFrame) -> Iterator[DataFrame]:
         yield items.where(number == wanted)
 
 
+class _Leak(NamedTuple):
+    item_id: int | None
+    cosine: float
+    lcs: float
+    longest_run: int
+    answer_found: bool
+
+
 class _Index:
     """A block of the benchmark, ready to be searched for."""
 
@@ -97,12 +105,9 @@ class _Index:
         self.space, self.search, self.item_ids = space, search, items["item_id"].to_pylist()
         self.hashes, self.bounds = words.hashes(), words.bounds
         self.weights = space.idf[space.vocabulary.get_indexer(self.hashes)]
-        self.answers = [
-            stated if len(stated) else item[-_CLOSING_WORDS:]
-            for item, stated in zip(
-                np.split(self.hashes, words.bounds[1:-1]), np.split(answers.hashes(), answers.bounds[1:-1]), strict=True
-            )
-        ]
+        closing = [item[-_CLOSING_WORDS:] for item in np.split(self.hashes, words.bounds[1:-1])]
+        stated = np.split(answers.hashes(), answers.bounds[1:-1])
+        self.answers = [answer if len(answer) else end for answer, end in zip(stated, closing, strict=True)]
         self.passages = Passages.of(words, self.hashes, space.vocabulary)
         vectors = self.passages.sums(space.term_vectors)
         vectors[words.counts[self.passages.owners] < search.min_words] = 0
@@ -114,19 +119,18 @@ class _Index:
         words = W.plain_words(docs["text"])
         hashes = words.hashes()
         passages = Passages.of(words, hashes, self.space.vocabulary)
-        best = {}
+        best: dict[tuple[int, int], _Leak] = {}
         for stretch, passage, cosine in self._candidates(passages):
-            row, item = pair = passages.owners[stretch], self.passages.owners[passage]
-            known_lcs = best[pair][2] if pair in best else 0
+            row, item = passages.owners[stretch], self.passages.owners[passage]
+            known_lcs = best[row, item].lcs if (row, item) in best else 0
             if known_lcs < 1:
                 text = hashes[words.bounds[row] : words.bounds[row + 1]]
-                evidence = self._check(text, passages.firsts[stretch] - words.bounds[row], passage)
-                if evidence and evidence[0] > known_lcs:
-                    best[pair] = (self.item_ids[item], round(cosine, 3), *evidence)
-        keys = docs.select(KEY).take(np.array([row for row, _ in best], np.int64))
-        names = (field.split()[0] for field in _LEAK.split(", "))
-        columns = {name: [leak[index] for leak in best.values()] for index, name in enumerate(names)}
-        return {name: keys[name] for name in KEY} | columns
+                leak = self._check(text, passages.firsts[stretch] - words.bounds[row], passage, cosine)
+                if leak and leak.lcs > known_lcs:
+                    best[row, item] = leak
+        rows = np.array([row for row, _ in best], np.int64)
+        evidence = {name: [getattr(leak, name) for leak in best.values()] for name in _Leak._fields}
+        return {name: docs[name].take(rows) for name in KEY} | evidence
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
         """Close pairs of a stretch, known by its first passage, and a passage of the benchmark."""
@@ -139,7 +143,7 @@ class _Index:
             ours, theirs = np.divmod(np.flatnonzero(cosines >= self.search.min_cosine), len(self.lengths))
             yield from zip((start + ours).tolist(), theirs.tolist(), cosines[ours, theirs].tolist(), strict=True)
 
-    def _check(self, text: np.ndarray, place: int, passage: int) -> tuple[float, int, bool] | None:
+    def _check(self, text: np.ndarray, place: int, passage: int, cosine: float) -> _Leak | None:
         """The evidence, if it is enough, that the text gives the passage's item away near a place."""
         item, first, rules = self.passages.owners[passage], self.passages.firsts[passage], self.search
         start = max(first - _CONTEXT_WORDS, self.bounds[item])
@@ -158,7 +162,7 @@ class _Index:
         is_retold = lcs >= rules.min_lcs or (answer_found and lcs >= rules.min_lcs_with_answer)
         longest_run = _longest_common_run(matches)
         is_leak = longest_run >= needed_run or (is_retold and len(weights) >= rules.min_run)
-        return (lcs, longest_run, answer_found) if is_leak else None
+        return _Leak(self.item_ids[item], round(cosine, 3), lcs, longest_run, answer_found) if is_leak else None
 
 
 def heaviest_common_subsequence(matches: np.ndarray, weights: np.ndarray) -> float:

@@ -29,10 +29,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(join_path(folder, f"{name}.parquet"))
 
 
+def valid_text() -> Column:
+    """The column ``text``, with a replacement character for any bytes that aren't UTF-8."""
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+
+
 def keyed_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
     """The columns of :data:`KEY`, the text, and any more columns."""
     key = [document_key()[name].alias(name) for name in KEY]
-    return docs.select(*key, F.col("text").cast("string").alias("text"), *more)
+    return docs.select(*key, valid_text(), *more)
 
 
 def spare_name() -> str:
@@ -79,7 +84,7 @@ def with_text_results(
     # Spark would otherwise call the function a second time for a filter on its result.
     once = F.arrow_udf(on_batch, struct).asNondeterministic()
     name = spare_name()
-    computed = skew.spread(docs).withColumn(name, once(F.col("text").cast("string"), *more))
+    computed = skew.spread(docs).withColumn(name, once(valid_text(), *more))
     return computed.withColumns({field: F.col(name)[field] for field in struct.names}).drop(name)
 
 

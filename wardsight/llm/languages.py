@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wardsight.llm import chain_crf
 from wardsight.llm import words as W
-from wardsight.llm.documents import Columns, with_text_results
+from wardsight.llm.documents import Columns, valid_text, with_text_results
 from wardsight.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
@@ -152,7 +152,7 @@ class _Features:
 
 def _sample(labelled: DataFrame, per_language: int, excerpt_chars: int, seed: int) -> pa.Table:
     """Rows are thinned out by their language's size first, so that no task ranks a whole language."""
-    rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).toDF("lang", "text")
+    rows = labelled.select(F.col("lang").cast("string"), valid_text()).toDF("lang", "text")
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = rows.groupBy("lang").agg(F.approx_count_distinct("text")).limit(MAX_LANGUAGES + 1).collect()
     if len(counts) > MAX_LANGUAGES:

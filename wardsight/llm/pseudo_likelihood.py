@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.llm import words as W
-from wardsight.llm.documents import Columns, rows_from_texts, settle, with_text_results
+from wardsight.llm.documents import Columns, rows_from_texts, settle, valid_text, with_text_results
 from wardsight.llm.window_network import WindowNetwork
 from wardsight.operators.skew import deal_out
+from wardsight.sources.scratch import scratch_scope
 
 # A word begins with a letter, a capital or something else, and ends in a letter, a stop, a pause or else.
 _N_SHAPES = 3 * 4
@@ -102,8 +103,9 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
 def train_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
     """Count all words of ``text``, and train on all distinct texts. Without any, the model stays untrained."""
-    texts = docs.select(F.col("text").cast("string").alias("text"))
-    lexicon, class_of, class_counts = _build_lexicon(texts, training)
+    texts = docs.select(valid_text())
+    with scratch_scope():
+        lexicon, class_of, class_counts = _build_lexicon(texts, training)
     network = WindowNetwork(class_of, len(class_counts), training.reach, training.n_hidden)
     weights = network.initial_weights(class_counts / class_counts.sum(), training.seed)
     n_shards = math.ceil(class_counts.sum() / (training.n_phases * training.shard_words))

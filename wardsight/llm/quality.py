@@ -83,8 +83,8 @@ def assess_quality(
 
     outliers = F.array_compact(F.array(*[name_if_outside(*numbered) for numbered in enumerate(SIGNALS)]))
     joined = lookup_join(measured.withColumn(group, group_name), found, group, "left")
-    verdict = {"kept": ~F.col("base_failed") & (F.size(outliers) == 0), "outliers": outliers}
-    return joined.withColumns(verdict).drop(group, limits)
+    decision = {"kept": ~F.col("base_failed") & (F.size(outliers) == 0), "outliers": outliers}
+    return joined.withColumns(decision).drop(group, limits)
 
 
 def measure(docs: DataFrame) -> DataFrame:
