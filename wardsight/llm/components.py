@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardsight.llm.documents import join_back, row_count, settle
+from wardsight.llm.documents import row_count, settle
 from wardsight.operators.skew import salted_join
 
 
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = merges.pop().drop("n_rows")
     for earlier in (merge.drop("n_rows") for merge in reversed(merges)):
-        onward = earlier.groupBy("label").agg(row_count()).join(labels.toDF("label", "last"), "label")
-        followed = join_back(earlier, onward, "label", how="left")
+        counts = earlier.groupBy("label").agg(row_count())
+        followed = salted_join(earlier, labels.toDF("label", "last"), ["label"], counts, "left")
         labels = followed.select("vertex", F.coalesce("last", "label").alias("label"))
     return labels

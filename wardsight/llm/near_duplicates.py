@@ -151,21 +151,22 @@ def _join(texts: DataFrame, shingler: _Shingler) -> DataFrame:
     planted = settle_result(spark, lambda: _plant(_key_shingles(rows, shingler.percent), sets), "planted-sets")
     linked = settle_result(spark, lambda: _links(_with_texts(planted, texts), shingler), "links")
 
-    worded = join_back(rows.where("size > 0"), _leaders(sets, linked), "set_id")
+    worded = _with_leaders(rows.where("size > 0"), sets, linked)
     wordless = rows.where("size = 0").withColumns({"leader": F.col("place"), "n_links": F.lit(0).cast("long")})
     return worded.unionByName(wordless).selectExpr(
         *KEY, "size AS n_shingles", "leader.key.doc_id AS component_id", "n_links", "place = leader AS is_first"
     )
 
 
-def _leaders(sets: DataFrame, linked: DataFrame) -> DataFrame:
-    """For each set: the first document of its component, the links of each of its rows, and their number."""
+def _with_leaders(rows: DataFrame, sets: DataFrame, linked: DataFrame) -> DataFrame:
+    """Add each row's ``n_links`` and its ``leader``, the first document of its component."""
     labelled = sets.join(connected_components(linked).toDF("set_id", "label"), "set_id", "left")
     labelled = labelled.join(linked.groupBy("a").sum("n_links").toDF("set_id", "n_links"), "set_id", "left")
     label, n_links = F.coalesce("label", "set_id"), F.expr("coalesce(n_links, 0) + copies - 1")
     labelled = settle(labelled.withColumns({"label": label, "n_links": n_links}), "components")
     leaders = labelled.groupBy("label").agg(F.min("first").alias("leader"), row_count())
-    return join_back(labelled, leaders, "label").selectExpr("set_id", "leader", "n_links", "copies AS n_rows")
+    led = salted_join(labelled, leaders, ["label"], leaders).select("set_id", "leader", "n_links")
+    return salted_join(rows, led, ["set_id"], labelled.withColumnRenamed("copies", "n_rows"))
 
 
 def _key_shingles(rows: DataFrame, percent: int) -> DataFrame:
@@ -199,7 +200,7 @@ def _holders(postings: DataFrame, *aggregates: Column) -> DataFrame:
 def _with_texts(sets: DataFrame, texts: DataFrame) -> DataFrame:
     """Give each set one of its texts, which takes less room than its shingles."""
     found = texts.select(F.struct(*KEY).alias("key"), "text").join(sets, "key", "left_semi")
-    return settle(settle(found, "wanted-texts").distinct().join(sets, "key"), "members")
+    return settle(found.distinct().join(sets, "key"), "members")
 
 
 def _links(members: DataFrame, shingler: _Shingler) -> DataFrame:
@@ -209,7 +210,7 @@ def _links(members: DataFrame, shingler: _Shingler) -> DataFrame:
     marked = settle(marked.withColumn("root", root), "rooted-sets")
     cliques = marked.where("clique IS NOT NULL")
     totals = cliques.groupBy("clique").agg(F.min("set_id").alias("b"), F.sum("copies").alias("total"), row_count())
-    certain = join_back(cliques, totals, "clique").selectExpr("set_id AS a", "b", "total - copies AS n_links")
+    certain = salted_join(cliques, totals, ["clique"], totals).selectExpr("set_id", "b", "total - copies")
 
     tiles = members.select("set_id", "copies", "text").join(_tiles(_seats(marked, shingler.percent)), "set_id")
     return tiles.groupBy("tile").applyInArrow(lambda tile: shingler.join_tile(tile), _EDGES).union(certain)
@@ -222,7 +223,7 @@ def _cliques(members: DataFrame, shingler: _Shingler) -> DataFrame:
     any two are linked if each uses up no more than half of what the threshold allows.
     """
     roots = members.groupBy("root").agg(row_count(), F.count("*").alias("n_sets")).where(F.col("n_sets") > LARGE_ROOT)
-    crowds = join_back(members.select("set_id", "root", "size", "text"), roots, "root")
+    crowds = salted_join(members.select("set_id", "root", "size", "text"), roots, ["root"], roots).drop("n_rows")
     sets = settle(with_text_results(crowds, shingler.list_sets, "shingles array<long>").drop("text"), "crowds")
     votes = sets.select("root", "n_sets", F.explode("shingles").alias("shingle"))
     majority = votes.groupBy(*votes.columns).count().where("2 * count > n_sets")
@@ -269,4 +270,4 @@ def _tiles(seats: DataFrame) -> DataFrame:
     )
     placed = pairs.withColumn("on_left", F.expr("coalesce(on_left, IF(own = other, NULL, own < other))"))
     blocks = "IF(on_left, array(own, other), array(other, own))"
-    return settle(placed.selectExpr("set_id", "on_left", f"struct(meeting, {blocks} AS blocks) AS tile"), "tiles")
+    return placed.selectExpr("set_id", "on_left", f"struct(meeting, {blocks} AS blocks) AS tile")
