@@ -107,6 +107,14 @@ def test_odd_rows_and_a_benchmark_in_several_blocks(spark, monkeypatch):
     assert leaks == {(-5, 1): 1, (2**62, 1): 1, (None, 1): 1, (1010, 2): 1, (1015, None): 3}
 
 
+def test_an_item_with_broken_bytes_is_still_found(spark):
+    # The item and its answer are corrupted on purpose: each ends in the first byte of a longer character.
+    broken = "concat(text, ' ', string(X'E2'))"
+    benchmark = benchmark_of(spark, [prose("item", 30)]).selectExpr("item_id", f"{broken} text", f"{broken} answer")
+    rows = by_id(find_contamination(as_table(spark, numbered([embedded(prose("item", 30), 1), "clean"])), benchmark))
+    assert (rows[0]["contaminated"], rows[1]["contaminated"]) == (True, False)
+
+
 @pytest.mark.parametrize("items", [[], [None, "", "..."]])
 def test_nothing_leaks_from_a_benchmark_without_words(spark, items):
     (row,) = rows_of(find_contamination(as_table(spark, numbered(["some text"])), benchmark_of(spark, items)))

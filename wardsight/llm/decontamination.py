@@ -81,7 +81,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, search: Search = S
 
 def _blocks(benchmark: DataFrame) -> Iterator[DataFrame]:
     answer = "answer" if "answer" in benchmark.columns else "NULL"
-    items = benchmark.selectExpr("bigint(item_id) AS item_id", "string(text) AS text", f"string({answer}) AS answer")
+    texts = (f"make_valid_utf8(string({column}))" for column in ("text", answer))
+    items = benchmark.selectExpr("bigint(item_id)", *texts).toDF("item_id", "text", "answer")
     size = F.octet_length(F.concat_ws(" ", "text", "answer"))
     items, _ = running_totals(items.where("text <> ''").distinct(), F.struct(*items.columns), {"n_bytes": size})
     number = F.expr(f"n_bytes DIV {BLOCK_BYTES}")
