@@ -1,11 +1,12 @@
 """The window network, its training and the scores of documents."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from tests.llm.corpora import as_table, by_id, numbered, odd_documents, read_rows, rows_of, words_of
+from tests.llm.corpora import as_table, by_id, numbered, odd_documents, prose, read_rows, rows_of, words_of
 from tests.settings import changed_settings
 from wardsight.llm import queries
 from wardsight.llm.pseudo_likelihood import Training, score_documents, train_model
@@ -64,10 +65,25 @@ def test_the_model_does_not_depend_on_partitions(spark, model):
 
 
 def test_words_share_out_their_class_by_their_counts_in_all_rows(spark):
-    docs = as_table(spark, numbered(["a a a b b c d e"] * 3 + ["a a a b b c c"]))
-    lexicon = train_model(docs, Training(n_listed=3, n_own_classes=1, n_phases=1, n_steps=1)).lexicon
-    two_unlisted_and_one_unseen = 1 / 3
-    assert np.exp(lexicon.log_shares[:4]) == pytest.approx([1, 8 / 13, 5 / 13, two_unlisted_and_one_unseen])
+    docs = as_table(spark, numbered(["a a a b b c d e"] * 3 + ["a a a b b c c f"]))
+    trained = train_model(docs, Training(n_listed=3, n_inputs=1, n_phases=1, n_steps=1))
+    counts = {"b": 8, "c": 5, "d": 3, "e": 3, "f": 1, "unseen": 1}
+    rows = by_id(score_documents(as_table(spark, numbered(counts)), trained))
+    chances = np.exp([rows[doc_id]["log_likelihood"] for doc_id in range(len(counts))])
+    assert np.exp(trained.lexicon.log_shares[:4]) == pytest.approx([1, 8 / 21, 5 / 21, 1 / 21])
+    assert chances / chances.sum() == pytest.approx([count / 21 for count in counts.values()], rel=1e-5)
+
+
+def test_scores_do_not_depend_on_how_many_counts_tasks_are_sent(spark, as_if_large):
+    corpus = as_table(spark, numbered([*(prose(seed, 200) for seed in range(40)), "echo echo"]))
+    training = Training(n_inputs=30, n_phases=1, n_steps=5)
+    whole, split = (train_model(corpus, replace(training, n_listed=n_listed)) for n_listed in (10**6, 10))
+    assert whole.unlisted is None and len(split.lexicon.words) == 30
+    assert split.unlisted.count() == len(whole.lexicon.words) - 30
+
+    results = (rows_of(score_documents(as_table(spark, odd_documents()), trained)) for trained in (whole, split))
+    expected, found = (sorted((str(row["doc_id"]), row["log_likelihood"]) for row in rows) for rows in results)
+    assert found == [(doc_id, pytest.approx(score)) for doc_id, score in expected]
 
 
 def test_odd_rows_are_trained_on_and_scored_whole(spark):

@@ -2,11 +2,15 @@
 
 A word's probability given its neighbours on both sides has two factors: the probability of its class,
 from a window network, and its share of that class in the whole corpus's counts. The commonest words are
-classes of their own; the others are classed by their shape and by whether the vocabulary lists them.
+classes of their own; the others are classed by their shape and by whether the network knows them.
+
+The vocabulary has no limit. Tasks are sent the counts of the commoner words, and all other counts stay
+in a table that is joined to the texts' words. Where that line is drawn doesn't change a score.
 """
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -17,10 +21,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.llm import words as W
-from wardsight.llm.documents import Columns, rows_from_texts, settle, valid_text, with_text_results
+from wardsight.llm.documents import (
+    KEY,
+    Columns,
+    join_findings,
+    keyed_texts,
+    row_count,
+    rows_from_texts,
+    settle,
+    settle_result,
+    spare_name,
+    valid_text,
+    with_text_results,
+)
 from wardsight.llm.window_network import WindowNetwork
-from wardsight.operators.skew import deal_out
-from wardsight.sources.scratch import scratch_scope
+from wardsight.operators.skew import deal_out, salted_join
 
 # A word begins with a letter, a capital or something else, and ends in a letter, a stop, a pause or else.
 _N_SHAPES = 3 * 4
@@ -29,13 +44,16 @@ _STOPS, _PAUSES = b".?!", b",;:"
 _COUNTING_RUN_BYTES = 2**23
 _WEIGHTS_PER_ROW = 2048
 
+# Logarithms are summed as multiples of this, so that their order doesn't matter.
+_LOG_UNIT = 2**-20
+
 
 @dataclass(frozen=True)
 class Training:
     """The size of the model, which bounds what tasks are sent, and how it is trained.
 
-    n_listed: at most so many words, all seen more than once, have a probability of their own. The
-        others share that of their class evenly.
+    n_listed: tasks are sent the counts of at most so many words, or of the ``n_inputs`` if those are
+        more. It affects the speed and not the scores.
     n_inputs, n_own_classes: so many of the commonest words have input vectors, and classes, of their own.
     reach, n_hidden: the words read on either side, and the hidden units.
     n_phases, shard_words: the corpus's distinct texts are dealt by their fingerprints into phases, and
@@ -59,7 +77,7 @@ class Training:
 @dataclass(frozen=True)
 class Lexicon:
     """The listed ``words``, commonest first. For each of them, and then for an unlisted word of each
-    shape, ``tokens`` has what the network reads and ``log_shares`` its share of its class.
+    shape that is seen once, ``tokens`` has what the network reads and ``log_shares`` its share of its class.
     """
 
     words: pd.Index
@@ -76,36 +94,34 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained model."""
+    """A trained model. ``unlisted`` has the ``(word, n)`` counts above 1 that the lexicon lacks, if any."""
 
     lexicon: Lexicon
+    unlisted: DataFrame | None
     network: WindowNetwork
     weights: np.ndarray
 
-    def score(self, texts: pa.Array) -> Columns:
-        """Each text's number of words and the sum of their conditional log-probabilities."""
-        words = W.split_words(texts)
-        entries = self.lexicon.entries(words)
-        of_classes = self.network.log_probabilities(self.weights, self.lexicon.tokens[entries], words.counts)
-        totals = W.run_sums(of_classes + self.lexicon.log_shares[entries], words.bounds)
-        return {"n_words": words.counts, "log_likelihood": totals}
-
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Add ``n_words``, the ``log_likelihood`` summed over all of them, and the ``perplexity`` per word.
 
-    Every row is scored on its own, so repeated rows agree. A null or empty text has log-likelihood 0
-    and a null perplexity.
+    A score rests on the text alone, so repeated rows agree. A word that the model never saw counts as
+    seen once. A null or empty text has log-likelihood 0 and a null perplexity.
     """
-    scored = with_text_results(docs, model.score, "n_words long, log_likelihood double")
+    score = partial(_score, model.lexicon, model.network, model.weights)
+    scored = with_text_results(docs, score, "n_words long, log_likelihood double")
+    if model.unlisted is not None:
+        gains, found = settle_result(docs.sparkSession, lambda: _unlisted_gains(docs, model), "gains"), spare_name()
+        total = F.col("log_likelihood") + F.coalesce(F.col(found)["gain"], F.lit(0.0))
+        scored = join_findings(scored, gains, found).withColumn("log_likelihood", total).drop(found)
     return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))
 
 
 def train_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
     """Count all words of ``text``, and train on all distinct texts. Without any, the model stays untrained."""
     texts = docs.select(valid_text())
-    with scratch_scope():
-        lexicon, class_of, class_counts = _build_lexicon(texts, training)
+    listed, unlisted, n_unlisted = _word_counts(texts, training)
+    lexicon, class_of, class_counts = _build_lexicon(listed, n_unlisted, training)
     network = WindowNetwork(class_of, len(class_counts), training.reach, training.n_hidden)
     weights = network.initial_weights(class_counts / class_counts.sum(), training.seed)
     n_shards = math.ceil(class_counts.sum() / (training.n_phases * training.shard_words))
@@ -120,7 +136,39 @@ def train_model(docs: DataFrame, training: Training = Training()) -> MaskedModel
         encoded = rows_from_texts(dealt, encode, "lot long, tokens array<int>").where("size(tokens) > 0").distinct()
         shards = encoded.select(F.expr(f"int(lot DIV {training.n_phases:d})").alias("shard"), "tokens")
         weights = _train_phase(deal_out(shards, "shard", n_shards), network, weights, training, phase)
-    return MaskedModel(lexicon, network, weights)
+    return MaskedModel(lexicon, unlisted, network, weights)
+
+
+def _score(lexicon: Lexicon, network: WindowNetwork, weights: np.ndarray, texts: pa.Array) -> Columns:
+    """Each text's number of words and their summed log-probabilities, as if unlisted words were seen once."""
+    words = W.split_words(texts)
+    entries = lexicon.entries(words)
+    of_classes = network.log_probabilities(weights, lexicon.tokens[entries], words.counts)
+    totals = W.run_sums(of_classes + lexicon.log_shares[entries], words.bounds)
+    return {"n_words": words.counts, "log_likelihood": totals}
+
+
+def _unlisted_gains(docs: DataFrame, model: MaskedModel) -> DataFrame:
+    """What each document's log-likelihood ``gain``s from the true counts of its unlisted words."""
+    listed = model.lexicon.words
+
+    def unlisted_words(batch: pa.RecordBatch) -> Columns:
+        words = W.split_words(batch["text"])
+        hashes = words.hashes()
+        is_unlisted = listed.get_indexer(hashes) < 0
+        rows = words.owners()[is_unlisted]
+        keys = {name: batch[name].take(rows) for name in KEY}
+        return keys | {"n_unlisted": np.bincount(rows)[rows], "word": hashes[is_unlisted].view(np.int64)}
+
+    schema = "doc_id long, text_key long, n_unlisted long, word long"
+    uses = settle(rows_from_texts(keyed_texts(docs), unlisted_words, schema), "unlisted-words")
+
+    # A word that was rare in training may be frequent in the texts that are scored.
+    counted = salted_join(uses, model.unlisted, ["word"], uses.groupBy("word").agg(row_count()), "left")
+
+    # Unlike a sum, the mean is the same however often a row is repeated.
+    mean = F.avg(F.rint(F.log(F.coalesce("n", F.lit(1))) / _LOG_UNIT)) * _LOG_UNIT
+    return counted.groupBy(*KEY).agg((mean * F.max("n_unlisted")).alias("gain"))
 
 
 def _train_phase(
@@ -144,38 +192,45 @@ def _train_phase(
     return parts["weights"].combine_chunks().flatten().to_numpy() if parts.num_rows else weights
 
 
-def _build_lexicon(texts: DataFrame, training: Training) -> tuple[Lexicon, np.ndarray, np.ndarray]:
+def _build_lexicon(
+    listed: pd.DataFrame, n_unlisted: np.ndarray, training: Training
+) -> tuple[Lexicon, np.ndarray, np.ndarray]:
     """The lexicon, the class of each of the network's tokens, and the number of words in each class."""
-    listed, unlisted = _word_counts(texts, training.n_listed)
-    n_listed, n_own = len(listed), min(training.n_own_classes, training.n_inputs, len(listed))
-    n_inputs, ranks = min(training.n_inputs, n_listed), np.arange(n_listed + _N_SHAPES)
-    by_shape = np.append(listed["shape"], _N_SHAPES + np.arange(_N_SHAPES))
+    n_inputs, ranks = min(training.n_inputs, len(listed)), np.arange(len(listed) + _N_SHAPES)
+    n_own = min(training.n_own_classes, n_inputs)
+    by_shape = np.append(listed["shape"], np.arange(_N_SHAPES)) + _N_SHAPES * (ranks >= n_inputs)
     classes = np.unique(np.where(ranks < n_own, ranks, n_own + by_shape), return_inverse=True)[1]
 
     # One more unlisted word of every shape leaves room for those that the corpus doesn't have.
-    counts = np.append(listed["n"], unlisted["n"] + 1)
-    class_counts = np.bincount(classes, counts)
-    shares = counts / class_counts[classes] / np.append(np.ones(n_listed), unlisted["n_distinct"] + 1)
+    class_counts = np.bincount(classes, np.append(listed["n"], n_unlisted + 1))
+    log_shares = np.log(np.append(listed["n"], np.ones(_N_SHAPES)) / class_counts[classes]).astype(np.float32)
     tokens = np.where(ranks < n_inputs, ranks, n_inputs + classes).astype(np.int32)
-    lexicon = Lexicon(pd.Index(listed["word"].to_numpy().view(np.uint64)), tokens, np.log(shares).astype(np.float32))
+    lexicon = Lexicon(pd.Index(listed["word"].to_numpy().view(np.uint64)), tokens, log_shares)
     return lexicon, np.append(classes[:n_inputs], np.arange(len(class_counts))), class_counts
 
 
-def _word_counts(texts: DataFrame, n_listed: int) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """The commonest words, and the totals of all others by shape.
+def _word_counts(texts: DataFrame, training: Training) -> tuple[pd.DataFrame, DataFrame | None, np.ndarray]:
+    """The commonest words, any other words that recur, and the total count of all unlisted words by shape.
 
     A histogram of the counts shows where to draw the line, so the words needn't be sorted.
     """
     counts = rows_from_texts(texts, _count_words, "word long, shape long, n long", _COUNTING_RUN_BYTES)
-    counts = counts.groupBy("word", "shape").agg(F.sum("n").alias("n"))
-    counts = settle(counts, "word-counts").withColumn("level", F.ceil(32 * F.log("n")))
-    levels = counts.groupBy("level", "shape").agg(F.count("*").alias("n_distinct"), F.sum("n").alias("n"))
-    levels = levels.toArrow().to_pandas()
-    from_the_top = levels.groupby("level")["n_distinct"].sum()[::-1].cumsum()
-    line = int(max(from_the_top.index[from_the_top > n_listed], default=0))
-    listed = counts.where(F.col("level") > line).drop("level").toArrow()
-    unlisted = levels[levels["level"] <= line].groupby("shape").sum().reindex(range(_N_SHAPES), fill_value=0)
-    return listed.sort_by([("n", "descending"), ("word", "ascending")]).to_pandas(), unlisted
+    counts = settle(counts.groupBy("word").agg(F.min("shape").alias("shape"), F.sum("n").alias("n")), "word-counts")
+    level, recurring = F.ceil(32 * F.log("n")), counts.where("n > 1")
+    levels = counts.groupBy(level.alias("level"), "shape").agg(row_count(), F.sum("n").alias("n")).toArrow().to_pandas()
+    from_the_top = levels.groupby("level")["n_rows"].sum()[::-1].cumsum()
+    line = int(max(from_the_top.index[from_the_top > training.n_listed], default=0))
+    listed = recurring.where(level > line).toArrow()
+    if line and len(listed) < training.n_inputs:
+        listed = recurring.orderBy(F.desc("n"), "word").limit(training.n_inputs).toArrow()
+    listed = listed.sort_by([("n", "descending"), ("word", "ascending")]).to_pandas()
+
+    n_all, n_listed = (np.bincount(table["shape"], table["n"], _N_SHAPES) for table in (levels, listed))
+    if len(listed) == levels["n_rows"][levels["level"] > 0].sum():
+        return listed, None, n_all - n_listed
+    last = listed.iloc[-1]
+    unlisted = recurring.where(f"n < {last['n']:d} OR n = {last['n']:d} AND word > {last['word']:d}")
+    return listed, unlisted.drop("shape"), n_all - n_listed
 
 
 def _count_words(batch: pa.RecordBatch) -> Columns:
