@@ -10,7 +10,6 @@ in a table that is joined to the texts' words. Where that line is drawn doesn't
 
 import math
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -35,6 +34,7 @@ from wardsight.llm.documents import (
     with_text_results,
 )
 from wardsight.llm.window_network import WindowNetwork
+from wardsight.operators.frames import stack
 from wardsight.operators.skew import deal_out, salted_join
 
 # A word begins with a letter, a capital or something else, and ends in a letter, a stop, a pause or else.
@@ -47,6 +47,11 @@ _WEIGHTS_PER_ROW = 2048
 # Logarithms are summed as multiples of this, so that their order doesn't matter.
 _LOG_UNIT = 2**-20
 
+# This share of a join's rows shows which of its keys are hot.
+_GLANCE = 0.01
+
+_SCORES = "n_words long, log_likelihood double"
+
 
 @dataclass(frozen=True)
 class Training:
@@ -84,9 +89,9 @@ class Lexicon:
     tokens: np.ndarray
     log_shares: np.ndarray
 
-    def entries(self, words: W.Words) -> np.ndarray:
+    def entries(self, words: W.Words, hashes: np.ndarray) -> np.ndarray:
         """Where to look up each word."""
-        ranks = self.words.get_indexer(words.hashes())
+        ranks = self.words.get_indexer(hashes)
         unlisted = np.flatnonzero(ranks < 0)
         ranks[unlisted] = len(self.words) + _shapes(words, unlisted)
         return ranks
@@ -108,12 +113,12 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     A score rests on the text alone, so repeated rows agree. A word that the model never saw counts as
     seen once. A null or empty text has log-likelihood 0 and a null perplexity.
     """
-    score = partial(_score, model.lexicon, model.network, model.weights)
-    scored = with_text_results(docs, score, "n_words long, log_likelihood double")
-    if model.unlisted is not None:
-        gains, found = settle_result(docs.sparkSession, lambda: _unlisted_gains(docs, model), "gains"), spare_name()
-        total = F.col("log_likelihood") + F.coalesce(F.col(found)["gain"], F.lit(0.0))
-        scored = join_findings(scored, gains, found).withColumn("log_likelihood", total).drop(found)
+    if model.unlisted is None:
+        scored = _with_listed_scores(docs, model, _SCORES)
+    else:
+        scores, found = settle_result(docs.sparkSession, lambda: _joined_scores(docs, model), "scores"), spare_name()
+        results = {name: F.col(found)[name] for name in scores.drop(*KEY).columns}
+        scored = join_findings(docs, scores, found).withColumns(results).drop(found)
     return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))
 
 
@@ -129,7 +134,8 @@ def train_model(docs: DataFrame, training: Training = Training()) -> MaskedModel
 
     def encode(batch: pa.RecordBatch) -> Columns:
         words = W.split_words(batch["text"])
-        return {"lot": batch["lot"], "tokens": W.as_lists(lexicon.tokens[lexicon.entries(words)], words.counts)}
+        tokens = lexicon.tokens[lexicon.entries(words, words.hashes())]
+        return {"lot": batch["lot"], "tokens": W.as_lists(tokens, words.counts)}
 
     for phase in range(training.n_phases):
         dealt = texts.withColumn("lot", lot).where(F.col("lot") % training.n_phases == phase)
@@ -139,36 +145,38 @@ def train_model(docs: DataFrame, training: Training = Training()) -> MaskedModel
     return MaskedModel(lexicon, unlisted, network, weights)
 
 
-def _score(lexicon: Lexicon, network: WindowNetwork, weights: np.ndarray, texts: pa.Array) -> Columns:
-    """Each text's number of words and their summed log-probabilities, as if unlisted words were seen once."""
-    words = W.split_words(texts)
-    entries = lexicon.entries(words)
-    of_classes = network.log_probabilities(weights, lexicon.tokens[entries], words.counts)
-    totals = W.run_sums(of_classes + lexicon.log_shares[entries], words.bounds)
-    return {"n_words": words.counts, "log_likelihood": totals}
-
-
-def _unlisted_gains(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    """What each document's log-likelihood ``gain``s from the true counts of its unlisted words."""
-    listed = model.lexicon.words
+def _with_listed_scores(docs: DataFrame, model: MaskedModel, schema: str) -> DataFrame:
+    """Score the texts as if their ``unlisted`` words were seen once. The schema picks the columns to add."""
+    lexicon, network, weights = model.lexicon, model.network, model.weights
 
-    def unlisted_words(batch: pa.RecordBatch) -> Columns:
-        words = W.split_words(batch["text"])
+    def score(texts: pa.Array) -> Columns:
+        words = W.split_words(texts)
         hashes = words.hashes()
-        is_unlisted = listed.get_indexer(hashes) < 0
-        rows = words.owners()[is_unlisted]
-        keys = {name: batch[name].take(rows) for name in KEY}
-        return keys | {"n_unlisted": np.bincount(rows)[rows], "word": hashes[is_unlisted].view(np.int64)}
-
-    schema = "doc_id long, text_key long, n_unlisted long, word long"
-    uses = settle(rows_from_texts(keyed_texts(docs), unlisted_words, schema), "unlisted-words")
-
-    # A word that was rare in training may be frequent in the texts that are scored.
-    counted = salted_join(uses, model.unlisted, ["word"], uses.groupBy("word").agg(row_count()), "left")
-
-    # Unlike a sum, the mean is the same however often a row is repeated.
-    mean = F.avg(F.rint(F.log(F.coalesce("n", F.lit(1))) / _LOG_UNIT)) * _LOG_UNIT
-    return counted.groupBy(*KEY).agg((mean * F.max("n_unlisted")).alias("gain"))
+        entries = lexicon.entries(words, hashes)
+        of_classes = network.log_probabilities(weights, lexicon.tokens[entries], words.counts)
+        unlisted = np.flatnonzero(entries >= len(lexicon.words))
+        return {
+            "n_words": words.counts,
+            "log_likelihood": W.run_sums(of_classes + lexicon.log_shares[entries], words.bounds),
+            "unlisted": W.as_lists(hashes[unlisted].view(np.int64), np.diff(np.searchsorted(unlisted, words.bounds))),
+        }
+
+    return with_text_results(docs, score, schema)
+
+
+def _joined_scores(docs: DataFrame, model: MaskedModel) -> DataFrame:
+    """Each distinct document's scores, with what it gains from the true counts of its unlisted words."""
+    scored = _with_listed_scores(keyed_texts(docs), model, f"{_SCORES}, unlisted array<long>")
+    scored = settle(scored.drop("text"), "listed-scores")
+    uses = scored.select(*KEY, F.explode("unlisted").alias("word"))
+
+    # A word that was rare in training may be hot in these texts. All uses are joined; the estimate only salts them.
+    estimated = uses.sample(_GLANCE, seed=0).groupBy("word").agg((F.count("*") / _GLANCE).alias("n_rows"))
+    counted = salted_join(uses, model.unlisted, ["word"], settle(estimated, "hot-words"))
+    gains = counted.select(*KEY, F.rint(F.log("n") / _LOG_UNIT).alias("gain"))
+    gain_per_copy = F.coalesce(F.sum("gain"), F.lit(0.0)) / F.count("n_words") * _LOG_UNIT
+    totals = F.max("n_words").alias("n_words"), (F.max("log_likelihood") + gain_per_copy).alias("log_likelihood")
+    return stack([scored.drop("unlisted"), gains]).groupBy(*KEY).agg(*totals)
 
 
 def _train_phase(
