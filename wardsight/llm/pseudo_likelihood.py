@@ -242,9 +242,17 @@ def _word_counts(texts: DataFrame, training: Training) -> tuple[pd.DataFrame, Da
 
 
 def _count_words(batch: pa.RecordBatch) -> Columns:
-    words = W.split_words(batch["text"])
-    kinds, hashes, examples = words.distinct()
-    return {"word": hashes.view(np.int64), "shape": _shapes(words, examples), "n": np.bincount(kinds)}
+    """Short runs keep the temporary arrays small, and merging their counts keeps the rows few."""
+    parts = []
+    for run in W.short_runs(batch["text"]):
+        words = W.split_words(batch["text"][run])
+        kinds, hashes, examples = words.distinct()
+        parts.append((hashes.view(np.int64), _shapes(words, examples).astype(np.int8), np.bincount(kinds)))
+    hashes, shapes, counts = map(np.concatenate, zip(*parts, strict=True))
+    kinds, distinct = pd.factorize(hashes)
+    shape_of = np.empty(len(distinct), np.int8)
+    shape_of[kinds] = shapes
+    return {"word": distinct, "shape": shape_of, "n": np.bincount(kinds, counts).astype(np.int64)}
 
 
 def _shapes(words: W.Words, chosen: np.ndarray) -> np.ndarray:

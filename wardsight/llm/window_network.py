@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -55,13 +56,14 @@ class WindowNetwork:
         errors = np.exp(logits, out=logits)
         errors /= errors.sum(axis=0)
         errors[self.class_of[stream[masked]], np.arange(len(masked))] -= 1
-        gradient = np.empty_like(weights)
+        gradient = np.zeros_like(weights)
         tables, hidden_bias, output, class_bias = self._parts(gradient)
-        output[:], class_bias[:, 0] = errors @ hidden.T, errors.sum(axis=1)
-        blame = (self._parts(weights)[2].T @ errors) * (hidden > 0)
-        hidden_bias[:] = blame.sum(axis=1)
-        for unit, shares in enumerate(blame.astype(np.float64)):
-            tables[:, unit] = np.bincount(inputs.ravel(), np.tile(shares, len(inputs)), len(tables))
+        output[:], class_bias[:, 0] = errors @ hidden, errors.sum(axis=1)
+        blame = errors.T @ self._parts(weights)[2]
+        blame *= hidden > 0
+        hidden_bias[:] = np.ones(len(masked), blame.dtype) @ blame
+        for rows in inputs:
+            np.add.at(tables.ravel(), self._cells.take(rows, axis=0).ravel(), blame.ravel())
         return gradient / len(masked)
 
     def trained(
@@ -80,16 +82,24 @@ class WindowNetwork:
         return weights
 
     def _forward(self, weights: np.ndarray, stream: np.ndarray, masked: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The rows of the tables that are read, the hidden units, and logits of at most 0; a column per token."""
+        """Per token: the rows of the tables that are read, a row of hidden units, and a column of logits up to 0."""
         tables, hidden_bias, output, class_bias = self._parts(weights)
         offsets = np.r_[-self.reach : 0, 1 : self.reach + 1][:, None]
         inputs = stream.take(masked + offsets) + np.arange(len(offsets))[:, None] * (len(self.class_of) + 1)
-        hidden = np.maximum(tables.take(inputs, axis=0).sum(axis=0).T + hidden_bias[:, None], 0, order="C")
-        logits = output @ hidden
+        hidden = hidden_bias[None].repeat(len(masked), axis=0)
+        for rows in inputs:
+            hidden += tables.take(rows, axis=0)
+        logits = output @ hidden.clip(0, np.inf, out=hidden).T
         logits += class_bias
         logits -= logits.max(axis=0)
         return inputs, hidden, logits
 
+    @cached_property
+    def _cells(self) -> np.ndarray:
+        """Where each entry of the tables lies among the weights."""
+        shape = self._shapes()[0]
+        return np.arange(math.prod(shape)).reshape(shape)
+
     def _shapes(self) -> list[tuple[int, ...]]:
         n_inputs = 2 * self.reach * (len(self.class_of) + 1)
         return [(n_inputs, self.n_hidden), (self.n_hidden,), (self.n_classes, self.n_hidden), (self.n_classes, 1)]
