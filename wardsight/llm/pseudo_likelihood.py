@@ -9,6 +9,8 @@ in a table that is joined to the texts' words. Where that line is drawn doesn't
 """
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardsight.llm import words as W
@@ -52,6 +54,12 @@ _GLANCE = 0.01
 
 _SCORES = "n_words long, log_likelihood double"
 
+# Spark's usual batches of thousands of rows take tens of megabytes for each copy when the rows are whole texts.
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000000",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
+
 
 @dataclass(frozen=True)
 class Training:
@@ -116,7 +124,9 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     if model.unlisted is None:
         scored = _with_listed_scores(docs, model, _SCORES)
     else:
-        scores, found = settle_result(docs.sparkSession, lambda: _joined_scores(docs, model), "scores"), spare_name()
+        with _small_batches(docs.sparkSession):
+            scores = settle_result(docs.sparkSession, lambda: _joined_scores(docs, model), "scores")
+        found = spare_name()
         results = {name: F.col(found)[name] for name in scores.drop(*KEY).columns}
         scored = join_findings(docs, scores, found).withColumns(results).drop(found)
     return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))
@@ -124,7 +134,23 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
 def train_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
     """Count all words of ``text``, and train on all distinct texts. Without any, the model stays untrained."""
-    texts = docs.select(valid_text())
+    with _small_batches(docs.sparkSession):
+        return _train(docs.select(valid_text()), training)
+
+
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _SMALL_BATCHES}
+    try:
+        for name, value in _SMALL_BATCHES.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def _train(texts: DataFrame, training: Training) -> MaskedModel:
     listed, unlisted, n_unlisted = _word_counts(texts, training)
     lexicon, class_of, class_counts = _build_lexicon(listed, n_unlisted, training)
     network = WindowNetwork(class_of, len(class_counts), training.reach, training.n_hidden)
