@@ -9,12 +9,15 @@ import pytest
 from tests.llm.corpora import as_table, by_id, numbered, odd_documents, prose, read_rows, rows_of, words_of
 from tests.settings import changed_settings
 from wardsight.llm import queries
-from wardsight.llm.pseudo_likelihood import Training, score_documents, train_model
+from wardsight.llm.pseudo_likelihood import Training, score_corpus, score_documents, train_model
 from wardsight.llm.window_network import WindowNetwork
+from wardsight.llm.word_tree import WordTree
 
-NETWORK = WindowNetwork(np.array([0, 1, 2, 2, 1]), n_classes=3, reach=2, n_hidden=4)
-WEIGHTS = np.random.default_rng(0).normal(size=len(NETWORK.initial_weights(np.ones(3), 0)))
-TOKENS, LENGTHS = np.array([0, 3, 1, 4, 2, 2, 0, 1]), np.array([5, 0, 1, 2])
+SIZES, COUNTS, CLASSES = np.array([[1, 1, 3, 2, 6], [9, 7, 4, 2, 1], [0, 1, 2, 1, 2]])
+TREE = WordTree.of(SIZES, COUNTS, CLASSES)
+NETWORK = WindowNetwork(TREE, reach=2, n_hidden=4, n_own=2, n_hashed_words=3, n_hashed_forks=5)
+WEIGHTS = np.random.default_rng(0).normal(size=len(NETWORK.initial_weights(0)))
+TOKENS, LENGTHS = np.array([0, 3, 1, 12, 6, 9, 2, 7]), np.array([5, 0, 1, 2])
 
 IN_SHARDS = Training(shard_words=1500, n_steps=60)
 SENTENCES = ["red fox runs", "red ant digs", "old dog runs", "old hen digs"]
@@ -31,18 +34,36 @@ def model(spark):
 
 
 def test_the_network_equals_a_loop_over_masked_tokens():
-    tables, hidden_bias, output, class_bias = np.split(WEIGHTS, [96, 100, 112])
+    tables, hidden_bias, output, class_bias, forks = np.split(WEIGHTS, [128, 132, 144, 147])
+    classes = np.repeat(CLASSES, SIZES)
+    inputs = [0, 1, *([2, 3, 5][classes[word]] + word % [1, 2, 2][classes[word]] for word in range(2, 13))]
     expected = []
     for text in np.split(TOKENS, np.cumsum(LENGTHS)):
-        padded = [5, 5, *text, 5, 5]
+        padded = [7, 7, *(inputs[token] for token in text), 7, 7]
         for place, token in enumerate(text):
             neighbours = padded[place : place + 2] + padded[place + 3 : place + 5]
-            hidden = np.maximum(tables.reshape(4, 6, 4)[range(4), neighbours].sum(axis=0) + hidden_bias, 0)
+            hidden = np.maximum(tables.reshape(4, 8, 4)[range(4), neighbours].sum(axis=0) + hidden_bias, 0)
             odds = np.exp(output.reshape(3, 4) @ hidden + class_bias)
-            expected.append(np.log(odds[NETWORK.class_of[token]] / odds.sum()))
+            chance = odds[classes[token]] / odds.sum()
+            for (turn,) in TREE.climb(token[None], TREE.blocks(token[None])):
+                fork, side = divmod(turn, 2)
+                vector = forks.reshape(7, 4)[fork if fork < 2 else 2 + (fork - 2) % 5]
+                odds = np.exp([0, vector @ hidden + TREE.log_odds[min(fork, len(TREE.log_odds) - 1)]])
+                chance *= odds[side] / odds.sum()
+            expected.append(np.log(chance))
     assert NETWORK.log_probabilities(WEIGHTS, TOKENS, LENGTHS) == pytest.approx(expected)
 
 
+def test_the_chances_of_all_words_add_up_and_no_two_move_together():
+    def of_all_words(left, right):
+        texts = np.array([[left, word, right] for word in range(TREE.n_words)])
+        return NETWORK.log_probabilities(WEIGHTS, texts.ravel(), np.full(len(texts), 3))[1::3]
+
+    here, there = of_all_words(0, 1), of_all_words(11, 5)
+    assert (np.exp(here).sum(), np.exp(there).sum()) == pytest.approx((1, 1))
+    assert np.diff(np.sort(here - there)).min() > 1e-6
+
+
 def test_the_gradient_equals_finite_differences():
     def loss(weights):
         return -NETWORK.log_probabilities(weights, TOKENS, LENGTHS).mean()
@@ -64,13 +85,31 @@ def test_the_model_does_not_depend_on_partitions(spark, model):
     assert other.weights == pytest.approx(model.weights, abs=1e-4)
 
 
-def test_words_share_out_their_class_by_their_counts_in_all_rows(spark):
+def test_shuffling_only_rare_words_of_one_shape_lowers_the_score(spark):
+    def phrases(seed):
+        return [f"a{number}a b{number}b" for number in random.Random(seed).choices(range(100), k=30)]
+
+    common = " ".join(f"c{number}c" for number in range(Training.n_inputs))
+    trained = train_model(as_table(spark, numbered([common] * 150 + [" ".join(phrases(seed)) for seed in range(200)])))
+    texts = [" ".join(phrases(seed)).split() for seed in range(200, 210)]
+    shuffled = [random.Random(0).sample(words, len(words)) for words in texts]
+    rows = by_id(score_documents(as_table(spark, numbered(map(" ".join, texts + shuffled))), trained))
+    assert all(2 * rows[doc_id]["perplexity"] < rows[doc_id + 10]["perplexity"] for doc_id in range(10))
+
+
+def test_context_aside_words_share_out_their_class_by_their_counts_in_all_rows(spark):
     docs = as_table(spark, numbered(["a a a b b c d e"] * 3 + ["a a a b b c c f"]))
     trained = train_model(docs, Training(n_listed=3, n_inputs=1, n_phases=1, n_steps=1))
+    untrained, tree = replace(trained, weights=trained.network.initial_weights(0)), trained.lexicon.tree
     counts = {"b": 8, "c": 5, "d": 3, "e": 3, "f": 1, "unseen": 1}
-    rows = by_id(score_documents(as_table(spark, numbered(counts)), trained))
+    rows = by_id(score_documents(as_table(spark, numbered(counts)), untrained))
     chances = np.exp([rows[doc_id]["log_likelihood"] for doc_id in range(len(counts))])
-    assert np.exp(trained.lexicon.log_shares[:4]) == pytest.approx([1, 8 / 21, 5 / 21, 1 / 21])
+
+    def share(word):
+        turns = np.array([turn for (turn,) in tree.climb(word, tree.blocks(word))], int)
+        return np.prod(1 / (1 + np.exp((-1) ** turns * tree.log_odds.take(turns // 2, mode="clip"))))
+
+    assert [share(np.array([word])) for word in (0, 1, 2, 6)] == pytest.approx([1, 8 / 21, 5 / 21, 1 / 21])
     assert chances / chances.sum() == pytest.approx([count / 21 for count in counts.values()], rel=1e-5)
 
 
@@ -78,14 +117,21 @@ def test_scores_do_not_depend_on_how_many_counts_tasks_are_sent(spark, as_if_lar
     corpus = as_table(spark, numbered([*(prose(seed, 200) for seed in range(40)), "echo echo"]))
     training = Training(n_inputs=30, n_phases=1, n_steps=5)
     whole, split = (train_model(corpus, replace(training, n_listed=n_listed)) for n_listed in (10**6, 10))
-    assert whole.unlisted is None and len(split.lexicon.words) == 30
-    assert split.unlisted.count() == len(whole.lexicon.words) - 30
+    assert whole.lexicon.unlisted is None and len(split.lexicon.words) == 30
+    assert split.lexicon.unlisted.count() == len(whole.lexicon.words) - 30
 
     results = (rows_of(score_documents(as_table(spark, odd_documents()), trained)) for trained in (whole, split))
     expected, found = (sorted((str(row["doc_id"]), row["log_likelihood"]) for row in rows) for rows in results)
     assert found == [(doc_id, pytest.approx(score)) for doc_id, score in expected]
 
 
+def test_scoring_a_corpus_equals_training_on_it_and_then_scoring(spark):
+    docs, training = as_table(spark, odd_documents()), Training(n_listed=3000, n_phases=1, n_steps=5)
+    results = map(rows_of, (score_documents(docs, train_model(docs, training)), score_corpus(docs, training)))
+    expected, found = (sorted((str(row["doc_id"]), row["log_likelihood"]) for row in rows) for rows in results)
+    assert found == [(doc_id, pytest.approx(score)) for doc_id, score in expected]
+
+
 def test_odd_rows_are_trained_on_and_scored_whole(spark):
     docs = as_table(spark, odd_documents())
     rows = rows_of(score_documents(docs, train_model(docs, Training(n_steps=20))))

@@ -1,10 +1,10 @@
 """Score documents by masked pseudo-likelihood (Salazar and others, 2020) under a model of the corpus.
 
-A word's probability given its neighbours on both sides has two factors: the probability of its class,
-from a window network, and its share of that class in the whole corpus's counts. The commonest words are
-classes of their own; the others are classed by their shape and by whether the network knows them.
+A word's probability given its neighbours on both sides comes from a window network with a hierarchical
+softmax: it predicts the word's class, and then every turn from there to the word's own leaf of a tree. The
+commonest words are classes of their own; the others are classed by their shape and by how common they are.
 
-The vocabulary has no limit. Tasks are sent the counts of the commoner words, and all other counts stay
+The vocabulary has no limit. Tasks are sent the numbers of the commoner words, and all other numbers stay
 in a table that is joined to the texts' words. Where that line is drawn doesn't change a score.
 """
 
@@ -16,6 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -33,11 +34,12 @@ from wardsight.llm.documents import (
     settle_result,
     spare_name,
     valid_text,
-    with_text_results,
 )
 from wardsight.llm.window_network import WindowNetwork
-from wardsight.operators.frames import stack
-from wardsight.operators.skew import deal_out, salted_join
+from wardsight.llm.word_tree import WordTree
+from wardsight.operators.ranking import number_rows
+from wardsight.operators.skew import deal_out, salted_join, spread
+from wardsight.sources.scratch import scratch_scope
 
 # A word begins with a letter, a capital or something else, and ends in a letter, a stop, a pause or else.
 _N_SHAPES = 3 * 4
@@ -46,13 +48,10 @@ _STOPS, _PAUSES = b".?!", b",;:"
 _COUNTING_RUN_BYTES = 2**23
 _WEIGHTS_PER_ROW = 2048
 
-# Logarithms are summed as multiples of this, so that their order doesn't matter.
-_LOG_UNIT = 2**-20
-
 # This share of a join's rows shows which of its keys are hot.
 _GLANCE = 0.01
 
-_SCORES = "n_words long, log_likelihood double"
+_SCORES = "doc_id long, text_key long, n_words long, log_likelihood double"
 
 # Spark's usual batches of thousands of rows take tens of megabytes for each copy when the rows are whole texts.
 _SMALL_BATCHES = {
@@ -65,9 +64,10 @@ _SMALL_BATCHES = {
 class Training:
     """The size of the model, which bounds what tasks are sent, and how it is trained.
 
-    n_listed: tasks are sent the counts of at most so many words, or of the ``n_inputs`` if those are
+    n_listed: tasks are sent the numbers of at most so many words, or of the ``n_inputs`` if those are
         more. It affects the speed and not the scores.
     n_inputs, n_own_classes: so many of the commonest words have input vectors, and classes, of their own.
+    n_hashed_words, n_hashed_forks: the vectors that all other words, and the tree's forks, are hashed to.
     reach, n_hidden: the words read on either side, and the hidden units.
     n_phases, shard_words: the corpus's distinct texts are dealt by their fingerprints into phases, and
         those into shards of about this size. Every shard of a phase is trained on from the same weights,
@@ -78,6 +78,8 @@ class Training:
     n_listed: int = 500_000
     n_inputs: int = 2048
     n_own_classes: int = 24
+    n_hashed_words: int = 8192
+    n_hashed_forks: int = 32_749
     reach: int = 2
     n_hidden: int = 16
     n_phases: int = 3
@@ -89,28 +91,20 @@ class Training:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The listed ``words``, commonest first. For each of them, and then for an unlisted word of each
-    shape that is seen once, ``tokens`` has what the network reads and ``log_shares`` its share of its class.
+    """All words of a corpus, numbered from the commonest on: first the listed ``words``, and then any
+    others as ``(word, number)`` rows in ``unlisted``. The ``tree`` ends in one unseen word of each shape.
     """
 
     words: pd.Index
-    tokens: np.ndarray
-    log_shares: np.ndarray
-
-    def entries(self, words: W.Words, hashes: np.ndarray) -> np.ndarray:
-        """Where to look up each word."""
-        ranks = self.words.get_indexer(hashes)
-        unlisted = np.flatnonzero(ranks < 0)
-        ranks[unlisted] = len(self.words) + _shapes(words, unlisted)
-        return ranks
+    unlisted: DataFrame | None
+    tree: WordTree
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained model. ``unlisted`` has the ``(word, n)`` counts above 1 that the lexicon lacks, if any."""
+    """A trained model."""
 
     lexicon: Lexicon
-    unlisted: DataFrame | None
     network: WindowNetwork
     weights: np.ndarray
 
@@ -118,24 +112,33 @@ class MaskedModel:
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Add ``n_words``, the ``log_likelihood`` summed over all of them, and the ``perplexity`` per word.
 
-    A score rests on the text alone, so repeated rows agree. A word that the model never saw counts as
-    seen once. A null or empty text has log-likelihood 0 and a null perplexity.
+    A score rests on the text alone, so repeated rows agree. Words that the model never saw count as one word
+    of their shape that was seen once. A null or empty text has log-likelihood 0 and a null perplexity.
     """
-    if model.unlisted is None:
-        scored = _with_listed_scores(docs, model, _SCORES)
-    else:
-        with _small_batches(docs.sparkSession):
-            scores = settle_result(docs.sparkSession, lambda: _joined_scores(docs, model), "scores")
-        found = spare_name()
-        results = {name: F.col(found)[name] for name in scores.drop(*KEY).columns}
-        scored = join_findings(docs, scores, found).withColumns(results).drop(found)
-    return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))
+    with _small_batches(docs.sparkSession):
+        scores = settle_result(docs.sparkSession, lambda: _scores(_encoded(docs, model.lexicon), model), "scores")
+    return _with_scores(docs, scores)
 
 
 def train_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
     """Count all words of ``text``, and train on all distinct texts. Without any, the model stays untrained."""
     with _small_batches(docs.sparkSession):
-        return _train(docs.select(valid_text()), training)
+        lexicon = _build_lexicon(docs, training)
+        with scratch_scope():
+            texts = docs.select(valid_text()).distinct().withColumn("doc_id", F.lit(0))
+            return _train(_encoded(texts, lexicon), lexicon, training)
+
+
+def score_corpus(docs: DataFrame, training: Training = Training()) -> DataFrame:
+    """:func:`score_documents` under a model of those same documents, whose words are looked up only once."""
+
+    def scores() -> DataFrame:
+        lexicon = _build_lexicon(docs, training)
+        encoded = _encoded(docs, lexicon)
+        return _scores(encoded, _train(encoded, lexicon, training))
+
+    with _small_batches(docs.sparkSession):
+        return _with_scores(docs, settle_result(docs.sparkSession, scores, "scores"))
 
 
 @contextmanager
@@ -150,59 +153,90 @@ def _small_batches(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
-def _train(texts: DataFrame, training: Training) -> MaskedModel:
-    listed, unlisted, n_unlisted = _word_counts(texts, training)
-    lexicon, class_of, class_counts = _build_lexicon(listed, n_unlisted, training)
-    network = WindowNetwork(class_of, len(class_counts), training.reach, training.n_hidden)
-    weights = network.initial_weights(class_counts / class_counts.sum(), training.seed)
-    n_shards = math.ceil(class_counts.sum() / (training.n_phases * training.shard_words))
-    lot = F.pmod(F.xxhash64(F.lit(training.seed), "text"), F.lit(training.n_phases * n_shards))
-
-    def encode(batch: pa.RecordBatch) -> Columns:
-        words = W.split_words(batch["text"])
-        tokens = lexicon.tokens[lexicon.entries(words, words.hashes())]
-        return {"lot": batch["lot"], "tokens": W.as_lists(tokens, words.counts)}
-
+def _train(encoded: DataFrame, lexicon: Lexicon, training: Training) -> MaskedModel:
+    n_vectors = training.n_inputs, training.n_hashed_words, training.n_hashed_forks
+    network = WindowNetwork(lexicon.tree, training.reach, training.n_hidden, *n_vectors)
+    weights = network.initial_weights(training.seed)
+    n_shards = math.ceil(lexicon.tree.class_counts.sum() / (training.n_phases * training.shard_words))
+    lot = F.pmod(F.xxhash64(F.lit(training.seed), "text_key"), F.lit(training.n_phases * n_shards))
+    texts = encoded.drop("doc_id").where("length(tokens) > 0")
     for phase in range(training.n_phases):
-        dealt = texts.withColumn("lot", lot).where(F.col("lot") % training.n_phases == phase)
-        encoded = rows_from_texts(dealt, encode, "lot long, tokens array<int>").where("size(tokens) > 0").distinct()
-        shards = encoded.select(F.expr(f"int(lot DIV {training.n_phases:d})").alias("shard"), "tokens")
+        dealt = texts.where(lot % training.n_phases == phase).distinct()
+        shards = dealt.withColumn("shard", (lot / training.n_phases).cast("int"))
         weights = _train_phase(deal_out(shards, "shard", n_shards), network, weights, training, phase)
-    return MaskedModel(lexicon, unlisted, network, weights)
+    return MaskedModel(lexicon, network, weights)
+
 
+def _scores(encoded: DataFrame, model: MaskedModel) -> DataFrame:
+    """Each distinct document's scores."""
+    network, weights = model.network, model.weights
 
-def _with_listed_scores(docs: DataFrame, model: MaskedModel, schema: str) -> DataFrame:
-    """Score the texts as if their ``unlisted`` words were seen once. The schema picks the columns to add."""
-    lexicon, network, weights = model.lexicon, model.network, model.weights
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (batch[run] for batch in batches for run in W.short_runs(batch["tokens"])):
+            tokens, lengths = _decoded(texts, network.tree)
+            sums = W.run_sums(network.log_probabilities(weights, tokens, lengths), W.bounds_of(lengths))
+            yield pa.record_batch({name: texts[name] for name in KEY} | {"n_words": lengths, "log_likelihood": sums})
 
-    def score(texts: pa.Array) -> Columns:
-        words = W.split_words(texts)
+    return spread(encoded).mapInArrow(score, _SCORES).dropDuplicates(list(KEY))
+
+
+def _with_scores(docs: DataFrame, scores: DataFrame) -> DataFrame:
+    found = spare_name()
+    results = {name: F.col(found)[name] for name in scores.drop(*KEY).columns}
+    scored = join_findings(docs, scores, found).withColumns(results).drop(found)
+    return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))
+
+
+def _encoded(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Each document's key, its words as packed ``tokens``, and the ``numbers`` of the unlisted ones, -1 if unseen.
+
+    A listed word's token is its number. Any other has that of its shape's unseen word, counted from the end.
+    """
+    listed, is_whole = lexicon.words, lexicon.unlisted is None
+
+    def encode(batch: pa.RecordBatch) -> Columns:
+        words = W.split_words(batch["text"])
         hashes = words.hashes()
-        entries = lexicon.entries(words, hashes)
-        of_classes = network.log_probabilities(weights, lexicon.tokens[entries], words.counts)
-        unlisted = np.flatnonzero(entries >= len(lexicon.words))
-        return {
-            "n_words": words.counts,
-            "log_likelihood": W.run_sums(of_classes + lexicon.log_shares[entries], words.bounds),
+        tokens = listed.get_indexer(hashes).astype(np.int32)
+        unlisted = np.flatnonzero(tokens < 0)
+        tokens[unlisted] = _shapes(words, unlisted) - _N_SHAPES
+        return {name: batch[name] for name in KEY} | {
+            "tokens": [text.tobytes() for text in np.split(tokens, words.bounds[1:-1])],
             "unlisted": W.as_lists(hashes[unlisted].view(np.int64), np.diff(np.searchsorted(unlisted, words.bounds))),
         }
 
-    return with_text_results(docs, score, schema)
+    def with_numbers() -> DataFrame:
+        schema, none = "doc_id long, text_key long, tokens binary", F.array().cast("array<long>")
+        if is_whole:
+            return rows_from_texts(keyed_texts(docs), encode, schema).withColumn("numbers", none)
+        texts = settle(rows_from_texts(keyed_texts(docs), encode, f"{schema}, unlisted array<long>"), "listed-words")
+        numbers = settle(_unlisted_numbers(texts, lexicon.unlisted), "unlisted-words")
+        joined = texts.drop("unlisted").join(numbers, F.struct(*KEY) == F.col("key"), "left")
+        return joined.select(*KEY, "tokens", F.coalesce("numbers", none).alias("numbers"))
 
+    return settle_result(docs.sparkSession, with_numbers, "encoded-texts")
 
-def _joined_scores(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    """Each distinct document's scores, with what it gains from the true counts of its unlisted words."""
-    scored = _with_listed_scores(keyed_texts(docs), model, f"{_SCORES}, unlisted array<long>")
-    scored = settle(scored.drop("text"), "listed-scores")
-    uses = scored.select(*KEY, F.explode("unlisted").alias("word"))
+
+def _unlisted_numbers(texts: DataFrame, unlisted: DataFrame) -> DataFrame:
+    """For each document's ``key``, the ``numbers`` of its unlisted words in their order."""
+    uses = texts.select(*KEY, F.posexplode("unlisted").alias("place", "word"))
 
     # A word that was rare in training may be hot in these texts. All uses are joined; the estimate only salts them.
     estimated = uses.sample(_GLANCE, seed=0).groupBy("word").agg((F.count("*") / _GLANCE).alias("n_rows"))
-    counted = salted_join(uses, model.unlisted, ["word"], settle(estimated, "hot-words"))
-    gains = counted.select(*KEY, F.rint(F.log("n") / _LOG_UNIT).alias("gain"))
-    gain_per_copy = F.coalesce(F.sum("gain"), F.lit(0.0)) / F.count("n_words") * _LOG_UNIT
-    totals = F.max("n_words").alias("n_words"), (F.max("log_likelihood") + gain_per_copy).alias("log_likelihood")
-    return stack([scored.drop("unlisted"), gains]).groupBy(*KEY).agg(*totals)
+    found = salted_join(uses, unlisted, ["word"], settle(estimated, "hot-words"), "left")
+    entries = F.collect_set(F.struct("place", F.coalesce("number", F.lit(-1)).alias("number")))
+    gathered = found.repartition(*KEY).groupBy(*KEY).agg(F.sort_array(entries)["number"].alias("numbers"))
+    return gathered.select(F.struct(*KEY).alias("key"), "numbers")
+
+
+def _decoded(texts: pa.RecordBatch | pa.Table, tree: WordTree) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all words of some encoded texts, and how many each text has."""
+    tokens = np.frombuffer(b"".join(texts["tokens"].to_pylist()), np.int32).astype(np.int64)
+    unlisted, numbers = np.flatnonzero(tokens < 0), pc.list_flatten(texts["numbers"]).to_numpy()
+    tokens[unlisted] += tree.n_words
+    seen = np.flatnonzero(numbers >= 0)
+    tokens[unlisted[seen]] = numbers[seen]
+    return tokens, pc.binary_length(texts["tokens"]).to_numpy().astype(np.int64) // 4
 
 
 def _train_phase(
@@ -211,60 +245,48 @@ def _train_phase(
     """The mean, by number of words, of the weights that the shards arrive at."""
 
     def train_shard(shard: pa.Table) -> pa.Table:
-        texts = shard.sort_by("order")["tokens"].combine_chunks()
-        tokens, lengths = texts.flatten().to_numpy(), texts.value_lengths().to_numpy()
+        tokens, lengths = _decoded(shard.sort_by("text_key"), network.tree)
         rate = training.learning_rate / (1 + phase)
         learned = network.trained(weights, tokens, lengths, training.n_steps, rate, training.seed)
         sizes = np.bincount(np.arange(len(learned)) // _WEIGHTS_PER_ROW)
         counts = np.full(len(sizes), float(len(tokens)))
         return pa.table({"part": np.arange(len(sizes)), "weights": W.as_lists(learned, sizes), "n": counts})
 
-    groups = shards.withColumn("order", F.xxhash64("tokens")).groupBy("shard")
-    learned = groups.applyInArrow(train_shard, "part long, weights array<float>, n double")
+    learned = shards.groupBy("shard").applyInArrow(train_shard, "part long, weights array<float>, n double")
     mean = vector_to_array(Summarizer.mean(array_to_vector("weights"), F.col("n")), "float32")
-    parts = learned.groupBy("part").agg(mean.alias("weights")).toArrow().sort_by("part")
+    parts = settle(learned.groupBy("part").agg(mean.alias("weights")), "weights").toArrow().sort_by("part")
     return parts["weights"].combine_chunks().flatten().to_numpy() if parts.num_rows else weights
 
 
-def _build_lexicon(
-    listed: pd.DataFrame, n_unlisted: np.ndarray, training: Training
-) -> tuple[Lexicon, np.ndarray, np.ndarray]:
-    """The lexicon, the class of each of the network's tokens, and the number of words in each class."""
-    n_inputs, ranks = min(training.n_inputs, len(listed)), np.arange(len(listed) + _N_SHAPES)
-    n_own = min(training.n_own_classes, n_inputs)
-    by_shape = np.append(listed["shape"], np.arange(_N_SHAPES)) + _N_SHAPES * (ranks >= n_inputs)
-    classes = np.unique(np.where(ranks < n_own, ranks, n_own + by_shape), return_inverse=True)[1]
+def _build_lexicon(docs: DataFrame, training: Training) -> Lexicon:
+    def numbered() -> DataFrame:
+        texts = docs.select(valid_text())
+        counts = rows_from_texts(texts, _count_words, "word long, shape long, n long", _COUNTING_RUN_BYTES)
+        counts = settle(counts.groupBy("word").agg(F.min("shape").alias("shape"), F.sum("n").alias("n")), "word-counts")
+        run = (F.col("shape") - _N_SHAPES * F.col("n")).alias("run")
+        return number_rows(counts, F.struct(run, "word"), "number")
 
-    # One more unlisted word of every shape leaves room for those that the corpus doesn't have.
-    class_counts = np.bincount(classes, np.append(listed["n"], n_unlisted + 1))
-    log_shares = np.log(np.append(listed["n"], np.ones(_N_SHAPES)) / class_counts[classes]).astype(np.float32)
-    tokens = np.where(ranks < n_inputs, ranks, n_inputs + classes).astype(np.int32)
-    lexicon = Lexicon(pd.Index(listed["word"].to_numpy().view(np.uint64)), tokens, log_shares)
-    return lexicon, np.append(classes[:n_inputs], np.arange(len(class_counts))), class_counts
+    words = settle_result(docs.sparkSession, numbered, "words")
+    runs = words.groupBy("n", "shape").agg(row_count()).toArrow().sort_by([("n", "descending"), ("shape", "ascending")])
+    tree = _build_tree(*(runs[name].to_numpy() for name in ("n_rows", "n", "shape")), training)
+    words, n_listed = words.select("word", "number"), max(training.n_listed, training.n_inputs)
+    listed = words.where(F.col("number") < n_listed).toArrow().sort_by("number")["word"].to_numpy()
+    unlisted = words.where(F.col("number") >= n_listed) if tree.n_words - _N_SHAPES > n_listed else None
+    return Lexicon(pd.Index(listed.view(np.uint64)), unlisted, tree)
 
 
-def _word_counts(texts: DataFrame, training: Training) -> tuple[pd.DataFrame, DataFrame | None, np.ndarray]:
-    """The commonest words, any other words that recur, and the total count of all unlisted words by shape.
+def _build_tree(sizes: np.ndarray, counts: np.ndarray, shapes: np.ndarray, training: Training) -> WordTree:
+    """The tree for runs of so many words with one count and shape, which are cut where the class changes."""
+    n_inputs = min(training.n_inputs, sizes.sum())
+    n_own = min(training.n_own_classes, n_inputs)
 
-    A histogram of the counts shows where to draw the line, so the words needn't be sorted.
-    """
-    counts = rows_from_texts(texts, _count_words, "word long, shape long, n long", _COUNTING_RUN_BYTES)
-    counts = settle(counts.groupBy("word").agg(F.min("shape").alias("shape"), F.sum("n").alias("n")), "word-counts")
-    level, recurring = F.ceil(32 * F.log("n")), counts.where("n > 1")
-    levels = counts.groupBy(level.alias("level"), "shape").agg(row_count(), F.sum("n").alias("n")).toArrow().to_pandas()
-    from_the_top = levels.groupby("level")["n_rows"].sum()[::-1].cumsum()
-    line = int(max(from_the_top.index[from_the_top > training.n_listed], default=0))
-    listed = recurring.where(level > line).toArrow()
-    if line and len(listed) < training.n_inputs:
-        listed = recurring.orderBy(F.desc("n"), "word").limit(training.n_inputs).toArrow()
-    listed = listed.sort_by([("n", "descending"), ("word", "ascending")]).to_pandas()
-
-    n_all, n_listed = (np.bincount(table["shape"], table["n"], _N_SHAPES) for table in (levels, listed))
-    if len(listed) == levels["n_rows"][levels["level"] > 0].sum():
-        return listed, None, n_all - n_listed
-    last = listed.iloc[-1]
-    unlisted = recurring.where(f"n < {last['n']:d} OR n = {last['n']:d} AND word > {last['word']:d}")
-    return listed, unlisted.drop("shape"), n_all - n_listed
+    # One more word of every shape leaves room for those that the corpus doesn't have.
+    bounds = W.bounds_of(np.append(sizes, [1] * _N_SHAPES))
+    firsts = np.union1d(bounds[:-1], [*range(n_own + 1), n_inputs])
+    runs = np.searchsorted(bounds[1:], firsts, "right")
+    counts, shapes = np.append(counts, [1] * _N_SHAPES)[runs], np.append(shapes, range(_N_SHAPES))[runs]
+    classes = np.where(firsts < n_own, firsts, n_own + shapes + _N_SHAPES * (firsts >= n_inputs))
+    return WordTree.of(np.diff(firsts, append=bounds[-1]), counts, np.unique(classes, return_inverse=True)[1])
 
 
 def _count_words(batch: pa.RecordBatch) -> Columns:

@@ -13,7 +13,7 @@ from wardsight.llm.languages import identify_languages, train_tagger
 from wardsight.llm.line_templates import drop_template_lines
 from wardsight.llm.mixing import plan_mixture
 from wardsight.llm.near_duplicates import jaccard_components
-from wardsight.llm.pseudo_likelihood import score_documents, train_model
+from wardsight.llm.pseudo_likelihood import score_corpus
 from wardsight.llm.quality import assess_quality
 from wardsight.llm.repeated_passages import remove_repeated_passages
 from wardsight.llm.secret_scanning import BASE_RULES, find_secrets
@@ -91,8 +91,7 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
 
 def lm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's pseudo-log-likelihood and perplexity under a masked model of the corpus itself."""
-    docs = _documents(spark, folder)
-    return score_documents(docs, train_model(docs)).drop("text")
+    return score_corpus(_documents(spark, folder)).drop("text")
 
 
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:

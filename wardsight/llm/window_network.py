@@ -1,70 +1,99 @@
-"""A small network that predicts a masked token's class from the tokens on both sides of it."""
+"""A small network that predicts a masked word from the words on both sides of it."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 
 from wardsight.llm import words as W
+from wardsight.llm.word_tree import WordTree
 
 _TOKENS_AT_ONCE = 4096
 _MIN_BATCH = 256
 
 
+class Stream(NamedTuple):
+    """Texts with edge marks around each. For every place: its word, that word's block, and its input vector."""
+
+    words: np.ndarray
+    blocks: np.ndarray
+    inputs: np.ndarray
+
+
 @dataclass(frozen=True)
 class WindowNetwork:
     """The network's shape; its weights are one flat vector that is passed around separately.
 
-    Each of the ``reach`` places on either side has its own table of vectors. Their sum is rectified and
-    feeds a softmax over ``n_classes``. The token after the last in ``class_of`` marks the edge of a text.
+    Each of the ``reach`` places on either side has its own table of vectors, the last for the edge of a text.
+    Their sum is rectified. It feeds a softmax over the classes, and shifts the odds at every fork on the way
+    from the class to the word. The first ``n_own`` words, and forks, have vectors of their own. The others
+    are hashed by their numbers to about ``n_hashed_words`` and ``n_hashed_forks`` vectors.
     """
 
-    class_of: np.ndarray
-    n_classes: int
+    tree: WordTree
     reach: int
     n_hidden: int
+    n_own: int
+    n_hashed_words: int
+    n_hashed_forks: int
 
-    def initial_weights(self, class_shares: np.ndarray, seed: int) -> np.ndarray:
-        """Small random weights that at first predict each class by its share."""
+    def initial_weights(self, seed: int) -> np.ndarray:
+        """Small random weights that at first predict each word by its count."""
         weights = np.random.default_rng(seed).normal(0, 0.05, sum(map(math.prod, self._shapes()))).astype(np.float32)
-        _, hidden_bias, _, class_bias = self._parts(weights)
-        hidden_bias[:], class_bias[:, 0] = 0.2, np.log(class_shares)
+        _, hidden_bias, _, class_bias, forks = self._parts(weights)
+        class_shares = self.tree.class_counts / self.tree.class_counts.sum()
+        hidden_bias[:], class_bias[:, 0], forks[:] = 0.2, np.log(class_shares), 0
         return weights
 
-    def pad(self, tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of several texts with edge marks around each, and where the tokens now are."""
+    def pad(self, tokens: np.ndarray, lengths: np.ndarray) -> tuple[Stream, np.ndarray]:
+        """The stream of several texts, whose tokens are the numbers of words, and where the tokens now are."""
         places = np.arange(len(tokens)) + self.reach * (W.owners(lengths) + 1)
-        stream = np.full(len(tokens) + self.reach * (len(lengths) + 1), len(self.class_of), np.int32)
-        stream[places] = tokens
+        stream = Stream(*np.zeros((3, len(tokens) + self.reach * (len(lengths) + 1)), np.int64))
+        stream.inputs[:] = self._hashed_bounds[-1]
+        blocks = self.tree.blocks(tokens)
+        classes = self.tree.classes.take(blocks)
+        hashed = self._hashed_bounds.take(classes) + tokens % np.diff(self._hashed_bounds).take(classes)
+        stream.words[places], stream.blocks[places] = tokens, blocks
+        stream.inputs[places] = np.where(tokens < self.n_own, tokens, hashed)
         return stream, places
 
     def log_probabilities(self, weights: np.ndarray, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """For each token, the log-probability of its class given its neighbours."""
+        """For each token, the log-probability of its word given its neighbours."""
         stream, places = self.pad(tokens, lengths)
-        results = np.empty(len(tokens))
+        results = np.empty(len(stream.words))
         for start in range(0, len(tokens), _TOKENS_AT_ONCE):
-            masked = places[start : start + _TOKENS_AT_ONCE]
-            logits = self._forward(weights, stream, masked)[2]
-            own = logits[self.class_of[stream[masked]], np.arange(len(masked))]
-            results[start : start + _TOKENS_AT_ONCE] = own - np.log(np.exp(logits).sum(axis=0))
-        return results
-
-    def gradient(self, weights: np.ndarray, stream: np.ndarray, masked: np.ndarray) -> np.ndarray:
+            masked, classes = self._deepest_first(stream, places[start : start + _TOKENS_AT_ONCE])
+            _, hidden, logits = self._forward(weights, stream, masked)
+            sums = (logits[classes, np.arange(len(masked))] - np.log(np.exp(logits).sum(axis=0))).astype(float)
+            for *_, margins in self._turns(weights, stream, masked, hidden):
+                sums[: len(margins)] += np.minimum(margins, 0) - np.log1p(np.exp(-np.abs(margins)))
+            results[masked] = sums
+        return results[places]
+
+    def gradient(self, weights: np.ndarray, stream: Stream, masked: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log-probability of the tokens at the masked places."""
+        masked, classes = self._deepest_first(stream, masked)
         inputs, hidden, logits = self._forward(weights, stream, masked)
         errors = np.exp(logits, out=logits)
         errors /= errors.sum(axis=0)
-        errors[self.class_of[stream[masked]], np.arange(len(masked))] -= 1
+        errors[classes, np.arange(len(masked))] -= 1
         gradient = np.zeros_like(weights)
-        tables, hidden_bias, output, class_bias = self._parts(gradient)
+        tables, hidden_bias, output, class_bias, forks = self._parts(gradient)
         output[:], class_bias[:, 0] = errors @ hidden, errors.sum(axis=1)
         blame = errors.T @ self._parts(weights)[2]
+        for rows, vectors, signs, margins in self._turns(weights, stream, masked, hidden):
+            slopes = (signs * (np.tanh(margins / 2) - 1) / 2).repeat(self.n_hidden).reshape(vectors.shape)
+            blame[: len(rows)] += np.multiply(vectors, slopes, out=vectors)
+            self._add_rows(forks, rows, np.multiply(slopes, hidden[: len(rows)], out=slopes))
         blame *= hidden > 0
         hidden_bias[:] = np.ones(len(masked), blame.dtype) @ blame
         for rows in inputs:
-            np.add.at(tables.ravel(), self._cells.take(rows, axis=0).ravel(), blame.ravel())
-        return gradient / len(masked)
+            self._add_rows(tables, rows, blame)
+        gradient /= len(masked)
+        return gradient
 
     def trained(
         self, weights: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, n_steps: int, rate: float, seed: int
@@ -72,20 +101,31 @@ class WindowNetwork:
         """The weights after ``n_steps`` of Adam, in which every token is masked at least once."""
         stream, places = self.pad(tokens, lengths)
         shuffled = np.resize(np.random.default_rng(seed).permutation(places), max(len(places), n_steps * _MIN_BATCH))
-        weights, mean, square = weights.copy(), np.zeros_like(weights), np.zeros_like(weights)
+        weights, (mean, square, spare) = weights.copy(), np.zeros((3, len(weights)), weights.dtype)
         for step, masked in enumerate(np.array_split(shuffled, n_steps), start=1):
             gradient = self.gradient(weights, stream, masked)
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient * gradient - square)
             size = rate * (1 - (step - 1) / n_steps) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            weights -= size * mean / (np.sqrt(square) + 1e-4)
+
+            # The moments are kept at 10 and 100 times their size, so that they can be updated in place.
+            mean *= 0.9
+            mean += gradient
+            square *= 0.99
+            square += np.square(gradient, out=gradient)
+            np.add(np.sqrt(square, out=spare), 1e-3, out=spare)
+            weights -= np.multiply(np.divide(mean, spare, out=spare), size, out=spare)
         return weights
 
-    def _forward(self, weights: np.ndarray, stream: np.ndarray, masked: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _deepest_first(self, stream: Stream, masked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The masked places in the order in which the tree is climbed, and the classes of their words."""
+        blocks = stream.blocks.take(masked)
+        order = np.argsort(-self.tree.depths.take(blocks), kind="stable")
+        return masked.take(order), self.tree.classes.take(blocks.take(order))
+
+    def _forward(self, weights: np.ndarray, stream: Stream, masked: np.ndarray) -> tuple[np.ndarray, ...]:
         """Per token: the rows of the tables that are read, a row of hidden units, and a column of logits up to 0."""
-        tables, hidden_bias, output, class_bias = self._parts(weights)
+        tables, hidden_bias, output, class_bias, _ = self._parts(weights)
         offsets = np.r_[-self.reach : 0, 1 : self.reach + 1][:, None]
-        inputs = stream.take(masked + offsets) + np.arange(len(offsets))[:, None] * (len(self.class_of) + 1)
+        inputs = stream.inputs.take(masked + offsets) + np.arange(len(offsets))[:, None] * (len(tables) // len(offsets))
         hidden = hidden_bias[None].repeat(len(masked), axis=0)
         for rows in inputs:
             hidden += tables.take(rows, axis=0)
@@ -94,15 +134,42 @@ class WindowNetwork:
         logits -= logits.max(axis=0)
         return inputs, hidden, logits
 
+    def _turns(
+        self, weights: np.ndarray, stream: Stream, masked: np.ndarray, hidden: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each step up the tree: the forks' rows and vectors, the sides taken as signs, and their log-odds."""
+        table = self._parts(weights)[4]
+        for turns in self.tree.climb(stream.words.take(masked), stream.blocks.take(masked)):
+            forks, signs = turns >> 1, 2 * (turns & 1).astype(weights.dtype) - 1
+            rows = forks - np.maximum(forks - self.n_own, 0) // self.n_hashed_forks * self.n_hashed_forks
+            vectors = table.take(rows, axis=0)
+            shifts = np.einsum("ij,ij->i", vectors, hidden[: len(rows)])
+            yield rows, vectors, signs, signs * (shifts + self.tree.log_odds.take(forks, mode="clip"))
+
+    def _add_rows(self, table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+        # An unpickled array has a copy of its type, with which numpy takes a far slower path.
+        kind = table.dtype.type
+        np.add.at(table.ravel().view(kind), self._cells.take(rows, axis=0).ravel(), values.ravel().view(kind))
+
+    @cached_property
+    def _hashed_bounds(self) -> np.ndarray:
+        """Where each class's hashed input vectors begin. Classes that need any share them by their counts."""
+        tree = self.tree
+        shares = tree.class_counts * (np.bincount(tree.classes, tree.bounds[1:] > self.n_own) > 0)
+        sizes = 1 + self.n_hashed_words * shares // max(shares.sum(), 1)
+        n_words = np.bincount(tree.classes, np.diff(tree.bounds))
+        return min(self.n_own, tree.n_words) + W.bounds_of(np.minimum(sizes, n_words).astype(np.int64))
+
     @cached_property
     def _cells(self) -> np.ndarray:
-        """Where each entry of the tables lies among the weights."""
-        shape = self._shapes()[0]
-        return np.arange(math.prod(shape)).reshape(shape)
+        """Where each entry of a table of vectors lies in it."""
+        n_rows = max(shape[0] for shape in self._shapes())
+        return np.arange(n_rows * self.n_hidden).reshape(n_rows, self.n_hidden)
 
     def _shapes(self) -> list[tuple[int, ...]]:
-        n_inputs = 2 * self.reach * (len(self.class_of) + 1)
-        return [(n_inputs, self.n_hidden), (self.n_hidden,), (self.n_classes, self.n_hidden), (self.n_classes, 1)]
+        n_inputs, n_classes = 2 * self.reach * (int(self._hashed_bounds[-1]) + 1), len(self.tree.class_counts)
+        n_forks, width = min(self.tree.n_forks, self.n_own + self.n_hashed_forks), self.n_hidden
+        return [(n_inputs, width), (width,), (n_classes, width), (n_classes, 1), (n_forks, width)]
 
     def _parts(self, weights: np.ndarray) -> list[np.ndarray]:
         shapes = self._shapes()
