@@ -97,6 +97,16 @@ def test_a_space_of_low_rank_recalls_what_checking_every_pair_finds(spark):
     assert len(searched) >= 0.98 * len(exhaustive)
 
 
+def test_every_partial_quote_and_short_item_of_a_large_benchmark_is_found(spark):
+    items = [prose(("item", number), 5 + number // 2 % 8 if number % 2 else 70) for number in range(1600)]
+    starts = [0 if number % 2 else number // 2 % 58 for number in range(800)]
+    quotes = [" ".join(items[number].split()[start : start + 13]) for number, start in enumerate(starts)]
+    docs = as_table(spark, numbered(embedded(quote, number) for number, quote in enumerate(quotes)))
+    rows = by_id(find_contamination(docs, benchmark_of(spark, items)))
+    missed = [number for number in range(800) if number not in [leak["item_id"] for leak in rows[number]["leaks"]]]
+    assert Counter("short item" if number % 2 else "partial quote" for number in missed) == {}
+
+
 def test_odd_rows_and_a_benchmark_in_several_blocks(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 400)
     items = [(1, prose("shared", 30)), (2, prose("long", 180_000)[-200:]), (None, prose(1015, 20))]

@@ -1,7 +1,8 @@
 """Find documents that give away benchmark items, word for word or paraphrased.
 
 Every stretch of two passages of the corpus is compared with every passage of the benchmark by their
-cosine in a latent semantic space. The few close pairs are then checked on the words themselves.
+cosine in a latent semantic space. The few close pairs are then checked on the words themselves, and so are
+all pairs that share the fingerprint of a quote, so that no word-for-word leak depends on a cosine.
 """
 
 from collections.abc import Iterator
@@ -39,8 +40,8 @@ class Search:
     """How candidates are found and when one is a leak.
 
     rank, fit_passages, seed: see :func:`wardsight.llm.latent_space.fit_space`.
-    min_cosine: for a candidate. A stretch's vector counts as no shorter than that of the benchmark's
-        passage, so one rare word in common isn't enough.
+    min_cosine: for a candidate other than a quote. A stretch's vector counts as no shorter than that of the
+        benchmark's passage, so one rare word in common isn't enough.
     min_lcs: an item leaks if a common subsequence holds this share of its words, weighted by their IDF.
     min_lcs_with_answer: that share for a paraphrase that also states the item's answer.
     min_run: an item also leaks with so many consecutive words. A shorter item leaks only as a whole.
@@ -98,6 +99,45 @@ class _Leak(NamedTuple):
     answer_found: bool
 
 
+class _Quotes:
+    """The fingerprints of all runs of words that give an item away, each with the passage in which it begins."""
+
+    def __init__(self, words: W.Words, hashes: np.ndarray, passages: Passages, search: Search):
+        widths = np.minimum(words.counts, search.min_run)
+        n_runs = np.where(words.counts < max(search.min_words, 1), 0, words.counts - widths + 1)
+        starts, widths = W.ranges(words.bounds[:-1], n_runs), np.repeat(widths, n_runs)
+        self.widths = np.unique(widths).tolist() or [search.min_run]
+        self.openings = pd.Index(np.unique(W.window_hashes(hashes, self.widths[0])[starts]))
+        prints = np.empty(len(starts), np.uint64)
+        for width in self.widths:
+            prints[widths == width] = _run_hashes(hashes, starts[widths == width], width)
+        self.prints, self.passages = _distinct_pairs(prints, W.owners(passages.lengths)[starts])
+
+    def pairs(self, hashes: np.ndarray, firsts: np.ndarray, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Of consecutive passages that reach to ``end``, those in which a quote begins, and the passages quoted."""
+        openings = W.window_hashes(hashes[firsts[0] : end + self.widths[0] - 1], self.widths[0])
+        starts = firsts[0] + np.flatnonzero(self.openings.get_indexer(openings) >= 0)
+        for width in self.widths:
+            starts = starts[starts + width <= len(hashes)]
+            ours = np.searchsorted(firsts, starts, "right") - 1
+            prints, ours = _distinct_pairs(_run_hashes(hashes, starts, width), ours)
+            low, high = (np.searchsorted(self.prints, prints, side) for side in ("left", "right"))
+            yield np.repeat(ours, high - low), self.passages[W.ranges(low, high - low)]
+
+
+def _run_hashes(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    prints = hashes[starts]
+    for offset in range(1, width):
+        prints = W.scramble(prints) + hashes[starts + offset]
+    return prints
+
+
+def _distinct_pairs(prints: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort((passages, prints))
+    order = order[W.changes(prints[order], passages[order])]
+    return prints[order], passages[order]
+
+
 class _Index:
     """A block of the benchmark, ready to be searched for."""
 
@@ -110,6 +150,7 @@ class _Index:
         stated = np.split(answers.hashes(), answers.bounds[1:-1])
         self.answers = [answer if len(answer) else end for answer, end in zip(stated, closing, strict=True)]
         self.passages = Passages.of(words, self.hashes, space.vocabulary)
+        self.quotes = _Quotes(words, self.hashes, self.passages, search)
         vectors = self.passages.sums(space.term_vectors)
         vectors[words.counts[self.passages.owners] < search.min_words] = 0
         self.lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-6)
@@ -121,7 +162,7 @@ class _Index:
         hashes = words.hashes()
         passages = Passages.of(words, hashes, self.space.vocabulary)
         best: dict[tuple[int, int], _Leak] = {}
-        for stretch, passage, cosine in self._candidates(passages):
+        for stretch, passage, cosine in self._candidates(passages, hashes):
             row, item = passages.owners[stretch], self.passages.owners[passage]
             known_lcs = best[row, item].lcs if (row, item) in best else 0
             if known_lcs < 1:
@@ -133,15 +174,18 @@ class _Index:
         evidence = {name: [getattr(leak, name) for leak in best.values()] for name in _Leak._fields}
         return {name: docs[name].take(rows) for name in KEY} | evidence
 
-    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
-        """Close pairs of a stretch, known by its first passage, and a passage of the benchmark."""
+    def _candidates(self, passages: Passages, hashes: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Close or quoting pairs of a stretch, known by its first passage, and a passage of the benchmark."""
         vectors = passages.sums(self.space.term_vectors)
         vectors[:-1] += vectors[1:] * ~W.changes(passages.owners)[1:, None]
         lengths, step = np.sqrt(np.vecdot(vectors, vectors)), max(_COSINES_AT_ONCE // len(self.lengths), 1)
         for start in range(0, len(vectors), step):
             cosines = vectors[start : start + step] @ self.directions
             cosines /= np.maximum(lengths[start : start + step, None], self.lengths)
-            ours, theirs = np.divmod(np.flatnonzero(cosines >= self.search.min_cosine), len(self.lengths))
+            is_candidate, firsts = cosines >= self.search.min_cosine, passages.firsts[start : start + step]
+            for pairs in self.quotes.pairs(hashes, firsts, firsts[-1] + passages.lengths[start + len(firsts) - 1]):
+                is_candidate[pairs] = True
+            ours, theirs = np.divmod(np.flatnonzero(is_candidate), len(self.lengths))
             yield from zip((start + ours).tolist(), theirs.tolist(), cosines[ours, theirs].tolist(), strict=True)
 
     def _check(self, text: np.ndarray, place: int, passage: int, cosine: float) -> _Leak | None:
