@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 from tests.llm.corpora import as_table, by_id, document, numbered, odd_documents, prose, read_rows, rows_of, words_of
 from tests.settings import physical_plan, record_written_plans
-from wardsight.llm import queries
+from wardsight.llm import line_templates, queries
 from wardsight.llm.line_templates import TemplateTree, drop_template_lines
 
 NAMES = "ada bob cyd dee eli fay gus hal".split()
@@ -83,6 +83,20 @@ def test_crowded_leaves_and_odd_rows(spark, as_if_large):
     assert_as_plain(drop_template_lines(as_table(spark, documents), tree), documents, tree)
 
 
+def test_only_lines_of_busy_leaves_take_their_text_into_a_join(spark, monkeypatch):
+    joined, join_back = [], line_templates.join_back
+
+    def record(rows, *others):
+        if "masked" in rows.columns:
+            joined.append(rows.count())
+        return join_back(rows, *others)
+
+    monkeypatch.setattr(line_templates, "join_back", record)
+    texts = [f"Posted by {name} in the forum\n" + "\n".join(f"{name} {other}" for other in NAMES) for name in NAMES]
+    assert_as_plain(drop_template_lines(as_table(spark, numbered(texts))), numbered(texts))
+    assert max(joined) == len(NAMES)
+
+
 def test_the_sample_corpus_is_cleaned_without_python_in_tasks(spark, medium_tables, monkeypatch):
     plans = record_written_plans(monkeypatch)
     result = queries.line_dedup(spark, medium_tables)

@@ -28,6 +28,9 @@ WILDCARD = "<*>"
 # A token that holds one of these is a variable field from the outset: numbers, addresses and links.
 _VARIABLE = "[0-9@]|://"
 
+# The bitmap of busy leaves has at most 2^20 words of 64 bits, however many leaves there are.
+_SLOT_BITS = 20
+
 
 @dataclass(frozen=True)
 class TemplateTree:
@@ -102,6 +105,14 @@ def _parse(docs: DataFrame, depth: int) -> DataFrame:
     )
 
 
+def _possibly_in(lines: DataFrame, leaves: DataFrame) -> DataFrame:
+    """All lines of these leaves and a few others, picked by a bitmap so that no line's text is shuffled."""
+    slot = F.shiftrightunsigned("leaf", 64 - _SLOT_BITS)
+    bitmap = leaves.groupBy(slot.alias("slot")).agg(F.expr("bit_or(shiftleft(1L, int(leaf & 63))) AS bits"))
+    is_marked = (slot == F.col("slot")) & F.expr("getbit(bits, int(leaf & 63)) = 1")
+    return lines.join(F.broadcast(bitmap), is_marked, "left_semi")
+
+
 def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The lines that are mostly constant in their leaf. Their ``template`` stands for the constant tokens."""
     leaves = lines.groupBy("leaf").agg(
@@ -109,8 +120,9 @@ def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
         (F.min("shape") != F.max("shape")).alias("varied"),
         row_count(),
     )
-    busy = leaves.where(F.col("varied") & (F.col("n_voters") >= tree.min_documents))
-    members = settle(join_back(lines, busy.withColumn("n_members", F.col("n_rows")), "leaf"), "busy-leaves")
+    busy = settle(leaves.where(F.col("varied") & (F.col("n_voters") >= tree.min_documents)), "leaves")
+    candidates = _possibly_in(lines, busy)
+    members = settle(join_back(candidates, busy.withColumn("n_members", F.col("n_rows")), "leaf"), "busy-leaves")
 
     # A field is a token in its position. Those on the path and the wildcards say nothing about likeness.
     placed = F.transform(
