@@ -14,7 +14,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardsight.operators.block_sums import BlockSums, Merged, Partial
+from wardsight.operators.block_exchange import Merged, Partial
+from wardsight.operators.block_sums import BlockSums
 from wardsight.operators.note_blocks import Block, Corpus
 from wardsight.operators.skew import lookup_join
 from wardsight.operators.svm import PENALTY, TOLERANCE
