@@ -1,11 +1,14 @@
 """Iterations over many blocks: what they collect, what they keep on disk and what they write again."""
 
+import re
+
 import numpy as np
 import pytest
 
 from tests import brute_force
 from tests.invented import planted_study
 from wardsight.operators import lda, note_blocks, skew
+from wardsight.operators.block_sums import BlockSums
 from wardsight.operators.frames import small_table
 from wardsight.sources.tables import Tables
 
@@ -41,3 +44,27 @@ def test_all_iterations_together_collect_less_than_one_broadcast(study, monkeypa
     fit = lda.fit_topics(notes, vocabulary, [4], iterations=4)
     assert sum(table.nbytes for table in collected) < skew.BROADCAST_BYTES
     np.testing.assert_allclose(weights_of(fit), dense_weights(terms, counts, 4, 11, 4), rtol=1e-9)
+
+
+def test_models_take_turns_and_leave_no_shuffles_of_past_steps(spark, study, monkeypatch):
+    notes, vocabulary, terms, counts = study
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    widths, growth, iterate = [], [], BlockSums.iterate
+
+    def shuffles():
+        return set(re.findall(r"shuffle_(\d+)_", files.getAllFiles().mkString(" ")))
+
+    def watched(sums, step, max_steps):
+        widths.append(sums.width)
+        before = shuffles()
+        return iterate(sums, step, max_steps, lambda _: growth.append(len(shuffles() - before)))
+
+    monkeypatch.setattr(BlockSums, "iterate", watched)
+    monkeypatch.setattr(note_blocks, "block_count", lambda _: 9)
+    fit = lda.fit_topics(notes, vocabulary, [2, 3], iterations=3)
+    assert widths == [2, 3]
+
+    # One shuffle gives the totals of the start, and the current step has two.
+    assert max(growth) <= 1 + 2
+    expected = [dense_weights(terms, counts, 2, 11, 3), dense_weights(terms, counts, 3, 12, 3)]
+    np.testing.assert_allclose(weights_of(fit), np.hstack(expected), rtol=1e-9)
