@@ -7,9 +7,12 @@ import pytest
 
 from tests import brute_force
 from tests.invented import planted_study
+from tests.settings import physical_plan
 from wardsight.operators import lda, note_blocks, skew
 from wardsight.operators.block_sums import BlockSums
 from wardsight.operators.frames import small_table
+from wardsight.operators.topic_model import TopicModel
+from wardsight.operators.topic_quality import completion_perplexity
 from wardsight.sources.tables import Tables
 
 
@@ -68,3 +71,22 @@ def test_models_take_turns_and_leave_no_shuffles_of_past_steps(spark, study, mon
     assert max(growth) <= 1 + 2
     expected = [dense_weights(terms, counts, 2, 11, 3), dense_weights(terms, counts, 3, 12, 3)]
     np.testing.assert_allclose(weights_of(fit), np.hstack(expected), rtol=1e-9)
+
+
+def test_held_out_tokens_are_scored_without_a_vector_each(spark, study, as_if_large, monkeypatch):
+    _, _, terms, _ = study
+    weights = np.random.default_rng(0).random((len(terms), 5)) ** 4 * 50
+    matrix = small_table(spark, zip(terms, weights.tolist(), strict=True), "term string, weights array<double>")
+    rows = list(enumerate([note["text"] for note in planted_study()["noteevents"][:40]] + ["unknown words", None]))
+    rows += rows[:5]
+    monkeypatch.setattr(note_blocks, "block_count", lambda _: 3)
+    result = completion_perplexity(small_table(spark, rows, "note_id bigint, text string"), TopicModel(matrix, (2, 3)))
+    assert "posexplode" not in physical_plan(result)
+
+    tokens = [re.findall("[a-zA-Z]+", text or "") for _, text in rows]
+    shown, hidden = (brute_force.count_matrix([" ".join(own[start::2]) for own in tokens], terms) for start in (0, 1))
+    expected = []
+    for model in np.split(weights, [2], axis=1):
+        fit = (hidden * np.log(brute_force.mixtures(shown, model) @ brute_force.likelihoods(model).T)).sum()
+        expected.append((model.shape[1], hidden.sum(), np.exp(-fit / hidden.sum())))
+    np.testing.assert_allclose(sorted(result.collect()), expected, rtol=1e-10)
