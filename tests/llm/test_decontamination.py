@@ -58,6 +58,26 @@ def test_the_randomised_svd_equals_a_dense_one(spark):
     assert ours @ ours.T == pytest.approx(directions[:4].T @ directions[:4], abs=1e-3)
 
 
+def test_pairs_and_projections_give_the_same_space(spark, monkeypatch):
+    texts = [prose(number, 3 * number) for number in range(40)]
+    corpus, items = as_table(spark, numbered([*texts, None])), as_table(spark, numbered(texts[:12]))
+    vocabulary = pd.Index(np.unique(W.plain_words(pa.array(texts[:12])).hashes()))
+    paired = latent_space.fit_space(corpus, items, vocabulary, rank=4, fit_passages=None, seed=0)
+    monkeypatch.setattr(latent_space, "MAX_PAIRED_TERMS", 0)
+    projected = latent_space.fit_space(corpus, items, vocabulary, rank=4, fit_passages=None, seed=0)
+    assert paired.singular_values == pytest.approx(projected.singular_values, rel=1e-9)
+    assert np.abs(paired.term_vectors) == pytest.approx(np.abs(projected.term_vectors), abs=1e-5)
+
+
+def test_the_space_is_fitted_to_every_text_of_a_large_corpus(spark):
+    terms = [f"t{number}" for number in range(12)]
+    texts = terms[1:] + [f"filler{number}" for number in range(50_000)]
+    corpus, items = (spark.createDataFrame(pa.table({"text": column})) for column in (texts, terms[:1]))
+    vocabulary, search = pd.Index(W.plain_words(pa.array(terms)).hashes()), Search()
+    space = latent_space.fit_space(corpus, items, vocabulary, search.rank, search.fit_passages, search.seed)
+    assert space.singular_values == pytest.approx([1] + [np.sqrt(0.25 / len(texts))] * 11, rel=1e-6)
+
+
 def test_quotes_and_paraphrases_leak_but_shared_words_do_not(spark):
     item, question, short, long = prose("item", 40), prose("question", 40), prose("short", 7), prose("long", 600)
     first_half = " ".join(word if place % 2 else "zz" for place, word in enumerate(question.split()))

@@ -49,7 +49,7 @@ class Search:
     """
 
     rank: int = 192
-    fit_passages: int = 20_000
+    fit_passages: int | None = None
     seed: int = 0
     min_cosine: float = 0.3
     min_lcs: float = 0.6

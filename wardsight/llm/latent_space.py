@@ -4,6 +4,7 @@ The passages' TF-IDF matrix A is never built. Following Halko, Martinsson and Tr
 matrix is multiplied by AᵀA a few times; each product is one pass in which Spark sums the passages' parts.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from wardsight.llm import words as W
 from wardsight.llm.documents import Columns, rows_from_texts, settle
 from wardsight.operators.arrays import lists_from_matrix, matrix_from_lists
+from wardsight.sources.scratch import scratch_scope
 
 PASSAGE_WORDS = 32
 
@@ -32,6 +34,12 @@ _CORPUS_WEIGHT = 0.25
 
 _PASSAGES_AT_ONCE = 256
 
+# A task holds the projections of so many passages while it adds up its part of a product.
+_PASSAGES_PER_RUN = 2**14
+
+# With at most so many terms a task can hold its part of AᵀA itself, which is quicker than projecting passages.
+MAX_PAIRED_TERMS = 4096
+
 
 @dataclass(frozen=True)
 class Passages:
@@ -80,27 +88,32 @@ class LatentSpace:
 
 
 def fit_space(
-    corpus: DataFrame, queries: DataFrame, vocabulary: pd.Index, rank: int, fit_passages: int, seed: int
+    corpus: DataFrame, queries: DataFrame, vocabulary: pd.Index, rank: int, fit_passages: int | None, seed: int
 ) -> LatentSpace:
     """The leading singular directions of unit-length TF-IDF passages of two tables' ``text``.
 
     Document frequencies come from all passages of both. The directions are fitted to all queries, which
-    they have to tell apart, and to whole documents that hold about ``fit_passages`` of the corpus.
+    they have to tell apart, and to every distinct text of the corpus. Only if ``fit_passages`` is given do
+    whole documents that hold about so many passages stand in for the corpus.
     """
     corpus_counts, query_counts = _frequencies(corpus, queries, vocabulary)
     counts = corpus_counts + query_counts
     idf = np.append(1 + np.log((1 + counts[-1]) / (1 + counts[:-1])), 0)
 
-    n_sampled = max(min(fit_passages, corpus_counts[-1]), 1)
-    lot = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(2**53)) / 2**53
-    sample = corpus.where(lot < float(n_sampled / max(corpus_counts[-1], 1))).select("text").distinct()
-    sample = sample.withColumn("weight", F.lit(float(_CORPUS_WEIGHT * query_counts[-1] / n_sampled)))
-    texts = settle(sample.unionByName(queries.select("text", F.lit(1.0).alias("weight"))), "fitting-passages")
+    n_passages = max(int(corpus_counts[-1]), 1)
+    n_fitted = n_passages if fit_passages is None else max(min(fit_passages, n_passages), 1)
+    if n_fitted < n_passages:
+        corpus = corpus.where(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(2**53)) / 2**53 < n_fitted / n_passages)
+    ours = _encoded(corpus, vocabulary).distinct()
+    ours = ours.withColumn("weight", F.lit(float(_CORPUS_WEIGHT * query_counts[-1] / n_fitted)))
+    theirs = _encoded(queries, vocabulary).withColumn("weight", F.lit(1.0))
 
     product = np.random.default_rng(seed).standard_normal((len(vocabulary), rank + _OVERSAMPLING))
-    for _ in range(_POWER_PASSES + 1):
-        basis = np.linalg.qr(product).Q
-        product = _gram_product(texts, vocabulary, idf, basis)
+    with scratch_scope():
+        texts = settle(ours.unionByName(theirs).drop("text_key"), "fitting-passages")
+        for _ in range(_POWER_PASSES + 1):
+            basis = np.linalg.qr(product).Q
+            product = _gram_product(texts, idf, basis)
     squares, rotation = np.linalg.eigh(basis.T @ product)
     directions = np.pad(basis @ rotation[:, ::-1][:, :rank], ((0, 1), (0, 0)))
     singular_values = np.sqrt(np.maximum(squares[::-1][:rank], 0))
@@ -127,24 +140,90 @@ def _frequencies(corpus: DataFrame, queries: DataFrame, vocabulary: pd.Index) ->
     return counts
 
 
-def _gram_product(texts: DataFrame, vocabulary: pd.Index, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+def _encoded(texts: DataFrame, vocabulary: pd.Index) -> DataFrame:
+    """Each text's fingerprint and the packed ``terms`` of its passages, so that no product has to split words."""
+
+    def encode(batch: pa.RecordBatch) -> Columns:
+        words = W.plain_words(batch["text"])
+        passages = Passages.of(words, words.hashes(), vocabulary)
+        terms = np.sort(passages.terms, axis=1).astype(np.min_scalar_type(len(vocabulary)))
+        by_text = np.split(terms, np.searchsorted(passages.owners, np.arange(1, len(batch))))
+        return {"text_key": batch["text_key"], "terms": [own.tobytes() for own in by_text]}
+
+    keyed = texts.select("text", F.xxhash64("text").alias("text_key"))
+    return rows_from_texts(keyed, encode, "text_key long, terms binary")
+
+
+def _gram_product(texts: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """AᵀA times the basis, with one row per term."""
-    multiply = partial(_gram_part, vocabulary, idf, np.pad(basis, ((0, 1), (0, 0))))
+    multiply = partial(_gram_part, idf, idf[:-1, None] * basis)
     total = vector_to_array(Summarizer.sum(array_to_vector("part"))).alias("total")
-    found = rows_from_texts(texts, multiply, "term int, part array<double>").groupBy("term").agg(total).toArrow()
+    parts = texts.mapInArrow(multiply, "term long, part array<double>")
+    found = settle(parts.groupBy("term").agg(total), "product").toArrow()
     product = np.zeros_like(basis)
     product[found["term"].to_numpy()] = matrix_from_lists(found["total"].combine_chunks(), basis.shape[1])
     return product
 
 
-def _gram_part(vocabulary: pd.Index, idf: np.ndarray, basis: np.ndarray, batch: pa.RecordBatch) -> Columns:
-    words = W.plain_words(batch["text"])
-    passages = Passages.of(words, words.hashes(), vocabulary)
-    frequencies = sum(passages.terms == column[:, None] for column in passages.terms.T)
-    squared_lengths = np.maximum((frequencies * idf[passages.terms] ** 2).sum(axis=1), 1)
-    scale = batch["weight"].to_numpy()[passages.owners] / squared_lengths
-    projected = passages.sums(idf[:, None] * basis) * scale[:, None]
-    rows, columns = np.nonzero(passages.terms < len(vocabulary))
-    terms, places = np.unique(passages.terms[rows, columns], return_inverse=True)
-    parts = np.column_stack([np.bincount(places, column[rows]) for column in projected.T.copy()])
-    return {"term": terms, "part": lists_from_matrix(parts * idf[terms, None])}
+def _gram_part(idf: np.ndarray, vectors: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The part of a product that one task's texts make. ``vectors`` is the basis times the ``idf``."""
+    n_terms = len(idf) - 1
+    multiply = _multiply_by_pairs if n_terms <= MAX_PAIRED_TERMS else _multiply_by_projections
+    sums = multiply(_scaled_passages(batches, idf), vectors)
+    found = np.flatnonzero(sums.any(axis=1))
+    yield pa.record_batch({"term": found, "part": lists_from_matrix(sums[found] * idf[found, None])})
+
+
+def _scaled_passages(batches: Iterator[pa.RecordBatch], idf: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Runs of passages: all their terms, how many each has, and each one's weight over its squared length."""
+    gap, kind = len(idf) - 1, np.min_scalar_type(len(idf) - 1)
+    for batch in batches:
+        packed = batch["terms"].to_pylist()
+        terms = np.frombuffer(b"".join(packed), kind).reshape(-1, PASSAGE_WORDS)
+        weights = batch["weight"].to_numpy().repeat([len(own) // (PASSAGE_WORDS * kind.itemsize) for own in packed])
+        for start in range(0, len(terms), _PASSAGES_PER_RUN):
+            run = slice(start, start + _PASSAGES_PER_RUN)
+            is_term = terms[run] < gap
+            used, sizes = terms[run][is_term], is_term.sum(axis=1)
+            rows = W.owners(sizes)
+            firsts = np.flatnonzero(np.diff(rows * gap + used, prepend=-1))
+            entries = np.diff(firsts, append=len(used)) * idf.take(used.take(firsts))
+            yield used, sizes, weights[run] / np.maximum(np.bincount(rows.take(firsts), entries**2, len(sizes)), 1)
+
+
+def _multiply_by_pairs(runs: Iterator[tuple[np.ndarray, ...]], vectors: np.ndarray) -> np.ndarray:
+    n_terms = len(vectors)
+    together, alone = np.zeros(n_terms**2), np.zeros(n_terms)
+    for used, sizes, scales in runs:
+        alone += np.bincount(used, scales.repeat(sizes), n_terms)
+        firsts = np.cumsum(sizes) - sizes
+        for size in np.unique(sizes[sizes > 1]):
+            alike = np.flatnonzero(sizes == size)
+            places = used.take(firsts[alike] + np.arange(size)[:, None]).astype(np.intp)
+            amounts = np.tile(scales[alike], size).view(np.float64)
+            for place in range(1, size):
+                cells = (places[place - 1] * n_terms + places[place:]).ravel()
+                np.add.at(together, cells, amounts[: len(cells)])
+    together = together.reshape(n_terms, n_terms)
+    return together @ vectors + together.T @ vectors + alone[:, None] * vectors
+
+
+def _multiply_by_projections(runs: Iterator[tuple[np.ndarray, ...]], vectors: np.ndarray) -> np.ndarray:
+    sums = np.zeros_like(vectors)
+    for used, sizes, scales in runs:
+        rows, by_term = W.owners(sizes), np.argsort(used, kind="stable")
+        projected = np.zeros((len(sizes), vectors.shape[1]))
+        _add_rows(projected, rows, vectors, used)
+        _add_rows(sums, used[by_term], projected * scales[:, None], rows[by_term])
+    return sums
+
+
+def _add_rows(sums: np.ndarray, targets: np.ndarray, vectors: np.ndarray, sources: np.ndarray) -> None:
+    """Add ``vectors[sources]`` to the sums of the ascending ``targets``. Those with equally many go together."""
+    sizes = np.bincount(targets)
+    firsts = np.cumsum(sizes) - sizes
+    for size in np.unique(sizes[sizes > 0]):
+        alike, ones, step = np.flatnonzero(sizes == size), np.ones(size), max(_PASSAGES_AT_ONCE // size, 1)
+        wanted = sources[firsts[alike, None] + np.arange(size)].astype(np.intp)
+        for start in range(0, len(alike), step):
+            sums[alike[start : start + step]] += ones @ vectors.take(wanted[start : start + step], axis=0)
