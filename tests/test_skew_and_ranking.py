@@ -65,6 +65,20 @@ def test_hot_groups_stay_spread_and_ordinary_ones_come_together(skewed, as_if_la
     assert tasks[8] == 1
 
 
+def test_more_groups_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(skew, "GATHERED_BYTES", 20_000)
+
+    def largest_task(n_rows):
+        rows = spark.range(n_rows).selectExpr("id DIV 4 AS key")
+        placed = skew.per_group(rows, "key", "size", lambda sized: sized.withColumn("task", F.spark_partition_id()))
+        sizes = dict(placed.where("size = 4").groupBy("task").count().collect()).values()
+        assert sum(sizes) == n_rows
+        return max(sizes)
+
+    n_rows = 4_000 * spark.sparkContext.defaultParallelism
+    assert largest_task(5 * n_rows) < 1.5 * largest_task(n_rows)
+
+
 def test_earliest_rows_keep_ties_and_skip_nulls(spark):
     rows = small_table(spark, [(1, 5), (1, 5), (1, 6), (1, None), (2, None), (None, 1)], "key int, moment int")
     assert ranking.earliest_rows(rows, "key", F.col("moment")).collect() == [(1, 5), (1, 5)]

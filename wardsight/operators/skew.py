@@ -20,6 +20,9 @@ MAX_HOT_KEYS = 100_000
 _SCAN_TASK_BYTES = 4 * 2**20
 _TEXT_TASK_BYTES = 2**18
 
+# The uncompressed rows that one task gathers. A table of their words takes some twenty times as much.
+GATHERED_BYTES = 8 * 2**20
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", costly: bool = False
@@ -73,7 +76,7 @@ def per_group(rows: DataFrame, key: str, size: str, work: Callable[[DataFrame],
     rows, group_size = rows.where(F.col(key).isNotNull()), "sum(copies)" if "copies" in rows.columns else "count(*)"
 
     def on_ordinary(groups: DataFrame) -> DataFrame:
-        together = spread(groups.repartition(key), key)
+        together = gather(groups, key)
         return work(together.withColumn(size, F.expr(f"{group_size} OVER (PARTITION BY `{key}`)")))
 
     hot = hot_keys(rows, [key], F.expr(group_size).alias(size))
@@ -99,6 +102,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(min(cores, math.ceil(size / _TEXT_TASK_BYTES)), *keys)
 
 
+def gather(rows: DataFrame, key: str) -> DataFrame:
+    """Bring each key's rows together for work that multiplies them. More rows make more tasks, not larger ones."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if input_bytes(rows) < GATHERED_BYTES:
+        return spread(rows.repartition(key), key)
+    return rows.repartition(max(cores, math.ceil(measured_bytes(rows) / GATHERED_BYTES)), key)
+
+
 def deal_out(rows: DataFrame, column: str, n_values: int) -> DataFrame:
     """Partition by a number below ``n_values``, equally many to each task. Hashing a few would be uneven."""
     return rows.repartitionById(min(n_values, _most_tasks(rows.sparkSession)), column)

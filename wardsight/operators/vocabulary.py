@@ -7,7 +7,7 @@ from wardsight.functions.text import counting_tokens, keyword_terms
 from wardsight.operators.frames import select_with_copies, stack
 from wardsight.operators.keywords import KEYWORDS_PER_ADMISSION, count_words, remove_stop_words, top_keywords
 from wardsight.operators.ranking import number_rows
-from wardsight.operators.skew import lookup_join, per_group, spread
+from wardsight.operators.skew import gather, lookup_join, per_group, spread
 from wardsight.sources.scratch import materialise
 
 # The texts of an admission with at most this many notes are looked at in one piece.
@@ -73,7 +73,7 @@ def mean_term_counts(notes: DataFrame, term_ids: DataFrame, lowercase: bool = Fa
 def _choices_of_brief_admissions(notes: DataFrame, n_keywords: int) -> tuple[DataFrame, DataFrame]:
     """``(term, count)`` over the admissions with few distinct terms, and the ``hadm_id`` of all others."""
     many_notes = notes.groupBy("hadm_id").count().where(F.col("count") > _FEW_NOTES).select("hadm_id")
-    few_notes = spread(lookup_join(notes, many_notes, "hadm_id", "left_anti").repartition("hadm_id"), "hadm_id")
+    few_notes = gather(lookup_join(notes, many_notes, "hadm_id", "left_anti"), "hadm_id")
     whole_text = F.array_join(F.collect_list("text"), " ")
     listed = few_notes.groupBy("hadm_id").agg(F.array_distinct(keyword_terms(whole_text)).alias("terms"))
     is_brief = F.size("terms") <= n_keywords
