@@ -1,8 +1,10 @@
 """Iterations over many blocks: what they collect, what they keep on disk and what they write again."""
 
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests import brute_force
@@ -90,3 +92,24 @@ def test_held_out_tokens_are_scored_without_a_vector_each(spark, study, as_if_la
         fit = (hidden * np.log(brute_force.mixtures(shown, model) @ brute_force.likelihoods(model).T)).sum()
         expected.append((model.shape[1], hidden.sum(), np.exp(-fit / hidden.sum())))
     np.testing.assert_allclose(sorted(result.collect()), expected, rtol=1e-10)
+
+
+def random_entries(n_notes, per_note):
+    """Every note has term 0 and some others."""
+    notes, steps = np.arange(n_notes).repeat(per_note), np.random.default_rng(0).integers(1, 9, (n_notes, per_note))
+    terms, ones = (steps.cumsum(axis=1) - steps).ravel(), np.ones(len(notes), np.int64)
+    return pa.table({"block": ones, "note_id": notes, "term_id": terms, "copies": ones, "count": steps.ravel() * 1.0})
+
+
+def peak_bytes(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_laying_out_a_block_takes_less_memory_than_its_entries():
+    entries = random_entries(5_000, 40)
+    assert peak_bytes(lambda: note_blocks._lay_out(entries)) < entries.nbytes

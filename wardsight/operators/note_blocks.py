@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -108,15 +109,33 @@ def block_count(text_bytes: int) -> int:
 
 def _lay_out(entries: pa.Table) -> pa.Table:
     """A block's row. A note that came in several rows has each entry that often, and their copies add up."""
-    notes, rows = np.unique(entries["note_id"].to_numpy(), return_inverse=True)
-    terms, columns = np.unique(entries["term_id"].to_numpy(), return_inverse=True)
-    _, distinct, places = np.unique(rows * len(terms) + columns, return_index=True, return_inverse=True)
-    copies, lengths = np.empty(len(notes), np.int64), np.bincount(rows[distinct]).astype(np.int32)
-    copies[rows[distinct]] = np.bincount(places, entries["copies"].to_numpy())
-
-    by_length, order = np.argsort(lengths, kind="stable"), distinct[np.argsort(lengths[rows[distinct]], kind="stable")]
-    columns, counts = columns[order].astype(np.int32), entries["count"].to_numpy()[order]
-    term_order = np.argsort(np.bincount(columns)[columns] * len(terms) + columns, kind="stable").astype(np.int32)
+    (notes, rows), (terms, columns) = _numbered(entries["note_id"]), _numbered(entries["term_id"])
+    order = np.lexsort((columns, rows)).astype(np.int32)
+    rows, columns = rows[order], columns[order]
+    is_first = np.append(True, (rows[1:] != rows[:-1]) | (columns[1:] != columns[:-1]))
+    ends = np.flatnonzero(np.append(rows[1:] != rows[:-1], True))
+    of_last_term = columns == columns[ends][rows]
+    copies = np.bincount(rows[of_last_term], _at(entries["copies"], order[of_last_term])).astype(np.int64)
+    order, rows, columns = order[is_first], rows[is_first], columns[is_first]
+
+    lengths = np.bincount(rows).astype(np.int32)
+    by_length, moved = np.argsort(lengths, kind="stable"), np.argsort(lengths[rows], kind="stable").astype(np.int32)
+    order, columns = order[moved], columns[moved]
+    del rows, moved
+    term_ranks = np.argsort(np.argsort(np.bincount(columns), kind="stable")).astype(np.int32)
+    term_order = np.argsort(term_ranks[columns], kind="stable").astype(np.int32)
+    counts = _at(entries["count"], order)
     block = Block(notes[by_length], copies[by_length], terms, lengths[by_length], columns, counts, term_order)
     arrays = {name: lists_from_matrix(values[None]) for name, values in block._asdict().items()}
     return pa.table({"block": entries["block"][:1], **arrays})
+
+
+def _numbered(ids: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids in order and each one's 32-bit position among them, found without copying the ids."""
+    distinct = pc.unique(ids).sort()
+    return distinct.to_numpy(zero_copy_only=False), np.concatenate(pc.index_in(ids, distinct).chunks)
+
+
+def _at(column: pa.ChunkedArray, places: np.ndarray) -> np.ndarray:
+    """Joining the chunks in numpy gives the memory back at once, whereas Arrow's pool would keep it."""
+    return np.concatenate(column.chunks)[places]
