@@ -13,6 +13,7 @@ from tests.settings import physical_plan
 from wardsight.operators import lda, note_blocks, skew
 from wardsight.operators.block_sums import BlockSums
 from wardsight.operators.frames import small_table
+from wardsight.operators.token_spreading import Spreader
 from wardsight.operators.topic_model import TopicModel
 from wardsight.operators.topic_quality import completion_perplexity
 from wardsight.sources.tables import Tables
@@ -113,3 +114,15 @@ def peak_bytes(work):
 def test_laying_out_a_block_takes_less_memory_than_its_entries():
     entries = random_entries(5_000, 40)
     assert peak_bytes(lambda: note_blocks._lay_out(entries)) < entries.nbytes
+
+
+def test_spreading_copies_no_entries_and_adds_up_a_term_of_several_tiles():
+    block, draw = note_blocks.Block.of(note_blocks._lay_out(random_entries(9_000, 40))), np.random.default_rng(1)
+    by_term, by_note = draw.random((len(block.terms), 3)), draw.random((len(block.notes), 3))
+    assert peak_bytes(lambda: Spreader(block).spread(by_term, by_note)) < 3 * block.counts.nbytes
+
+    counts = np.zeros((len(by_note), len(by_term)))
+    counts[block.rows, block.columns] = block.counts
+    ratios, (term_sums, note_sums, _) = counts / (by_note @ by_term.T), Spreader(block).spread(by_term, by_note)
+    np.testing.assert_allclose(term_sums, ratios.T @ by_note * by_term, rtol=1e-12)
+    np.testing.assert_allclose(note_sums, ratios @ by_term * by_note, rtol=1e-12)

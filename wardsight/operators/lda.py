@@ -144,16 +144,16 @@ class _Steps:
         A note's prior is taken relative to that of a note without tokens, which no block holds.
         """
         spreader, likelihoods = Spreader(block), self._likelihoods(merged)
-        term_counts, note_counts = np.empty_like(merged.sums), np.zeros((len(block.notes), sum(self.sizes)))
-        note_counts.flat[: len(merged.state)] = merged.state
-        log_likelihood, log_prior = 0.0, self._log_prior_of_terms(merged)
+        shape = len(block.notes), sum(self.sizes)
+        previous = merged.state.reshape(shape) if len(merged.state) else np.zeros(shape)
+        results, log_prior = [], self._log_prior_of_terms(merged)
         for part, size in self._models():
-            shares = note_counts[:, part] + NOTE_SMOOTHING / size
-            shares /= shares.sum(axis=1, keepdims=True)
-            term_counts[:, part], note_counts[:, part], fit = spreader.spread(likelihoods[:, part], shares)
-            log_likelihood += fit
-            log_prior += NOTE_SMOOTHING / size * (block.copies @ np.log(size * shares)).sum()
-        return Partial(term_counts, note_counts, (log_likelihood, log_prior))
+            shares = previous[:, part] + NOTE_SMOOTHING / size
+            shares /= (shares @ np.ones(size))[:, None]
+            log_prior += NOTE_SMOOTHING * ((block.copies @ np.log(shares)).mean() + block.copies.sum() * np.log(size))
+            results.append(spreader.spread(likelihoods[:, part], shares))
+        term_counts, note_counts, fits = zip(*results, strict=True)
+        return Partial(_side_by_side(term_counts), _side_by_side(note_counts), (sum(fits), log_prior))
 
     def shares(self, block: Block, merged: Merged, iterations: int) -> np.ndarray:
         """Each note's topic shares with the topics held fixed."""
@@ -191,6 +191,10 @@ class _Steps:
         return TERM_SMOOTHING * (per_term / merged.n_blocks).sum()
 
 
+def _side_by_side(matrices: Sequence[np.ndarray]) -> np.ndarray:
+    return matrices[0] if len(matrices) == 1 else np.hstack(matrices)
+
+
 def _prepare(
     notes: DataFrame, terms: DataFrame, sizes: Sequence[int], tokens: Column, start: Column | str = "weights"
 ) -> tuple[DataFrame, BlockSums, _Steps]:

@@ -27,6 +27,9 @@ MIN_BLOCK_BYTES = 2 * 2**20
 FEW_BLOCKS = 8
 _TEXT_BYTES_PER_ENTRY = 12
 
+# The vectors of the notes that hold so many entries stay in the processor's cache while their terms are summed.
+STRETCH_ENTRIES = 2**17
+
 BLOCK_COLUMNS = (
     "block int, notes array<bigint>, copies array<bigint>, terms array<bigint>, "
     "lengths array<int>, columns array<int>, counts array<double>, term_order array<int>"
@@ -37,7 +40,8 @@ class Block(NamedTuple):
     """Entry i says that note ``notes[rows[i]]`` holds term ``terms[columns[i]]``, ``counts[i]`` times.
 
     The entries are ordered by note, and the notes by their numbers of entries, the ``lengths``.
-    ``term_order`` lists the entries in the same way for the terms. A note stands for its ``copies``.
+    ``term_order`` lists each stretch of ``STRETCH_ENTRIES`` entries in the same way for the terms. A note
+    stands for its ``copies``.
     """
 
     notes: np.ndarray
@@ -122,14 +126,19 @@ def _lay_out(entries: pa.Table) -> pa.Table:
     by_length, moved = np.argsort(lengths, kind="stable"), np.argsort(lengths[rows], kind="stable").astype(np.int32)
     order, columns = order[moved], columns[moved]
     del rows, moved
-    term_ranks = np.argsort(np.argsort(np.bincount(columns), kind="stable")).astype(np.int32)
-    term_order = np.argsort(term_ranks[columns], kind="stable").astype(np.int32)
+    starts = range(0, len(columns), STRETCH_ENTRIES)
+    term_order = np.concatenate([start + _order_by_term(columns[start : start + STRETCH_ENTRIES]) for start in starts])
     counts = _at(entries["count"], order)
     block = Block(notes[by_length], copies[by_length], terms, lengths[by_length], columns, counts, term_order)
     arrays = {name: lists_from_matrix(values[None]) for name, values in block._asdict().items()}
     return pa.table({"block": entries["block"][:1], **arrays})
 
 
+def _order_by_term(columns: np.ndarray) -> np.ndarray:
+    lengths = np.bincount(columns)
+    return np.argsort(lengths[columns] * len(lengths) + columns, kind="stable").astype(np.int32)
+
+
 def _numbered(ids: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids in order and each one's 32-bit position among them, found without copying the ids."""
     distinct = pc.unique(ids).sort()

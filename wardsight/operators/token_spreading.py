@@ -5,7 +5,7 @@ from functools import cached_property
 
 import numpy as np
 
-from wardsight.operators.note_blocks import Block
+from wardsight.operators.note_blocks import STRETCH_ENTRIES, Block
 
 # Entries handled at a time, so that their topic vectors stay in the processor's cache.
 _TILE_ENTRIES = 4096
@@ -28,16 +28,18 @@ class Spreader:
         """
         by_term, by_note = np.ascontiguousarray(by_term), np.ascontiguousarray(by_note)
         ratios, logarithms = np.empty(len(self.block.counts)), np.empty(len(by_note))
-        term_sums, note_sums = np.empty_like(by_term), np.empty_like(by_note)
+        term_sums, note_sums = np.zeros_like(by_term), np.empty_like(by_note)
         for notes, entries, terms, counts in self._note_tiles:
             vectors = by_term.take(terms, axis=0)
-            chances = _dots(vectors, by_note.take(notes, axis=0))
+            chances = _dots(vectors, by_note[notes])
             ratio, logarithms[notes] = counts / chances, np.vecdot(counts, np.log(chances))
-            ratios[entries], note_sums[notes] = ratio.ravel(), _weighted_sums(ratio, vectors)
-        ratios, by_all_copies = ratios.take(self.block.term_order), by_note * self.block.copies[:, None]
-        for terms, entries, notes in self._term_tiles:
-            term_sums[terms] = _weighted_sums(ratios[entries].reshape(notes.shape), by_all_copies.take(notes, axis=0))
-        return term_sums * by_term, note_sums * by_note, float(self.block.copies @ logarithms)
+            ratios[entries], note_sums[notes] = ratio.ravel(), _weighted_sums(ratio, vectors) * by_note[notes]
+        if (self.block.copies != 1).any():
+            ratios *= self.block.copies.repeat(self.block.lengths)
+        rows = np.arange(len(by_note), dtype=np.min_scalar_type(len(by_note))).repeat(self.block.lengths)
+        for terms, entries in self._term_tiles():
+            term_sums[terms] += _weighted_sums(ratios.take(entries), by_note.take(rows.take(entries), axis=0))
+        return np.multiply(term_sums, by_term, out=term_sums), note_sums, float(self.block.copies @ logarithms)
 
     def log_likelihoods(self, by_term: np.ndarray, by_note: np.ndarray) -> np.ndarray:
         """For each note, the sum over its tokens of the logarithm of ``by_term`` times ``by_note``."""
@@ -52,7 +54,7 @@ class Spreader:
         settled = np.empty((len(self.block.notes), n_topics))
         for notes, _, terms, counts in self._note_tiles:
             vectors, mass = by_term.take(terms, axis=0), counts.sum(axis=1, keepdims=True) + smoothing
-            shares = np.full((len(notes), n_topics), 1 / n_topics)
+            shares = np.full((len(terms), n_topics), 1 / n_topics)
             for _ in range(iterations):
                 amounts = shares * _weighted_sums(counts / _dots(vectors, shares), vectors)
                 shares = (amounts + smoothing / n_topics) / mass
@@ -60,31 +62,33 @@ class Spreader:
         return settled
 
     @cached_property
-    def _note_tiles(self) -> list[tuple[np.ndarray, slice, np.ndarray, np.ndarray]]:
-        columns, counts = self.block.columns.astype(np.intp), self.block.counts.astype(np.float64)
+    def _note_tiles(self) -> list[tuple[slice, slice, np.ndarray, np.ndarray]]:
+        columns, counts = self.block.columns, self.block.counts
         return [
-            (notes, entries, columns[entries].reshape(len(notes), -1), counts[entries].reshape(len(notes), -1))
-            for notes, entries in _tiles(self.block.rows)
+            (notes, entries, columns[entries].reshape(-1, length), counts[entries].reshape(-1, length))
+            for notes, entries, length in _tiles(self.block.lengths)
         ]
 
-    @cached_property
-    def _term_tiles(self) -> list[tuple[np.ndarray, slice, np.ndarray]]:
-        rows, columns = self.block.rows[self.block.term_order].astype(np.intp), self.block.columns
-        return [
-            (terms, entries, rows[entries].reshape(len(terms), -1))
-            for terms, entries in _tiles(columns[self.block.term_order])
-        ]
-
-
-def _tiles(owners: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
-    """Cut ordered entries into runs whose owners have equally many; yield the owners and the run."""
-    start = 0
-    for length, n_owners in zip(*np.unique(np.bincount(owners), return_counts=True), strict=True):
-        end, step = start + length * n_owners, length * max(1, _TILE_ENTRIES // length)
-        for first in range(start, end, step):
-            entries = slice(first, min(first + step, end))
-            yield owners[entries][::length].astype(np.intp), entries
-        start = end
+    def _term_tiles(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Terms and their entries, stretch by stretch."""
+        for start in range(0, len(self.block.columns), STRETCH_ENTRIES):
+            stretch = slice(start, start + STRETCH_ENTRIES)
+            lengths, order = np.bincount(self.block.columns[stretch]), self.block.term_order[stretch].astype(np.intp)
+            terms = np.flatnonzero(lengths)
+            terms = terms[np.argsort(lengths[terms], kind="stable")]
+            for owners, entries, length in _tiles(lengths[terms]):
+                yield terms[owners], order[entries].reshape(-1, length)
+
+
+def _tiles(lengths: np.ndarray) -> Iterator[tuple[slice, slice, int]]:
+    """Cut owners, ordered by their numbers of entries, into runs of equals; yield each, its entries and that number."""
+    owner = entry = 0
+    for length, n_owners in np.transpose(np.unique(lengths, return_counts=True)).tolist():
+        step = max(1, _TILE_ENTRIES // length)
+        for done in range(0, n_owners, step):
+            size = min(step, n_owners - done)
+            yield slice(owner, owner + size), slice(entry, entry + size * length), length
+            owner, entry = owner + size, entry + size * length
 
 
 def _dots(vectors: np.ndarray, own: np.ndarray) -> np.ndarray:
