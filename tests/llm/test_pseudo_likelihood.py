@@ -1,6 +1,7 @@
 """The window network, its training and the scores of documents."""
 
 import random
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 
 from tests.llm.corpora import as_table, by_id, numbered, odd_documents, prose, read_rows, rows_of, words_of
 from tests.settings import changed_settings
-from wardsight.llm import queries
+from wardsight.llm import queries, window_network
 from wardsight.llm.pseudo_likelihood import Training, score_corpus, score_documents, train_model
 from wardsight.llm.window_network import WindowNetwork
 from wardsight.llm.word_tree import WordTree
@@ -72,6 +73,45 @@ def test_the_gradient_equals_finite_differences():
     assert NETWORK.gradient(WEIGHTS, *NETWORK.pad(TOKENS, LENGTHS)) == pytest.approx(expected, abs=1e-6)
 
 
+def test_training_holds_only_the_weights_one_gradient_two_moments_and_the_result():
+    tree = WordTree.of(np.array([100, 50_000]), np.array([9, 1]), np.array([0, 1]))
+    network = WindowNetwork(tree, reach=2, n_hidden=16, n_own=100, n_hashed_words=8000, n_hashed_forks=30_000)
+    weights = network.initial_weights(0)
+    tracemalloc.start()
+    try:
+        network.trained(weights, np.arange(0, tree.n_words, 100), np.array([501]), n_steps=3, rate=0.03, seed=0)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 5.5 * weights.nbytes
+
+
+@pytest.mark.parametrize("n_hidden", [3, 4])
+def test_training_piece_by_piece_equals_adam_on_finite_differences(n_hidden, monkeypatch):
+    monkeypatch.setattr(window_network, "_WEIGHTS_AT_ONCE", 7)
+    network = replace(NETWORK, n_hidden=n_hidden)
+    start = WEIGHTS[: len(network.initial_weights(0))]
+
+    def loss(weights):
+        return -network.log_probabilities(weights, TOKENS, LENGTHS).mean()
+
+    expected, mean, square, nudges = start, 0, 0, 1e-6 * np.eye(len(start))
+    for step, rate in enumerate([0.03, 0.02, 0.01], start=1):
+        gradient = np.array([(loss(expected + nudge) - loss(expected - nudge)) / 2e-6 for nudge in nudges])
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
+        expected = expected - rate * np.sqrt(1 - 0.99**step) / (1 - 0.9**step) * mean / (np.sqrt(square) + 1e-4)
+    assert network.trained(start, TOKENS, LENGTHS, n_steps=3, rate=0.03, seed=0) == pytest.approx(expected, abs=1e-6)
+
+
+@pytest.mark.parametrize("depth", [2, 18, 40])
+def test_a_class_of_one_block_is_climbed_by_the_bits_of_its_words(depth):
+    tree = WordTree.of(np.array([1, 2**depth, 1]), np.array([3, 2, 1]), np.arange(3))
+    words = np.array([2**depth - 1, 0, 2**depth + 1])
+    assert tree.blocks(words).tolist() == [1, 0, 2]
+    turns = [turn for (turn,) in tree.climb(words, tree.blocks(words))]
+    assert turns == [4 + (2 ** (depth + 1) - 2 >> step) for step in range(depth)]
+
+
 def test_held_out_texts_are_predicted_from_both_sides(spark, model):
     texts = [story(-1), story(-1).replace("fox", "ant"), story(-1).replace("fox", "dog"), story(-1) + " unheard"]
     rows = by_id(score_documents(as_table(spark, numbered(texts)), model))

@@ -1,7 +1,8 @@
 """A small network that predicts a masked word from the words on both sides of it."""
 
+import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -14,15 +15,31 @@ from wardsight.llm.word_tree import WordTree
 _TOKENS_AT_ONCE = 4096
 _MIN_BATCH = 256
 
+# So many weights, with their gradient and moments, stay in the processor's cache for the whole of an update.
+_WEIGHTS_AT_ONCE = 2**16
+_CACHE_LINE_BYTES = 64
+
 
 class Stream(NamedTuple):
-    """Texts with edge marks around each. For every place: its word, that word's block, and its input vector."""
+    """Texts with edge marks around each. For every place: its word, that word's block, and its neighbours' inputs."""
 
     words: np.ndarray
     blocks: np.ndarray
     inputs: np.ndarray
 
 
+class Turns(NamedTuple):
+    """The turns to some words: their forks' rows, their sides as signs, and the log-odds of side 1 by the counts.
+
+    They are listed by their ``steps`` up the tree, each of which covers the first so many words.
+    """
+
+    steps: list[slice]
+    rows: np.ndarray
+    signs: np.ndarray
+    log_odds: np.ndarray
+
+
 @dataclass(frozen=True)
 class WindowNetwork:
     """The network's shape; its weights are one flat vector that is passed around separately.
@@ -51,49 +68,47 @@ class WindowNetwork:
     def pad(self, tokens: np.ndarray, lengths: np.ndarray) -> tuple[Stream, np.ndarray]:
         """The stream of several texts, whose tokens are the numbers of words, and where the tokens now are."""
         places = np.arange(len(tokens)) + self.reach * (W.owners(lengths) + 1)
-        stream = Stream(*np.zeros((3, len(tokens) + self.reach * (len(lengths) + 1)), np.int64))
-        stream.inputs[:] = self._hashed_bounds[-1]
-        blocks = self.tree.blocks(tokens)
-        classes = self.tree.classes.take(blocks)
+        size = len(tokens) + self.reach * (len(lengths) + 1)
+        limits = self.tree.n_words, len(self.tree.classes), self._hashed_bounds[-1]
+        words, blocks, inputs = (np.zeros(size, np.min_scalar_type(-1 - limit)) for limit in limits)
+        inputs[:] = self._hashed_bounds[-1]
+        own_blocks = self.tree.blocks(tokens)
+        classes = self.tree.classes.take(own_blocks)
         hashed = self._hashed_bounds.take(classes) + tokens % np.diff(self._hashed_bounds).take(classes)
-        stream.words[places], stream.blocks[places] = tokens, blocks
-        stream.inputs[places] = np.where(tokens < self.n_own, tokens, hashed)
-        return stream, places
+        words[places], blocks[places] = tokens, own_blocks
+        inputs[places] = np.where(tokens < self.n_own, tokens, hashed)
+        around = [np.roll(inputs, -offset) for offset in range(-self.reach, self.reach + 1) if offset]
+        return Stream(words, blocks, np.column_stack(around)), places
 
     def log_probabilities(self, weights: np.ndarray, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For each token, the log-probability of its word given its neighbours."""
         stream, places = self.pad(tokens, lengths)
-        results = np.empty(len(stream.words))
+        parts, results = [_aligned(part, 1)[0] for part in self._parts(weights)], np.empty(len(stream.words))
+
+        # Words of one block pass the same forks, whose vectors then stay in the cache.
+        blocks = stream.blocks.take(places)
+        ordered = places.take(np.lexsort((blocks, -self.tree.depths.take(blocks))))
         for start in range(0, len(tokens), _TOKENS_AT_ONCE):
-            masked, classes = self._deepest_first(stream, places[start : start + _TOKENS_AT_ONCE])
-            _, hidden, logits = self._forward(weights, stream, masked)
-            sums = (logits[classes, np.arange(len(masked))] - np.log(np.exp(logits).sum(axis=0))).astype(float)
-            for *_, margins in self._turns(weights, stream, masked, hidden):
-                sums[: len(margins)] += np.minimum(margins, 0) - np.log1p(np.exp(-np.abs(margins)))
+            masked = ordered[start : start + _TOKENS_AT_ONCE]
+            blocks = stream.blocks.take(masked).astype(np.intp)
+            _, hidden, logits = self._forward(parts, stream, masked)
+            sums = logits[self.tree.classes.take(blocks), np.arange(len(masked))]
+            sums = (sums - np.log(np.exp(logits, out=logits).sum(axis=0))).astype(float)
+            steps, rows, signs, margins = self._turns(stream.words.take(masked), blocks, weights.dtype)
+            for step in steps:
+                margins[step] += _dots(parts[4].take(rows[step], axis=0), hidden)
+            margins *= signs
+            of_turns = (np.minimum(margins, 0) - np.log1p(np.exp(-np.abs(margins)))).astype(float)
+            for step in steps:
+                sums[: step.stop - step.start] += of_turns[step]
             results[masked] = sums
         return results[places]
 
     def gradient(self, weights: np.ndarray, stream: Stream, masked: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log-probability of the tokens at the masked places."""
-        masked, classes = self._deepest_first(stream, masked)
-        inputs, hidden, logits = self._forward(weights, stream, masked)
-        errors = np.exp(logits, out=logits)
-        errors /= errors.sum(axis=0)
-        errors[classes, np.arange(len(masked))] -= 1
-        gradient = np.zeros_like(weights)
-        tables, hidden_bias, output, class_bias, forks = self._parts(gradient)
-        output[:], class_bias[:, 0] = errors @ hidden, errors.sum(axis=1)
-        blame = errors.T @ self._parts(weights)[2]
-        for rows, vectors, signs, margins in self._turns(weights, stream, masked, hidden):
-            slopes = (signs * (np.tanh(margins / 2) - 1) / 2).repeat(self.n_hidden).reshape(vectors.shape)
-            blame[: len(rows)] += np.multiply(vectors, slopes, out=vectors)
-            self._add_rows(forks, rows, np.multiply(slopes, hidden[: len(rows)], out=slopes))
-        blame *= hidden > 0
-        hidden_bias[:] = np.ones(len(masked), blame.dtype) @ blame
-        for rows in inputs:
-            self._add_rows(tables, rows, blame)
-        gradient /= len(masked)
-        return gradient
+        sums = np.zeros_like(weights)
+        self._add_gradients(self._parts(weights), self._parts(sums), stream, masked)
+        return sums / len(masked)
 
     def trained(
         self, weights: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, n_steps: int, rate: float, seed: int
@@ -101,31 +116,53 @@ class WindowNetwork:
         """The weights after ``n_steps`` of Adam, in which every token is masked at least once."""
         stream, places = self.pad(tokens, lengths)
         shuffled = np.resize(np.random.default_rng(seed).permutation(places), max(len(places), n_steps * _MIN_BATCH))
-        weights, (mean, square, spare) = weights.copy(), np.zeros((3, len(weights)), weights.dtype)
+        states = [_aligned(part, 4) for part in self._parts(weights)]
+        parts, sums, *_ = zip(*states, strict=True)
+        pieces = [
+            tuple(state.reshape(4, -1)[:, start : start + _WEIGHTS_AT_ONCE])
+            for state in states
+            for start in range(0, state[0].size, _WEIGHTS_AT_ONCE)
+        ]
         for step, masked in enumerate(np.array_split(shuffled, n_steps), start=1):
-            gradient = self.gradient(weights, stream, masked)
+            self._add_gradients(parts, sums, stream, masked)
             size = rate * (1 - (step - 1) / n_steps) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+            for piece in reversed(pieces):
+                _adam_step(*piece, len(masked), size)
+        return np.concatenate(parts, axis=None)
+
+    def _add_gradients(
+        self, parts: Sequence[np.ndarray], sums: Sequence[np.ndarray], stream: Stream, masked: np.ndarray
+    ) -> None:
+        """Add the gradient of each masked token's negative log-probability to the ``sums`` of the parts."""
+        blocks = stream.blocks.take(masked).astype(np.intp)
+        deepest_first = np.argsort(-self.tree.depths.take(blocks), kind="stable")
+        masked, blocks = masked.take(deepest_first), blocks.take(deepest_first)
+        inputs, hidden, logits = self._forward(parts, stream, masked)
+        errors = np.exp(logits, out=logits)
+        errors /= errors.sum(axis=0)
+        errors[self.tree.classes.take(blocks), np.arange(len(masked))] -= 1
+        tables, hidden_bias, output, class_bias, forks = sums
+        output += errors @ hidden
+        class_bias += errors.sum(axis=1, keepdims=True)
+        blame = errors.T @ parts[2]
+        steps, rows, signs, log_odds = self._turns(stream.words.take(masked), blocks, hidden.dtype)
+        for step in steps:
+            vectors, halves = parts[4].take(rows[step], axis=0), signs[step] * 0.5
+            slopes = halves * (np.tanh(halves * (_dots(vectors, hidden) + log_odds[step])) - 1)
+            slopes = slopes.repeat(self.n_hidden).reshape(vectors.shape)
+            blame[: len(slopes)] += np.multiply(vectors, slopes, out=vectors)
+            _add_rows(forks, rows[step], np.multiply(slopes, hidden[: len(slopes)], out=slopes))
+            del vectors, slopes
+        blame *= hidden > 0
+        hidden_bias += np.ones(len(masked), blame.dtype) @ blame
+        for read in inputs:
+            _add_rows(tables, read, blame)
 
-            # The moments are kept at 10 and 100 times their size, so that they can be updated in place.
-            mean *= 0.9
-            mean += gradient
-            square *= 0.99
-            square += np.square(gradient, out=gradient)
-            np.add(np.sqrt(square, out=spare), 1e-3, out=spare)
-            weights -= np.multiply(np.divide(mean, spare, out=spare), size, out=spare)
-        return weights
-
-    def _deepest_first(self, stream: Stream, masked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The masked places in the order in which the tree is climbed, and the classes of their words."""
-        blocks = stream.blocks.take(masked)
-        order = np.argsort(-self.tree.depths.take(blocks), kind="stable")
-        return masked.take(order), self.tree.classes.take(blocks.take(order))
-
-    def _forward(self, weights: np.ndarray, stream: Stream, masked: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _forward(self, parts: Sequence[np.ndarray], stream: Stream, masked: np.ndarray) -> tuple[np.ndarray, ...]:
         """Per token: the rows of the tables that are read, a row of hidden units, and a column of logits up to 0."""
-        tables, hidden_bias, output, class_bias, _ = self._parts(weights)
-        offsets = np.r_[-self.reach : 0, 1 : self.reach + 1][:, None]
-        inputs = stream.inputs.take(masked + offsets) + np.arange(len(offsets))[:, None] * (len(tables) // len(offsets))
+        tables, hidden_bias, output, class_bias, _ = parts
+        inputs = stream.inputs.take(masked, axis=0).T.astype(np.intp, order="C")
+        inputs += np.arange(0, len(tables), len(tables) // len(inputs))[:, None]
         hidden = hidden_bias[None].repeat(len(masked), axis=0)
         for rows in inputs:
             hidden += tables.take(rows, axis=0)
@@ -134,22 +171,15 @@ class WindowNetwork:
         logits -= logits.max(axis=0)
         return inputs, hidden, logits
 
-    def _turns(
-        self, weights: np.ndarray, stream: Stream, masked: np.ndarray, hidden: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each step up the tree: the forks' rows and vectors, the sides taken as signs, and their log-odds."""
-        table = self._parts(weights)[4]
-        for turns in self.tree.climb(stream.words.take(masked), stream.blocks.take(masked)):
-            forks, signs = turns >> 1, 2 * (turns & 1).astype(weights.dtype) - 1
-            rows = forks - np.maximum(forks - self.n_own, 0) // self.n_hashed_forks * self.n_hashed_forks
-            vectors = table.take(rows, axis=0)
-            shifts = np.einsum("ij,ij->i", vectors, hidden[: len(rows)])
-            yield rows, vectors, signs, signs * (shifts + self.tree.log_odds.take(forks, mode="clip"))
-
-    def _add_rows(self, table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-        # An unpickled array has a copy of its type, with which numpy takes a far slower path.
-        kind = table.dtype.type
-        np.add.at(table.ravel().view(kind), self._cells.take(rows, axis=0).ravel(), values.ravel().view(kind))
+    def _turns(self, words: np.ndarray, blocks: np.ndarray, kind: np.dtype) -> Turns:
+        """The turns to words of which the deepest come first, with numbers of this kind."""
+        steps = list(self.tree.climb(words, blocks))
+        turns = np.concatenate([np.zeros(0, np.int32), *steps])
+        forks, ends = turns >> 1, itertools.pairwise(itertools.accumulate(map(len, steps), initial=0))
+        n_own, n_hashed = (min(size, self.tree.n_forks) for size in (self.n_own, self.n_hashed_forks))
+        rows = forks - np.maximum(forks - n_own, 0) // n_hashed * n_hashed
+        log_odds = self.tree.log_odds.take(forks, mode="clip").astype(kind, copy=False)
+        return Turns([slice(*step) for step in ends], rows.astype(np.intp), 2 * (turns & 1).astype(kind) - 1, log_odds)
 
     @cached_property
     def _hashed_bounds(self) -> np.ndarray:
@@ -160,12 +190,6 @@ class WindowNetwork:
         n_words = np.bincount(tree.classes, np.diff(tree.bounds))
         return min(self.n_own, tree.n_words) + W.bounds_of(np.minimum(sizes, n_words).astype(np.int64))
 
-    @cached_property
-    def _cells(self) -> np.ndarray:
-        """Where each entry of a table of vectors lies in it."""
-        n_rows = max(shape[0] for shape in self._shapes())
-        return np.arange(n_rows * self.n_hidden).reshape(n_rows, self.n_hidden)
-
     def _shapes(self) -> list[tuple[int, ...]]:
         n_inputs, n_classes = 2 * self.reach * (int(self._hashed_bounds[-1]) + 1), len(self.tree.class_counts)
         n_forks, width = min(self.tree.n_forks, self.n_own + self.n_hashed_forks), self.n_hidden
@@ -175,3 +199,39 @@ class WindowNetwork:
         shapes = self._shapes()
         parts = np.split(weights, np.cumsum([math.prod(shape) for shape in shapes[:-1]]))
         return [part.reshape(shape) for part, shape in zip(parts, shapes, strict=True)]
+
+
+def _aligned(part: np.ndarray, n_arrays: int) -> np.ndarray:
+    """A copy of a part, stacked on zeros of its shape. It begins a cache line, so its vectors straddle none."""
+    room = np.zeros(n_arrays * part.nbytes + _CACHE_LINE_BYTES, np.uint8)
+    stack = np.ndarray((n_arrays, *part.shape), part.dtype.type, room, -room.ctypes.data % _CACHE_LINE_BYTES)
+    stack[0] = part
+    return stack
+
+
+def _dots(vectors: np.ndarray, hidden: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, hidden[: len(vectors)])
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add to rows that may repeat. Two columns are added at once, as the parts of complex numbers."""
+    # An unpickled array has a copy of its type, with which numpy takes a far slower path.
+    kind = table.dtype.type if table.shape[1] % 2 else np.promote_types(table.dtype, np.complex64).type
+    for column, added in zip(table.view(kind).T, values.view(kind).T, strict=True):
+        np.add.at(column, rows, added)
+
+
+def _adam_step(
+    weights: np.ndarray, sums: np.ndarray, mean: np.ndarray, square: np.ndarray, n_tokens: int, size: float
+) -> None:
+    """Follow the ``sums`` of so many tokens' gradients, and clear them."""
+    gradient = np.divide(sums, n_tokens, out=sums)
+
+    # The moments are kept at 10 and 100 times their size, so that they can be updated in place.
+    mean *= 0.9
+    mean += gradient
+    square *= 0.99
+    square += np.square(gradient, out=sums)
+    scale = np.add(np.sqrt(square, out=sums), 1e-3, out=sums)
+    weights -= np.multiply(np.divide(mean, scale, out=sums), size, out=sums)
+    sums.fill(0)

@@ -8,11 +8,15 @@ words, which takes no memory. A corpus of n words has under sqrt(2n) different c
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 from wardsight.llm import words as W
 
+# The blocks of so many words are looked up instead of searched for.
+_COMMON_WORDS = 2**17
+
 
 @dataclass(frozen=True)
 class WordTree:
@@ -60,22 +64,35 @@ class WordTree:
 
     def blocks(self, words: np.ndarray) -> np.ndarray:
         """The block of each word."""
-        return np.searchsorted(self.bounds[1:], words, "right")
+        blocks, rare = self._common_blocks.take(words, mode="clip"), np.flatnonzero(words >= len(self._common_blocks))
+        blocks[rare] = np.searchsorted(self.bounds[1:], words.take(rare), "right")
+        return blocks
 
     def climb(self, words: np.ndarray, blocks: np.ndarray) -> Iterator[np.ndarray]:
         """The turns that lead to the words, from the last turn of each back to its first.
 
         The deepest words must come first. Each array then covers as many as haven't reached their root.
         """
-        firsts = self.bounds.take(blocks)
-        in_block = self.bounds.take(blocks + 1) + words - 2 * firsts
-        nodes, block_turns = blocks, 2 * (len(self.log_odds) + firsts)
-        for n_left in len(words) - np.cumsum(np.bincount(self.depths.take(blocks)))[:-1]:
-            nodes, in_block = nodes[:n_left], in_block[:n_left]
+        offsets = (words - self.bounds.take(blocks)).astype(self._paths.dtype)
+        for step, n_left in enumerate(len(words) - np.cumsum(np.bincount(self.depths.take(blocks)))[:-1]):
+            yield self._paths[step].take(blocks[:n_left]) + (offsets[:n_left] >> step)
+
+    @cached_property
+    def _common_blocks(self) -> np.ndarray:
+        return W.owners(np.diff(np.minimum(self.bounds, _COMMON_WORDS)))
+
+    @cached_property
+    def _paths(self) -> np.ndarray:
+        """For each step up the tree, the turn of every block's first word. The others' follow from their offsets."""
+        kind = np.promote_types(np.int32, np.min_scalar_type(-2 * self.n_forks))
+        paths = np.empty((self.depths.max(), len(self.classes)), kind)
+        nodes, in_block = np.arange(len(self.classes)), np.diff(self.bounds)
+        block_turns = 2 * (len(self.log_odds) + self.bounds[:-1])
+        for turns in paths:
             is_inside = in_block > 1
-            turns = np.where(is_inside, block_turns[:n_left] + in_block, self.turns.take(nodes))
+            turns[:] = np.where(is_inside, block_turns + in_block, self.turns.take(nodes, mode="clip"))
             nodes, in_block = np.where(is_inside, nodes, len(self.classes) + (turns >> 1)), in_block >> 1
-            yield turns
+        return paths
 
 
 def _huffman(masses: np.ndarray, blocks: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
