@@ -2,17 +2,19 @@
 
 import random
 import tracemalloc
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from tests.llm.corpora import as_table, by_id, numbered, odd_documents, prose, read_rows, rows_of, words_of
-from tests.settings import changed_settings
-from wardsight.llm import queries, window_network
+from tests.settings import changed_settings, record_written_plans
+from wardsight.llm import pseudo_likelihood, queries, window_network
 from wardsight.llm.pseudo_likelihood import Training, score_corpus, score_documents, train_model
 from wardsight.llm.window_network import WindowNetwork
 from wardsight.llm.word_tree import WordTree
+from wardsight.operators.frames import small_table
 
 SIZES, COUNTS, CLASSES = np.array([[1, 1, 3, 2, 6], [9, 7, 4, 2, 1], [0, 1, 2, 1, 2]])
 TREE = WordTree.of(SIZES, COUNTS, CLASSES)
@@ -125,6 +127,17 @@ def test_the_model_does_not_depend_on_partitions(spark, model):
     assert other.weights == pytest.approx(model.weights, abs=1e-4)
 
 
+def test_shards_are_averaged_by_their_words_without_unpacking_weights_in_spark(spark, monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "_WEIGHTS_PER_ROW", 50)
+    plans, start, texts = record_written_plans(monkeypatch), NETWORK.initial_weights(0), np.split(TOKENS, [5, 6])
+    rows = [(shard, shard, text.astype(np.int32).tobytes(), []) for shard, text in enumerate(texts)]
+    shards = small_table(spark, rows, "shard int, text_key long, tokens binary, numbers array<long>")
+    mean = pseudo_likelihood._train_phase(shards, NETWORK, start, Training(n_steps=3), 0)
+    learned = [NETWORK.trained(start, text, np.array([len(text)]), n_steps=3, rate=0.03, seed=0) for text in texts]
+    assert mean.tolist() == np.average(learned, axis=0, weights=[5, 1, 2]).astype(np.float32).tolist()
+    assert plans and "ObjectHashAggregate" not in "".join(plans)
+
+
 def test_shuffling_only_rare_words_of_one_shape_lowers_the_score(spark):
     def phrases(seed):
         return [f"a{number}a b{number}b" for number in random.Random(seed).choices(range(100), k=30)]
@@ -153,6 +166,14 @@ def test_context_aside_words_share_out_their_class_by_their_counts_in_all_rows(s
     assert chances / chances.sum() == pytest.approx([count / 21 for count in counts.values()], rel=1e-5)
 
 
+def test_words_are_counted_across_runs_and_buckets(spark, monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "_COUNTING_RUN_BYTES", 500)
+    texts = [*(prose(seed % 7, 100) for seed in range(10)), None, "", " "]
+    counts = pseudo_likelihood._word_counts(as_table(spark, numbered(texts)).repartitionByRange(13, "doc_id"))
+    expected = Counter(word for text in texts for word in words_of(text))
+    assert sorted(row["n"] for row in counts.collect()) == sorted(expected.values())
+
+
 def test_scores_do_not_depend_on_how_many_counts_tasks_are_sent(spark, as_if_large):
     corpus = as_table(spark, numbered([*(prose(seed, 200) for seed in range(40)), "echo echo"]))
     training = Training(n_inputs=30, n_phases=1, n_steps=5)

@@ -103,3 +103,11 @@ def test_running_sums_carry_across_the_spans_of_each_key(spark):
     rows = spark.range(100).selectExpr("id", "id % 3 AS key", "id AS total")
     summed = ranking.running_sums(rows, ["key"], "id", F.floor(F.col("id") / 10), ["total"])
     assert sorted(summed.collect()) == [(n, n % 3, sum(range(n % 3, n + 1, 3))) for n in range(100)]
+
+
+def test_rows_are_numbered_by_several_columns_without_a_second_shuffle(spark, as_if_large):
+    rows = spark.range(50, numPartitions=3).withColumn("n", F.col("id") % 4)
+    numbered = ranking.number_rows(rows, [F.desc("n"), "id"], "number", start=7)
+    assert "Exchange" not in physical_plan(numbered)
+    expected = enumerate(sorted(range(50), key=lambda value: (-(value % 4), value)), start=7)
+    assert sorted((row["number"], row["id"]) for row in numbered.collect()) == list(expected)

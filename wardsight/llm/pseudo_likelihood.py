@@ -9,6 +9,7 @@ in a table that is joined to the texts' words. Where that line is drawn doesn't
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,8 +18,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +37,7 @@ from wardsight.llm.documents import (
 from wardsight.llm.window_network import WindowNetwork
 from wardsight.llm.word_tree import WordTree
 from wardsight.operators.ranking import number_rows
-from wardsight.operators.skew import deal_out, salted_join, spread
+from wardsight.operators.skew import deal_out, input_bytes, salted_join, spread
 from wardsight.sources.scratch import scratch_scope
 
 # A word begins with a letter, a capital or something else, and ends in a letter, a stop, a pause or else.
@@ -48,6 +47,10 @@ _STOPS, _PAUSES = b".?!", b",;:"
 _COUNTING_RUN_BYTES = 2**23
 _WEIGHTS_PER_ROW = 2048
 
+# Words are counted in one bucket for so much stored input, so more texts make more buckets and not larger ones.
+_BUCKET_INPUT_BYTES = 2**23
+_MAX_BUCKETS = 2**16
+
 # This share of a join's rows shows which of its keys are hot.
 _GLANCE = 0.01
 
@@ -210,22 +213,26 @@ def _encoded(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
         if is_whole:
             return rows_from_texts(keyed_texts(docs), encode, schema).withColumn("numbers", none)
         texts = settle(rows_from_texts(keyed_texts(docs), encode, f"{schema}, unlisted array<long>"), "listed-words")
-        numbers = settle(_unlisted_numbers(texts, lexicon.unlisted), "unlisted-words")
+        numbers = settle(_unlisted_numbers(texts, lexicon), "unlisted-words")
         joined = texts.drop("unlisted").join(numbers, F.struct(*KEY) == F.col("key"), "left")
         return joined.select(*KEY, "tokens", F.coalesce("numbers", none).alias("numbers"))
 
     return settle_result(docs.sparkSession, with_numbers, "encoded-texts")
 
 
-def _unlisted_numbers(texts: DataFrame, unlisted: DataFrame) -> DataFrame:
+def _unlisted_numbers(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """For each document's ``key``, the ``numbers`` of its unlisted words in their order."""
     uses = texts.select(*KEY, F.posexplode("unlisted").alias("place", "word"))
 
     # A word that was rare in training may be hot in these texts. All uses are joined; the estimate only salts them.
     estimated = uses.sample(_GLANCE, seed=0).groupBy("word").agg((F.count("*") / _GLANCE).alias("n_rows"))
-    found = salted_join(uses, unlisted, ["word"], settle(estimated, "hot-words"), "left")
-    entries = F.collect_set(F.struct("place", F.coalesce("number", F.lit(-1)).alias("number")))
-    gathered = found.repartition(*KEY).groupBy(*KEY).agg(F.sort_array(entries)["number"].alias("numbers"))
+    found = salted_join(uses, lexicon.unlisted, ["word"], settle(estimated, "hot-words"), "left")
+
+    # Longs are gathered and sorted far faster than pairs of a place and a number.
+    n_values = lexicon.tree.n_words + 1
+    entry = F.col("place").cast("long") * n_values + F.coalesce(F.col("number") + 1, F.lit(0))
+    numbers = F.transform(F.sort_array(F.collect_set("entry")), lambda packed: packed % n_values - 1)
+    gathered = found.select(*KEY, entry.alias("entry")).repartition(*KEY).groupBy(*KEY).agg(numbers.alias("numbers"))
     return gathered.select(F.struct(*KEY).alias("key"), "numbers")
 
 
@@ -242,29 +249,39 @@ def _decoded(texts: pa.RecordBatch | pa.Table, tree: WordTree) -> tuple[np.ndarr
 def _train_phase(
     shards: DataFrame, network: WindowNetwork, weights: np.ndarray, training: Training, phase: int
 ) -> np.ndarray:
-    """The mean, by number of words, of the weights that the shards arrive at."""
+    """The mean, by number of words, of the weights that the shards arrive at.
+
+    Parts of the weights are shuffled as bytes, which Spark copies whole instead of number by number.
+    """
 
     def train_shard(shard: pa.Table) -> pa.Table:
         tokens, lengths = _decoded(shard.sort_by("text_key"), network.tree)
         rate = training.learning_rate / (1 + phase)
         learned = network.trained(weights, tokens, lengths, training.n_steps, rate, training.seed)
-        sizes = np.bincount(np.arange(len(learned)) // _WEIGHTS_PER_ROW)
-        counts = np.full(len(sizes), float(len(tokens)))
-        return pa.table({"part": np.arange(len(sizes)), "weights": W.as_lists(learned, sizes), "n": counts})
+        parts = [learned[start : start + _WEIGHTS_PER_ROW].tobytes() for start in starts]
+        return pa.table({"start": starts, "weights": parts, "n": np.full(len(parts), len(tokens))})
 
-    learned = shards.groupBy("shard").applyInArrow(train_shard, "part long, weights array<float>, n double")
-    mean = vector_to_array(Summarizer.mean(array_to_vector("weights"), F.col("n")), "float32")
-    parts = settle(learned.groupBy("part").agg(mean.alias("weights")), "weights").toArrow().sort_by("part")
-    return parts["weights"].combine_chunks().flatten().to_numpy() if parts.num_rows else weights
+    starts = np.arange(0, len(weights), _WEIGHTS_PER_ROW)
+    learned = shards.groupBy("shard").applyInArrow(train_shard, "start long, weights binary, n long")
+    means = learned.repartition("start").mapInArrow(_mean_weights, "start long, weights binary")
+    parts = settle(means, "weights").toArrow().sort_by("start")["weights"].to_pylist()
+    return np.frombuffer(b"".join(parts), np.float32) if parts else weights
+
+
+def _mean_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Average each part's ``weights`` by ``n``. A task holds one sum per part, however many shards there are."""
+    sums, counts = defaultdict(float), defaultdict(int)
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        sums[row["start"]] += np.frombuffer(row["weights"], np.float32).astype(float) * row["n"]
+        counts[row["start"]] += row["n"]
+    if sums:
+        means = [(total / counts[start]).astype(np.float32).tobytes() for start, total in sums.items()]
+        yield pa.record_batch({"start": list(sums), "weights": means})
 
 
 def _build_lexicon(docs: DataFrame, training: Training) -> Lexicon:
     def numbered() -> DataFrame:
-        texts = docs.select(valid_text())
-        counts = rows_from_texts(texts, _count_words, "word long, shape long, n long", _COUNTING_RUN_BYTES)
-        counts = settle(counts.groupBy("word").agg(F.min("shape").alias("shape"), F.sum("n").alias("n")), "word-counts")
-        run = (F.col("shape") - _N_SHAPES * F.col("n")).alias("run")
-        return number_rows(counts, F.struct(run, "word"), "number")
+        return number_rows(settle(_word_counts(docs), "word-counts"), [F.desc("n"), "shape", "word"], "number")
 
     words = settle_result(docs.sparkSession, numbered, "words")
     runs = words.groupBy("n", "shape").agg(row_count()).toArrow().sort_by([("n", "descending"), ("shape", "ascending")])
@@ -289,6 +306,27 @@ def _build_tree(sizes: np.ndarray, counts: np.ndarray, shapes: np.ndarray, train
     return WordTree.of(np.diff(firsts, append=bounds[-1]), counts, np.unique(classes, return_inverse=True)[1])
 
 
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """Each ``word`` with its ``shape`` and its count ``n``. A run's counts are shuffled in one row per bucket."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_buckets = min(max(cores, input_bytes(docs) // _BUCKET_INPUT_BYTES), _MAX_BUCKETS)
+
+    def by_bucket(batch: pa.RecordBatch) -> Columns:
+        counts = _count_words(batch)
+        buckets = (counts["word"] % n_buckets).astype(np.uint16)
+        order, sizes = np.argsort(buckets, kind="stable"), np.bincount(buckets)
+        lists = {name: W.as_lists(values.take(order), sizes[sizes > 0]) for name, values in counts.items()}
+        return {"bucket": np.flatnonzero(sizes)} | lists
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        counts = _merged_counts(*(pc.list_flatten(bucket[name]).to_numpy() for name in ("word", "shape", "n")))
+        return pa.table(counts | {"shape": counts["shape"].astype(np.int64)})
+
+    schema = "bucket int, word array<long>, shape array<byte>, n array<long>"
+    lists = rows_from_texts(docs.select(valid_text()), by_bucket, schema, _COUNTING_RUN_BYTES)
+    return deal_out(lists, "bucket", n_buckets).groupBy("bucket").applyInArrow(add_up, "word long, shape long, n long")
+
+
 def _count_words(batch: pa.RecordBatch) -> Columns:
     """Short runs keep the temporary arrays small, and merging their counts keeps the rows few."""
     parts = []
@@ -296,7 +334,10 @@ def _count_words(batch: pa.RecordBatch) -> Columns:
         words = W.split_words(batch["text"][run])
         kinds, hashes, examples = words.distinct()
         parts.append((hashes.view(np.int64), _shapes(words, examples).astype(np.int8), np.bincount(kinds)))
-    hashes, shapes, counts = map(np.concatenate, zip(*parts, strict=True))
+    return _merged_counts(*map(np.concatenate, zip(*parts, strict=True)))
+
+
+def _merged_counts(hashes: np.ndarray, shapes: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
     kinds, distinct = pd.factorize(hashes)
     shape_of = np.empty(len(distinct), np.int8)
     shape_of[kinds] = shapes

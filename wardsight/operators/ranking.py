@@ -80,7 +80,19 @@ def running_sums(rows: DataFrame, keys: Sequence[str], order: str, span: Column,
     return spanned.join(totals.select(*in_span, start), in_span).withColumns(sums).select(*rows.columns)
 
 
-def number_rows(rows: DataFrame, order: Column | str, name: str, start: int = 0) -> DataFrame:
-    """Number the rows without gaps along an order without ties."""
-    counted, _ = running_totals(rows, order, {name: F.lit(1)})
-    return counted.withColumn(name, F.col(name) + (start - 1))
+def number_rows(rows: DataFrame, order: Column | str | Sequence[Column | str], name: str, start: int = 0) -> DataFrame:
+    """Number the rows without gaps along an order without ties.
+
+    Each range of the order is numbered where it was sorted, and then shifted to follow those before it.
+    One row per range is collected.
+    """
+    keys = [order] if isinstance(order, Column | str) else order
+    ordered = sorted_ranges(rows, *keys).sortWithinPartitions(*keys)
+    ranged = checkpoint(ordered.withColumn(name, F.monotonically_increasing_id()))
+    extents = {index: extent for index, *extent in ranged.groupBy("_range").agg(F.min(name), F.count("*")).collect()}
+    shifts = []
+    for index in range(max(extents, default=0) + 1):
+        first, n_rows = extents.get(index, (0, 0))
+        shifts.append(f"{start - first:d}L")
+        start += n_rows
+    return ranged.withColumn(name, F.col(name) + F.expr(f"array({', '.join(shifts)})[_range]")).drop("_range")
