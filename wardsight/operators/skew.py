@@ -36,7 +36,11 @@ def lookup_join(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    rows = materialise(rows, "to-look-up") if costly else rows
+    return shuffle_join(materialise(rows, "to-look-up") if costly else rows, lookup, keys, how)
+
+
+def shuffle_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Count the rows' keys, and then join plainly or, if any key is hot, by a :func:`salted_join`."""
     hot = hot_keys(rows, keys, F.count("*").alias("n_rows"))
     return rows.join(lookup, keys, how) if hot is None else salted_join(rows, lookup, keys, hot, how)
 

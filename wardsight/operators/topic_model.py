@@ -8,15 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.functions.text import counting_tokens
-from wardsight.functions.vectors import divided, dot, section, vector_sum
-from wardsight.operators.frames import select_with_copies
+from wardsight.functions.vectors import divided, dot, element_total, section, vector_sum
+from wardsight.operators.frames import select_with_copies, stack
 from wardsight.operators.ranking import top_per_group
-from wardsight.operators.skew import lookup_join, spread
+from wardsight.operators.skew import lookup_join, shuffle_join, spread
+from wardsight.operators.vocabulary import with_term_ids
+from wardsight.sources.scratch import materialise
 from wardsight.sources.store import StoredTable
 
 N_TOPICS = 35
 REPORTED_TERMS = 25
 
+# The most weights that a projection broadcasts, 8 MiB, however large the vocabulary grows.
+BROADCAST_WEIGHTS = 2**20
+
 # With more sums than this, an aggregate's generated code grows too large for the JVM to compile.
 _MAX_SUMS = 64
 
@@ -97,17 +102,47 @@ def describe_topics(model: TopicModel, n_terms: int = REPORTED_TERMS) -> DataFra
 def topic_sums(notes: DataFrame, model: TopicModel, *by: str) -> DataFrame:
     """Per group, ``n_notes`` and the ``sums`` of the weights of all their tokens. Wordless notes count.
 
-    Tokens are looked up and added where their note lies; only each task's sums are shuffled.
+    Tokens are looked up and added where their note lies; only each task's sums are shuffled. Of a large
+    matrix only the heaviest terms' weights travel to the notes, and the uses of the rest travel to the matrix.
     """
     if model.width > _MAX_SUMS:
         return _topic_sums_in_halves(notes, model, by)
     tokens = F.posexplode_outer(counting_tokens("text", model.lowercase)).alias("position", "term")
     exploded = spread(select_with_copies(notes, *by, "text")).select(*by, "copies", tokens)
-    weighted = lookup_join(exploded, model.matrix.select("term", "weights"), "term", "left", costly=True)
+    matrix = model.matrix.select("term", "weights")
+    if matrix.count() * model.width > BROADCAST_WEIGHTS:
+        return _sums_with_rare_terms_apart(exploded, matrix, model.width, by)
+    return _looked_up_sums(exploded, matrix, model.width, by).drop("n_tokens")
+
+
+def _looked_up_sums(tokens: DataFrame, lookup: DataFrame, width: int, by: Sequence[str]) -> DataFrame:
+    """Per group, ``n_notes``, ``n_tokens`` and ``sums`` over each note's first token and those in the lookup."""
+    weighted = lookup_join(tokens, lookup, "term", "left", costly=True)
     is_first = F.expr("coalesce(position, 0) = 0")
-    groups = weighted.where(is_first | F.col("weights").isNotNull()).groupBy(*by)
-    n_notes = F.sum(F.when(is_first, F.col("copies")))
-    return groups.agg(n_notes.alias("n_notes"), vector_sum("weights", model.width, "copies").alias("sums"))
+    is_known = F.expr(" OR ".join(f"`{name}` IS NOT NULL" for name in lookup.columns if name != "term"))
+    groups = weighted.where(is_first | is_known).groupBy(*by)
+    n_notes = F.sum(F.when(is_first, F.col("copies"))).alias("n_notes")
+    return groups.agg(n_notes, F.sum("copies").alias("n_tokens"), vector_sum("weights", width, "copies").alias("sums"))
+
+
+def _sums_with_rare_terms_apart(tokens: DataFrame, matrix: DataFrame, width: int, by: Sequence[str]) -> DataFrame:
+    """Common terms are looked up as weights. Rare ones are looked up as ids, counted per group and then joined.
+
+    A term's weights add up to its count in the model's corpus, so the heaviest terms cover most tokens.
+    """
+    terms = with_term_ids(matrix)
+    ranked = terms.withColumn("total", element_total("weights")).drop("weights").orderBy(F.desc("total"), "term")
+    heaviest = ranked.limit(BROADCAST_WEIGHTS // width).select("term_id")
+    common = terms.join(heaviest, "term_id", "left_semi").drop("term_id")
+    rare = terms.join(heaviest, "term_id", "left_anti").drop("weights")
+    lookup = materialise(stack([common, rare]), "common-weights")
+    parts = materialise(_looked_up_sums(tokens, lookup, width, [*by, "term_id"]), "common-sums")
+
+    of_common = parts.where(F.col("term_id").isNull()).withColumn("n_tokens", F.lit(1))
+    weights = terms.selectExpr("term_id", "weights AS sums").hint("merge")
+    of_rare = shuffle_join(parts.dropna(subset="term_id").drop("sums"), weights, ["term_id"])
+    groups = stack([of_common, of_rare]).groupBy(*by)
+    return groups.agg(F.sum("n_notes").alias("n_notes"), vector_sum("sums", width, "n_tokens").alias("sums"))
 
 
 def _topic_sums_in_halves(notes: DataFrame, model: TopicModel, by: Sequence[str]) -> DataFrame:
