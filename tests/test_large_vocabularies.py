@@ -8,7 +8,7 @@ from tests.test_notes_models import RECIPE, assert_feature_sums, assert_fitted
 from wardsight.operators import topic_model
 from wardsight.operators.frames import small_table
 from wardsight.operators.topic_model import TopicModel, topic_sums
-from wardsight.plans import study
+from wardsight.plans import notes_models, study
 from wardsight.sources.store import StoredTable
 
 FEW_WEIGHTS = 10 * RECIPE.n_topics
@@ -72,3 +72,9 @@ def test_the_study_broadcasts_only_common_terms(spark, study_tables, tmp_path, t
     assert broadcast_weights == [FEW_WEIGHTS]
     assert_feature_sums(rows, rows.index)
     assert_fitted(rows.assign(auroc=stages["notes_death_model"].auroc))
+
+
+def test_the_combined_model_broadcasts_only_common_terms(spark, study_tables, ten_common_terms, broadcast_weights):
+    rows = by_admission(notes_models.combined_death_model(spark, study_tables, recipe=RECIPE))
+    assert broadcast_weights == [FEW_WEIGHTS]
+    assert_fitted(rows)
