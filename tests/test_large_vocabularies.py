@@ -1,14 +1,15 @@
 """A projection broadcasts a bounded part of the topic matrix and still counts every token."""
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.test_notes_models import RECIPE, assert_feature_sums, assert_fitted
+from tests.test_notes_models import RECIPE, assert_evaluated, assert_feature_sums, assert_fitted
 from wardsight.operators import topic_model
 from wardsight.operators.frames import small_table
 from wardsight.operators.topic_model import TopicModel, topic_sums
-from wardsight.plans import notes_models, study
+from wardsight.plans import experiments, notes_models, study
 from wardsight.sources.store import StoredTable
 
 FEW_WEIGHTS = 10 * RECIPE.n_topics
@@ -78,3 +79,12 @@ def test_the_combined_model_broadcasts_only_common_terms(spark, study_tables, te
     rows = by_admission(notes_models.combined_death_model(spark, study_tables, recipe=RECIPE))
     assert broadcast_weights == [FEW_WEIGHTS]
     assert_fitted(rows)
+
+
+def test_compared_models_share_one_bounded_broadcast(spark, study_tables, ten_common_terms, broadcast_weights):
+    rows = by_admission(experiments.same_cohort_model_comparison(spark, study_tables, RECIPE))
+    notes, combined = rows[rows.model_name == "notes"], rows[rows.model_name == "combined"]
+    assert broadcast_weights == [FEW_WEIGHTS]
+    np.testing.assert_array_equal(np.stack(notes.features), np.stack(combined.features)[:, : RECIPE.n_topics])
+    assert_evaluated(notes)
+    assert_evaluated(combined)
