@@ -88,3 +88,10 @@ def test_compared_models_share_one_bounded_broadcast(spark, study_tables, ten_co
     np.testing.assert_array_equal(np.stack(notes.features), np.stack(combined.features)[:, : RECIPE.n_topics])
     assert_evaluated(notes)
     assert_evaluated(combined)
+
+
+def test_the_notes_model_broadcasts_only_common_terms(spark, study_tables, ten_common_terms, broadcast_weights):
+    rows = by_admission(notes_models.notes_death_model(spark, study_tables, recipe=RECIPE))
+    assert broadcast_weights == [FEW_WEIGHTS]
+    assert_feature_sums(rows, rows.index)
+    assert_fitted(rows)
