@@ -102,3 +102,10 @@ def test_training_and_loaded_models_broadcast_alike(spark, study_tables, ten_com
     assert broadcast_weights == [FEW_WEIGHTS, FEW_WEIGHTS]
     assert_feature_sums(rows, rows[rows.split == "train"].index)
     assert_fitted(rows)
+
+
+def test_the_leak_free_model_broadcasts_only_common_terms(spark, study_tables, ten_common_terms, broadcast_weights):
+    rows = by_admission(notes_models.leak_free_notes_model(spark, study_tables, recipe=RECIPE))
+    assert broadcast_weights == [FEW_WEIGHTS]
+    assert_feature_sums(rows, rows[rows.split == "train"].index)
+    assert_fitted(rows)
